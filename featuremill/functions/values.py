@@ -30,5 +30,5 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def round_half_even(value: Column, digits: int) -> Column:
-    """Round as NumPy does: scale, take the nearest integer with halves going to even, and scale back."""
+    """The value to ``digits`` places as NumPy gives it: scaled, taken to the nearest or even integer, scaled back."""
     return F.rint(value * 10.0**digits) / 10.0**digits

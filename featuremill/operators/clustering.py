@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import feature_array, literal
 from featuremill.operators.matrices import batch_infer
+from featuremill.operators.scaling import column_statistics
 from featuremill.operators.splits import SEED
 from featuremill.runtime import checkpoint, concurrently, lay_out_for_fitting
 
@@ -64,6 +65,8 @@ def fit_kmeans(
     size = distinct.count()
     if size <= k:
         centres = [row.point for row in distinct.collect()]
+    elif k == 1:
+        centres = column_statistics(train, columns, "avg")
     else:
         vectors = distinct.withColumn("features", array_to_vector("point"))
         points = lay_out_for_fitting(vectors, ["point"], size)

@@ -44,15 +44,18 @@ def batch_infer(
     return infer(vectors)
 
 
-def sum_over_partitions(df: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Let every partition produce one fixed-length vector, and add those up in a tree."""
+def sum_over_partitions(
+    df: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], fan_in: int = 64
+) -> np.ndarray:
+    """Let every partition produce one fixed-length vector, and add those up in a tree, ``fan_in`` at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = summarise(batch for batch in batches if batch.num_rows)
         yield pa.record_batch({"part": from_matrix(summary.astype(np.float64).reshape(1, -1))})
 
-    parts = df.mapInArrow(run, "part array<double>").select(array_to_vector("part").alias("part"))
-    total, branches = Summarizer.sum(F.col("part")).alias("part"), df.rdd.getNumPartitions() // 64
-    if branches > 1:
-        parts = parts.groupBy(F.spark_partition_id() % branches).agg(total)
+    summaries = df.mapInArrow(run, "part array<double>")
+    parts = summaries.select(F.spark_partition_id().alias("branch"), array_to_vector("part").alias("part"))
+    total, branches = Summarizer.sum(F.col("part")).alias("part"), df.rdd.getNumPartitions()
+    while branches > fan_in:
+        parts, branches = parts.groupBy(F.expr(f"branch DIV {fan_in} AS branch")).agg(total), branches / fan_in
     return parts.agg(total).first()[0].toArray()

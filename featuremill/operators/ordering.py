@@ -33,10 +33,12 @@ class Blocks:
     """How the groups of a table are cut.
 
     ``number`` is 0 in a group that stays whole, and positive and consecutive along a group that is cut.
-    ``has_heavy_copies`` tells whether rows that agree in group and order would fill a block by themselves.
+    ``cuts`` counts the places where a group is cut. ``has_heavy_copies`` tells whether rows that agree in group
+    and order would fill a block by themselves.
     """
 
     number: Column
+    cuts: int
     has_heavy_copies: bool
 
 
@@ -59,7 +61,7 @@ def plan_blocks(df: DataFrame, by: Sequence[str], order_by: Sequence[str], min_r
     if by:
         long_groups = ", ".join(["NULL", *sorted({f"{cut[0]}L" for cut in cuts})])
         number = F.when(F.expr(f"{group} IN ({long_groups})"), number).otherwise(0)
-    return Blocks(number, has_heavy_copies=max(sample.values(), default=0) >= stride)
+    return Blocks(number, len(cuts), has_heavy_copies=max(sample.values(), default=0) >= stride)
 
 
 def _cuts_up_to(place: Column, cuts: list[tuple], schema: StructType) -> Column:
@@ -88,6 +90,12 @@ def with_position(df: DataFrame, by: Sequence[str], order_by: Sequence[str], dro
     else:
         blocked = df.withColumn(BLOCK, blocks.number)
 
+    block = Window.partitionBy(*group, BLOCK).orderBy(*map(column, order_by))
+    length = F.count("*").over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = blocked.withColumns({"position": F.row_number().over(block).cast("bigint") - 1, "group_size": length})
+    if not blocks.cuts:
+        return numbered.drop(BLOCK)
+
     # Only groups that were cut appear here, so there are at most two rows per cut.
     lengths = blocked.where(F.col(BLOCK) > 0).groupBy(*group, BLOCK).agg(F.count("*").alias("_length"))
     whole, block_key = Window.partitionBy(*group), F.struct(*group, BLOCK).alias("_block_key")
@@ -96,15 +104,9 @@ def with_position(df: DataFrame, by: Sequence[str], order_by: Sequence[str], dro
         (F.sum("_length").over(whole.orderBy(BLOCK)) - F.col("_length")).alias("_offset"),
         F.sum("_length").over(whole).alias("_total"),
     )
-
-    block = Window.partitionBy(*group, BLOCK).orderBy(*map(column, order_by))
-    length = F.count("*").over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    numbered = blocked.select("*", block_key, F.row_number().over(block).alias("_row"), length.alias("_length"))
-    return numbered.join(F.broadcast(offsets), "_block_key", "left").selectExpr(
-        *map(quoted, df.columns),
-        "coalesce(_offset, 0) + _row - 1 AS position",
-        "coalesce(_total, _length) AS group_size",
-    )
+    shifted = ["coalesce(_offset, 0) + position AS position", "coalesce(_total, group_size) AS group_size"]
+    joined = numbered.select("*", block_key).join(F.broadcast(offsets), "_block_key", "left")
+    return joined.selectExpr(*map(quoted, df.columns), *shifted)
 
 
 def keys_at(df: DataFrame, order_by: Sequence[str], positions: Sequence[int]) -> dict[int, Row]:

@@ -11,7 +11,7 @@ from featuremill.operators.families import Families, column_families
 from featuremill.operators.metrics import classification_report
 from featuremill.plans.market.panel import IS_LABELLED, holdout_split, read_panel_csv, with_row_features
 from featuremill.plans.market.structure import behavior_clusters, family_windows, profile_clusters
-from featuremill.runtime import checkpoint, concurrently
+from featuremill.runtime import checkpoint, in_parallel
 from featuremill.sources.csv_files import write_csv
 from featuremill.sources.schemas import INDICATORS
 from featuremill.sources.storage import write_report
@@ -41,7 +41,7 @@ def surge_features(panel: DataFrame) -> tuple[DataFrame, list[str]]:
     summaries = {f"family_{name}_{no}": value for no in families for name, value in row_stats(families[no]).items()}
     rows, features = with_row_features(panel)
     rows, features = rows.withColumns(summaries), [*features, *summaries]
-    for fitted in concurrently(panel.sparkSession, lambda step: step(), steps):
+    for fitted in in_parallel(panel.sparkSession, *steps):
         rows, features = rows.join(fitted, "row_no"), [*features, *fitted.columns[1:]]
     return checkpoint(rows), features
 
