@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +41,23 @@ def literal(value: list | dict, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` evaluated once per row however often ``use`` refers to it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def total(terms: Sequence[str]) -> str:
+    """SQL that adds ``terms`` pairwise, which keeps the expression shallow for thousands of columns."""
+    middle = len(terms) // 2
+    return f"({total(terms[:middle])} + {total(terms[middle:])})" if middle else terms[0]
+
+
 def dot(columns: Sequence[str], weights: Iterable[float], origin: Iterable[float] | None = None) -> Column:
     """The weighted sum of ``columns``, measured from ``origin`` if one is given."""
     terms = [quoted(name) for name in columns]
     if origin is not None:
         terms = [f"({term} - {number(start)})" for term, start in zip(terms, origin, strict=True)]
-    return F.expr(" + ".join(f"{term} * {number(weight)}" for term, weight in zip(terms, weights, strict=True)))
+    return F.expr(total([f"{term} * {number(weight)}" for term, weight in zip(terms, weights, strict=True)]))
 
 
 def feature_array(df: DataFrame, columns: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""Statistics across the named columns of one row, expanded into plain arithmetic for code generation."""
+"""Statistics across the named columns of one row."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from itertools import combinations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from featuremill.functions.expressions import column, dot, quoted
+from featuremill.functions.expressions import column, computed_once, dot, quoted, total
 
 
 def _total(columns: Sequence[str]) -> str:
-    return "(" + " + ".join(f"double({quoted(name)})" for name in columns) + ")"
+    return total([f"double({quoted(name)})" for name in columns])
 
 
 def _array(columns: Sequence[str]) -> str:
@@ -71,16 +71,14 @@ def row_median(columns: Sequence[str]) -> Column:
 
 
 def row_std(columns: Sequence[str]) -> Column:
-    """The sample standard deviation.
-
-    Values are measured from the row's first one, which keeps this one-pass formula free of cancellation.
-    """
-    first, *others = map(quoted, columns)
-    if not others:
+    """The sample standard deviation, from the squared distances to the mean."""
+    if len(columns) < 2:
         raise ValueError("a sample standard deviation needs at least two columns")
-    gaps = [f"(double({name}) - {first})" for name in others]
-    squares = " + ".join(f"{gap} * {gap}" for gap in gaps)
-    return F.expr(f"sqrt(({squares} - power({' + '.join(gaps)}, 2) / {len(columns)}) / {len(others)})")
+
+    def squares(mean: Column) -> Column:
+        return F.aggregate(F.expr(_array(columns)), F.lit(0.0), lambda running, value: running + (value - mean) ** 2)
+
+    return F.sqrt(computed_once(row_mean(columns), squares) / (len(columns) - 1))
 
 
 def row_stats(columns: Sequence[str]) -> dict[str, Column]:

@@ -59,7 +59,7 @@ def align_span(
 def smoothed_cross_entropy(probs: Column, target: Column, smoothing: float = 0.1) -> Column:
     """Cross-entropy of rescaled, clipped ``probs`` against a one-hot target mixed with a uniform one.
 
-    A target beyond the array leaves only the uniform part.
+    A target beyond the array leaves only the uniform part, and a null target gives null.
     """
 
     def loss(total: Column) -> Column:
@@ -68,7 +68,7 @@ def smoothed_cross_entropy(probs: Column, target: Column, smoothing: float = 0.1
             return -F.log(F.least(F.greatest(share, F.lit(PROBABILITY_CLIP)), F.lit(1 - PROBABILITY_CLIP)))
 
         uniform = F.aggregate(probs, F.lit(0.0), lambda running, prob: running + surprise(prob))
-        at_target = F.when(target < F.size(probs), surprise(F.get(probs, target))).otherwise(0.0)
+        at_target = F.when(target < F.size(probs), surprise(F.get(probs, target))).when(target.isNotNull(), 0.0)
         return (1 - smoothing) * at_target + smoothing * F.try_divide(uniform, F.size(probs))
 
     return F.aggregate(probs, F.lit(0.0), lambda running, prob: running + prob, loss)

@@ -6,101 +6,102 @@ and its surroundings, each combined with the sentiment. The best start and end,
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.functions.text import lower_case, word_at, words
 from featuremill.runtime import concurrently, lay_out_for_fitting
-from featuremill.sources.storage import read_json, write_json
+from featuremill.sources.model_folders import load_model, save_model
 
 EDGES = ("start", "end")
-CONTEXT = 2
+CONTEXT = range(-2, 3)
 HASH_BUCKETS = 1 << 18
 
 # Punctuation that trails a word, as in "happy!"; a word of punctuation alone is kept.
 TRAILING_PUNCTUATION = r"(?<=[\p{L}\p{N}])\p{P}+(?= |\z)"
 
-# Carries the best start so far along the words, and remembers the best pair.
-BEST_PAIR = """
-aggregate(
-  scores,
-  struct(struct(-1D AS score, 0 AS first) AS opening, struct(-1D AS score, 0 AS first, 0 AS last) AS pair),
-  (best, word) -> transform(
-    array(greatest(best.opening, struct(word.start AS score, word.place AS first))),
-    opening -> struct(
-      opening AS opening,
-      greatest(best.pair, struct(opening.score * word.end AS score, opening.first AS first, word.place AS last)) AS pair
-    )
-  )[0]
-).pair
-"""
-
 
-def _word_rows(posts: DataFrame, key: str, *keep: str) -> DataFrame:
-    """One row per word of ``clean_text``, with its ``place`` and hashed ``features``."""
+def _with_stems(posts: DataFrame) -> DataFrame:
     stems = words(F.regexp_replace(lower_case(F.col("clean_text")), TRAILING_PUNCTUATION, ""))
-    offsets = range(-CONTEXT, CONTEXT + 1)
-    cues = [f"concat('{offset}:', coalesce(get(stems, place + {offset}), ''))" for offset in offsets]
-    tagged = ", ".join(f"concat(sentiment, {cue})" for cue in ["''", *cues])
-    rows = posts.select(key, "sentiment", *keep, stems.alias("stems")).selectExpr(
-        key, *keep, f"posexplode(transform(stems, (stem, place) -> array({tagged}))) AS (place, cues)"
-    )
-    return HashingTF(inputCol="cues", outputCol="features", numFeatures=HASH_BUCKETS).transform(rows).drop("cues")
+    return posts.withColumn("_stems", stems)
+
+
+def _cues(encode: Callable[[Column], Column] = lambda cue: cue) -> Column:
+    """For each word, one number for the sentiment and one for each word in its context."""
+
+    def around(_: Column, place: Column) -> Column:
+        context = (F.xxhash64("sentiment", F.lit(offset), F.get("_stems", place + offset)) for offset in CONTEXT)
+        return F.array(*map(encode, [F.xxhash64("sentiment"), *context]))
+
+    return F.transform("_stems", around)
+
+
+def best_stretch(start_scores: np.ndarray, end_scores: np.ndarray) -> tuple[int, int]:
+    """The first and last place, in that order, with the highest sum of start and end score."""
+    last = int((np.maximum.accumulate(start_scores) + end_scores).argmax())
+    return int(start_scores[: last + 1].argmax()), last
 
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """The fitted start and end models."""
-
-    heads: dict[str, LogisticRegressionModel]
-
-    def transform(self, posts: DataFrame, key: str) -> DataFrame:
-        """Add ``predicted_text``, a run of whole words of ``clean_text`` that is empty only if there are none."""
-        rows = _word_rows(posts, key)
-        for head in self.heads.values():
-            rows = head.transform(rows)
-        word = F.struct("place", *(vector_to_array(edge)[1].alias(edge) for edge in EDGES))
-        # A post's scores take no more room than the post's own row.
-        scores = rows.groupBy(key).agg(F.sort_array(F.collect_list(word)).alias("scores"))
-        pairs = scores.selectExpr(key, f"{BEST_PAIR} AS _pair")
-        first, last = F.col("_pair.first"), F.col("_pair.last")
-        stretch = F.array_join(F.slice(words(F.col("clean_text")), first + 1, last - first + 1), " ")
-        return posts.join(pairs, key, "left").withColumn("predicted_text", F.coalesce(stretch, F.lit(""))).drop("_pair")
+    """The fitted start model and end model."""
+
+    heads: list[LogisticRegressionModel]
+
+    def transform(self, posts: DataFrame) -> DataFrame:
+        """Add ``predicted_text``, a run of whole words of ``clean_text`` that is empty only if there are none.
+
+        Each post is scored where it lies, without a shuffle, so this works on streams too.
+        """
+        fitted = [(head.coefficients.toArray(), head.intercept) for head in self.heads]
+        heads = posts.sparkSession.sparkContext.broadcast(fitted)
+
+        @F.arrow_udf("array<int>")
+        def choose(buckets: pa.Array) -> pa.Array:
+            per_word = buckets.flatten().flatten().to_numpy().reshape(-1, len(CONTEXT) + 1)
+            scores = [-np.logaddexp(0, -weights[per_word].sum(axis=1) - bias) for weights, bias in heads.value]
+            per_post = np.split(np.array(scores), np.cumsum(buckets.value_lengths())[:-1], axis=1)
+            return pa.array([best_stretch(*own) if own.size else (0, 0) for own in per_post], pa.list_(pa.int32()))
+
+        # For a bigint, this is the bucket that HashingTF chose during training.
+        pair = choose(_cues(lambda cue: F.pmod(F.hash(cue), HASH_BUCKETS)))
+        stretch = F.slice(words(F.col("clean_text")), pair[0] + 1, pair[1] - pair[0] + 1)
+        return _with_stems(posts).withColumn("predicted_text", F.array_join(stretch, " ")).drop("_stems")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store both models, and last of all the description that names them."""
-        names = {edge: f"{edge}-{uuid.uuid4().hex}" for edge in EDGES}
-        concurrently(spark, lambda edge: self.heads[edge].save(f"{folder}/{names[edge]}"), EDGES)
-        write_json(spark, f"{folder}/model.json", names)
+        """Store both models."""
+        save_model(spark, folder, self.heads)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SpanTagger:
         """Read what :meth:`save` stored."""
-        names = read_json(spark, f"{folder}/model.json")
-        heads = concurrently(spark, lambda edge: LogisticRegressionModel.load(f"{folder}/{names[edge]}"), EDGES)
-        return cls(dict(zip(EDGES, heads)))
+        return cls(load_model(spark, folder)[0])
 
 
 def fit_span_tagger(posts: DataFrame, key: str, iterations: int = 25, penalty: float = 2e-3) -> SpanTagger:
-    """Learn from the posts that have a ``span_start`` and ``span_end`` in their ``clean_text``."""
-    text = F.col("clean_text")
-    marked = posts.where("span_start IS NOT NULL").withColumns(
-        {"start_word": word_at(text, F.col("span_start")), "end_word": word_at(text, F.col("span_end") - 1)}
-    )
+    """Learn from every word of the posts that have a ``span_start`` and ``span_end`` in their ``clean_text``."""
+    marked, text = posts.where("span_start IS NOT NULL"), F.col("clean_text")
     size = marked.select(F.sum(F.size(words(text)))).first()[0]
     if not size:
         raise ValueError("no post has a marked span to learn from")
-    rows = lay_out_for_fitting(_word_rows(marked, key, "start_word", "end_word"), [key, "place"], size)
+    per_word = _with_stems(marked).select(
+        key,
+        word_at(text, F.col("span_start")).alias("start_word"),
+        word_at(text, F.col("span_end") - 1).alias("end_word"),
+        F.posexplode(_cues()).alias("place", "cues"),
+    )
+    hashing = HashingTF(inputCol="cues", outputCol="features", numFeatures=HASH_BUCKETS)
+    rows = hashing.transform(lay_out_for_fitting(per_word, [key, "place"], size, min_rows_per_task=100_000))
 
     def fit(edge: str) -> LogisticRegressionModel:
         labelled = rows.selectExpr("features", f"double(place = {edge}_word) AS label")
-        model = LogisticRegression(maxIter=iterations, regParam=penalty, probabilityCol=edge).fit(labelled)
-        return model.setPredictionCol("").setRawPredictionCol("")
+        return LogisticRegression(maxIter=iterations, regParam=penalty).fit(labelled)
 
-    return SpanTagger(dict(zip(EDGES, concurrently(posts.sparkSession, fit, EDGES))))
+    return SpanTagger(concurrently(posts.sparkSession, fit, EDGES))

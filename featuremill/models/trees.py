@@ -2,44 +2,28 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremill.functions.expressions import feature_array, literal
+from featuremill.functions.expressions import computed_once, feature_array, literal
 from featuremill.functions.values import map_values
 from featuremill.operators.scaling import Scaler, minmax_scale
 from featuremill.operators.splits import SEED
 from featuremill.runtime import concurrently, lay_out_for_fitting
-from featuremill.sources.storage import read_json, write_json
+from featuremill.sources.model_folders import load_model, save_model
 
 VECTOR = "_features"
 IS_VALID = "_is_valid"
 MAX_CLASSES = 100
 
-MODEL_TYPES = {
-    kind.__name__: kind
-    for kind in (
-        GBTClassificationModel,
-        GBTRegressionModel,
-        RandomForestClassificationModel,
-        RandomForestRegressionModel,
-    )
-}
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -185,28 +169,20 @@ class TreeModel:
             even = F.lit(1 / len(self.trained))
             return F.array(*(F.coalesce(shares.get(label, F.lit(0.0)), even) for label in self.classes))
 
-        # Passing the votes through a lambda evaluates the trees once, however often they are used.
-        return F.transform(F.array(votes), normalised)[0]
+        return computed_once(votes, normalised)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model. Its description is written last, so an earlier model stays loadable until then."""
-        parts = {f"trees-{uuid.uuid4().hex}": member for member in self.members}
-        concurrently(spark, lambda name: parts[name].save(f"{folder}/{name}"), parts)
-        description = {
-            "features": self.features,
-            "scaler": self.scaler and asdict(self.scaler),
-            "members": [[type(member).__name__, name] for name, member in parts.items()],
-            "classes": self.classes,
-            "trained": self.trained,
-        }
-        write_json(spark, f"{folder}/model.json", description)
+        """Store the trees with their feature names, scaling and classes."""
+        scaler = self.scaler and asdict(self.scaler)
+        details = {"features": self.features, "scaler": scaler, "classes": self.classes, "trained": self.trained}
+        save_model(spark, folder, self.members, **details)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
         """Read what :meth:`save` stored."""
-        saved = read_json(spark, f"{folder}/model.json")
-        members = concurrently(spark, lambda part: MODEL_TYPES[part[0]].load(f"{folder}/{part[1]}"), saved["members"])
-        return cls(**{**saved, "scaler": saved["scaler"] and Scaler(**saved["scaler"]), "members": members})
+        members, details = load_model(spark, folder)
+        scaler = details.pop("scaler")
+        return cls(members=members, scaler=scaler and Scaler(**scaler), **details)
 
 
 def class_index(label: str, classes: Sequence[int]) -> Column:

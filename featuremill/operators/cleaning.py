@@ -18,7 +18,7 @@ def select_features(df: DataFrame, drop: Sequence[str] = (), contains: str = "")
 
 def fill_non_finite(df: DataFrame, columns: Sequence[str], value: float = 0.0) -> DataFrame:
     """Make ``columns`` doubles in which null, NaN and both infinities have become ``value``."""
-    template = "if(abs(double({0})) < double('inf'), double({0}), {1})"
+    template = "coalesce(if(abs(double({0})) < double('inf'), double({0}), NULL), {1})"
     return with_sql(df, {name: template.format(quoted(name), number(value)) for name in columns})
 
 

@@ -18,7 +18,7 @@ from featuremill.operators.scaling import column_statistics
 from featuremill.operators.splits import SEED
 from featuremill.runtime import checkpoint, concurrently, lay_out_for_fitting
 
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 20
 
 # Seeding can find too few centres when a handful of outliers dominate; it is then repeated with more passes.
 SEEDING_PASSES = (2, 8, 32, 128)

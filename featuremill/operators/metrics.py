@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuremill.functions.expressions import literal
 from featuremill.operators.ordering import BLOCK, plan_blocks
 from featuremill.runtime import checkpoint
 
 MIN_PROBABILITY = 1e-15
 
-# Each side's distribution is known to within 1/(2·500) + 1/2000, which keeps an AUC within 0.003.
-SKETCH_QUANTILES = 500
-SKETCH_ACCURACY = 2000
+# Bins per unit of log-odds. Doubles between 0 and 1 fall into fewer than 20,000 of them after clipping.
+BINS_PER_LOG_ODDS = 256
 
 
 def _count_wins(counts: DataFrame, by: Sequence[str], order_by: str) -> DataFrame:
@@ -29,11 +27,12 @@ def _count_wins(counts: DataFrame, by: Sequence[str], order_by: str) -> DataFram
     )
 
 
-def _count_by_score(df: DataFrame, positive: Column, score: Column, by: Sequence[str]) -> DataFrame:
-    counts = df.groupBy(*by, score.alias("score")).agg(
-        F.count_if(positive).alias("n_pos"), F.count_if(~positive).alias("n_neg")
+def _tally(df: DataFrame, positive: Column, level: Column, by: Sequence[str], *also: Column) -> DataFrame:
+    """Positives and negatives per ``level``, with the ``wins`` of their pairs as if all were tied."""
+    counts = df.groupBy(*by, level.alias("level")).agg(
+        F.count_if(positive).alias("n_pos"), F.count_if(~positive).alias("n_neg"), *also
     )
-    return counts.where("score IS NOT NULL").withColumn("wins", F.expr("double(n_pos) * n_neg / 2"))
+    return checkpoint(counts.withColumn("wins", F.expr("double(n_pos) * n_neg / 2")))
 
 
 def _share_of_wins() -> Column:
@@ -46,25 +45,27 @@ def roc_auc(df: DataFrame, positive: Column, score: Column, by: Sequence[str] =
     Rows are first reduced to counts per distinct score. Those are ranked within blocks of the score range and
     the blocks are then combined, so that no task sorts a whole group.
     """
-    counts = checkpoint(_count_by_score(df, positive, score, by))
-    blocked = counts.withColumn(BLOCK, plan_blocks(counts, by, ["score"]).number)
-    totals = _count_wins(_count_wins(blocked, [*by, BLOCK], "score"), by, BLOCK)
+    counts = _tally(df.where(score.isNotNull()), positive, score, by)
+    blocked = plan_blocks(counts, by, ["level"]).assign(counts)
+    totals = _count_wins(_count_wins(blocked, [*by, BLOCK], "level"), by, BLOCK)
     return totals.select(*by, "n_pos", "n_neg", _share_of_wins())
 
 
-def roc_auc_approx(df: DataFrame, positive: Column, score: Column, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`roc_auc` to within 0.003, from two mergeable quantile sketches per group; the counts stay exact."""
-    levels = literal([(step + 0.5) / SKETCH_QUANTILES for step in range(SKETCH_QUANTILES)], "array<double>")
-    sketches = df.where(score.isNotNull()).groupBy(*by).agg(
-        F.struct(F.count_if(positive).alias("n_pos"), F.count_if(~positive).alias("n_neg")).alias("exact"),
-        F.percentile_approx(F.when(positive, score), levels, SKETCH_ACCURACY).alias("positives"),
-        F.percentile_approx(F.when(~positive, score), levels, SKETCH_ACCURACY).alias("negatives"),
-    )
-    group = [*by, "exact"]
-    sides = sketches.selectExpr(*group, "stack(2, true, positives, false, negatives) AS (positive, quantiles)")
-    quantiles = sides.select(*group, "positive", F.explode("quantiles").alias("quantile"))
-    totals = _count_wins(_count_by_score(quantiles, F.col("positive"), F.col("quantile"), group), group, "score")
-    return totals.select(*by, "exact.*", _share_of_wins())
+def roc_auc_approx(
+    df: DataFrame, positive: Column, prob: Column, by: Sequence[str] = (), tolerance: float = 0.003
+) -> DataFrame:
+    """:func:`roc_auc` of probabilities to within ``tolerance``, from one histogram of bounded size per group.
+
+    Only pairs that share a bin can be put in the wrong order, which bounds the error. Should probabilities crowd
+    so closely that this bound is too wide, they are ranked exactly instead.
+    """
+    log_odds = F.log((prob + MIN_PROBABILITY) / (1 - prob + MIN_PROBABILITY))
+    is_mixed = (F.max(prob) > F.min(prob)).alias("is_mixed")
+    bins = _tally(df.where(prob.isNotNull()), positive, F.floor(log_odds * BINS_PER_LOG_ODDS), by, is_mixed)
+    error = F.expr("try_divide(sum(wins) FILTER (WHERE is_mixed), double(sum(n_pos)) * sum(n_neg)) AS error")
+    if not bins.groupBy(*by).agg(error).where(F.col("error") > tolerance).isEmpty():
+        return roc_auc(df, positive, prob, by)
+    return _count_wins(bins, by, "level").select(*by, "n_pos", "n_neg", _share_of_wins())
 
 
 def class_cases(df: DataFrame, class_idx: Column, by: Sequence[str]) -> DataFrame:
@@ -120,13 +121,8 @@ def classification_report(df: DataFrame, label: str, predicted: str, by: Sequenc
     )
 
 
-def regression_aggregates(label: str, predicted: str) -> list[Column]:
-    """Aggregates for ``n_pairs``, ``rmse`` and ``r2``; the last is null for a constant label."""
+def regression_metrics(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """``n_pairs``, ``rmse`` and ``r2`` per group; the last is null for a constant label."""
     squared_error = F.avg((F.col(predicted) - F.col(label)) ** 2)
     r2 = F.when(F.max(label) > F.min(label), 1 - F.try_divide(squared_error, F.var_pop(label)))
-    return [F.count(label).alias("n_pairs"), F.sqrt(squared_error).alias("rmse"), r2.alias("r2")]
-
-
-def regression_metrics(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n_pairs``, ``rmse`` and ``r2`` per group."""
-    return df.groupBy(*by).agg(*regression_aggregates(label, predicted))
+    return df.groupBy(*by).agg(F.count(label).alias("n_pairs"), F.sqrt(squared_error).alias("rmse"), r2.alias("r2"))

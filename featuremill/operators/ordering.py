@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -25,54 +25,57 @@ BLOCK = "_block"
 MIN_BLOCK_ROWS = 256
 MAX_BLOCK_ROWS = 2_000_000
 MAX_BLOCKS = 32_768
+BLOCKS_PER_TASK = 2
 SAMPLES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """How the groups of a table are cut.
+    """Where the groups of a table are cut.
 
-    ``number`` is 0 in a group that stays whole, and positive and consecutive along a group that is cut.
-    ``cuts`` counts the places where a group is cut. ``has_heavy_copies`` tells whether rows that agree in group
-    and order would fill a block by themselves.
+    A row's ``place`` is SQL for the hash of its group followed by its order, and ``cuts`` are sorted places of that
+    ``schema``. ``has_heavy_copies`` tells whether rows with one and the same place would fill a block.
     """
 
-    number: Column
-    cuts: int
+    place: list[str]
+    schema: StructType
+    cuts: list[tuple]
     has_heavy_copies: bool
 
+    @property
+    def is_cut(self) -> str:
+        """SQL for whether a row's group has several blocks."""
+        hashes = ", ".join(sorted({f"{cut[0]}L" for cut in self.cuts}))
+        return f"{self.place[0]} IN ({hashes})" if self.cuts else "false"
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add the ``BLOCK`` number, which is consecutive along a group.
+
+        This is a binary search among the cuts, unrolled into one projection per halving so that it is compiled.
+        """
+        place = F.struct(*(F.expr(sql).alias(name) for sql, name in zip(self.place, self.schema.names)))
+        is_cut, block, blocked = F.expr(self.is_cut), F.col(BLOCK), df.withColumn(BLOCK, F.lit(0))
+        for power in reversed(range(len(self.cuts).bit_length())):
+            middles = [dict(zip(self.schema.names, cut)) for cut in self.cuts[2**power - 1 :: 2 ** (power + 1)]]
+            beyond = is_cut & (place >= F.get(literal(middles, ArrayType(self.schema)), block))
+            blocked = blocked.withColumn(BLOCK, 2 * block + F.when(beyond, 1).otherwise(0))
+        return blocked
+
 
 def plan_blocks(df: DataFrame, by: Sequence[str], order_by: Sequence[str], min_rows: int = 0) -> Blocks:
     """Choose about ``MAX_BLOCKS`` cuts at most. Every block but a group's last has at least ``min_rows`` rows."""
-    group = f"xxhash64({', '.join(map(quoted, by))})" if by else "0L"
-    fields = [f"{group} AS group_hash", *(f"{quoted(name)} AS order_{index}" for index, name in enumerate(order_by))]
-    places = df.selectExpr(*fields)
+    place = [f"xxhash64({', '.join(map(quoted, by))})" if by else "0L", *map(quoted, order_by)]
+    places = df.selectExpr(*(f"{sql} AS part_{index}" for index, sql in enumerate(place)))
 
     rows, stride = df.count(), max(SAMPLES_PER_BLOCK, min_rows)
-    even_share = rows / (2 * shuffle_partitions(df.sparkSession))
+    even_share = rows / (BLOCKS_PER_TASK * shuffle_partitions(df.sparkSession))
     block_rows = max(MIN_BLOCK_ROWS, 4 * stride, rows / MAX_BLOCKS, min(MAX_BLOCK_ROWS, even_share))
     sample: Counter[tuple] = Counter()
     if rows > block_rows:
         drawn = places.sample(stride / block_rows, seed=0).na.drop().toArrow()
         sample.update(zip(*drawn.to_pydict().values()))
     cuts = [cut for _, members in groupby(sorted(sample), itemgetter(0)) for cut in list(members)[stride::stride]]
-
-    number = 1 + _cuts_up_to(F.expr(f"struct({', '.join(fields)})"), cuts, places.schema)
-    if by:
-        long_groups = ", ".join(["NULL", *sorted({f"{cut[0]}L" for cut in cuts})])
-        number = F.when(F.expr(f"{group} IN ({long_groups})"), number).otherwise(0)
-    return Blocks(number, len(cuts), has_heavy_copies=max(sample.values(), default=0) >= stride)
-
-
-def _cuts_up_to(place: Column, cuts: list[tuple], schema: StructType) -> Column:
-    """How many of the sorted ``cuts`` are at most ``place``, by binary search."""
-    table = literal([dict(zip(schema.names, cut)) for cut in cuts], ArrayType(schema))
-    steps = literal([1 << power for power in reversed(range(len(cuts).bit_length()))], "array<int>")
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.try_element_at(table, found + step) <= place, found + step).otherwise(found),
-    )
+    return Blocks(place, places.schema, cuts, has_heavy_copies=max(sample.values(), default=0) >= stride)
 
 
 def with_position(df: DataFrame, by: Sequence[str], order_by: Sequence[str], drop_copies: bool = False) -> DataFrame:
@@ -82,22 +85,23 @@ def with_position(df: DataFrame, by: Sequence[str], order_by: Sequence[str], dro
     An empty ``by`` numbers the whole table.
     """
     blocks = plan_blocks(df, by, order_by)
-    group = [column(name) for name in by]
-    if drop_copies and blocks.has_heavy_copies:
-        blocked = df.distinct().withColumn(BLOCK, blocks.number)
-    elif drop_copies:
-        blocked = df.withColumn(BLOCK, blocks.number).repartition(*group, BLOCK).distinct()
-    else:
-        blocked = df.withColumn(BLOCK, blocks.number)
-
-    block = Window.partitionBy(*group, BLOCK).orderBy(*map(column, order_by))
+    group, order = [column(name) for name in by], [column(name) for name in order_by]
+    block = Window.partitionBy(*group, BLOCK).orderBy(*order)
+    blocked = blocks.assign(df.distinct() if drop_copies and blocks.has_heavy_copies else df)
+    if drop_copies:
+        # Copies are neighbours after the window's sort, which spares them a shuffle of their own unless they are many.
+        is_first = F.row_number().over(block) == F.rank().over(block)
+        blocked = blocked.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
     length = F.count("*").over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     numbered = blocked.withColumns({"position": F.row_number().over(block).cast("bigint") - 1, "group_size": length})
     if not blocks.cuts:
         return numbered.drop(BLOCK)
 
     # Only groups that were cut appear here, so there are at most two rows per cut.
-    lengths = blocked.where(F.col(BLOCK) > 0).groupBy(*group, BLOCK).agg(F.count("*").alias("_length"))
+    places = df.where(blocks.is_cut).select(*group, *order)
+    counted = blocks.assign(places.distinct() if drop_copies else places).groupBy(*group, BLOCK)
+    lengths = counted.agg(F.count("*").alias("_length"))
     whole, block_key = Window.partitionBy(*group), F.struct(*group, BLOCK).alias("_block_key")
     offsets = lengths.select(
         block_key,

@@ -46,7 +46,7 @@ def scores_multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scores_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model's AUC per class from quantile sketches, for monitoring tables that are costly to rank."""
+    """Every model's AUC per class from histograms, for monitoring tables that are costly to rank."""
     cases = metrics.class_cases(_read_labelled(spark, data_dir), F.col("class_idx"), PER_MODEL)
     per_class = metrics.roc_auc_approx(cases, F.col("positive"), F.col("prob"), [*PER_MODEL, "place"])
     label = F.get(trait_classes(F.col("trait")), F.col("place"))

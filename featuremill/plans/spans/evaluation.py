@@ -37,5 +37,6 @@ def span_smoothed_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(smoothed_cross_entropy(F.col(f"{edge}_probs"), F.col(f"{edge}_target"))).alias(f"{edge}_loss")
         for edge in ("start", "end")
     ]
-    paired = targets.where("end_target IS NOT NULL").join(guesses.dropDuplicates(["text_id"]), "text_id")
-    return paired.groupBy("sentiment").agg(F.count("*").alias("n_texts"), *losses)
+    # Posts without a span have no loss. Filtering them out first would make Spark locate each span several times.
+    paired = targets.join(guesses.dropDuplicates(["text_id"]), "text_id")
+    return paired.groupBy("sentiment").agg(F.count("end_target").alias("n_texts"), *losses).where("n_texts > 0")

@@ -27,7 +27,7 @@ def span_extractor_training(spark: SparkSession, data_dir: str, output_dir: str
     located = with_spans(spread(known)).drop("text", "selected_text")
     posts = checkpoint(located.withColumn("held_out", side == "holdout"))
     fit_span_tagger(posts.where("NOT held_out"), "text_id").save(spark, folder)
-    predicted = SpanTagger.load(spark, folder).transform(posts, "text_id")
+    predicted = SpanTagger.load(spark, folder).transform(posts)
     overlap = word_jaccard(F.col("predicted_text"), F.col("clean_selected"))
     return predicted.select("text_id", "sentiment", "held_out", "predicted_text", overlap.alias("jaccard"))
 

@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, unless they exist."""
+    file_system, located = _locate(spark, folder)
+    file_system.mkdirs(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, located = _locate(spark, folder)

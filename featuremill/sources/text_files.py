@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from featuremill.operators.joins import lookup_join
 from featuremill.runtime import checkpoint, shuffle_partitions
-from featuremill.sources.storage import arrow_location, qualified
+from featuremill.sources.storage import arrow_location, make_folder, qualified
 
 
 def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -72,11 +72,11 @@ def write_named_files(df: DataFrame, folder: str, name: Column, text: Column, or
     replaces a file as a whole.
     """
     spark = df.sparkSession
+    make_folder(spark, folder)
     root_uri = qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_location(root_uri)
-        file_system.create_dir(root)
         rows = (row for batch in batches for row in zip(batch["_name"].to_pylist(), batch["_text"].to_pylist()))
         written = 0
         for file_name, pieces in groupby(rows, key=itemgetter(0)):

@@ -10,8 +10,8 @@ from featuremill.operators.cleaning import fill_non_finite
 from featuremill.plans.market.panel import IS_LABELLED, read_panel, with_row_features
 from featuremill.plans.market.surge import SURGE_BOOSTING, SURGE_CLASSES
 from featuremill.runtime import scratch_folder
+from featuremill.sources.model_folders import holds_model
 from featuremill.sources.schemas import DOUBLE, INDICATORS, INT, LONG, STRING, struct
-from featuremill.sources.storage import exists
 from featuremill.sources.tables import stream_table
 from featuremill.streaming.upserts import catch_up
 
@@ -41,7 +41,7 @@ def stream_market_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream the panel through the saved classifier, which is fitted beforehand if the folder has none."""
     folder = output_dir or scratch_folder(spark, "market-stream")
     model_dir = f"{folder}/model"
-    if not exists(spark, f"{model_dir}/model.json"):
+    if not holds_model(spark, model_dir):
         fit_row_classifier(read_panel(spark, data_dir)).save(spark, model_dir)
     catch_up(maintain_surge_predictions(stream_table(spark, data_dir, "broker_flows"), model_dir, folder))
     return spark.read.schema(PREDICTIONS).parquet(f"{folder}/predictions")

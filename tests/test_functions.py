@@ -83,7 +83,8 @@ def test_geography_and_air(spark):
     ways = [geo.haversine_km(zero, zero, zero, F.lit(lon)) for lon in (1.0, 180.0)]
     masses = [weather.relative_airmass(F.lit(angle)) for angle in (0.0, 60.0, 90.0, 95.0)]
     result = evaluate(spark, *ways, *masses, weather.dew_point_water(F.lit(20.0)))
-    assert result == pytest.approx([111.229833, 6373 * math.pi, 0.999712, 1.994293, 37.919608, None, 3.762185], abs=1e-6)
+    expected = [111.229833, 6373 * math.pi, 0.999712, 1.994293, 37.919608, None, 3.762185]
+    assert result == pytest.approx(expected, abs=1e-6)
 
 
 def test_array_functions(spark):

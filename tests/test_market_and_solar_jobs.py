@@ -65,14 +65,16 @@ def test_batchwise_training_resumes_and_learns_no_batch_twice(spark, planted_dir
     assert (figures.first_row_no[1:].to_numpy() > figures.last_row_no[:-1]).all() and figures.f1.min() > 0.7
 
     stages, (rows, _) = batchwise.load_stages(spark, str(tmp_path)), with_row_features(panel.where("surge >= 0"))
-    errors = [staged_probability(own, rows).selectExpr("avg(abs(surge - prob))").first()[0] for own in (stages[:1], stages)]
+    error = F.expr("avg(abs(surge - prob))")
+    errors = [staged_probability(own, rows).select(error).first()[0] for own in (stages[:1], stages)]
     assert errors[1] < 0.7 * errors[0]
 
 
 def test_report_cleaning_encodes_and_counts_panels(spark, planted_dir, tmp_path):
     write_csv(read_table(spark, planted_dir, "solar_days"), f"{tmp_path}/in")
     result = frame(run_report_cleaning(spark, f"{tmp_path}/in", str(tmp_path)), "id")
-    assert result.isna().sum().loc[lambda gaps: gaps > 0].to_dict() == {"site_code": 10, "panel_code": 5, "generation": 60}
+    gaps = result.isna().sum()
+    assert gaps[gaps > 0].to_dict() == {"site_code": 10, "panel_code": 5, "generation": 60}
     assert spark.read.parquet(f"{tmp_path}/panel_counts").collect() == [("mono", 500)]
 
 

@@ -16,10 +16,11 @@ from tests.support import finite_matrix, frame, pairwise_auc, stored
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    return spark.range(300, numPartitions=2).selectExpr("id", "sin(id) AS noise", "id / 100 AS x", "id DIV 100 * 2 AS y")
+    numbers = spark.range(300, numPartitions=2)
+    return numbers.selectExpr("id", "sin(id) AS noise", "id / 100 AS x", "id DIV 100 * 2 AS y")
 
 
-@pytest.mark.parametrize("settings", [Forest(n_trees=9, balanced=True), Boosting(n_trees=2)], ids=["forest", "boosting"])
+@pytest.mark.parametrize("settings", [Forest(n_trees=9, balanced=True), Boosting(n_trees=2)], ids=["forest", "boost"])
 def test_saved_classifier_scores_by_name_and_zeroes_unseen_classes(spark, examples, tmp_path, settings):
     data = TrainingSet.of(examples, ["id"], ["noise", "x"], ["y"], scale=True)
     model = fit_classifier(data, "y", settings, classes=[0, 1, 2, 4])
@@ -67,7 +68,8 @@ def test_best_trial_follows_the_direction_of_the_metric():
 
 
 def test_auc_of_scores_crowded_into_a_sliver(spark):
-    rows = spark.range(4000).selectExpr("id", "id % 3 = 0 AS hit", "0.5 + 1e-9 * round(sin(id) + int(id % 3 = 0), 3) AS p")
+    labels = spark.range(4000).selectExpr("id", "id % 3 = 0 AS hit")
+    rows = labels.selectExpr("*", "0.5 + 1e-9 * round(sin(id) + int(hit), 3) AS p")
     table = frame(rows, "id")
     expected = pairwise_auc(table.hit, table.p)
     assert roc_auc(rows, F.col("hit"), F.col("p")).first() == (1334, 2666, pytest.approx(expected, abs=1e-12))
@@ -102,7 +104,8 @@ def test_averaged_network_learns_a_curved_border_from_several_tasks(spark):
 def test_supplied_network_matches_numpy(spark, shared_dir):
     outputs = finite_matrix(stored(shared_dir, "swing_segments").sort_values(SEGMENT_KEYS), FEATURES)
     for place, layer in enumerate(stored(shared_dir, "net_layers").sort_values("layer_no").itertuples()):
-        outputs = (outputs.clip(min=0) if place else outputs) @ layer.weights.reshape(len(layer.bias), -1).T + layer.bias
+        inputs = outputs.clip(min=0) if place else outputs
+        outputs = inputs @ layer.weights.reshape(len(layer.bias), -1).T + layer.bias
     result = frame(sensor_network_inference(spark, shared_dir), *SEGMENT_KEYS)
     np.testing.assert_allclose(np.stack(result.probs), softmax(outputs), atol=1e-9)
     np.testing.assert_array_equal(result.class_idx, outputs.argmax(axis=1))

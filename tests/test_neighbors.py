@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -33,14 +32,15 @@ def density_by_definition(points: np.ndarray, min_size: int = 10) -> tuple[pd.Da
     while not np.array_equal(labels, previous):
         labels, previous = np.where(linked, labels, labels[:, None]).min(axis=1), labels
     large = [label for label, size in enumerate(np.bincount(labels)) if size >= min_size]
-    rows = pd.DataFrame({"core_distance": core, "cluster_id": [large.index(own) if own in large else -1 for own in labels]})
+    numbers = [large.index(own) if own in large else -1 for own in labels]
+    rows = pd.DataFrame({"core_distance": core, "cluster_id": numbers})
     rows["tightest"] = rows.groupby("cluster_id").core_distance.transform("min")
     rows["strength"] = (rows.tightest / rows.core_distance).fillna(1.0).where(rows.cluster_id >= 0, 0.0)
     return rows, radius
 
 
 def plane(spark, points: np.ndarray, **extra):
-    return spark.createDataFrame(pd.DataFrame({"id": range(len(points)), "x": points[:, 0], "y": points[:, 1], **extra}))
+    return spark.createDataFrame(pd.DataFrame(points, columns=["x", "y"]).assign(id=range(len(points)), **extra))
 
 
 def segments_by_dataset(data_dir: str) -> dict[str, pd.DataFrame]:
@@ -95,7 +95,8 @@ def test_segment_neighbours_exact_approximate_and_as_density(spark, shared_dir):
 def test_nearest_plant_across_the_date_line_and_the_pole(spark, odd_dir):
     result = frame(solar_nearest_plant(spark, odd_dir), "first_id")
     lat, lon = np.radians(result.lat.to_numpy()), np.radians(result.lon.to_numpy())
-    inner = np.sin((lat[:, None] - lat) / 2) ** 2 + np.outer(np.cos(lat), np.cos(lat)) * np.sin((lon[:, None] - lon) / 2) ** 2
+    north, east = (np.sin(np.subtract.outer(angles, angles) / 2) ** 2 for angles in (lat, lon))
+    inner = north + np.outer(np.cos(lat), np.cos(lat)) * east
     np.fill_diagonal(inner, 1)
     assert len(result) == 12
     np.testing.assert_allclose(result.nearest_km, 2 * 6373 * np.arcsin(np.sqrt(inner.min(axis=1))), atol=1e-9)

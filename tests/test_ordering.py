@@ -31,7 +31,7 @@ def table(spark, series):
 
 
 def test_long_groups_are_cut_into_small_consecutive_blocks(table):
-    blocks = frame(table.withColumn("block", plan_blocks(table, ["name"], ["time"], min_rows=40).number), "time")
+    blocks = frame(plan_blocks(table, ["name"], ["time"], min_rows=40).assign(table), "time")
     sizes = blocks[blocks.name == "long"].groupby("block").size()
     assert blocks[blocks.name == "long"].block.is_monotonic_increasing
     assert list(sizes.index) == list(range(sizes.index[0], sizes.index[-1] + 1))
@@ -47,7 +47,7 @@ def test_positions_within_groups(table, series):
 
 @pytest.mark.parametrize("copies", [2, 5000])
 def test_copies_count_once_however_many_there_are(table, series, copies):
-    repeated = table.where(F.col("time") == series.time[7]).withColumn("copy", F.explode(F.array_repeat("time", copies)))
+    repeated = table.where(F.col("time") == series.time[7]).selectExpr("*", f"explode(sequence(1, {copies})) copy")
     doubled = table.union(repeated.drop("copy"))
     assert plan_blocks(doubled, [], ["time"]).has_heavy_copies == (copies > 2)
     assert list(frame(with_position(doubled, [], ["time"], drop_copies=True), "time").position) == list(series.index)
@@ -87,7 +87,8 @@ def test_event_label_needs_exactly_one_flag(spark):
 
 def test_segments_follow_evenly_spaced_borders(spark):
     sizes = [*range(1, 60), 441, 882, 3000]
-    rows = spark.createDataFrame([(size,) for size in sizes], "size long").selectExpr("*", "explode(sequence(1, size)) t")
+    recordings = spark.createDataFrame([(size,) for size in sizes], "size long")
+    rows = recordings.selectExpr("size", "explode(sequence(1, size)) AS t")
     result = frame(equal_segments(rows, ["size"], ["t"], 27), "size", "t")
     for size, own in result.groupby("size"):
         borders = np.linspace(0, size, 28, dtype=int)

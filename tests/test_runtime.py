@@ -24,7 +24,8 @@ def test_command_line_runs_a_query(spark, shared_dir, tmp_path):
 
 def test_jobs_take_their_paths_and_switches_as_options():
     parser = cli.build_parser()
-    options = parser.parse_args("run_baseline --features-csv a --info-csv b --output-dir c --file-per-recording".split())
+    command = "run_baseline --features-csv a --info-csv b --output-dir c --file-per-recording"
+    options = parser.parse_args(command.split())
     assert options.function.__name__ == "run_baseline" and options.file_per_recording
     assert "run_encoder_scoring" in parser.format_help()
     with pytest.raises(SystemExit):

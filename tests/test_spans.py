@@ -57,8 +57,8 @@ def test_arrays_from_csv_mark_the_span(spark, odd_dir, tokenizer, tmp_path):
         assert list(row.token_type_ids) == [0] * 310 and row.start_tokens.sum() == row.end_tokens.sum() <= 1
         inside = row.input_ids[row.start_tokens.argmax() : row.end_tokens.argmax() + 1]
         marked.append(tokenizer.decode(inside) if row.start_tokens.any() else None)
-    spans = [" happy", " very sad", " unhappy", " 🙂 naïve", " οδοσ", ' "fine",', None, " kept", " kept", None, None, None]
-    assert marked == spans
+    assert marked[:6] == [" happy", " very sad", " unhappy", " 🙂 naïve", " οδοσ", ' "fine",']
+    assert marked[6:] == [None, " kept", " kept", None, None, None]
 
 
 def test_trimmed_batches_lose_only_padding(spark, shared_dir):

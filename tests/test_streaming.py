@@ -62,6 +62,7 @@ def test_streamed_scores_equal_batch_scores_without_refitting(spark, planted_dir
     model = TreeModel.load(spark, f"{output}/model")
     deliver(planted_dir, "broker_flows", inbox, 0)
     result = market.stream_market_scoring(spark, str(inbox), output)
-    assert_same_rows(result, market.score_unlabelled(read_table(spark, planted_dir, "broker_flows"), model).toArrow(), 0)
+    at_once = market.score_unlabelled(read_table(spark, planted_dir, "broker_flows"), model)
+    assert_same_rows(result, at_once.toArrow(), tolerance=0)
     rows = frame(result, "row_no").merge(stored(planted_dir, "broker_flows"))
     assert len(rows) == 100 and (rows.predicted == is_surge(rows)).mean() > 0.9
