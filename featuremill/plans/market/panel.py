@@ -9,7 +9,7 @@ from featuremill.functions import signals
 from featuremill.functions.arrays import array_mean
 from featuremill.functions.rowwise import gaussian_weighted, row_pct_rank, row_std
 from featuremill.operators.cleaning import fill_non_finite
-from featuremill.operators.families import column_families, family_stats, unpivot_metrics
+from featuremill.operators.families import column_families, family_stats, parse_metric_name, unpivot_metrics
 from featuremill.operators.joins import append_tables
 from featuremill.operators.scaling import standard_scale
 from featuremill.operators.splits import random_split
@@ -18,11 +18,33 @@ from featuremill.sources.schemas import INDICATORS, SCHEMAS, lagged, without
 from featuremill.sources.tables import read_table, write_table
 
 IS_LABELLED = "coalesce(surge IN (0, 1), false)"
+FIRST_PUBLIC_ROW = 10**15
 ABSORB_PROFILE = lagged("foreign", "absorb_pct", 20)
 
 # An accumulation ratio above this percentage counts towards a streak.
 HEAVY_ABSORPTION = 60
 
+# The words that Chinese exports of the panel use for the label, the broker groups and the metrics.
+CHINESE_WORDS = {
+    "surge": "飆股",
+    "foreign": "外資券商",
+    "major": "主力券商",
+    "strength": "買賣力",
+    "absorb_pct": "吃貨比(%)",
+    "turnover_pct": "成交力(%)",
+}
+
+
+def chinese_headers() -> dict[str, str]:
+    """The headers of Chinese exports, such as 外資券商_前3天分點買賣力, with the columns that they stand for."""
+    headers = {CHINESE_WORDS["surge"]: "surge"}
+    for name in INDICATORS:
+        group, days, metric = parse_metric_name(name)
+        if group is not None:
+            when = f"前{days}天" if days else ""
+            headers[f"{CHINESE_WORDS[group]}_{when}分點{CHINESE_WORDS[metric]}"] = name
+    return headers
+
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panel, with missing and infinite indicators read as 0."""
@@ -30,10 +52,13 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_panel_csv(spark: SparkSession, labelled_csv: str, public_csv: str, multiline: bool = False) -> DataFrame:
-    """The cleaned panel from CSV files with ``surge`` and from others without it."""
-    schema = SCHEMAS["broker_flows"]
-    labelled = read_csv(spark, labelled_csv, schema, multiline)
-    public = read_csv(spark, public_csv, without(schema, ["surge"]), multiline)
+    """The cleaned panel from CSV files with ``surge`` and from others without it.
+
+    Files without ``row_no`` are numbered in their order, the public rows after all labelled ones.
+    """
+    schema, headers = SCHEMAS["broker_flows"], chinese_headers()
+    labelled = read_csv(spark, labelled_csv, schema, multiline, headers, "row_no")
+    public = read_csv(spark, public_csv, without(schema, ["surge"]), multiline, headers, "row_no", FIRST_PUBLIC_ROW)
     return fill_non_finite(append_tables([labelled, public]), INDICATORS)
 
 

@@ -60,7 +60,7 @@ def run_array_encoding(
     spark: SparkSession, posts_csv: str, output_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
     """Encode CSV files of posts into an ``arrays`` table; posts with an unknown sentiment go to ``quarantine``."""
-    posts = read_csv(spark, posts_csv, SCHEMAS["span_texts"], multiline=True)
+    posts = read_csv(spark, posts_csv, SCHEMAS["span_texts"], row_number="text_id")
     write_table(posts.where(f"({HAS_SENTIMENT}) IS NOT TRUE"), f"{output_dir}/quarantine")
     encoded = with_arrays(spread(posts.where(HAS_SENTIMENT)), vocabulary)
     return write_table(encoded.select("text_id", *ARRAYS, "truncated"), f"{output_dir}/arrays")

@@ -43,5 +43,5 @@ def run_encoder_scoring(
     spark: SparkSession, posts_csv: str, encoder: str, output_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
     """Run a pretrained ONNX encoder over CSV files of posts, and write its probabilities as a ``scores`` table."""
-    posts = read_csv(spark, posts_csv, without(SCHEMAS["span_texts"], ["selected_text"]), multiline=True)
+    posts = read_csv(spark, posts_csv, without(SCHEMAS["span_texts"], ["selected_text"]), row_number="text_id")
     return write_table(encoder_scores(posts, encoder, vocabulary), f"{output_dir}/scores")

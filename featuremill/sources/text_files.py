@@ -11,10 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featuremill.functions.expressions import with_sql
 from featuremill.operators.joins import lookup_join
 from featuremill.runtime import checkpoint, shuffle_partitions
 from featuremill.sources.storage import arrow_location, make_folder, qualified
 
+# What puts scanned rows into the order of their files and lines. Only a checkpoint makes the serial numbers stable.
+FILE_ORDER = {
+    "_uri": "_metadata.file_path",
+    "_split": "_metadata.file_block_start",
+    "_serial": "monotonically_increasing_id()",
+}
+
 
 def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
@@ -50,19 +58,12 @@ class TextTree:
         Large files are read in splits by many tasks. Lines are numbered within their split and then shifted by
         the length of the splits before it, so no file has to fit into one task.
         """
-        scanned = checkpoint(
-            self._scan.selectExpr(
-                "_metadata.file_path AS uri",
-                "_metadata.file_block_start AS split",
-                "monotonically_increasing_id() AS serial",
-                "value AS line",
-            )
-        )
-        splits = scanned.groupBy("uri", "split").agg(F.max("serial").alias("last"), F.count("*").alias("length"))
-        shift = F.sum("length").over(Window.partitionBy("uri").orderBy("split")) - F.col("last")
-        shifts = splits.select("uri", "split", shift.alias("shift"), _short_uri("uri").alias("file_path"))
-        placed = lookup_join(scanned, shifts.join(files, "file_path"), ["uri", "split"], spread_by=["serial"])
-        return placed.selectExpr(*files.columns, "serial + shift AS line_no", "line")
+        scanned = checkpoint(with_sql(self._scan, FILE_ORDER))
+        splits = scanned.groupBy("_uri", "_split").agg(F.max("_serial").alias("last"), F.count("*").alias("length"))
+        shift = F.sum("length").over(Window.partitionBy("_uri").orderBy("_split")) - F.col("last")
+        shifts = splits.select("_uri", "_split", shift.alias("shift"), _short_uri("_uri").alias("file_path"))
+        placed = lookup_join(scanned, shifts.join(files, "file_path"), ["_uri", "_split"], spread_by=["_serial"])
+        return placed.selectExpr(*files.columns, "_serial + shift AS line_no", "value AS line")
 
 
 def write_named_files(df: DataFrame, folder: str, name: Column, text: Column, order_by: Sequence[str] = ()) -> int:

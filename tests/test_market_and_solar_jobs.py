@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from featuremill.models.incremental import staged_probability
 from featuremill.models.trees import Boosting
 from featuremill.plans.market import batchwise
-from featuremill.plans.market.panel import read_panel, run_panel_ingest, with_row_features
+from featuremill.plans.market.panel import (
+    chinese_headers,
+    read_panel,
+    read_panel_csv,
+    run_panel_ingest,
+    with_row_features,
+)
 from featuremill.plans.market.sql import CLEAN_PANEL
 from featuremill.plans.market.surge import run_surge_prediction
 from featuremill.plans.solar import generation
@@ -35,6 +41,16 @@ def test_ingest_keeps_every_value_and_a_rerun_replaces_the_table(spark, odd_dir,
         assert_same_rows(result, run_sql(CLEAN_PANEL, odd_dir), tolerance=0)
 
 
+def test_chinese_export_without_row_numbers_loads_in_file_order(spark, planted_dir, tmp_path):
+    flows = stored(planted_dir, "broker_flows").dropna(subset="surge").astype({"surge": int})
+    export = flows.drop(columns="row_no").rename(columns={name: header for header, name in chinese_headers().items()})
+    assert {"飆股", "外資券商_分點買賣力", "主力券商_前5天分點吃貨比(%)"} <= set(export.columns)
+    export[:9].to_csv(tmp_path / "labelled.csv", index=False)
+    export[9:12].drop(columns="飆股").to_csv(tmp_path / "public.csv", index=False)
+    panel = frame(read_panel_csv(spark, f"{tmp_path}/labelled.csv", f"{tmp_path}/public.csv"), "row_no")
+    assert list(panel.major_d5_absorb_pct) == list(flows.major_d5_absorb_pct[:12]) and panel.row_no.is_unique
+
+
 def test_surge_job_labels_the_public_rows(spark, planted_dir, tmp_path):
     labels = run_surge_prediction(spark, *export_panel(spark, planted_dir, tmp_path), f"{tmp_path}/m", str(tmp_path))
     result = frame(labels, "row_no").merge(stored(planted_dir, "broker_flows"))
