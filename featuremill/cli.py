@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from featuremill import plans, streaming
 from featuremill.runtime import build_session
-from featuremill.sources.tables import write_table
 
 JOB_PREFIX = "run_"
 QUERY_PREFIXES = ("sensor_", "scores_", "market_", "solar_", "span_", "stream_", "narrow_")
@@ -45,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 command.add_argument(option, required=parameter.default is parameter.empty)
         if not name.startswith(JOB_PREFIX):
-            command.add_argument("--result-dir", help="write the result here as Parquet instead of showing some rows")
+            command.add_argument("--result-dir", help="a new folder for the result, which is otherwise only previewed")
     return parser
 
 
@@ -57,6 +56,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, result_dir = options.pop("function"), options.pop("result_dir")
     result = function(build_session(function.__name__), **options)
     if result_dir:
-        write_table(result, result_dir)
+        result.write.parquet(result_dir)
     else:
         result.show()

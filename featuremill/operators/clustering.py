@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import feature_array, literal
 from featuremill.operators.matrices import batch_infer
-from featuremill.operators.scaling import column_statistics
 from featuremill.operators.splits import SEED
 from featuremill.runtime import checkpoint, concurrently, lay_out_for_fitting
 
@@ -62,13 +61,12 @@ def fit_kmeans(
     Equal rows are merged into weighted points first. With at most ``k`` of those, each is a centre.
     """
     distinct = checkpoint(train.groupBy(feature_array(train, columns).alias("point")).count())
-    size = distinct.count()
+    size, vectors = distinct.count(), distinct.withColumn("features", array_to_vector("point"))
     if size <= k:
         centres = [row.point for row in distinct.collect()]
     elif k == 1:
-        centres = column_statistics(train, columns, "avg")
+        centres = [vectors.select(Summarizer.mean(F.col("features"), F.col("count"))).first()[0].tolist()]
     else:
-        vectors = distinct.withColumn("features", array_to_vector("point"))
         points = lay_out_for_fitting(vectors, ["point"], size)
 
         def run(attempt: int) -> tuple[float, list[list[float]]]:
@@ -81,7 +79,7 @@ def fit_kmeans(
             return model.summary.trainingCost, found
 
         _, centres = min(concurrently(train.sparkSession, run, range(restarts)))
-    return Centres(list(columns), np.array(sorted(centres)).reshape(-1, len(columns)))
+    return Centres(list(columns), np.array(sorted(centres)) if centres else np.empty((0, len(columns))))
 
 
 @dataclass(frozen=True)

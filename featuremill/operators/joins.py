@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -66,6 +66,11 @@ def filter_members(df: DataFrame, members: DataFrame, on: Sequence[str], keep: b
     return lookup_join(df, members.select(*on).distinct(), on, how, spread_by=df.columns)
 
 
+def key_range(members: DataFrame, key: str) -> Column:
+    """Whether ``key`` lies between its extremes in ``members``. Ahead of a join, it lets a scan skip row groups."""
+    return column(key).between(*members.agg(F.min(column(key)), F.max(column(key))).first())
+
+
 def attach_predictions(template: DataFrame, predictions: DataFrame, on: Sequence[str]) -> DataFrame:
     """Fill a result sheet by key. Its placeholders are discarded, and rows without a prediction get null."""
     placeholders = [name for name in predictions.columns if name not in on]

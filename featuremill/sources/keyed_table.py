@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featuremill.operators.joins import lookup_join
+from featuremill.operators.joins import key_range, lookup_join
 from featuremill.sources.storage import exists, list_names
 from featuremill.sources.tables import local_table
 
@@ -42,15 +42,15 @@ class KeyedTable:
         if number is not None and number <= latest:
             return
         if len(parts) >= self.max_parts:
-            self._write(self.read(), latest, "snapshot")
+            self._write(self.read().orderBy(*self.keys), latest, "snapshot")
         self._write(rows, latest + 1 if number is None else number, "change")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match a row of ``only``, which holds some of the key columns."""
-        parts = []
+        parts, in_range = [], None if only is None else key_range(only, only.columns[0])
         for number, name in sorted(self._parts().items()):
             rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
-            rows = rows if only is None else rows.join(only, only.columns, "left_semi")
+            rows = rows if only is None else rows.where(in_range).join(only, only.columns, "left_semi")
             parts.append(rows.withColumn("_rank", F.struct(*self.precedence, F.lit(number).alias("_number"))))
         if not parts:
             return local_table(self.spark, [], self.schema)

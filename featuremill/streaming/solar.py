@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, TimestampNTZType
 
 from featuremill.functions.dates import parse_date
 from featuremill.functions.values import is_finite
-from featuremill.operators.joins import filter_members
+from featuremill.operators.joins import filter_members, key_range
 from featuremill.plans.solar.forecasts import RECENCY, current_forecasts
 from featuremill.plans.solar.geography import is_located
 from featuremill.plans.solar.reports import WEATHER, parse_readings, with_weather
@@ -53,7 +53,8 @@ def maintain_current_forecasts(forecasts: DataFrame, reports: DataFrame, folder:
     def write_batch(batch: DataFrame, number: int) -> None:
         latest = checkpoint(current_forecasts(batch))
         # Narrowing the reports to this batch's ids first spares a shuffle of all of them.
-        paired = latest.join(filter_members(reported, latest, ["id"]), "id", "left")
+        wanted = filter_members(reported.where(key_range(latest, "id")), latest, ["id"])
+        paired = latest.join(wanted, "id", "left")
         table.upsert(paired.withColumn("residual", F.col("predicted") - F.col("generation")), number)
 
     return MaintainedTable(start_upserts(forecasts, folder, write_batch), table)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from featuremill.operators import windows
-from featuremill.operators.ordering import keys_at, plan_blocks, with_position
+from featuremill.operators.ordering import BLOCK, keys_at, plan_blocks, with_position
 from featuremill.operators.segments import BINS_PER_RUN, equal_segments, recording_spectrum
 from tests.support import frame
 
@@ -31,7 +31,8 @@ def table(spark, series):
 
 
 def test_long_groups_are_cut_into_small_consecutive_blocks(table):
-    blocks = frame(plan_blocks(table, ["name"], ["time"], min_rows=40).assign(table), "time")
+    planned = plan_blocks(table, ["name"], ["time"], min_rows=40)
+    blocks = frame(planned.assign(table).withColumnRenamed(BLOCK, "block"), "time")
     sizes = blocks[blocks.name == "long"].groupby("block").size()
     assert blocks[blocks.name == "long"].block.is_monotonic_increasing
     assert list(sizes.index) == list(range(sizes.index[0], sizes.index[-1] + 1))

@@ -18,8 +18,8 @@ def plan_of(df, capsys) -> str:
 
 
 def test_command_line_runs_a_query(spark, shared_dir, tmp_path):
-    cli.main(["span_locate", "--data-dir", shared_dir, "--result-dir", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).count() == span_locate(spark, shared_dir).count()
+    cli.main(["span_locate", "--data-dir", shared_dir, "--result-dir", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == span_locate(spark, shared_dir).count()
 
 
 def test_jobs_take_their_paths_and_switches_as_options():
@@ -57,6 +57,12 @@ def test_ordered_queries_never_gather_rows_in_one_task(spark, shared_dir, capsys
     assert not any(word in plan for word in ("SinglePartition", "NestedLoop", "Cartesian", "Python"))
 
 
+def test_segment_statistics_are_computed_once_for_both_branches(spark, shared_dir, capsys):
+    features = sensor_segment_features(spark, shared_dir)
+    features.collect()
+    assert "ReusedExchange" in plan_of(features, capsys)
+
+
 def test_scans_are_pruned_and_filtered(spark, shared_dir, capsys):
     plan = plan_of(solar_site_history(spark, shared_dir), capsys)
     assert "EqualTo(dataset,train)" in plan
