@@ -53,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("featuremill").setLevel(logging.INFO)
-    function, result_dir = options.pop("function"), options.pop("result_dir")
+    function = options.pop("function")
+    result_dir = options.pop("result_dir")
     result = function(build_session(function.__name__), **options)
     if result_dir:
         result.write.parquet(result_dir)

@@ -66,7 +66,8 @@ def row_mean(columns: Sequence[str]) -> Column:
 
 def row_median(columns: Sequence[str]) -> Column:
     """The middle value, or the mean of the middle two."""
-    ordered, count = f"sort_array({_array(columns)})", len(columns)
+    ordered = f"sort_array({_array(columns)})"
+    count = len(columns)
     return F.expr(f"{ordered}[{(count - 1) // 2}] / 2 + {ordered}[{count // 2}] / 2")
 
 

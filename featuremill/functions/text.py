@@ -50,7 +50,8 @@ def word_set(text: Column) -> Column:
 
 def set_overlap(first: Column, second: Column) -> dict[str, Column]:
     """Sizes of the intersection and the union of two sets, and their ratio."""
-    shared, union = F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second))
+    shared = F.size(F.array_intersect(first, second))
+    union = F.size(F.array_union(first, second))
     ratio = F.coalesce(F.try_divide(shared, union), F.lit(EMPTY_JACCARD))
     return {"n_shared": shared, "n_union": union, "jaccard": ratio}
 

@@ -87,7 +87,8 @@ class SpanTagger:
 
 def fit_span_tagger(posts: DataFrame, key: str, iterations: int = 25, penalty: float = 2e-3) -> SpanTagger:
     """Learn from every word of the posts that have a ``span_start`` and ``span_end`` in their ``clean_text``."""
-    marked, text = posts.where("span_start IS NOT NULL"), F.col("clean_text")
+    marked = posts.where("span_start IS NOT NULL")
+    text = F.col("clean_text")
     size = marked.select(F.sum(F.size(words(text)))).first()[0]
     if not size:
         raise ValueError("no post has a marked span to learn from")

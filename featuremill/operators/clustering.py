@@ -61,7 +61,8 @@ def fit_kmeans(
     Equal rows are merged into weighted points first. With at most ``k`` of those, each is a centre.
     """
     distinct = checkpoint(train.groupBy(feature_array(train, columns).alias("point")).count())
-    size, vectors = distinct.count(), distinct.withColumn("features", array_to_vector("point"))
+    size = distinct.count()
+    vectors = distinct.withColumn("features", array_to_vector("point"))
     if size <= k:
         centres = [row.point for row in distinct.collect()]
     elif k == 1:
@@ -106,7 +107,8 @@ def ward_merge(means: np.ndarray, sizes: np.ndarray, k: int) -> list[list[int]]:
         means[keep] = np.average(means[[keep, gone]], axis=0, weights=sizes[[keep, gone]])
         sizes[keep] += sizes[gone]
         groups[keep] += groups.pop(gone)
-        means, sizes = np.delete(means, gone, axis=0), np.delete(sizes, gone)
+        means = np.delete(means, gone, axis=0)
+        sizes = np.delete(sizes, gone)
     return groups
 
 

@@ -20,7 +20,8 @@ def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
     """Link the nodes ``left[i]`` and ``right[i]``; a node's label is the lowest node of its component."""
     labels = labels.copy()
     while (apart := labels[left] != labels[right]).any():
-        left, right = labels[left[apart]], labels[right[apart]]
+        left = labels[left[apart]]
+        right = labels[right[apart]]
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
         while (labels != (jumped := labels[labels])).any():
             labels = jumped
@@ -45,7 +46,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     lowest random draw that any task found for them. Fresh draws shrink even a long chain geometrically
     (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    edges, merges = checkpoint(edges.select("a", "b").distinct()), []
+    edges = checkpoint(edges.select("a", "b").distinct())
+    merges = []
     while True:
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
         drawn = edges.selectExpr("a", "b", *(f"xxhash64({len(merges)}, {end}) AS {end}_draw" for end in "ab"))

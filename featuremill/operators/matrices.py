@@ -55,7 +55,9 @@ def sum_over_partitions(
 
     summaries = df.mapInArrow(run, "part array<double>")
     parts = summaries.select(F.spark_partition_id().alias("branch"), array_to_vector("part").alias("part"))
-    total, branches = Summarizer.sum(F.col("part")).alias("part"), df.rdd.getNumPartitions()
+    total = Summarizer.sum(F.col("part")).alias("part")
+    branches = df.rdd.getNumPartitions()
     while branches > fan_in:
-        parts, branches = parts.groupBy(F.expr(f"branch DIV {fan_in} AS branch")).agg(total), branches / fan_in
+        parts = parts.groupBy(F.expr(f"branch DIV {fan_in} AS branch")).agg(total)
+        branches = branches / fan_in
     return parts.agg(total).first()[0].toArray()

@@ -102,7 +102,8 @@ def log_loss(df: DataFrame, class_idx: Column, by: Sequence[str] = ()) -> DataFr
 def classification_report(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support per ``entry``: each class, then ``macro`` and ``weighted``, with accuracy."""
     confusion = df.groupBy(*by, F.col(label).alias("truth"), F.col(predicted).alias("guess")).count()
-    as_truth, as_guess = "truth, count, 0L, if(truth = guess, count, 0L)", "guess, 0L, count, 0L"
+    as_truth = "truth, count, 0L, if(truth = guess, count, 0L)"
+    as_guess = "guess, 0L, count, 0L"
     sides = confusion.selectExpr(*by, f"stack(2, {as_truth}, {as_guess}) AS (label, real, said, hit)")
     classes = sides.groupBy(*by, "label").agg(
         F.expr("coalesce(try_divide(sum(hit), sum(said)), 0) AS precision_score"),

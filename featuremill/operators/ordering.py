@@ -54,7 +54,9 @@ class Blocks:
         This is a binary search among the cuts, unrolled into one projection per halving so that it is compiled.
         """
         place = F.struct(*(F.expr(sql).alias(name) for sql, name in zip(self.place, self.schema.names)))
-        is_cut, block, blocked = F.expr(self.is_cut), F.col(BLOCK), df.withColumn(BLOCK, F.lit(0))
+        is_cut = F.expr(self.is_cut)
+        block = F.col(BLOCK)
+        blocked = df.withColumn(BLOCK, F.lit(0))
         for power in reversed(range(len(self.cuts).bit_length())):
             middles = [dict(zip(self.schema.names, cut)) for cut in self.cuts[2**power - 1 :: 2 ** (power + 1)]]
             beyond = is_cut & (place >= F.get(literal(middles, ArrayType(self.schema)), block))
@@ -67,7 +69,8 @@ def plan_blocks(df: DataFrame, by: Sequence[str], order_by: Sequence[str], min_r
     place = [f"xxhash64({', '.join(map(quoted, by))})" if by else "0L", *map(quoted, order_by)]
     places = df.selectExpr(*(f"{sql} AS part_{index}" for index, sql in enumerate(place)))
 
-    rows, stride = df.count(), max(SAMPLES_PER_BLOCK, min_rows)
+    rows = df.count()
+    stride = max(SAMPLES_PER_BLOCK, min_rows)
     even_share = rows / (BLOCKS_PER_TASK * shuffle_partitions(df.sparkSession))
     block_rows = max(MIN_BLOCK_ROWS, 4 * stride, rows / MAX_BLOCKS, min(MAX_BLOCK_ROWS, even_share))
     sample: Counter[tuple] = Counter()
@@ -85,7 +88,8 @@ def with_position(df: DataFrame, by: Sequence[str], order_by: Sequence[str], dro
     An empty ``by`` numbers the whole table.
     """
     blocks = plan_blocks(df, by, order_by)
-    group, order = [column(name) for name in by], [column(name) for name in order_by]
+    group = [column(name) for name in by]
+    order = [column(name) for name in order_by]
     block = Window.partitionBy(*group, BLOCK).orderBy(*order)
     blocked = blocks.assign(df.distinct() if drop_copies and blocks.has_heavy_copies else df)
     if drop_copies:
@@ -102,7 +106,8 @@ def with_position(df: DataFrame, by: Sequence[str], order_by: Sequence[str], dro
     places = df.where(blocks.is_cut).select(*group, *order)
     counted = blocks.assign(places.distinct() if drop_copies else places).groupBy(*group, BLOCK)
     lengths = counted.agg(F.count("*").alias("_length"))
-    whole, block_key = Window.partitionBy(*group), F.struct(*group, BLOCK).alias("_block_key")
+    whole = Window.partitionBy(*group)
+    block_key = F.struct(*group, BLOCK).alias("_block_key")
     offsets = lengths.select(
         block_key,
         (F.sum("_length").over(whole.orderBy(BLOCK)) - F.col("_length")).alias("_offset"),

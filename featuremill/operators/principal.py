@@ -44,7 +44,8 @@ def pca_project(train: DataFrame, columns: Sequence[str], k: int = 1) -> Project
 
     MLlib's PCA is not used because its pure-Java solver can fail when several fits run side by side.
     """
-    (mean,), width = column_statistics(train, columns, "avg"), len(columns)
+    (mean,) = column_statistics(train, columns, "avg")
+    width = len(columns)
     centre = np.array(mean, dtype=float)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

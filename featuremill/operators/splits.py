@@ -33,7 +33,8 @@ def _runs(keys: DataFrame, order: Mapping[str, Column], sizes: Mapping[str, int]
     """Name consecutive runs of ``keys``. Only the last key of each run is collected; rows compare with those."""
     ends = {name: end - 1 for name, end in zip(sizes, accumulate(sizes.values())) if sizes[name]}
     last_keys = keys_at(keys, list(order), list(ends.values())) if ends else {}
-    place, run = F.struct(*(value.alias(field) for field, value in order.items())), F.lit(rest)
+    place = F.struct(*(value.alias(field) for field, value in order.items()))
+    run = F.lit(rest)
     for name, end in reversed(ends.items()):
         last = F.struct(*(F.lit(last_keys[end][key]).cast(keys.schema[key].dataType).alias(key) for key in order))
         run = F.when(place <= last, name).otherwise(run)
@@ -63,7 +64,9 @@ def group_split(df: DataFrame, group: str, shares: Mapping[str, float], rest: st
 
 def random_split(keys: Sequence[str], shares: Mapping[str, float], rest: str, seed: int = SEED) -> Column:
     """Draw rows independently, without a shuffle. Each name takes about its share of what those before it left."""
-    draw, taken, limits = seeded_draw(keys, seed), 0.0, {}
+    draw = seeded_draw(keys, seed)
+    taken = 0.0
+    limits = {}
     for name, share in shares.items():
         taken += share * (1 - taken)
         limits[name] = taken

@@ -41,7 +41,8 @@ def tokenize_corpus(df: DataFrame, text: str, vocabulary: str | None = None) ->
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.normalizer, tokenizer.post_processor = normalizers.Lowercase(), None
+        tokenizer.normalizer = normalizers.Lowercase()
+        tokenizer.post_processor = None
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()

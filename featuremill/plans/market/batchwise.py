@@ -64,7 +64,8 @@ def train_in_batches(
     rerun, after a stop or with rows appended to the panel, starts behind the last finished row.
     """
     spark = panel.sparkSession
-    ledger, stages = _ledger(spark, model_dir), load_stages(spark, model_dir)
+    ledger = _ledger(spark, model_dir)
+    stages = load_stages(spark, model_dir)
     unseen = panel.where(IS_LABELLED)
     if stages:
         unseen = unseen.where(F.col("row_no") > ledger.read().agg(F.max("last_row_no")).first()[0])
@@ -72,7 +73,8 @@ def train_in_batches(
 
     for _ in range(0, pending.count(), batch_rows):
         batch_no = len(stages)
-        batch, folder = pending.where(F.col("batch_no") == batch_no), _stage_folder(model_dir, batch_no)
+        batch = pending.where(F.col("batch_no") == batch_no)
+        folder = _stage_folder(model_dir, batch_no)
         fit_next_stage(stages, batch.where("NOT is_valid"), ["row_no"], features, "surge", settings).save(spark, folder)
         stages.append(TreeModel.load(spark, folder))
         figures = [F.expr(sql).alias(name) for name, sql in BATCH_FIGURES.items()]

@@ -56,7 +56,8 @@ def read_panel_csv(spark: SparkSession, labelled_csv: str, public_csv: str, mult
 
     Files without ``row_no`` are numbered in their order, the public rows after all labelled ones.
     """
-    schema, headers = SCHEMAS["broker_flows"], chinese_headers()
+    schema = SCHEMAS["broker_flows"]
+    headers = chinese_headers()
     labelled = read_csv(spark, labelled_csv, schema, multiline, headers, "row_no")
     public = read_csv(spark, public_csv, without(schema, ["surge"]), multiline, headers, "row_no", FIRST_PUBLIC_ROW)
     return fill_non_finite(append_tables([labelled, public]), INDICATORS)
@@ -75,8 +76,10 @@ def lag_signals() -> dict[str, Column]:
     def days(group: str, metric: str, count: int) -> list[Column]:
         return [F.col(name) for name in lagged(group, metric, count)]
 
-    strength, major = days("foreign", "strength", 5), days("major", "strength", 2)
-    absorb, turnover = days("foreign", "absorb_pct", 3), days("foreign", "turnover_pct", 5)
+    strength = days("foreign", "strength", 5)
+    major = days("major", "strength", 2)
+    absorb = days("foreign", "absorb_pct", 3)
+    turnover = days("foreign", "turnover_pct", 5)
     ranks = row_pct_rank(lagged("major", "absorb_pct", 5))
     return {
         "momentum": signals.momentum(strength[0], strength[2]),

@@ -40,9 +40,11 @@ def surge_features(panel: DataFrame) -> tuple[DataFrame, list[str]]:
     ]
     summaries = {f"family_{name}_{no}": value for no in families for name, value in row_stats(families[no]).items()}
     rows, features = with_row_features(panel)
-    rows, features = rows.withColumns(summaries), [*features, *summaries]
+    rows = rows.withColumns(summaries)
+    features = [*features, *summaries]
     for fitted in in_parallel(panel.sparkSession, *steps):
-        rows, features = rows.join(fitted, "row_no"), [*features, *fitted.columns[1:]]
+        rows = rows.join(fitted, "row_no")
+        features = [*features, *fitted.columns[1:]]
     return checkpoint(rows), features
 
 
@@ -53,7 +55,8 @@ def predict_surges(
     spark = panel.sparkSession
     rows, features = surge_features(panel)
     rows = rows.withColumn("split", F.when(F.expr(IS_LABELLED), holdout_split()).otherwise("public"))
-    learning, stopping = rows.where("split IN ('fit', 'eval')"), F.col("split") == "eval"
+    learning = rows.where("split IN ('fit', 'eval')")
+    stopping = F.col("split") == "eval"
     data = TrainingSet.of(learning, ["row_no"], features, ["surge"], valid=stopping)
     fit_classifier(data, "surge", settings, SURGE_CLASSES).save(spark, model_dir)
 

@@ -47,7 +47,8 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match a row of ``only``, which holds some of the key columns."""
-        parts, in_range = [], None if only is None else key_range(only, only.columns[0])
+        parts = []
+        in_range = None if only is None else key_range(only, only.columns[0])
         for number, name in sorted(self._parts().items()):
             rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
             rows = rows if only is None else rows.where(in_range).join(only, only.columns, "left_semi")

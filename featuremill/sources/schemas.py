@@ -16,7 +16,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-INT, LONG, DOUBLE, STRING, DOUBLES = IntegerType(), LongType(), DoubleType(), StringType(), ArrayType(DoubleType())
+INT = IntegerType()
+LONG = LongType()
+DOUBLE = DoubleType()
+STRING = StringType()
+DOUBLES = ArrayType(DoubleType())
 
 # Racket sensors: the accelerometer (a) and the gyroscope (g) have three axes each.
 SIGNALS = {"a": ["ax", "ay", "az"], "g": ["gx", "gy", "gz"]}

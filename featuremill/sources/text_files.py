@@ -81,7 +81,8 @@ def write_named_files(df: DataFrame, folder: str, name: Column, text: Column, or
         rows = (row for batch in batches for row in zip(batch["_name"].to_pylist(), batch["_text"].to_pylist()))
         written = 0
         for file_name, pieces in groupby(rows, key=itemgetter(0)):
-            target, draft = f"{root}/{file_name}", f"{root}/.{uuid.uuid4().hex}"
+            target = f"{root}/{file_name}"
+            draft = f"{root}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
                 for _, piece in pieces:
                     stream.write(piece.encode())

@@ -59,7 +59,9 @@ def maintain_pooled_scores(scores: DataFrame, folder: str) -> MaintainedTable:
     The stream's state holds the votes per segment. A batch stores the votes that it changed, and pools again only
     the recordings that they belong to.
     """
-    spark, keys, changes = scores.sparkSession, ["unique_id", "trait"], segment_votes(usable_scores(scores))
+    spark = scores.sparkSession
+    keys = ["unique_id", "trait"]
+    changes = segment_votes(usable_scores(scores))
     votes = KeyedTable(spark, f"{folder}/votes", changes.schema, [*keys, "segment"])
     table = KeyedTable(spark, f"{folder}/recordings", POOLED_SCORES, keys)
 

@@ -68,6 +68,7 @@ def stream_solar_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_forecast_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the issued forecasts into one current forecast per report."""
-    forecasts, reports = stream_table(spark, data_dir, "solar_forecasts"), read_table(spark, data_dir, "solar_days")
+    forecasts = stream_table(spark, data_dir, "solar_forecasts")
+    reports = read_table(spark, data_dir, "solar_days")
     folder = output_dir or scratch_folder(spark, "forecast-stream")
     return maintain_current_forecasts(forecasts, reports, folder).caught_up()

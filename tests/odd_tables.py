@@ -205,6 +205,14 @@ def _span_scores(generator: random.Random) -> list[dict]:
     return rows + rows[:3]
 
 
+def _layers(generator: random.Random) -> list[dict]:
+    """Stored out of order, with outputs far too large for a naive softmax and an exact tie on all-zero rows."""
+    return [
+        {"layer_no": no, "weights": [generator.gauss(0, 2) for _ in range(inputs * units)], "bias": [0.0] * units}
+        for no, inputs, units in [(10, 6, 3), (-2, len(FEATURES), 6)]
+    ]
+
+
 def write_odd_tables(folder: Path) -> None:
     """Write all of these tables into ``folder``."""
     generator = random.Random(5)
@@ -219,6 +227,7 @@ def write_odd_tables(folder: Path) -> None:
         "solar_forecasts": _forecasts(generator),
         "span_texts": posts(),
         "span_scores": _span_scores(generator),
+        "net_layers": _layers(generator),
     }
     for name, rows in tables.items():
         write_rows(folder, name, rows)

@@ -62,7 +62,8 @@ def _flows(generator: random.Random) -> list[dict]:
 def _reports(generator: random.Random) -> list[dict]:
     rows = []
     for no in range(560):
-        plant, irradiance = no % 14, round(generator.uniform(2, 25), 1)
+        plant = no % 14
+        irradiance = round(generator.uniform(2, 25), 1)
         rows.append(
             {
                 "id": 3 * no,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -12,9 +12,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from featuremill.runtime import concurrently
 from featuremill.sources.schemas import SCHEMAS
 
 
@@ -23,6 +24,15 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def on_odd_and_shared_tables(check: Callable[[SparkSession, str], None]) -> Callable:
+    """Make a test that runs ``check`` on the hand-built odd tables and on the shared ones, side by side."""
+
+    def test(spark: SparkSession, odd_dir: str, shared_dir: str) -> None:
+        concurrently(spark, lambda data_dir: check(spark, data_dir), [odd_dir, shared_dir])
+
+    return test
+
+
 def write_rows(folder: Path, name: str, rows: Sequence[dict]) -> None:
     """Store ``rows`` as the input table ``name``; columns that a row leaves out are null."""
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), folder / f"{name}.parquet")
@@ -85,7 +95,8 @@ def frame(df: DataFrame, *order: str) -> pd.DataFrame:
 
 def pairwise_auc(positive: np.ndarray, score: np.ndarray) -> float:
     """The AUC by its definition: the share of positive-negative pairs in the right order, ties counting half."""
-    positive, score = np.asarray(positive, bool), np.asarray(score, float)
+    positive = np.asarray(positive, bool)
+    score = np.asarray(score, float)
     return float((np.sign(score[positive, None] - score[None, ~positive]).mean() + 1) / 2)
 
 

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from featuremill.operators.clustering import fit_kmeans, fit_ward, ward_merge
@@ -14,7 +13,7 @@ from featuremill.plans.sensor.structure import sensor_kmeans_labels, sensor_mixt
 from featuremill.plans.sensor.terms import sensor_principal_score
 from featuremill.plans.solar.geography import solar_geo_clusters, solar_rotate_coordinates
 from featuremill.sources.schemas import FEATURES, INDICATORS, SEGMENT_KEYS
-from tests.support import distances, finite_matrix, frame, stored
+from tests.support import distances, finite_matrix, frame, on_odd_and_shared_tables, stored
 
 
 def principal_scores(points: np.ndarray, fitted: np.ndarray) -> np.ndarray:
@@ -33,13 +32,15 @@ def squared_error(points: np.ndarray, labels: np.ndarray) -> float:
 
 def best_kmeans_error(points: np.ndarray, k: int) -> float:
     """The lowest error of ten converged runs from k-means++ seeds."""
-    generator, errors = np.random.default_rng(0), []
+    generator = np.random.default_rng(0)
+    errors = []
     for _ in range(10):
         centres = points[[generator.integers(len(points))]]
         while len(centres) < k:
             weights = distances(points, centres).min(axis=1) ** 2
             centres = np.vstack([centres, generator.choice(points, p=weights / weights.sum())])
-        labels, previous = distances(points, centres).argmin(axis=1), None
+        labels = distances(points, centres).argmin(axis=1)
+        previous = None
         while not np.array_equal(labels, previous):
             labels, previous = distances(points, cluster_means(points, labels)).argmin(axis=1), labels
         errors.append(squared_error(points, labels))
@@ -53,7 +54,9 @@ def assert_settled(points: np.ndarray, labels: np.ndarray) -> None:
 
 def exact_ward_labels(points: np.ndarray, k: int) -> np.ndarray:
     """Ward linkage by the Lance-Williams update."""
-    cost, sizes, labels = distances(points, points) ** 2, np.ones(len(points)), np.arange(len(points))
+    cost = distances(points, points) ** 2
+    sizes = np.ones(len(points))
+    labels = np.arange(len(points))
     np.fill_diagonal(cost, np.inf)
     for _ in range(len(points) - k):
         first, second = np.unravel_index(cost.argmin(), cost.shape)
@@ -65,36 +68,42 @@ def exact_ward_labels(points: np.ndarray, k: int) -> np.ndarray:
     return labels
 
 
-@pytest.fixture(scope="module")
-def panel(shared_dir):
-    return stored(shared_dir, "broker_flows").sort_values("row_no", ignore_index=True)
+def stored_panel(data_dir: str) -> pd.DataFrame:
+    return stored(data_dir, "broker_flows").sort_values("row_no", ignore_index=True)
 
 
-def test_segment_scores_and_kmeans(spark, shared_dir):
-    segments = stored(shared_dir, "swing_segments").sort_values(SEGMENT_KEYS)
-    values, training = finite_matrix(segments, FEATURES), (segments.dataset == "train").to_numpy()
-    scaled = (values - values[training].min(axis=0)) / np.ptp(values[training], axis=0)
-    scores = frame(sensor_principal_score(spark, shared_dir), *SEGMENT_KEYS).score
+@on_odd_and_shared_tables
+def test_segment_scores_and_kmeans(spark, data_dir):
+    segments = stored(data_dir, "swing_segments").sort_values(SEGMENT_KEYS)
+    values = finite_matrix(segments, FEATURES)
+    training = (segments.dataset == "train").to_numpy()
+    extent = np.ptp(values[training], axis=0)
+    scaled = (values - values[training].min(axis=0)) / np.where(extent, extent, 1)
+    scores = frame(sensor_principal_score(spark, data_dir), *SEGMENT_KEYS).score
     np.testing.assert_allclose(scores, principal_scores(scaled, training)[:, 0], atol=1e-9)
 
     points = np.column_stack([scaled, scores])[training]
-    clusters = frame(sensor_kmeans_labels(spark, shared_dir), *SEGMENT_KEYS)[training]
+    clusters = frame(sensor_kmeans_labels(spark, data_dir), *SEGMENT_KEYS)[training]
     assert set(clusters.cluster_id) == set(range(10))
     assert_settled(points, clusters.cluster_id)
     assert np.square(clusters.distance).sum() <= 1.5 * best_kmeans_error(points, 10)
 
 
-def test_behaviour_clusters(spark, shared_dir, panel):
+@on_odd_and_shared_tables
+def test_behaviour_clusters(spark, data_dir):
+    panel = stored_panel(data_dir)
     labelled = panel.surge.isin([0, 1])
     points = finite_matrix(panel[labelled], [name for name in INDICATORS if name.endswith("_pct")])
-    clusters = frame(market.market_behavior_clusters(spark, shared_dir), "row_no")[labelled]
+    clusters = frame(market.market_behavior_clusters(spark, data_dir), "row_no")[labelled]
     assert_settled(points, clusters.cluster_id)
     assert np.square(clusters.distance).sum() <= 1.25 * best_kmeans_error(points, 10)
 
 
-def test_family_components_and_windows(spark, shared_dir, panel):
-    components = frame(market.market_family_components(spark, shared_dir), "family_no", "row_no")
-    windows = frame(market.market_family_cluster_windows(spark, shared_dir), "family_no", "row_no")
+@on_odd_and_shared_tables
+def test_family_components_and_windows(spark, data_dir):
+    panel = stored_panel(data_dir)
+    components = frame(market.market_family_components(spark, data_dir), "family_no", "row_no")
+    windows = frame(market.market_family_cluster_windows(spark, data_dir), "family_no", "row_no")
     np.testing.assert_allclose(windows.score, components.score, atol=1e-9)
     labelled = panel.surge.isin([0, 1]).to_numpy()
     for no, suffix in enumerate(["_strength", "_absorb_pct", "_turnover_pct"], 1):
@@ -108,10 +117,14 @@ def test_family_components_and_windows(spark, shared_dir, panel):
         np.testing.assert_allclose(own.rolling_mean, series.transform(lambda scores: scores.rolling(10).mean()))
 
 
-def test_profile_clusters_are_close_to_exact_ward(spark, shared_dir, panel):
-    values, labelled = finite_matrix(panel, ABSORB_PROFILE), panel.surge.isin([0, 1]).to_numpy()
-    points = (values - values[labelled].mean(axis=0)) / values[labelled].std(axis=0)
-    labels = frame(market.market_ward_clusters(spark, shared_dir), "row_no").cluster_id.to_numpy()
+@on_odd_and_shared_tables
+def test_profile_clusters_are_close_to_exact_ward(spark, data_dir):
+    panel = stored_panel(data_dir)
+    values = finite_matrix(panel, ABSORB_PROFILE)
+    labelled = panel.surge.isin([0, 1]).to_numpy()
+    unit = np.where(np.ptp(values[labelled], axis=0), values[labelled].std(axis=0), 1)
+    points = (values - values[labelled].mean(axis=0)) / unit
+    labels = frame(market.market_ward_clusters(spark, data_dir), "row_no").cluster_id.to_numpy()
     fitted = points[labelled]
     assert set(labels[labelled]) == set(range(5))
     assert squared_error(fitted, labels[labelled]) <= 1.15 * squared_error(fitted, exact_ward_labels(fitted, 5))
@@ -121,25 +134,29 @@ def test_profile_clusters_are_close_to_exact_ward(spark, shared_dir, panel):
 
 def test_weighted_merging_is_ward_linkage():
     generator = np.random.default_rng(0)
-    points, copies = generator.normal(size=(40, 3)), generator.integers(1, 5, 40)
+    points = generator.normal(size=(40, 3))
+    copies = generator.integers(1, 5, 40)
     labels = exact_ward_labels(np.repeat(points, copies, axis=0), 5)[np.cumsum(copies) - 1]
     expected = sorted(np.flatnonzero(labels == label).tolist() for label in set(labels))
     assert sorted(map(sorted, ward_merge(points, copies, 5))) == expected
 
 
-def test_plant_axes_and_regions(spark, shared_dir):
-    reports = stored(shared_dir, "solar_days").sort_values("id")
+@on_odd_and_shared_tables
+def test_plant_axes_and_regions(spark, data_dir):
+    reports = stored(data_dir, "solar_days").sort_values("id")
     points = reports[["lat", "lon"]].to_numpy()
     located = np.isfinite(points).all(axis=1)
     fitted = located & (reports.dataset == "train").to_numpy()
-    rotated = frame(solar_rotate_coordinates(spark, shared_dir), "id")[["pca_x", "pca_y"]]
+    rotated = frame(solar_rotate_coordinates(spark, data_dir), "id")[["pca_x", "pca_y"]]
     np.testing.assert_allclose(rotated[located], principal_scores(points[located], fitted[located]), atol=1e-9)
 
-    regions = frame(solar_geo_clusters(spark, shared_dir), "id")
-    assert regions.cluster_id.nunique() == 50 and list(regions.cluster_id.notna()) == list(located)
+    regions = frame(solar_geo_clusters(spark, data_dir), "id")
+    plants = min(50, len(set(map(tuple, points[fitted]))))
+    assert regions.cluster_id.nunique() == plants and list(regions.cluster_id.notna()) == list(located)
     assert_settled(points[fitted], regions.cluster_id[fitted])
     error = np.square(points - regions[["center_lat", "center_lon"]].to_numpy())[fitted].sum()
-    assert error <= 1.5 * best_kmeans_error(points[fitted], 50) + squared_error(points[fitted], fitted[fitted]) / 1000
+    around_one_centre = squared_error(points[fitted], np.zeros(fitted.sum()))
+    assert error <= 1.5 * best_kmeans_error(points[fitted], plants) + around_one_centre / 1000
 
 
 def test_few_distinct_points_are_their_own_clusters(spark):
@@ -151,7 +168,8 @@ def test_few_distinct_points_are_their_own_clusters(spark):
 
 def test_nothing_fitted_gives_nulls(spark):
     table = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
-    nothing, columns = table.where("x > 5"), ["x", "y"]
+    nothing = table.where("x > 5")
+    columns = ["x", "y"]
     results = [
         pca_project(nothing, columns).score(),
         rotate_coordinates(nothing, *columns).score(1),

@@ -22,7 +22,8 @@ def test_literals_read_back_exactly(spark):
 
 
 def test_row_statistics_accept_awkward_names_and_large_offsets(spark):
-    names, row = ["前1天吃貨比(%)", "RH*Precp", "T Max.Time", "a`b"], [1e9 + 1, 1e9 + 2, 1e9 + 2, 1e9 + 10]
+    names = ["前1天吃貨比(%)", "RH*Precp", "T Max.Time", "a`b"]
+    row = [1e9 + 1, 1e9 + 2, 1e9 + 2, 1e9 + 10]
     statistics = rowwise.row_stats(names)
     result = spark.createDataFrame([row], names).select(*statistics.values(), rowwise.row_pct_rank(names)).first()
     expected = [np.mean(row), sum(row), np.median(row), max(row), min(row), np.std(row, ddof=1)]

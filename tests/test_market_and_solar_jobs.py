@@ -63,7 +63,9 @@ def test_surge_job_labels_the_public_rows(spark, planted_dir, tmp_path):
 
 
 def test_batchwise_training_resumes_and_learns_no_batch_twice(spark, planted_dir, tmp_path, monkeypatch):
-    panel, settings, learnt = read_panel(spark, planted_dir), Boosting(n_trees=2, max_depth=2), []
+    panel = read_panel(spark, planted_dir)
+    settings = Boosting(n_trees=2, max_depth=2)
+    learnt = []
     fit = batchwise.fit_next_stage
 
     def fail_once(stages, *arguments):
@@ -80,7 +82,8 @@ def test_batchwise_training_resumes_and_learns_no_batch_twice(spark, planted_dir
     assert list(figures.n_rows) == [250, 250, 100] and list(figures.n_valid) == [63, 63, 25]
     assert (figures.first_row_no[1:].to_numpy() > figures.last_row_no[:-1]).all() and figures.f1.min() > 0.7
 
-    stages, (rows, _) = batchwise.load_stages(spark, str(tmp_path)), with_row_features(panel.where("surge >= 0"))
+    stages = batchwise.load_stages(spark, str(tmp_path))
+    (rows, _) = with_row_features(panel.where("surge >= 0"))
     error = F.expr("avg(abs(surge - prob))")
     errors = [staged_probability(own, rows).select(error).first()[0] for own in (stages[:1], stages)]
     assert errors[1] < 0.7 * errors[0]
@@ -120,6 +123,14 @@ def test_booster_predicts_the_later_reports(spark, planted_dir, tmp_path):
     assert reported["r2"] == pytest.approx(1 - squared_error / later.generation.var(ddof=0)) and reported["r2"] > 0.8
 
 
+def test_search_reports_every_trial(spark, planted_dir):
+    trials = frame(generation.solar_tune_regressor(spark, planted_dir), "trial")
+    validating = stored(planted_dir, "solar_days").sort_values("id").generation[425:462]
+    assert list(trials.trial) == list(range(10)) and set(zip(trials.n_fit, trials.n_valid)) == {(425, 37)}
+    np.testing.assert_allclose(trials.r2, 1 - trials.rmse**2 / validating.var(ddof=0))
+    assert list(trials.index[trials.is_best]) == [trials.rmse.idxmin()] and trials.r2.max() > 0.8
+
+
 def test_elimination_keeps_the_features_that_matter(spark, planted_dir):
     result = frame(generation.solar_feature_elimination(spark, planted_dir), "last_size").set_index("feature")
     assert result.last_size.value_counts().to_dict() == {40: 40, 47: 5, 42: 2}

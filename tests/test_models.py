@@ -11,7 +11,7 @@ from featuremill.operators.matrices import sum_over_partitions
 from featuremill.operators.metrics import roc_auc, roc_auc_approx
 from featuremill.plans.sensor.networks import sensor_network_inference
 from featuremill.sources.schemas import FEATURES, SCHEMAS, SEGMENT_KEYS
-from tests.support import finite_matrix, frame, pairwise_auc, stored
+from tests.support import finite_matrix, frame, on_odd_and_shared_tables, pairwise_auc, stored
 
 
 @pytest.fixture(scope="module")
@@ -85,8 +85,10 @@ def test_partition_sums_are_added_in_a_tree(spark):
 
 def test_gradient_matches_finite_differences():
     generator = np.random.default_rng(0)
-    sizes, parameters = [3, 4, 2], generator.normal(size=26)
-    rows, targets = generator.normal(size=(5, 3)), np.array([0, 1, 1, 0, 1])
+    sizes = [3, 4, 2]
+    parameters = generator.normal(size=26)
+    rows = generator.normal(size=(5, 3))
+    targets = np.array([0, 1, 1, 0, 1])
     loss, gradient = Network(sizes, parameters).gradient(rows, targets)
     nudged = [Network(sizes, parameters + step).gradient(rows, targets)[0] for step in 1e-7 * np.eye(26)]
     np.testing.assert_allclose(gradient, (np.array(nudged) - loss) / 1e-7, atol=1e-5)
@@ -101,12 +103,13 @@ def test_averaged_network_learns_a_curved_border_from_several_tasks(spark):
     assert rows.select((guess == target).alias("right")).where("right").count() > 0.9 * 16_000
 
 
-def test_supplied_network_matches_numpy(spark, shared_dir):
-    outputs = finite_matrix(stored(shared_dir, "swing_segments").sort_values(SEGMENT_KEYS), FEATURES)
-    for place, layer in enumerate(stored(shared_dir, "net_layers").sort_values("layer_no").itertuples()):
+@on_odd_and_shared_tables
+def test_supplied_network_matches_numpy(spark, data_dir):
+    outputs = finite_matrix(stored(data_dir, "swing_segments").sort_values(SEGMENT_KEYS), FEATURES)
+    for place, layer in enumerate(stored(data_dir, "net_layers").sort_values("layer_no").itertuples()):
         inputs = outputs.clip(min=0) if place else outputs
         outputs = inputs @ layer.weights.reshape(len(layer.bias), -1).T + layer.bias
-    result = frame(sensor_network_inference(spark, shared_dir), *SEGMENT_KEYS)
+    result = frame(sensor_network_inference(spark, data_dir), *SEGMENT_KEYS)
     np.testing.assert_allclose(np.stack(result.probs), softmax(outputs), atol=1e-9)
     np.testing.assert_array_equal(result.class_idx, outputs.argmax(axis=1))
     assert softmax(np.array([[1e300, 0.0], [0.0, np.log(3)]])) == pytest.approx(np.array([[1, 0], [0.25, 0.75]]))

@@ -14,7 +14,7 @@ from featuremill.operators.neighbors import as_points, close_pairs, knn_join
 from featuremill.plans.sensor import structure
 from featuremill.plans.solar.geography import solar_nearest_plant
 from featuremill.sources.schemas import FEATURES, SEGMENT_KEYS
-from tests.support import distances, finite_matrix, frame, stored, write_rows
+from tests.support import distances, finite_matrix, frame, on_odd_and_shared_tables, stored, write_rows
 
 
 def nearest_rows(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +39,8 @@ def stable_clusters(reach: np.ndarray, members: np.ndarray, born: float) -> tupl
         labels = component_labels(reach[np.ix_(alive, alive)] < radius)
         parts = [alive[labels == label] for label in np.flatnonzero(np.bincount(labels) >= 10)]
         staying = parts[0] if len(parts) == 1 else []
-        mass, alive = mass + (len(alive) - len(staying)) * (1 / radius - 1 / born), staying
+        mass = mass + (len(alive) - len(staying)) * (1 / radius - 1 / born)
+        alive = staying
         if len(parts) != 1:
             break
     below = [stable_clusters(reach, part, radius) for part in parts]
@@ -99,15 +100,17 @@ def test_search_is_exact_with_copies_ties_outliers_and_tiny_groups(spark):
         np.testing.assert_array_equal(result[result.id.isin(members)].distance, apart.ravel())
 
 
-def test_segment_neighbours_exact_approximate_and_as_density(spark, shared_dir):
+@on_odd_and_shared_tables
+def test_segment_neighbours_exact_approximate_and_as_density(spark, data_dir):
     order_by = [*SEGMENT_KEYS, "neighbor_rank"]
-    exact = frame(structure.sensor_knn_join(spark, shared_dir), *order_by)
-    approximate = frame(structure.sensor_knn_approx(spark, shared_dir), *order_by)
-    density = frame(structure.sensor_knn_density(spark, shared_dir), *SEGMENT_KEYS)
-    for segments in segments_by_dataset(shared_dir).values():
+    exact = frame(structure.sensor_knn_join(spark, data_dir), *order_by)
+    approximate = frame(structure.sensor_knn_approx(spark, data_dir), *order_by)
+    density = frame(structure.sensor_knn_density(spark, data_dir), *SEGMENT_KEYS)
+    for segments in segments_by_dataset(data_dir).values():
         keys = segments[SEGMENT_KEYS]
         order, apart = nearest_rows(finite_matrix(segments, FEATURES), 5)
-        own, rough = keys.merge(exact), keys.merge(approximate).distance.to_numpy().reshape(-1, 5)
+        own = keys.merge(exact)
+        rough = keys.merge(approximate).distance.to_numpy().reshape(apart.shape)
         np.testing.assert_array_equal(own[["neighbor_id", "neighbor_segment"]], keys.to_numpy()[order.ravel()])
         np.testing.assert_array_equal(own.distance, apart.ravel())
         np.testing.assert_allclose(keys.merge(density).density, 1 / (apart.mean(axis=1) + 1e-6))
@@ -116,7 +119,8 @@ def test_segment_neighbours_exact_approximate_and_as_density(spark, shared_dir):
 
 def test_nearest_plant_across_the_date_line_and_the_pole(spark, odd_dir):
     result = frame(solar_nearest_plant(spark, odd_dir), "first_id")
-    lat, lon = np.radians(result.lat.to_numpy()), np.radians(result.lon.to_numpy())
+    lat = np.radians(result.lat.to_numpy())
+    lon = np.radians(result.lon.to_numpy())
     north, east = (np.sin(np.subtract.outer(angles, angles) / 2) ** 2 for angles in (lat, lon))
     inner = north + np.outer(np.cos(lat), np.cos(lat)) * east
     np.fill_diagonal(inner, 1)
@@ -142,23 +146,28 @@ def test_density_clusters_follow_chains_through_many_cells(spark):
     parts = [chain, np.zeros((150, 2)), generator.normal(20, 0.5, (100, 2)), generator.uniform(-99, 99, (400, 2))]
     points = generator.permutation(np.concatenate(parts))
     fitted = fit_density_clusters(plane(spark, points), ["id"], ["x", "y"], cell_rows=40)
-    result, (expected, radius) = frame(fitted.rows.drop("neighbors"), "id"), density_by_definition(points)
+    result = frame(fitted.rows.drop("neighbors"), "id")
+    (expected, radius) = density_by_definition(points)
     assert fitted.radius == radius and expected.cluster_id.max() >= 2
     for name in ("core_distance", "cluster_id", "strength"):
         np.testing.assert_array_equal(result[name], expected[name])
 
 
-def test_segment_clusters_and_the_placing_of_new_segments(spark, shared_dir):
-    segments = {name: finite_matrix(rows, FEATURES) for name, rows in segments_by_dataset(shared_dir).items()}
-    expected, radius = density_by_definition(segments["train"])
-    result = frame(structure.sensor_density_clusters(spark, shared_dir), *SEGMENT_KEYS)
+@on_odd_and_shared_tables
+def test_segment_clusters_and_the_placing_of_new_segments(spark, data_dir):
+    segments = stored(data_dir, "swing_segments").sort_values(SEGMENT_KEYS)
+    training = finite_matrix(segments[segments.dataset == "train"], FEATURES)
+    others = finite_matrix(segments[segments.dataset != "train"], FEATURES)
+    expected, radius = density_by_definition(training)
+    result = frame(structure.sensor_density_clusters(spark, data_dir), *SEGMENT_KEYS)
     for name in ("core_distance", "cluster_id", "strength"):
         np.testing.assert_array_equal(result[name], expected[name])
 
-    apart = distances(segments["test"], segments["train"][expected.cluster_id >= 0])
-    anchors, gap = expected[expected.cluster_id >= 0].iloc[apart.argmin(axis=1)], apart.min(axis=1)
+    apart = distances(others, training[expected.cluster_id >= 0])
+    anchors = expected[expected.cluster_id >= 0].iloc[apart.argmin(axis=1)]
+    gap = apart.min(axis=1)
     share = (anchors.tightest / np.maximum(gap, anchors.core_distance)).fillna(1.0)
-    placed = frame(structure.sensor_density_assign(spark, shared_dir), *SEGMENT_KEYS)
+    placed = frame(structure.sensor_density_assign(spark, data_dir), *SEGMENT_KEYS)
     np.testing.assert_array_equal(placed.distance, gap)
     np.testing.assert_array_equal(placed.cluster_id, np.where(gap <= radius, anchors.cluster_id, -1))
     np.testing.assert_array_equal(placed.strength, np.where(gap <= radius, share, 0))

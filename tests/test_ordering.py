@@ -41,7 +41,8 @@ def test_long_groups_are_cut_into_small_consecutive_blocks(table):
 
 
 def test_positions_within_groups(table, series):
-    result, groups = frame(with_position(table, ["name"], ["time"]), "time"), series.groupby("name", dropna=False)
+    result = frame(with_position(table, ["name"], ["time"]), "time")
+    groups = series.groupby("name", dropna=False)
     assert list(result.position) == list(groups.cumcount())
     assert list(result.group_size) == list(groups.time.transform("size"))
 
@@ -97,7 +98,8 @@ def test_segments_follow_evenly_spaced_borders(spark):
 
 
 def test_spectrum_of_a_long_recording_is_spread_over_tasks(spark):
-    means, bins = np.random.default_rng(2).uniform(0, 5000, 27), 8 * BINS_PER_RUN
+    means = np.random.default_rng(2).uniform(0, 5000, 27)
+    bins = 8 * BINS_PER_RUN
     recording = spark.createDataFrame([(1, bins + 77, means.tolist())], "id long, group_size long, a array<double>")
     result = frame(recording_spectrum(recording, "id", ["a"], 27).withColumn("task", F.spark_partition_id()), "k")
     np.testing.assert_allclose(result.a_re + 1j * result.a_im, np.fft.fft(means, bins), rtol=0, atol=1e-9)

@@ -12,7 +12,7 @@ from featuremill.plans.spans.extraction import span_extractor_training
 from featuremill.sources.csv_files import write_csv
 from featuremill.sources.tables import read_table
 from tests.odd_tables import posts
-from tests.support import frame, stored
+from tests.support import frame, on_odd_and_shared_tables, stored
 
 
 @pytest.fixture(scope="module")
@@ -61,10 +61,11 @@ def test_arrays_from_csv_mark_the_span(spark, odd_dir, tokenizer, tmp_path):
     assert marked[6:] == [None, " kept", " kept", None, None, None]
 
 
-def test_trimmed_batches_lose_only_padding(spark, shared_dir):
-    known = read_table(spark, shared_dir, "span_texts").where(dataset.HAS_SENTIMENT)
+@on_odd_and_shared_tables
+def test_trimmed_batches_lose_only_padding(spark, data_dir):
+    known = read_table(spark, data_dir, "span_texts").where(dataset.HAS_SENTIMENT)
     whole = frame(dataset.with_arrays(known), "text_id")
-    trimmed = frame(dataset.span_trim_batches(spark, shared_dir), "text_id")
+    trimmed = frame(dataset.span_trim_batches(spark, data_dir), "text_id")
     assert list(trimmed.batch_no) == list(whole.index // 32)
     assert list(trimmed.n_tokens) == [mask.sum() for mask in whole.attention_mask]
     assert list(trimmed.batch_len) == list(trimmed.groupby("batch_no").n_tokens.transform("max"))

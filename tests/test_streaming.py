@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from featuremill.models.trees import TreeModel
 from featuremill.sources.keyed_table import KeyedTable
-from featuremill.sources.tables import read_table
+from featuremill.sources.tables import read_table, stream_table
 from featuremill.streaming import market, sensor, solar, sql
+from featuremill.streaming.upserts import STATE_STORE
 from tests.planted_tables import is_surge
 from tests.support import assert_same_rows, frame, run_sql, stored
 
@@ -25,14 +26,17 @@ STREAMS = [
 
 def deliver(data_dir: str, name: str, inbox: Path, part: int, parts: int = 2) -> None:
     """Let every ``parts``-th row of a table arrive, starting with row ``part``."""
-    table, folder = pq.read_table(f"{data_dir}/{name}.parquet"), inbox / f"{name}.parquet"
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    folder = inbox / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(table.take(np.arange(part, table.num_rows, parts)), folder / f"{part}.parquet")
 
 
 @pytest.mark.parametrize(("stream", "name", "expected"), STREAMS, ids=[name for _, name, _ in STREAMS])
 def test_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, monkeypatch, stream, name, expected):
-    inbox, output, upsert = tmp_path / "inbox", f"{tmp_path}/output", KeyedTable.upsert
+    inbox = tmp_path / "inbox"
+    output = f"{tmp_path}/output"
+    upsert = KeyedTable.upsert
     if name == "solar_forecasts":
         deliver(odd_dir, "solar_days", inbox, 0, parts=1)
 
@@ -48,6 +52,12 @@ def test_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, monkeypatch, str
     assert_same_rows(stream(spark, str(inbox), output), run_sql(expected, odd_dir))
 
 
+def test_unbounded_state_goes_to_rocksdb_without_changing_the_session(spark, shared_dir, tmp_path):
+    maintained = sensor.maintain_recording_summary(stream_table(spark, shared_dir, "swing_samples"), str(tmp_path))
+    assert_same_rows(maintained.caught_up(), run_sql(sql.RECORDING_SUMMARY, shared_dir))
+    assert "rocksdb" in maintained.query.lastProgress.json and spark.conf.get(STATE_STORE, None) is None
+
+
 def test_reports_without_a_day_or_place_are_quarantined(spark, shared_dir, tmp_path):
     features = solar.stream_solar_features(spark, shared_dir, str(tmp_path))
     assert_same_rows(features, run_sql(sql.PLANT_DAY_FEATURES, shared_dir))
@@ -56,7 +66,8 @@ def test_reports_without_a_day_or_place_are_quarantined(spark, shared_dir, tmp_p
 
 
 def test_streamed_scores_equal_batch_scores_without_refitting(spark, planted_dir, tmp_path):
-    inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
+    inbox = tmp_path / "inbox"
+    output = f"{tmp_path}/output"
     deliver(planted_dir, "broker_flows", inbox, 1)
     market.stream_market_scoring(spark, str(inbox), output)
     model = TreeModel.load(spark, f"{output}/model")
