@@ -1,9 +1,10 @@
-"""Column selection and the replacement of missing, infinite and marked values."""
+"""Column selection, removal of copies, and the replacement of missing, infinite and marked values."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from featuremill.functions.expressions import number, quoted, string, with_sql
@@ -16,6 +17,21 @@ def select_features(df: DataFrame, drop: Sequence[str] = (), contains: str = "")
     return df.selectExpr(*(quoted(name) for name in df.columns if contains in name and name not in drop))
 
 
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of each set of rows with equal ``keys``, in a table or stream of single values.
+
+    Spark thins a table's copies before it shuffles them, but not a stream's, where countless copies of one row
+    would all reach one task. Streams are therefore thinned where they are read.
+    """
+    thinned = df.mapInArrow(_distinct_within_batches, df.schema) if df.isStreaming else df
+    return thinned.dropDuplicates(list(keys))
+
+
 def fill_non_finite(df: DataFrame, columns: Sequence[str], value: float = 0.0) -> DataFrame:
     """Make ``columns`` doubles in which null, NaN and both infinities have become ``value``."""
     template = "coalesce(if(abs(double({0})) < double('inf'), double({0}), NULL), {1})"

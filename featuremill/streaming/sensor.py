@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.functions.moments import channel_means, magnitude_summary
+from featuremill.operators.cleaning import drop_copies
 from featuremill.operators.pooling import average_probabilities
 from featuremill.plans.scores.pooling import MAX_CLASSES, segment_votes, usable_scores
 from featuremill.plans.sensor.ingest import delivered_features
@@ -37,7 +38,7 @@ def maintain_file_features(files: DataFrame, folder: str) -> MaintainedTable:
 
 def maintain_recording_summary(samples: DataFrame, folder: str) -> MaintainedTable:
     """Keep each recording's sample count, channel means and magnitude statistics; copies count once."""
-    fresh = samples.where(IS_COMPLETE).dropDuplicates(["unique_id", "sample_idx"]).select("*", *magnitudes())
+    fresh = drop_copies(samples.where(IS_COMPLETE), ["unique_id", "sample_idx"]).select("*", *magnitudes())
     summary = fresh.groupBy("unique_id").agg(
         F.count("*").alias("n_samples"),
         F.max("sample_idx").alias("last_sample_idx"),

@@ -9,6 +9,9 @@ from tests.odd_tables import write_odd_tables
 from tests.planted_tables import write_planted_tables
 from tests.support import data_folder
 
+# Favour throughput over pauses; platforms without huge pages skip that option.
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +21,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny stages, for which the JVM's quick compiler is the faster one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("featuremill-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
