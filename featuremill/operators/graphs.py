@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
         drawn = edges.selectExpr("a", "b", *(f"xxhash64({len(merges)}, {end}) AS {end}_draw" for end in "ab"))
-        shares = drawn.repartition(tasks, "a", "b")
+        shares = drawn.repartition(tasks, "a", "b") if tasks > 1 else drawn.repartition(1)
         stars = checkpoint(shares.mapInArrow(_local_components, "node bigint, root bigint, draw bigint"))
         if tasks == 1:
             break
