@@ -42,7 +42,7 @@ def onnx_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
 def score_batches(batches: DataFrame, key: str, load_encoder: Callable[[], Encoder], length: int) -> DataFrame:
     """Run the encoder on each trimmed ``batch_no`` and return ``start_probs`` and ``end_probs`` of ``length``.
 
-    Padding gets probability 0, so a sequence's result does not depend on the batch that it fell into.
+    Padding gets probability 0. A head that looks at neighbouring positions can still see it from the last token.
     """
 
     def run(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from featuremill.functions.text import locate_span, normalize_whitespace
 from featuremill.functions.values import map_values
 from featuremill.operators.ordering import with_batch_number
 from featuremill.operators.tokens import tokenize_corpus, trim_padding
-from featuremill.runtime import shuffle_partitions, spread
+from featuremill.runtime import checkpoint, shuffle_partitions, spread
 from featuremill.sources.csv_files import read_csv
 from featuremill.sources.schemas import SCHEMAS
 from featuremill.sources.tables import read_table, write_table
@@ -56,13 +56,18 @@ def trimmed_batches(posts: DataFrame, vocabulary: str | None = None, batch_size:
     return trim_padding(encoded, "batch_no", ARRAYS).select("text_id", "batch_no", "n_tokens", "batch_len", *ARRAYS)
 
 
+def quarantine_unknown(posts: DataFrame, output_dir: str) -> DataFrame:
+    """Write the posts with an unknown sentiment, which cannot be encoded, to ``quarantine``, and return the others."""
+    write_table(posts.where(f"({HAS_SENTIMENT}) IS NOT TRUE"), f"{output_dir}/quarantine")
+    return posts.where(HAS_SENTIMENT)
+
+
 def run_array_encoding(
-    spark: SparkSession, posts_csv: str, output_dir: str, vocabulary: str | None = None
+    spark: SparkSession, posts_csv: str, output_dir: str, vocabulary: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Encode CSV files of posts into an ``arrays`` table; posts with an unknown sentiment go to ``quarantine``."""
-    posts = read_csv(spark, posts_csv, SCHEMAS["span_texts"], row_number="text_id")
-    write_table(posts.where(f"({HAS_SENTIMENT}) IS NOT TRUE"), f"{output_dir}/quarantine")
-    encoded = with_arrays(spread(posts.where(HAS_SENTIMENT)), vocabulary)
+    posts = checkpoint(spread(read_csv(spark, posts_csv, SCHEMAS["span_texts"], multiline, row_number="text_id")))
+    encoded = with_arrays(quarantine_unknown(posts, output_dir), vocabulary)
     return write_table(encoded.select("text_id", *ARRAYS, "truncated"), f"{output_dir}/arrays")
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from featuremill.functions.text import word_jaccard
 from featuremill.models.encoder import onnx_encoder, score_batches
 from featuremill.models.span_tagger import SpanTagger, fit_span_tagger
+from featuremill.operators.joins import append_tables
 from featuremill.operators.splits import group_split
-from featuremill.plans.spans.dataset import HAS_SENTIMENT, LAYOUT, trimmed_batches, with_spans
+from featuremill.plans.spans.dataset import HAS_SENTIMENT, LAYOUT, quarantine_unknown, trimmed_batches, with_spans
 from featuremill.runtime import checkpoint, scratch_folder, spread
 from featuremill.sources.csv_files import read_csv
 from featuremill.sources.schemas import SCHEMAS, without
+from featuremill.sources.storage import write_bytes
 from featuremill.sources.tables import read_table, write_table
 
 HOLDOUT_SHARE = 0.2
@@ -39,9 +41,28 @@ def encoder_scores(posts: DataFrame, encoder: str, vocabulary: str | None = None
     return score_batches(trimmed_batches(unmarked, vocabulary), "text_id", load_encoder, LAYOUT.length)
 
 
+def span_encoder_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every post's start and end probabilities under the latest supplied encoder; null for an unknown sentiment."""
+    latest = read_table(spark, data_dir, "span_encoder").orderBy(F.desc("model_no")).first()
+    if latest is None:
+        raise ValueError("the table span_encoder holds no model")
+    encoder = f"{output_dir or scratch_folder(spark, 'encoder')}/encoder.onnx"
+    write_bytes(spark, encoder, latest.onnx)
+    posts = read_table(spark, data_dir, "span_texts")
+    unknown = posts.where(f"({HAS_SENTIMENT}) IS NOT TRUE").select("text_id")
+    return append_tables([encoder_scores(posts, encoder), unknown])
+
+
 def run_encoder_scoring(
-    spark: SparkSession, posts_csv: str, encoder: str, output_dir: str, vocabulary: str | None = None
+    spark: SparkSession,
+    posts_csv: str,
+    encoder: str,
+    output_dir: str,
+    vocabulary: str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Run a pretrained ONNX encoder over CSV files of posts, and write its probabilities as a ``scores`` table."""
-    posts = read_csv(spark, posts_csv, without(SCHEMAS["span_texts"], ["selected_text"]), row_number="text_id")
-    return write_table(encoder_scores(posts, encoder, vocabulary), f"{output_dir}/scores")
+    """Run an ONNX encoder over CSV files of posts into a ``scores`` table; unknown sentiments go to ``quarantine``."""
+    schema = without(SCHEMAS["span_texts"], ["selected_text"])
+    posts = checkpoint(read_csv(spark, posts_csv, schema, multiline, row_number="text_id"))
+    scores = encoder_scores(quarantine_unknown(posts, output_dir), encoder, vocabulary)
+    return write_table(scores, f"{output_dir}/scores")

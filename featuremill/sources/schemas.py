@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     DataType,
     DoubleType,
     IntegerType,
@@ -98,4 +99,5 @@ SCHEMAS = {
     "solar_forecasts": struct(forecast_id=LONG, id=LONG, issued_at=TimestampNTZType(), predicted=DOUBLE),
     "span_texts": struct(text_id=LONG, text=STRING, selected_text=STRING, sentiment=STRING),
     "span_scores": struct(text_id=LONG, predicted_text=STRING, start_probs=DOUBLES, end_probs=DOUBLES),
+    "span_encoder": struct(model_no=LONG, onnx=BinaryType()),
 }

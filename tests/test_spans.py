@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
+from onnxruntime import InferenceSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from featuremill.models.encoder import score_batches
+from featuremill.models.encoder import INPUTS, score_batches
+from featuremill.models.network import softmax
 from featuremill.operators.tokens import default_vocabulary
 from featuremill.plans.spans import dataset
-from featuremill.plans.spans.extraction import span_extractor_training
+from featuremill.plans.spans.extraction import run_encoder_scoring, span_encoder_scoring, span_extractor_training
 from featuremill.sources.csv_files import write_csv
 from featuremill.sources.tables import read_table
 from tests.odd_tables import posts
@@ -44,7 +46,7 @@ def test_tokens_cover_the_characters_of_their_bytes(spark, request, tokenizer, t
 
 def test_arrays_from_csv_mark_the_span(spark, odd_dir, tokenizer, tmp_path):
     write_csv(read_table(spark, odd_dir, "span_texts"), f"{tmp_path}/posts")
-    arrays = frame(dataset.run_array_encoding(spark, f"{tmp_path}/posts", str(tmp_path)), "text_id")
+    arrays = frame(dataset.run_array_encoding(spark, f"{tmp_path}/posts", str(tmp_path), multiline=True), "text_id")
     assert {row.sentiment for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == {"Positive", None}
     assert list(arrays.index[arrays.truncated]) == [8, 9]
 
@@ -89,6 +91,26 @@ def test_encoder_scores_are_padded_back_and_ignore_padding(spark, odd_dir):
         np.testing.assert_allclose(row.end_probs, (weights > 0) / row.n_tokens)
 
 
+def test_supplied_encoder_scores_every_post(spark, shared_dir):
+    session = InferenceSession(stored(shared_dir, "span_encoder").onnx[0])
+    posts = read_table(spark, shared_dir, "span_texts")
+    arrays = dataset.trimmed_batches(posts)
+    rows = frame(span_encoder_scoring(spark, shared_dir).join(arrays, "text_id", "left"), "text_id")
+    assert len(rows) == posts.count() and list(rows.start_probs.isna()) == list(rows.input_ids.isna())
+    for _, row in rows.dropna(subset="input_ids")[::25].iterrows():
+        used = row.attention_mask.sum()
+        logits = session.run(None, {name: row[name][None].astype(np.int64) for name in INPUTS})
+        for probs, head in zip((row.start_probs, row.end_probs), logits):
+            np.testing.assert_allclose(probs, np.pad(softmax(head[:, :used])[0], (0, 310 - used)), atol=1e-5)
+
+
+def test_encoder_job_scores_or_quarantines_every_post(spark, odd_dir, shared_dir, tmp_path):
+    (tmp_path / "model.onnx").write_bytes(stored(shared_dir, "span_encoder").onnx[0])
+    write_csv(read_table(spark, odd_dir, "span_texts").drop("selected_text"), f"{tmp_path}/posts")
+    scores = run_encoder_scoring(spark, f"{tmp_path}/posts", f"{tmp_path}/model.onnx", str(tmp_path), multiline=True)
+    assert (scores.count(), spark.read.parquet(f"{tmp_path}/quarantine").count()) == (len(posts()) - 2, 2)
+
+
 def test_tagger_finds_the_planted_spans_in_unseen_posts(spark, planted_dir):
     result = span_extractor_training(spark, planted_dir).withColumn("length", F.length("predicted_text"))
     rows = frame(result, "text_id").merge(stored(planted_dir, "span_texts"))
