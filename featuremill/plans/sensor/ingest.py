@@ -16,6 +16,7 @@ from featuremill.sources.tables import read_table, write_table
 
 SAMPLE_STORE = struct(unique_id=LONG, sample_idx=LONG, **dict.fromkeys(CHANNELS, LONG), origin=STRING)
 FEATURE_STORE = struct(unique_id=LONG, segment=INT, origin=STRING, **dict.fromkeys(FEATURES, DOUBLE))
+EXTRACTED_FEATURES = struct(unique_id=LONG, file_path=STRING, segment=INT, **dict.fromkeys(FEATURES, DOUBLE))
 
 
 def delivered_samples(delivery: Delivery) -> DataFrame:
@@ -36,12 +37,22 @@ def run_file_parsing(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     return write_table(delivered_samples(delivery), f"{output_dir}/samples")
 
 
+def extracted_features(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """What :func:`run_feature_extraction` has stored. A recording without features is one row with a null segment."""
+    return KeyedTable(spark, f"{output_dir}/features", EXTRACTED_FEATURES, ["unique_id"])
+
+
 def run_feature_extraction(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Turn a tree of recording files into a ``features`` table; recordings that gave none go to ``rejected``."""
+    """Add a tree of recording files to the ``features`` table, and list the recordings without any as ``rejected``.
+
+    A delivered recording replaces its earlier output, and all others stay.
+    """
     delivery = read_delivery(spark, input_dir)
-    features = write_table(delivered_features(delivery), f"{output_dir}/features")
-    write_table(delivery.files.join(features.where("segment = 0"), "unique_id", "left_anti"), f"{output_dir}/rejected")
-    return features
+    store = extracted_features(spark, output_dir)
+    store.upsert(delivery.files.join(delivered_features(delivery), "unique_id", "left"))
+    stored = store.read()
+    write_table(stored.where("segment IS NULL").select("unique_id", "file_path"), f"{output_dir}/rejected")
+    return stored.where("segment IS NOT NULL").drop("file_path")
 
 
 def sample_store(spark: SparkSession, folder: str) -> KeyedTable:

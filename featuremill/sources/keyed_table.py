@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,17 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featuremill.operators.joins import key_range, lookup_join
-from featuremill.sources.storage import exists, list_names
+from featuremill.sources.storage import exists, folder_bytes, list_names
 from featuremill.sources.tables import local_table
 
+# A change holds the upsert of its number; a snapshot holds all from its first number, by default 0, up to its own.
+PART_NAME = re.compile(r"(?P<last>\d+)-(?:change|snapshot(?P<first>\d*))-")
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each upsert adds one numbered folder, and readers take every key's rows from its winning folder.
 
-    A folder counts only once Spark has marked it complete, so a stopped job leaves no key half replaced, and an
-    upsert costs as much as its own rows however large the table is. One job writes at a time. Folders before the
-    latest snapshot are no longer read; expiring them is left to the storage's retention rules.
+    A folder counts only once Spark has marked it complete, so a stopped job leaves no key half replaced. One job
+    writes at a time. At ``max_parts`` folders the latest are merged, and an older one joins them only if they are
+    at least half its size together. So a row is rewritten a logarithmic number of times, and small changes never
+    rewrite a large base. Nothing is deleted: :meth:`superseded` lists what a retention rule may remove.
 
     ``keys`` are never null; a key may own many rows, which are replaced together. The greatest ``precedence``
     wins, then the later upsert. Within one upsert a key has one precedence.
@@ -42,14 +48,32 @@ class KeyedTable:
         if number is not None and number <= latest:
             return
         if len(parts) >= self.max_parts:
-            self._write(self.read().orderBy(*self.keys), latest, "snapshot")
+            self._merge_latest(parts)
         self._write(rows, latest + 1 if number is None else number, "change")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match a row of ``only``, which holds some of the key columns."""
+        return self._read(self._parts(), only)
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will open: merged ones, and abandoned writes before the latest."""
+        parts = self._parts()
+        older = (name for last, _, name in self._folders() if last <= max(parts, default=-1))
+        return [f"{self.folder}/{name}" for name in older if name not in parts.values()]
+
+    def _merge_latest(self, parts: dict[int, str]) -> None:
+        chosen, total = {}, 0
+        for number, name in sorted(parts.items(), reverse=True):
+            size = folder_bytes(self.spark, f"{self.folder}/{name}")
+            if len(chosen) >= 2 and size > 2 * total:
+                break
+            chosen[number], total = name, total + size
+        self._write(self._read(chosen).orderBy(*self.keys), max(chosen), f"snapshot{min(chosen):012d}")
+
+    def _read(self, folders: dict[int, str], only: DataFrame | None = None) -> DataFrame:
         parts = []
         in_range = None if only is None else key_range(only, only.columns[0])
-        for number, name in sorted(self._parts().items()):
+        for number, name in sorted(folders.items()):
             rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
             rows = rows if only is None else rows.where(in_range).join(only, only.columns, "left_semi")
             parts.append(rows.withColumn("_rank", F.struct(*self.precedence, F.lit(number).alias("_number"))))
@@ -69,15 +93,19 @@ class KeyedTable:
         ranked = lookup_join(base.unionByName(changes), winners, keys, "left", spread_by=self.schema.names)
         return ranked.where("_winner IS NULL OR _rank = _winner")
 
+    def _folders(self) -> list[tuple[int, int, str]]:
+        """The last and first upsert and the name of every folder; the latest come first, and of those the widest."""
+        found = filter(None, map(PART_NAME.match, list_names(self.spark, self.folder)))
+        spans = ((*part.groups(default=part["last"]), part.string) for part in found)
+        folders = [(int(last), int(first or 0), name) for last, first, name in spans]
+        return sorted(folders, key=lambda folder: (-folder[0], folder[1]))
+
     def _parts(self) -> dict[int, str]:
-        """The complete folders from the latest snapshot on, by number."""
-        parts: dict[int, str] = {}
-        for name in reversed(list_names(self.spark, self.folder)):
-            number, _, kind = name.partition("-")
-            if number.isdigit() and exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                parts.setdefault(int(number), name)
-                if kind.startswith("snapshot"):
-                    break
+        """The complete folders that no other includes, by the number of their last upsert."""
+        parts, covered_from = {}, math.inf
+        for last, first, name in self._folders():
+            if last < covered_from and exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+                parts[last], covered_from = name, first
         return parts
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:

@@ -52,6 +52,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse an output folder that holds anything but an earlier Spark result, so a wrong path destroys nothing."""
     foreign = [name for name in list_names(spark, folder) if not SPARK_OUTPUT_NAME.fullmatch(name)]
