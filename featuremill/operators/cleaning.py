@@ -22,13 +22,13 @@ def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
-def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_copies(df: DataFrame, keys: Sequence[str], thin_first: bool = False) -> DataFrame:
     """One of each set of rows with equal ``keys``, in a table or stream of single values.
 
     Spark thins a table's copies before it shuffles them, but not a stream's, where countless copies of one row
-    would all reach one task. Streams are therefore thinned where they are read.
+    would all reach one task. If you expect those, ``thin_first`` removes them in Python where they are read.
     """
-    thinned = df.mapInArrow(_distinct_within_batches, df.schema) if df.isStreaming else df
+    thinned = df.mapInArrow(_distinct_within_batches, df.schema) if thin_first else df
     return thinned.dropDuplicates(list(keys))
 
 

@@ -35,7 +35,7 @@ def lookup_join(
     """Join many ``facts`` to one ``lookup`` row each; ``how`` is inner, left, left_semi or left_anti.
 
     The lookup is measured and broadcast only if it is small. Otherwise the join shuffles, and the facts of heavy
-    keys are spread over tasks by their ``spread_by`` columns; leave those out if no key repeats in ``facts``.
+    keys are spread over tasks by their ``spread_by`` columns; leave those out if no key can have many facts.
     """
     on, lookup = list(on), checkpoint(lookup)
     if _size_in_bytes(lookup) <= max_broadcast_bytes:
@@ -46,8 +46,9 @@ def lookup_join(
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
-    rows_per_salt = 1 + facts.count() // (4 * shuffle_partitions(facts.sparkSession))
-    salts = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    counts = checkpoint(facts.groupBy(*on).agg(F.count("*").alias("_rows")))
+    rows_per_salt = 1 + (counts.agg(F.sum("_rows")).first()[0] or 0) // (4 * shuffle_partitions(facts.sparkSession))
+    salts = counts.select(*on, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts"))
     heavy = F.broadcast(checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
     count = F.coalesce("_salts", F.lit(1))
     spread = facts.join(heavy, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*map(column, spread_by)), count))

@@ -25,8 +25,8 @@ def read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_info(segments: DataFrame, info: DataFrame) -> DataFrame:
-    """The segments whose recording has metadata, with that metadata."""
-    return attach_labels(segments, info, ["unique_id"], spread_by=["segment"])
+    """The segments whose recording has metadata, with that metadata. A recording has few, so no key is heavy."""
+    return attach_labels(segments, info, ["unique_id"], spread_by=[])
 
 
 def read_labelled(spark: SparkSession, data_dir: str, known: Column | str = "true") -> DataFrame:

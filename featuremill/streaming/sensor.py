@@ -36,9 +36,9 @@ def maintain_file_features(files: DataFrame, folder: str) -> MaintainedTable:
     return MaintainedTable(start_upserts(files, folder, write_batch), table)
 
 
-def maintain_recording_summary(samples: DataFrame, folder: str) -> MaintainedTable:
+def maintain_recording_summary(samples: DataFrame, folder: str, thin_first: bool = False) -> MaintainedTable:
     """Keep each recording's sample count, channel means and magnitude statistics; copies count once."""
-    fresh = drop_copies(samples.where(IS_COMPLETE), ["unique_id", "sample_idx"]).select("*", *magnitudes())
+    fresh = drop_copies(samples.where(IS_COMPLETE), ["unique_id", "sample_idx"], thin_first).select("*", *magnitudes())
     summary = fresh.groupBy("unique_id").agg(
         F.count("*").alias("n_samples"),
         F.max("sample_idx").alias("last_sample_idx"),
