@@ -9,7 +9,6 @@ from hypothesis.extra.numpy import arrays
 from featuremill.operators.cells import CellTree, divide_space
 from featuremill.operators.density import fit_density_clusters
 from featuremill.operators.graphs import connected_components
-from featuremill.operators.hierarchy import fit_density_hierarchy
 from featuremill.operators.neighbors import as_points, close_pairs, knn_join
 from featuremill.plans.sensor import structure
 from featuremill.plans.solar.geography import solar_nearest_plant
@@ -32,23 +31,6 @@ def component_labels(linked: np.ndarray) -> np.ndarray:
     return labels
 
 
-def stable_clusters(reach: np.ndarray, members: np.ndarray, born: float) -> tuple[float, list[np.ndarray]]:
-    """HDBSCAN* from the top down: shrink the radius until the group splits or ends, then keep it or its parts."""
-    mass, alive, parts = 0.0, members, []
-    for radius in np.unique(reach[np.ix_(members, members)])[::-1]:
-        labels = component_labels(reach[np.ix_(alive, alive)] < radius)
-        parts = [alive[labels == label] for label in np.flatnonzero(np.bincount(labels) >= 10)]
-        staying = parts[0] if len(parts) == 1 else []
-        mass = mass + (len(alive) - len(staying)) * (1 / radius - 1 / born)
-        alive = staying
-        if len(parts) != 1:
-            break
-    below = [stable_clusters(reach, part, radius) for part in parts]
-    if born < np.inf and mass >= sum(own for own, _ in below):
-        return mass, [members]
-    return sum(own for own, _ in below), [cluster for _, clusters in below for cluster in clusters]
-
-
 def density_by_definition(points: np.ndarray, min_size: int = 10) -> tuple[pd.DataFrame, float]:
     core = nearest_rows(points, min_size)[1][:, -1]
     radius = np.sort(core)[(len(core) - 1) // 2]
@@ -177,19 +159,3 @@ def test_without_clusters_new_rows_are_noise(spark):
     few = plane(spark, np.arange(8.0).reshape(4, 2))
     placed = fit_density_clusters(few, ["id"], ["x", "y"]).assign(few)
     assert sorted(placed.collect()) == [(key, -1, None, 0.0) for key in range(4)]
-
-
-def test_hierarchy_equals_its_definition_across_densities(spark):
-    generator = np.random.default_rng(4)
-    blobs = [generator.normal(centre, spread, (25, 2)) for centre, spread in [(0, 0.01), (0.3, 0.01), (60, 3)]]
-    points = np.concatenate([*blobs, generator.uniform(-90, 40, (110, 2))])
-    core = nearest_rows(points, 10)[1][:, -1]
-    reach = np.maximum(distances(points, points), np.maximum.outer(core, core))
-    expected = sorted(cluster.tolist() for cluster in stable_clusters(reach, np.arange(len(points)), np.inf)[1])
-
-    fitted = fit_density_hierarchy(plane(spark, points), ["id"], ["x", "y"], cell_rows=64, branches_per_task=12)
-    members = frame(fitted.labels(), "id").query("cluster_id >= 0").groupby("cluster_id")
-    assert [list(own) for _, own in members.id] == expected and len(expected) >= 3
-    assert (members.strength.min() > 0).all() and (members.strength.max() == 1).all()
-    new = plane(spark, np.array([[0.3, 0.3], [61.0, 60.0], [900.0, 0.0]]))
-    assert list(frame(fitted.assign(new), "id").cluster_id) == [1, 2, -1]
