@@ -41,7 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
             option = "--" + parameter.name.replace("_", "-")
             if parameter.default is False:
                 command.add_argument(option, action="store_true")
-            else:
+            elif parameter.default == ():
+                command.add_argument(option, nargs="+", default=())
+            elif parameter.kind is not parameter.KEYWORD_ONLY:
                 command.add_argument(option, required=parameter.default is parameter.empty)
         if not name.startswith(JOB_PREFIX):
             command.add_argument("--result-dir", help="a new folder for the result, which is otherwise only previewed")

@@ -1,58 +1,32 @@
-"""A boosted 0/1 classifier that keeps learning from new batches without seeing earlier rows again.
-
-MLlib cannot resume a booster. Later batches therefore add regression trees that take a damped Newton step on the
-log-odds of the model so far (LogitBoost; Friedman, Hastie and Tibshirani, 2000).
-"""
+"""A boosted 0/1 classifier that keeps learning from new batches without seeing earlier rows again."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuremill.models.trees import Boosting, TrainingSet, TreeModel, fit_classifier, fit_regressor
-from featuremill.runtime import checkpoint
-
-DAMPING = 0.5
-
-# Newton steps divide by p·(1 - p); this floor keeps confident mistakes from causing huge ones.
-MIN_CURVATURE = 0.02
-MIN_PROBABILITY = 1e-3
+from featuremill.functions.expressions import feature_array
+from featuremill.models.boosting import Booster, fit_booster
+from featuremill.models.settings import Boosting
+from featuremill.models.trees import TrainingSet, TreeModel
 
-# Keeps query plans short however many stages a model has.
-STAGES_PER_PLAN = 20
 
-
-def staged_probability(stages: Sequence[TreeModel], df: DataFrame) -> DataFrame:
-    """Add ``prob``, the probability of class 1 under a first classifier and the corrections that followed it."""
-    first, *corrections = stages
-    odds = f"greatest(probs[1], {MIN_PROBABILITY}) / greatest(probs[0], {MIN_PROBABILITY})"
-    scored = first.transform(df).withColumn("_log_odds", F.log(F.expr(odds))).drop("probs")
-    for applied, stage in enumerate(corrections, 1):
-        corrected = F.col("_log_odds") + DAMPING * F.col("predicted")
-        scored = stage.transform(scored).withColumn("_log_odds", corrected).drop("predicted")
-        if applied % STAGES_PER_PLAN == 0:
-            scored = checkpoint(scored)
-    return scored.withColumn("prob", 1 / (1 + F.exp(-F.col("_log_odds")))).drop("_log_odds")
+def staged_log_odds(stages: Sequence[TreeModel], df: DataFrame) -> Column:
+    """The log-odds of class 1 under the trees of all ``stages``, computed in one step; 0 without any."""
+    if not stages:
+        return F.lit(0.0)
+    trees = [tree for stage in stages for tree in stage.member.trees]
+    values = [values for stage in stages for values in stage.member.values]
+    return Booster(1, trees, values).score(feature_array(df, stages[0].features))[0]
 
 
 def fit_next_stage(
-    stages: Sequence[TreeModel],
-    batch: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    label: str,
-    settings: Boosting,
+    batch: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, settings: Boosting
 ) -> TreeModel:
-    """The trees that ``batch`` adds to the earlier ``stages``."""
-    if not stages:
-        return fit_classifier(TrainingSet.of(batch, keys, features, [label]), label, settings, classes=[0, 1])
-    prob = F.col("prob")
-    curvature = F.greatest(prob * (1 - prob), F.lit(MIN_CURVATURE))
-    class_weight = F.when(F.col(label) == 1, settings.positive_weight).otherwise(1.0)
-    steps = staged_probability(stages, batch).withColumns(
-        {"step": (F.col(label) - prob) / curvature, "step_weight": curvature * class_weight}
-    )
-    data = TrainingSet.of(steps, keys, features, ["step", "step_weight"])
-    return fit_regressor(data, "step", settings, weight=F.col("step_weight"))
+    """The trees that ``batch`` adds to earlier stages, whose verdict on its rows is in the column ``log_odds``."""
+    data = TrainingSet.of(batch, keys, features, [label, "log_odds"])
+    weight = F.when(F.col(label) == 1, settings.positive_weight).otherwise(1.0)
+    booster, curve = fit_booster(data.examples(F.col(label).cast("int"), weight, F.col("log_odds")), 1, settings)
+    return TreeModel(data.features, None, booster, classes=[0, 1], trained=[0, 1], curve=curve)

@@ -1,4 +1,4 @@
-"""Random forests and boosted trees on MLlib, with features bound by name and class probabilities as arrays."""
+"""Random forests and boosted trees, with features bound by name and class probabilities as arrays."""
 
 from __future__ import annotations
 
@@ -6,79 +6,30 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremill.functions.expressions import computed_once, feature_array, literal
+from featuremill.functions.expressions import feature_array, literal
 from featuremill.functions.values import map_values
+from featuremill.models.boosting import Booster, fit_booster
+from featuremill.models.settings import Boosting, Forest
 from featuremill.operators.scaling import Scaler, minmax_scale
-from featuremill.operators.splits import SEED
-from featuremill.runtime import concurrently, lay_out_for_fitting
+from featuremill.runtime import lay_out_for_fitting
 from featuremill.sources.model_folders import load_model, save_model
 
 VECTOR = "_features"
 IS_VALID = "_is_valid"
 MAX_CLASSES = 100
 
+# MLlib numbers the nodes of a tree with 32 bits.
+MAX_FOREST_DEPTH = 30
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """What forests and boosters share. With ``balanced``, all classes weigh the same in total."""
-
-    n_trees: int = 100
-    max_depth: int = 8
-    min_leaf: int = 1
-    max_bins: int = 32
-    balanced: bool = False
-    seed: int = SEED
-
-    def params(self) -> dict:
-        """The settings under MLlib's names."""
-        return {
-            "featuresCol": VECTOR,
-            "weightCol": "weight",
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf,
-            "maxBins": self.max_bins,
-            "seed": self.seed,
-        }
-
-
-@dataclass(frozen=True)
-class Forest(TreeSettings):
-    """Settings of a random forest."""
-
-    def params(self) -> dict:
-        """The settings under MLlib's names."""
-        return {**super().params(), "numTrees": self.n_trees, "cacheNodeIds": True}
-
-
-@dataclass(frozen=True)
-class Boosting(TreeSettings):
-    """Settings of gradient-boosted trees; validation rows can stop them before ``n_trees``."""
-
-    n_trees: int = 30
-    max_depth: int = 4
-    min_leaf: int = 5
-    learning_rate: float = 0.2
-    row_share: float = 1.0
-    feature_share: float = 1.0
-    positive_weight: float = 1.0
-
-    def params(self) -> dict:
-        """The settings under MLlib's names."""
-        return {
-            **super().params(),
-            "maxIter": self.n_trees,
-            "stepSize": self.learning_rate,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": str(float(self.feature_share)),
-            "validationTol": 0.0,
-        }
+# A boosting task holds its partition in memory, at about 30 bytes per value.
+MAX_VALUES_PER_TASK = 1 << 23
 
 
 def _vectorised(df: DataFrame, features: Sequence[str], scaler: Scaler | None) -> DataFrame:
@@ -114,7 +65,14 @@ class TrainingSet:
         marked = df.withColumn(IS_VALID, F.lit(False) if valid is None else valid)
         scaler = minmax_scale(marked.where(~F.col(IS_VALID)), features) if scale else None
         rows = _vectorised(marked, features, scaler).select(*keys, *keep, IS_VALID, VECTOR)
-        return cls(lay_out_for_fitting(rows, keys, df.count()), list(features), scaler)
+        size, width = df.agg(F.count("*"), F.max(F.size(feature_array(df, features)))).first()
+        most = MAX_VALUES_PER_TASK // (width or 1)
+        return cls(lay_out_for_fitting(rows, keys, size, max_rows_per_task=most), list(features), scaler)
+
+    def examples(self, label: Column, weight: Column, offset: Column) -> DataFrame:
+        """The rows in the form that boosting takes."""
+        values = [vector_to_array(VECTOR), label, weight.cast("double"), IS_VALID, offset]
+        return self.rows.select(*values).toDF("vector", "label", "weight", "valid", "offset")
 
     def where(self, condition: Column | str) -> TrainingSet:
         """The same set with fewer rows."""
@@ -133,14 +91,16 @@ class TreeModel:
     """Fitted trees with everything needed to score a table.
 
     A regressor has no ``classes`` and adds ``predicted``. A classifier adds ``probs`` in the order of ``classes``,
-    with 0 for those that it was not ``trained`` on, and null if it saw no rows at all.
+    with 0 for those that it was not ``trained`` on, and null if it saw no rows at all. A freshly fitted booster has its
+    learning ``curve``.
     """
 
     features: list[str]
     scaler: Scaler | None
-    members: list[Model]
+    member: Model | Booster | None
     classes: list[int] | None = None
     trained: list[int] | None = None
+    curve: Sequence[dict] = ()
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Score a table that has the feature columns, in any order."""
@@ -148,41 +108,35 @@ class TreeModel:
 
     def transform_vectors(self, rows: DataFrame) -> DataFrame:
         """Score rows of a :class:`TrainingSet`."""
-        for member in self.members:
-            rows = member.transform(rows)
+        is_boosted = isinstance(self.member, Booster)
+        if self.classes is None and is_boosted:
+            return rows.withColumn("predicted", self.member.score(vector_to_array(VECTOR))[0]).drop(VECTOR)
         if self.classes is None:
-            return rows.drop(VECTOR)
-        outputs = [member.getProbabilityCol() for member in self.members]
-        return rows.withColumn("probs", self._probabilities(outputs)).drop(VECTOR, *outputs)
-
-    def _probabilities(self, outputs: list[str]) -> Column:
-        if not self.trained:
-            return F.lit(None).cast("array<double>")
-        if len(outputs) > 1:
-            votes = F.array(*(vector_to_array(output)[1] for output in outputs))
+            return self.member.transform(rows).drop(VECTOR)
+        if is_boosted:
+            rows = rows.withColumn("_votes", self.member.score(vector_to_array(VECTOR), as_probabilities=True))
+        elif self.member is None:
+            rows = rows.withColumn("_votes", F.lit([1.0]))
         else:
-            votes = vector_to_array(outputs[0]) if outputs else F.lit([1.0])
-
-        def normalised(own: Column) -> Column:
-            total = F.aggregate(own, F.lit(0.0), lambda running, vote: running + vote)
-            shares = {label: F.try_divide(own[place], total) for place, label in enumerate(self.trained)}
-            even = F.lit(1 / len(self.trained))
-            return F.array(*(F.coalesce(shares.get(label, F.lit(0.0)), even) for label in self.classes))
-
-        return computed_once(votes, normalised)
+            rows = self.member.transform(rows).withColumn("_votes", vector_to_array("_votes"))
+        shares = {label: F.col("_votes")[place] for place, label in enumerate(self.trained)}
+        probs = F.array(*(shares.get(label, F.lit(0.0)) for label in self.classes)) if shares else F.lit(None)
+        return rows.withColumn("probs", probs.cast("array<double>")).drop(VECTOR, "_votes")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the trees with their feature names, scaling and classes."""
         scaler = self.scaler and asdict(self.scaler)
         details = {"features": self.features, "scaler": scaler, "classes": self.classes, "trained": self.trained}
-        save_model(spark, folder, self.members, **details)
+        part = self.member.to_table(spark) if isinstance(self.member, Booster) else self.member
+        save_model(spark, folder, [] if part is None else [part], **details)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
         """Read what :meth:`save` stored."""
-        members, details = load_model(spark, folder)
+        parts, details = load_model(spark, folder)
+        member = next((Booster.from_table(part) if isinstance(part, DataFrame) else part for part in parts), None)
         scaler = details.pop("scaler")
-        return cls(members=members, scaler=scaler and Scaler(**scaler), **details)
+        return cls(member=member, scaler=scaler and Scaler(**scaler), **details)
 
 
 def class_index(label: str, classes: Sequence[int]) -> Column:
@@ -190,8 +144,16 @@ def class_index(label: str, classes: Sequence[int]) -> Column:
     return (F.array_position(literal(list(classes), "array<bigint>"), F.col(label)) - 1).cast("int")
 
 
-def _stopping(settings: TreeSettings, has_valid: bool) -> dict:
-    return {"validationIndicatorCol": IS_VALID} if has_valid and isinstance(settings, Boosting) else {}
+def _forest_params(settings: Forest) -> dict:
+    return {
+        "featuresCol": VECTOR,
+        "numTrees": settings.n_trees,
+        "maxDepth": min(settings.max_depth, MAX_FOREST_DEPTH),
+        "minInstancesPerNode": settings.min_leaf,
+        "maxBins": settings.max_bins,
+        "cacheNodeIds": True,
+        "seed": settings.seed,
+    }
 
 
 def _balancing(label: str, counts: Mapping[int, int]) -> Column:
@@ -202,46 +164,39 @@ def _balancing(label: str, counts: Mapping[int, int]) -> Column:
 def fit_classifier(
     data: TrainingSet, label: str, settings: Forest | Boosting, classes: Sequence[int] | None = None
 ) -> TreeModel:
-    """Fit trees to an integer ``label``, skipping nulls. ``classes`` defaults to the labels that occur.
-
-    MLlib boosts two classes only, so more get one booster each against the rest, with normalised probabilities.
-    """
+    """Fit trees to an integer ``label``, skipping nulls. ``classes`` defaults to the labels that occur."""
     rows = data.rows.where(F.col(label).isNotNull() if classes is None else F.col(label).isin(*classes))
     census = rows.groupBy(label, IS_VALID).count().orderBy(label).take(2 * MAX_CLASSES + 1)
     if len({row[label] for row in census}) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
     counts = {value: count for value, is_valid, count in census if not is_valid}
     trained = sorted(counts)
-    model = TreeModel(data.features, data.scaler, [], trained if classes is None else list(classes), trained)
+    model = TreeModel(data.features, data.scaler, None, trained if classes is None else list(classes), trained)
     if len(trained) < 2:
         return model
 
-    stopping = _stopping(settings, any(is_valid and value in counts for value, is_valid, _ in census))
-    rows = rows.where(F.col(label).isin(*trained) if stopping else ~F.col(IS_VALID))
+    known = data.where(F.col(label).isin(*trained))
+    target = class_index(label, trained)
     weight = _balancing(label, counts) if settings.balanced else F.lit(1.0)
-    params = {**settings.params(), **stopping}
-
-    def boost(positive: int) -> Model:
-        target = F.col(label) == positive
-        weighted = weight * F.when(target, settings.positive_weight).otherwise(1.0)
-        member = GBTClassifier(**params).fit(rows.withColumns({"label": target.cast("double"), "weight": weighted}))
-        return member.setProbabilityCol(f"_vote_{trained.index(positive)}")
-
-    if isinstance(settings, Boosting):
-        members = concurrently(rows.sparkSession, boost, trained[1:] if len(trained) == 2 else trained)
-    else:
-        indexed = rows.withColumns({"label": class_index(label, trained), "weight": weight})
-        members = [RandomForestClassifier(**params, probabilityCol="_votes").fit(indexed)]
-    return replace(model, members=[member.setPredictionCol("").setRawPredictionCol("") for member in members])
-
-
-def fit_regressor(
-    data: TrainingSet, label: str, settings: Forest | Boosting, weight: Column | None = None
-) -> TreeModel:
+    if isinstance(settings, Forest):
+        examples = known.rows.where(~F.col(IS_VALID)).select(VECTOR, target.alias("label"), weight.alias("weight"))
+        forest = RandomForestClassifier(**_forest_params(settings), weightCol="weight", probabilityCol="_votes")
+        return replace(model, member=forest.fit(examples).setPredictionCol("").setRawPredictionCol(""))
+    is_binary = len(trained) == 2
+    if is_binary:
+        weight *= F.when(target == 1, settings.positive_weight).otherwise(1.0)
+    booster, curve = fit_booster(known.examples(target, weight, F.lit(0.0)), 1 if is_binary else len(trained), settings)
+    return replace(model, member=booster, curve=curve)
+
+
+def fit_regressor(data: TrainingSet, label: str, settings: Forest | Boosting) -> TreeModel:
     """Fit trees to a finite numeric ``label`` under squared error."""
-    validates = isinstance(settings, Boosting) and not data.rows.where(IS_VALID).isEmpty()
-    rows = data.rows if validates else data.rows.where(~F.col(IS_VALID))
-    kind = GBTRegressor if isinstance(settings, Boosting) else RandomForestRegressor
-    estimator = kind(**settings.params(), **_stopping(settings, validates), predictionCol="predicted")
-    weighted = rows.withColumns({"label": F.col(label), "weight": F.lit(1.0) if weight is None else weight})
-    return TreeModel(data.features, data.scaler, [estimator.fit(weighted)])
+    target = F.col(label).cast("double")
+    fitting = data.rows.where(~F.col(IS_VALID))
+    if isinstance(settings, Forest):
+        forest = RandomForestRegressor(**_forest_params(settings), predictionCol="predicted")
+        return TreeModel(data.features, data.scaler, forest.fit(fitting.withColumn("label", target)))
+    mean = fitting.agg(F.avg(target)).first()[0] or 0.0
+    booster, curve = fit_booster(data.examples(target, F.lit(1.0), F.lit(mean)), 1, settings)
+    from_zero = replace(booster, values=[booster.values[0] + mean, *booster.values[1:]])
+    return TreeModel(data.features, data.scaler, from_zero, curve=curve)

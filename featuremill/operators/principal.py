@@ -39,22 +39,31 @@ def _signed(axis: Sequence[float]) -> list[float]:
     return [math.copysign(1.0, leading) * float(loading) for loading in axis]
 
 
-def pca_project(train: DataFrame, columns: Sequence[str], k: int = 1) -> Projection:
-    """The first ``k`` principal axes of finite ``columns``, from a pass for the mean and one for the scatter matrix.
+def pca_by_group(train: DataFrame, groups: Sequence[Sequence[str]], k: int = 1) -> list[Projection]:
+    """The first ``k`` principal axes of each group of finite columns, from one pass for means and one for scatter.
 
     MLlib's PCA is not used because its pure-Java solver can fail when several fits run side by side.
     """
-    (mean,) = column_statistics(train, columns, "avg")
-    width = len(columns)
-    centre = np.array(mean, dtype=float)
+    columns, widths = [name for group in groups for name in group], np.array(list(map(len, groups)))
+    (means,) = column_statistics(train, columns, "avg")
+    centre, ends = np.array(means, dtype=float), np.cumsum(widths)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        centred = (to_matrix(batch.column(0)) - centre for batch in batches)
-        return sum((rows.T @ rows for rows in centred), np.zeros((width, width)))
+        centred = (np.split(to_matrix(batch.column(0)) - centre, ends[:-1], axis=1) for batch in batches)
+        products = (np.concatenate([(rows.T @ rows).ravel() for rows in parts]) for parts in centred)
+        return sum(products, np.zeros(widths @ widths))
+
+    totals = sum_over_partitions(train.select(feature_array(train, columns).alias("point")), scatter)
+    projections = []
+    for group, end, total in zip(groups, ends, np.split(totals, np.cumsum(widths**2)[:-1])):
+        _, axes = np.linalg.eigh(total.reshape(len(group), -1))
+        projections.append(Projection(list(group), means[end - len(group) : end], list(map(_signed, axes.T[::-1][:k]))))
+    return projections
 
-    total = sum_over_partitions(train.select(feature_array(train, columns).alias("point")), scatter)
-    _, axes = np.linalg.eigh(total.reshape(width, width))
-    return Projection(list(columns), mean, [_signed(axis) for axis in axes.T[::-1][:k]])
+
+def pca_project(train: DataFrame, columns: Sequence[str], k: int = 1) -> Projection:
+    """The first ``k`` principal axes of finite ``columns``."""
+    return pca_by_group(train, [columns], k)[0]
 
 
 def rotate_coordinates(train: DataFrame, lat: str, lon: str) -> Projection:

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuremill.models.incremental import fit_next_stage, staged_probability
-from featuremill.models.trees import Boosting, TreeModel
+from featuremill.models.incremental import fit_next_stage, staged_log_odds
+from featuremill.models.settings import Boosting
+from featuremill.models.trees import TreeModel
 from featuremill.operators.ordering import with_batch_number
 from featuremill.operators.splits import SEED, seeded_draw
 from featuremill.plans.market.panel import IS_LABELLED, read_panel, with_row_features
 from featuremill.plans.market.surge import SURGE_BOOSTING
-from featuremill.runtime import concurrently, scratch_folder
+from featuremill.runtime import checkpoint, concurrently, scratch_folder
 from featuremill.sources.keyed_table import KeyedTable
 from featuremill.sources.schemas import DOUBLE, LONG, struct
 from featuremill.sources.tables import write_table
 
 BATCH_ROWS = 75_000
 VALID_SHARE = 0.25
+BATCH_BOOSTING = replace(SURGE_BOOSTING, n_trees=100, learning_rate=0.1)
 
 BATCH_FIGURES = {
     "n_rows": "count(*)",
     "first_row_no": "min(row_no)",
     "last_row_no": "max(row_no)",
     "n_valid": "count_if(is_valid)",
-    "tp": "count_if(is_valid AND prob > 0.5 AND surge = 1)",
-    "fp": "count_if(is_valid AND prob > 0.5 AND surge = 0)",
-    "fn": "count_if(is_valid AND prob <= 0.5 AND surge = 1)",
+    "tp": "count_if(is_valid AND log_odds > 0 AND surge = 1)",
+    "fp": "count_if(is_valid AND log_odds > 0 AND surge = 0)",
+    "fn": "count_if(is_valid AND log_odds <= 0 AND surge = 1)",
 }
 LEDGER = struct(batch_no=LONG, **dict.fromkeys(BATCH_FIGURES, LONG), f1=DOUBLE)
 
@@ -40,7 +44,7 @@ def _ledger(spark: SparkSession, model_dir: str) -> KeyedTable:
 
 
 def load_stages(spark: SparkSession, model_dir: str) -> list[TreeModel]:
-    """The model after its last finished batch, as stages for ``staged_probability``."""
+    """The model after its last finished batch, as stages for ``staged_log_odds``."""
     finished = range(_ledger(spark, model_dir).read().count())
     return concurrently(spark, lambda batch_no: TreeModel.load(spark, _stage_folder(model_dir, batch_no)), finished)
 
@@ -56,7 +60,7 @@ def _pending_batches(labelled: DataFrame, first_batch_no: int, batch_rows: int)
 
 
 def train_in_batches(
-    panel: DataFrame, model_dir: str, batch_rows: int = BATCH_ROWS, settings: Boosting = SURGE_BOOSTING
+    panel: DataFrame, model_dir: str, batch_rows: int = BATCH_ROWS, settings: Boosting = BATCH_BOOSTING
 ) -> DataFrame:
     """Continue the model in ``model_dir`` with the labelled rows that it has not seen, and return all batches' figures.
 
@@ -73,12 +77,15 @@ def train_in_batches(
 
     for _ in range(0, pending.count(), batch_rows):
         batch_no = len(stages)
-        batch = pending.where(F.col("batch_no") == batch_no)
+        own = pending.where(F.col("batch_no") == batch_no)
+        # The earlier trees judge a batch once; fitting and validation both build on that.
+        batch = checkpoint(own.withColumn("log_odds", staged_log_odds(stages, own)))
         folder = _stage_folder(model_dir, batch_no)
-        fit_next_stage(stages, batch.where("NOT is_valid"), ["row_no"], features, "surge", settings).save(spark, folder)
+        fit_next_stage(batch.where("NOT is_valid"), ["row_no"], features, "surge", settings).save(spark, folder)
         stages.append(TreeModel.load(spark, folder))
         figures = [F.expr(sql).alias(name) for name, sql in BATCH_FIGURES.items()]
-        counted = staged_probability(stages, batch).groupBy("batch_no").agg(*figures)
+        scored = batch.withColumn("log_odds", F.col("log_odds") + staged_log_odds(stages[-1:], batch))
+        counted = scored.groupBy("batch_no").agg(*figures)
         ledger.upsert(counted.selectExpr("*", "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1"), batch_no)
     return ledger.read()
 

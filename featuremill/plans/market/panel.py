@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from featuremill.functions import signals
 from featuremill.functions.arrays import array_mean
@@ -13,13 +16,15 @@ from featuremill.operators.families import column_families, family_stats, parse_
 from featuremill.operators.joins import append_tables
 from featuremill.operators.scaling import standard_scale
 from featuremill.operators.splits import random_split
-from featuremill.sources.csv_files import read_csv
-from featuremill.sources.schemas import INDICATORS, SCHEMAS, lagged, without
+from featuremill.sources.csv_files import csv_columns, plain_name, read_csv
+from featuremill.sources.schemas import DOUBLE, INDICATORS, SCHEMAS, lagged, without
 from featuremill.sources.tables import read_table, write_table
 
 IS_LABELLED = "coalesce(surge IN (0, 1), false)"
 FIRST_PUBLIC_ROW = 10**15
 ABSORB_PROFILE = lagged("foreign", "absorb_pct", 20)
+PANEL_KEYS = without(SCHEMAS["broker_flows"], INDICATORS)
+SIGNAL_INPUTS = [name for name in INDICATORS if name not in [*ABSORB_PROFILE[3:], "price", "volume"]]
 
 # An accumulation ratio above this percentage counts towards a streak.
 HEAVY_ABSORPTION = 60
@@ -51,15 +56,31 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_non_finite(read_table(spark, data_dir, "broker_flows"), INDICATORS)
 
 
+def panel_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns in the headers of panel files, the known ones under their standard names."""
+    standard = {**{name: name for name in SCHEMAS["broker_flows"].names}, **chinese_headers()}
+    known = {plain_name(header): name for header, name in standard.items()}
+    return list(dict.fromkeys(known.get(plain_name(header), header) for header in csv_columns(spark, path)))
+
+
+def read_panel_files(
+    spark: SparkSession,
+    path: str,
+    indicators: Sequence[str],
+    multiline: bool,
+    first_row: int = 0,
+    labelled: bool = True,
+) -> DataFrame:
+    """The raw rows of panel CSV files. Files without ``row_no`` are numbered in their order, from ``first_row``."""
+    keys = PANEL_KEYS if labelled else without(PANEL_KEYS, ["surge"])
+    schema = StructType([*keys, *(StructField(name, DOUBLE) for name in indicators)])
+    return read_csv(spark, path, schema, multiline, chinese_headers(), "row_no", first_row)
+
+
 def read_panel_csv(spark: SparkSession, labelled_csv: str, public_csv: str, multiline: bool = False) -> DataFrame:
-    """The cleaned panel from CSV files with ``surge`` and from others without it.
-
-    Files without ``row_no`` are numbered in their order, the public rows after all labelled ones.
-    """
-    schema = SCHEMAS["broker_flows"]
-    headers = chinese_headers()
-    labelled = read_csv(spark, labelled_csv, schema, multiline, headers, "row_no")
-    public = read_csv(spark, public_csv, without(schema, ["surge"]), multiline, headers, "row_no", FIRST_PUBLIC_ROW)
+    """The cleaned standard panel from CSV files with ``surge`` and from others without it, which come after them."""
+    labelled = read_panel_files(spark, labelled_csv, INDICATORS, multiline)
+    public = read_panel_files(spark, public_csv, INDICATORS, multiline, FIRST_PUBLIC_ROW, labelled=False)
     return fill_non_finite(append_tables([labelled, public]), INDICATORS)
 
 
@@ -100,10 +121,12 @@ def lag_signals() -> dict[str, Column]:
     }
 
 
-def with_row_features(panel: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A cleaned panel with model-ready lag signals, and the names of its indicators and signals."""
+def with_row_features(panel: DataFrame, indicators: Sequence[str] = tuple(INDICATORS)) -> tuple[DataFrame, list[str]]:
+    """A cleaned panel with model-ready lag signals, if it has their inputs, and the names of indicators and signals."""
+    if not set(SIGNAL_INPUTS) <= set(indicators):
+        return panel, list(indicators)
     features = lag_signals()
-    return fill_non_finite(panel.withColumns(features), ["jump_ratio"]), [*INDICATORS, *features]
+    return fill_non_finite(panel.withColumns(features), ["jump_ratio"]), [*indicators, *features]
 
 
 def holdout_split() -> Column:

@@ -2,84 +2,114 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremill.operators.cleaning import select_features
-from featuremill.operators.clustering import fit_kmeans, fit_ward
-from featuremill.operators.families import Families, column_families, per_family
-from featuremill.operators.principal import pca_project
-from featuremill.operators.scaling import standard_scale
+from featuremill.operators.clustering import Centres, WardClusters, fit_kmeans, fit_ward
+from featuremill.operators.families import column_families, per_family
+from featuremill.operators.principal import Projection, pca_by_group
+from featuremill.operators.scaling import Scaler, standard_scale
 from featuremill.operators.windows import group_lags, rolling_full, with_history
 from featuremill.plans.market.panel import ABSORB_PROFILE, IS_LABELLED, read_panel
-from featuremill.runtime import checkpoint, concurrently
+from featuremill.runtime import checkpoint, in_parallel
 from featuremill.sources.schemas import INDICATORS
 
 KMEANS_CLUSTERS = 10
 WARD_CLUSTERS = 5
 
 
-def behavior_clusters(panel: DataFrame) -> DataFrame:
-    """Each row's nearest of ten k-means centres over all percentage columns, and its distance."""
-    percentages = select_features(panel, contains="_pct").columns
-    centres = fit_kmeans(panel.where(IS_LABELLED), percentages, KMEANS_CLUSTERS)
-    return panel.withColumns(centres.nearest(panel)).select("row_no", "cluster_id", "distance")
+@dataclass(frozen=True)
+class Profiles:
+    """Ward clusters of the standardised twenty-day accumulation profiles."""
+
+    scaler: Scaler
+    clusters: WardClusters
+
+    def assign(self, panel: DataFrame) -> DataFrame:
+        """Each ``row_no`` with its ``cluster_id``."""
+        scaled = self.scaler.transform(panel)
+        return scaled.select("row_no", self.clusters.label(scaled, F.expr(IS_LABELLED)).alias("cluster_id"))
+
+
+@dataclass(frozen=True)
+class Family:
+    """The principal axis and the k-means centres of one family of indicators."""
+
+    number: int
+    axis: Projection
+    centres: Centres
+
+
+def percentages(indicators: Sequence[str]) -> list[str]:
+    """The indicators whose names say that they are percentages."""
+    return [name for name in indicators if name.endswith("_pct") or "%" in name]
 
 
-def profile_clusters(panel: DataFrame) -> DataFrame:
-    """Each row's Ward cluster of the standardised twenty-day accumulation profiles."""
-    scaled = standard_scale(panel.where(IS_LABELLED), ABSORB_PROFILE).transform(panel)
-    clusters = fit_ward(scaled.where(IS_LABELLED), ABSORB_PROFILE, WARD_CLUSTERS)
-    return scaled.select("row_no", clusters.label(scaled, F.expr(IS_LABELLED)).alias("cluster_id"))
+def fit_behavior(panel: DataFrame, indicators: Sequence[str]) -> Centres:
+    """Ten k-means centres over all percentage columns."""
+    return fit_kmeans(panel.where(IS_LABELLED), percentages(indicators), KMEANS_CLUSTERS)
 
 
-def _family_scores(panel: DataFrame, families: Families) -> dict[int, Column]:
+def fit_profiles(panel: DataFrame) -> Profiles:
+    """Five groups of accumulation profiles."""
     labelled = panel.where(IS_LABELLED)
-    projections = concurrently(panel.sparkSession, lambda columns: pca_project(labelled, columns), families.values())
-    return {no: projection.score() for no, projection in zip(families, projections)}
+    scaler = standard_scale(labelled, ABSORB_PROFILE)
+    return Profiles(scaler, fit_ward(scaler.transform(labelled), ABSORB_PROFILE, WARD_CLUSTERS))
 
 
-def family_windows(panel: DataFrame, families: Families) -> DataFrame:
+def fit_families(panel: DataFrame, indicators: Sequence[str]) -> list[Family]:
+    """The families among the indicators. Their axes share two passes, which run beside the k-means fits."""
+    labelled, families = panel.where(IS_LABELLED), column_families(indicators)
+    if not families:
+        return []
+    clusterings = [partial(fit_kmeans, labelled, columns, KMEANS_CLUSTERS, restarts=1) for columns in families.values()]
+    components = partial(pca_by_group, labelled, list(families.values()))
+    axes, *centres = in_parallel(panel.sparkSession, components, *clusterings)
+    return list(map(Family, families, axes, centres))
+
+
+def family_windows(panel: DataFrame, families: Sequence[Family]) -> DataFrame:
     """Per row and family: the principal score, its cluster, and lags and rolling totals within that cluster.
 
     Labelled and other rows form separate series, so rows to predict never reach a training row's features.
     """
-    labelled = panel.where(IS_LABELLED)
-    scores = _family_scores(panel, families)
-
-    def cluster(no: int) -> Column:
-        return fit_kmeans(labelled, families[no], KMEANS_CLUSTERS, restarts=1).nearest(panel)["cluster_id"]
-
-    clusters = dict(zip(families, concurrently(panel.sparkSession, cluster, families)))
-    rows = per_family(
-        panel.withColumn("labelled", F.expr(IS_LABELLED)),
-        ["row_no", "labelled"],
-        families,
-        lambda no: {"score": scores[no], "cluster_id": clusters[no]},
-    )
+    numbered = {family.number: family for family in families}
+
+    def describe(no: int) -> dict[str, Column]:
+        return {"score": numbered[no].axis.score(), "cluster_id": numbered[no].centres.nearest(panel)["cluster_id"]}
+
+    columns = {no: family.axis.columns for no, family in numbered.items()}
+    rows = per_family(panel.withColumn("labelled", F.expr(IS_LABELLED)), ["row_no", "labelled"], columns, describe)
     series = checkpoint(rows).withColumn("cluster_log", F.log1p("cluster_id"))
     by = ["family_no", "cluster_id", "labelled"]
     return with_history(series, by, ["row_no"], group_lags("score"), rolling_full("score")).drop("labelled")
 
 
 def market_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten groups of broker behaviour, with every row's group."""
-    return behavior_clusters(read_panel(spark, data_dir))
+    """Ten groups of broker behaviour, with every row's group and its distance to the centre."""
+    panel = read_panel(spark, data_dir)
+    return panel.withColumns(fit_behavior(panel, INDICATORS).nearest(panel)).select("row_no", "cluster_id", "distance")
 
 
 def market_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five hierarchical groups of accumulation profiles, with every row's group."""
-    return profile_clusters(read_panel(spark, data_dir))
+    panel = read_panel(spark, data_dir)
+    return fit_profiles(panel).assign(panel)
 
 
 def market_family_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator family of every row, compressed into its first principal component."""
     panel = read_panel(spark, data_dir)
     families = column_families(INDICATORS)
-    scores = _family_scores(panel, families)
-    return per_family(panel, ["row_no"], families, lambda no: {"score": scores[no]})
+    axes = dict(zip(families, pca_by_group(panel.where(IS_LABELLED), list(families.values()))))
+    return per_family(panel, ["row_no"], families, lambda no: {"score": axes[no].score()})
 
 
 def market_family_cluster_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and rolling totals of each family's principal score within that family's clusters."""
-    return family_windows(read_panel(spark, data_dir), column_families(INDICATORS))
+    panel = read_panel(spark, data_dir)
+    return family_windows(panel, fit_families(panel, INDICATORS))

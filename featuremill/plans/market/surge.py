@@ -2,74 +2,165 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.functions.rowwise import row_stats
-from featuremill.models.trees import Boosting, TrainingSet, TreeModel, fit_classifier
-from featuremill.operators.families import Families, column_families
+from featuremill.models.settings import Boosting
+from featuremill.models.trees import TrainingSet, TreeModel, fit_classifier
+from featuremill.operators.cleaning import fill_non_finite
+from featuremill.operators.clustering import Centres
 from featuremill.operators.metrics import classification_report
-from featuremill.plans.market.panel import IS_LABELLED, holdout_split, read_panel_csv, with_row_features
-from featuremill.plans.market.structure import behavior_clusters, family_windows, profile_clusters
+from featuremill.plans.market.panel import (
+    ABSORB_PROFILE,
+    FIRST_PUBLIC_ROW,
+    IS_LABELLED,
+    PANEL_KEYS,
+    holdout_split,
+    panel_columns,
+    read_panel_csv,
+    read_panel_files,
+    with_row_features,
+)
+from featuremill.plans.market.structure import (
+    Family,
+    Profiles,
+    family_windows,
+    fit_behavior,
+    fit_families,
+    fit_profiles,
+    percentages,
+)
 from featuremill.runtime import checkpoint, in_parallel
-from featuremill.sources.csv_files import write_csv
+from featuremill.sources.csv_files import plain_name, write_csv
+from featuremill.sources.model_folders import from_plain, to_plain
 from featuremill.sources.schemas import INDICATORS
-from featuremill.sources.storage import write_report
+from featuremill.sources.storage import read_json, write_json, write_report
 
 SURGE_CLASSES = [0, 1]
 
 # Surges are rare, and unweighted trees would seldom put one above a probability of one half.
-SURGE_BOOSTING = Boosting(n_trees=30, max_depth=4, min_leaf=10, feature_share=0.5, positive_weight=3.0)
-
-
-def _window_columns(panel: DataFrame, families: Families) -> DataFrame:
-    """The family windows with one column per family and value; totals that do not exist yet are 0."""
-    windows = family_windows(panel, families)
-    values = windows.drop("row_no", "family_no").columns
-    own = "coalesce(max({name}) FILTER (WHERE family_no = {no}), 0) AS {name}_{no}"
-    return windows.groupBy("row_no").agg(*(F.expr(own.format(name=name, no=no)) for no in families for name in values))
-
-
-def surge_features(panel: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A cleaned panel with its signals, clusters, family summaries and family windows, and all feature names."""
-    families = column_families(INDICATORS)
-    steps = [
-        lambda: behavior_clusters(panel).toDF("row_no", "behavior_cluster", "behavior_distance"),
-        lambda: profile_clusters(panel).toDF("row_no", "profile_cluster"),
-        lambda: _window_columns(panel, families),
-    ]
-    summaries = {f"family_{name}_{no}": value for no in families for name, value in row_stats(families[no]).items()}
-    rows, features = with_row_features(panel)
-    rows = rows.withColumns(summaries)
-    features = [*features, *summaries]
-    for fitted in in_parallel(panel.sparkSession, *steps):
-        rows = rows.join(fitted, "row_no")
-        features = [*features, *fitted.columns[1:]]
-    return checkpoint(rows), features
-
-
-def predict_surges(
-    panel: DataFrame, model_dir: str, output_dir: str, settings: Boosting = SURGE_BOOSTING
+SURGE_BOOSTING = Boosting(max_depth=4, min_leaf=10, feature_share=0.5, positive_weight=3.0)
+
+
+@dataclass(frozen=True)
+class PanelFeatures:
+    """What is fitted to a panel's labelled rows before the trees. Steps that lack their columns are absent."""
+
+    indicators: list[str]
+    behavior: Centres | None
+    profiles: Profiles | None
+    families: list[Family]
+
+    @classmethod
+    def fit(cls, panel: DataFrame, indicators: Sequence[str]) -> PanelFeatures:
+        """Fit all steps side by side."""
+        steps = [
+            lambda: fit_behavior(panel, indicators) if percentages(indicators) else None,
+            lambda: fit_profiles(panel) if set(ABSORB_PROFILE) <= set(indicators) else None,
+            lambda: fit_families(panel, indicators),
+        ]
+        return cls(list(indicators), *in_parallel(panel.sparkSession, *steps))
+
+    def transform(self, panel: DataFrame) -> tuple[DataFrame, list[str]]:
+        """A cleaned panel with its signals, clusters, family summaries and family windows, and all feature names."""
+        rows, features = with_row_features(panel, self.indicators)
+        added = {
+            f"family_{name}_{family.number}": value
+            for family in self.families
+            for name, value in row_stats(family.axis.columns).items()
+        }
+        if self.behavior:
+            added |= {f"behavior_{name}": value for name, value in self.behavior.nearest(panel).items()}
+        rows, features = rows.withColumns(added), [*features, *added]
+        tables = [self.profiles and self.profiles.assign(panel).toDF("row_no", "profile_cluster")]
+        for table in filter(None, [*tables, self.families and self._window_columns(panel)]):
+            rows, features = rows.join(table, "row_no"), [*features, *table.columns[1:]]
+        return checkpoint(rows), features
+
+    def _window_columns(self, panel: DataFrame) -> DataFrame:
+        """The family windows with one column per family and value; totals that do not exist yet are 0."""
+        windows = family_windows(panel, self.families)
+        own = "coalesce(max({name}) FILTER (WHERE family_no = {no}), 0) AS {name}_{no}"
+        names = windows.drop("row_no", "family_no").columns
+        values = [F.expr(own.format(name=name, no=family.number)) for family in self.families for name in names]
+        return windows.groupBy("row_no").agg(*values)
+
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        """Store all steps beside the trees."""
+        write_json(spark, f"{model_dir}/features.json", to_plain(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> PanelFeatures:
+        """Read what :meth:`save` stored."""
+        return from_plain(cls, read_json(spark, f"{model_dir}/features.json"))
+
+
+def _labels(rows: DataFrame, model_dir: str) -> DataFrame:
+    scored = TreeModel.load(rows.sparkSession, model_dir).transform(rows)
+    return checkpoint(scored.selectExpr("row_no", "id", "surge", "split", "if(probs[1] > 0.5, 1, 0) AS predicted"))
+
+
+def _write_submission(labels: DataFrame, output_dir: str) -> None:
+    write_csv(labels.where("split = 'public'").selectExpr("id", "predicted AS surge"), f"{output_dir}/submission")
+
+
+def train_surges(
+    panel: DataFrame, indicators: Sequence[str], model_dir: str, output_dir: str, settings: Boosting = SURGE_BOOSTING
 ) -> DataFrame:
-    """Fit and save a classifier, label all rows with the reloaded one, and write its report and the public labels."""
+    """Fit and save all steps and a classifier, label every row with the reloaded one, and write its report."""
     spark = panel.sparkSession
-    rows, features = surge_features(panel)
+    steps = PanelFeatures.fit(panel, indicators)
+    rows, features = steps.transform(panel)
     rows = rows.withColumn("split", F.when(F.expr(IS_LABELLED), holdout_split()).otherwise("public"))
     learning = rows.where("split IN ('fit', 'eval')")
-    stopping = F.col("split") == "eval"
-    data = TrainingSet.of(learning, ["row_no"], features, ["surge"], valid=stopping)
+    data = TrainingSet.of(learning, ["row_no"], features, ["surge"], valid=F.col("split") == "eval")
     fit_classifier(data, "surge", settings, SURGE_CLASSES).save(spark, model_dir)
+    steps.save(spark, model_dir)
 
-    scored = TreeModel.load(spark, model_dir).transform(rows)
-    labels = checkpoint(scored.selectExpr("row_no", "id", "split", "surge", "if(probs[1] > 0.5, 1, 0) AS predicted"))
+    labels = _labels(rows, model_dir)
     report = classification_report(labels.where("split = 'valid'"), "surge", "predicted", by=["split"])
     write_report(spark, output_dir, "validation", [row.asDict() for row in sorted(report.collect())])
-    write_csv(labels.where("split = 'public'").selectExpr("id", "predicted AS surge"), f"{output_dir}/submission")
-    return labels.drop("surge")
+    return labels
 
 
 def run_surge_prediction(
     spark: SparkSession, labelled_csv: str, public_csv: str, model_dir: str, output_dir: str, multiline: bool = False
 ) -> DataFrame:
-    """Learn surges from the labelled CSV files and label every row of the public ones."""
-    return predict_surges(checkpoint(read_panel_csv(spark, labelled_csv, public_csv, multiline)), model_dir, output_dir)
+    """Learn surges from labelled CSV files of the 50 standard indicators, and label every row of the public ones."""
+    panel = checkpoint(read_panel_csv(spark, labelled_csv, public_csv, multiline))
+    labels = train_surges(panel, INDICATORS, model_dir, output_dir)
+    _write_submission(labels, output_dir)
+    return labels.drop("surge")
+
+
+def run_surge_training(
+    spark: SparkSession,
+    labelled_csv: str,
+    model_dir: str,
+    output_dir: str,
+    indicators: Sequence[str] = (),
+    multiline: bool = False,
+) -> DataFrame:
+    """Learn surges from the listed indicators of any panel, by default from all of its columns, and save the model."""
+    indicators = indicators or [name for name in panel_columns(spark, labelled_csv) if name not in PANEL_KEYS.names]
+    panel = fill_non_finite(read_panel_files(spark, labelled_csv, indicators, multiline), indicators)
+    return train_surges(checkpoint(panel), indicators, model_dir, output_dir)
+
+
+def run_surge_scoring(
+    spark: SparkSession, public_csv: str, model_dir: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
+    """Label new CSV files from a saved model alone; missing indicators are an error, unused columns reported."""
+    steps = PanelFeatures.load(spark, model_dir)
+    public = read_panel_files(spark, public_csv, steps.indicators, multiline, FIRST_PUBLIC_ROW, labelled=False)
+    used = set(map(plain_name, public.columns))
+    unused = [name for name in panel_columns(spark, public_csv) if plain_name(name) not in used]
+    write_report(spark, output_dir, "unused_columns", unused)
+    unlabelled = public.withColumns({"surge": F.lit(None).cast("int"), "split": F.lit("public")})
+    labels = _labels(steps.transform(checkpoint(fill_non_finite(unlabelled, steps.indicators)))[0], model_dir)
+    _write_submission(labels, output_dir)
+    return labels

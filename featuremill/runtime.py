@@ -34,6 +34,7 @@ CONCURRENT_JOBS = 8
 # An iterative fit schedules hundreds of stages, so a task must be worth its overhead and still fit in memory.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 250_000
+SMALL_FIT_TASKS = 32
 
 
 def build_session(name: str = "featuremill", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,14 +89,17 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def lay_out_for_fitting(
-    df: DataFrame, keys: Sequence[str], rows: int, min_rows_per_task: int = MIN_ROWS_PER_TASK
+    df: DataFrame,
+    keys: Sequence[str],
+    rows: int,
+    min_rows_per_task: int = MIN_ROWS_PER_TASK,
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Checkpoint the ``rows`` rows of ``df`` in a shuffled order that depends only on their ``keys``.
 
-    MLlib seeds its sampling per partition, so a fixed layout is what makes a seeded fit repeatable.
+    Fits seed their sampling per partition, so a layout that ignores the cluster is what makes them repeatable.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // min_rows_per_task), math.ceil(rows / MAX_ROWS_PER_TASK))
+    tasks = max(1, min(SMALL_FIT_TASKS, rows // min_rows_per_task), math.ceil(rows / max_rows_per_task))
     shuffled = df.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _draw").repartition(tasks, "_draw")
     return checkpoint(shuffled.sortWithinPartitions("_draw", *keys).drop("_draw"))
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from typing import Any
+from dataclasses import asdict, is_dataclass
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
+import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from featuremill.runtime import concurrently
@@ -18,16 +21,32 @@ DESCRIPTION = "model.json"
 TABLE = "table"
 MODEL_TYPES = {
     kind.__name__: kind
-    for kind in (
-        GBTClassificationModel,
-        GBTRegressionModel,
-        LogisticRegressionModel,
-        RandomForestClassificationModel,
-        RandomForestRegressionModel,
-    )
+    for kind in (LogisticRegressionModel, RandomForestClassificationModel, RandomForestRegressionModel)
 }
 
 
+def to_plain(fitted: Any) -> dict[str, Any]:
+    """A dataclass of small fitted values, such as centres and bounds, in a form that JSON can hold."""
+
+    def plain(fields: list[tuple[str, Any]]) -> dict[str, Any]:
+        return {name: value.tolist() if isinstance(value, np.ndarray) else value for name, value in fields}
+
+    return asdict(fitted, dict_factory=plain)
+
+
+def from_plain(kind: Any, value: Any) -> Any:
+    """The inverse of :func:`to_plain`, guided by the type ``kind``."""
+    if value is None:
+        return None
+    if get_origin(kind) is UnionType:
+        return from_plain(get_args(kind)[0], value)
+    if get_origin(kind) is list:
+        return [from_plain(get_args(kind)[0], item) for item in value]
+    if is_dataclass(kind):
+        return kind(**{name: from_plain(hint, value[name]) for name, hint in get_type_hints(kind).items()})
+    return np.array(value) if kind is np.ndarray else value
+
+
 def save_model(spark: SparkSession, folder: str, parts: Sequence[Model | DataFrame], **details: Any) -> None:
     """Store MLlib models and tables, with ``details`` that JSON can hold."""
 

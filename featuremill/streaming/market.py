@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from featuremill.models.trees import Boosting, TrainingSet, TreeModel, fit_classifier
+from featuremill.models.settings import Boosting
+from featuremill.models.trees import TrainingSet, TreeModel, fit_classifier
 from featuremill.operators.cleaning import fill_non_finite
+from featuremill.plans.market.batchwise import BATCH_BOOSTING
 from featuremill.plans.market.panel import IS_LABELLED, read_panel, with_row_features
-from featuremill.plans.market.surge import SURGE_BOOSTING, SURGE_CLASSES
+from featuremill.plans.market.surge import SURGE_CLASSES
 from featuremill.runtime import scratch_folder
 from featuremill.sources.model_folders import holds_model
 from featuremill.sources.schemas import DOUBLE, INDICATORS, INT, LONG, STRING, struct
@@ -18,7 +20,7 @@ from featuremill.streaming.upserts import catch_up
 PREDICTIONS = struct(row_no=LONG, id=STRING, prob=DOUBLE, predicted=INT)
 
 
-def fit_row_classifier(panel: DataFrame, settings: Boosting = SURGE_BOOSTING) -> TreeModel:
+def fit_row_classifier(panel: DataFrame, settings: Boosting = BATCH_BOOSTING) -> TreeModel:
     """A surge classifier on features of the row alone, which a stream can apply without any state."""
     rows, features = with_row_features(panel.where(IS_LABELLED))
     return fit_classifier(TrainingSet.of(rows, ["row_no"], features, ["surge"]), "surge", settings, SURGE_CLASSES)

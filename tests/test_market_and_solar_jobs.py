@@ -4,11 +4,13 @@ import json
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from featuremill.models.incremental import staged_probability
-from featuremill.models.trees import Boosting
+from featuremill.models.incremental import staged_log_odds
+from featuremill.models.settings import Boosting
+from featuremill.models.tuning import Range
 from featuremill.plans.market import batchwise
 from featuremill.plans.market.panel import (
     chinese_headers,
@@ -18,7 +20,7 @@ from featuremill.plans.market.panel import (
     with_row_features,
 )
 from featuremill.plans.market.sql import CLEAN_PANEL
-from featuremill.plans.market.surge import run_surge_prediction
+from featuremill.plans.market.surge import run_surge_prediction, run_surge_scoring, run_surge_training
 from featuremill.plans.solar import generation
 from featuremill.plans.solar.reports import run_report_cleaning
 from featuremill.sources.csv_files import write_csv
@@ -26,6 +28,8 @@ from featuremill.sources.tables import read_table
 from tests.planted_tables import is_surge
 from tests.support import assert_same_rows, frame, run_sql, stored
 
+SHORT_SEARCH = generation.SEARCH_SPACE | {"n_trees": Range(30, 50)}
+
 
 def export_panel(spark, data_dir, folder) -> list[str]:
     flows = read_table(spark, data_dir, "broker_flows")
@@ -64,15 +68,15 @@ def test_surge_job_labels_the_public_rows(spark, planted_dir, tmp_path):
 
 def test_batchwise_training_resumes_and_learns_no_batch_twice(spark, planted_dir, tmp_path, monkeypatch):
     panel = read_panel(spark, planted_dir)
-    settings = Boosting(n_trees=2, max_depth=2)
+    settings = Boosting(n_trees=2, max_depth=2, learning_rate=0.3)
     learnt = []
     fit = batchwise.fit_next_stage
 
-    def fail_once(stages, *arguments):
-        learnt.append(len(stages))
+    def fail_once(batch, *arguments):
+        learnt.append(batch.first().batch_no)
         if learnt == [0, 1]:
             raise InterruptedError
-        return fit(stages, *arguments)
+        return fit(batch, *arguments)
 
     monkeypatch.setattr(batchwise, "fit_next_stage", fail_once)
     with pytest.raises(InterruptedError):
@@ -84,11 +88,40 @@ def test_batchwise_training_resumes_and_learns_no_batch_twice(spark, planted_dir
 
     stages = batchwise.load_stages(spark, str(tmp_path))
     (rows, _) = with_row_features(panel.where("surge >= 0"))
-    error = F.expr("avg(abs(surge - prob))")
-    errors = [staged_probability(own, rows).select(error).first()[0] for own in (stages[:1], stages)]
+    probs = [1 / (1 + F.exp(-staged_log_odds(own, rows))) for own in (stages[:1], stages)]
+    errors = rows.select(*(F.avg(F.abs(F.col("surge") - prob)) for prob in probs)).first()
     assert errors[1] < 0.7 * errors[0]
 
 
+def test_a_batch_takes_as_many_jobs_after_many_stages_as_after_one(spark, planted_dir, tmp_path, monkeypatch):
+    fit, job_ids = batchwise.fit_next_stage, []
+
+    def counting(*arguments):
+        job_ids.append(max(spark.sparkContext.statusTracker().getJobIdsForGroup()))
+        return fit(*arguments)
+
+    monkeypatch.setattr(batchwise, "fit_next_stage", counting)
+    batchwise.train_in_batches(read_panel(spark, planted_dir), str(tmp_path), 100, Boosting(n_trees=1, max_depth=1))
+    assert len(job_ids) == 6 and np.ptp(np.diff(job_ids)) <= 1
+
+
+def test_any_panel_is_learnt_and_scored_from_the_saved_folder(spark, tmp_path):
+    names = ["dealer 前1天 net.flow(%)", "dealer 前2天 net.flow(%)", "`odd` one"]
+    panel = pd.DataFrame(np.random.default_rng(0).normal(size=(700, 3)), columns=names).rename_axis("ID")
+    truth = (panel[names[2]] > 0.8).astype(int)
+    panel.assign(surge=truth)[:600].to_csv(tmp_path / "labelled.csv")
+    panel[names[::-1]].assign(note="x")[600:].to_csv(tmp_path / "public.csv")
+    panel[names[1:]].to_csv(tmp_path / "short.csv")
+    folders = [f"{tmp_path}/model", f"{tmp_path}/out"]
+
+    run_surge_training(spark, f"{tmp_path}/labelled.csv", *folders)
+    labels = frame(run_surge_scoring(spark, f"{tmp_path}/public.csv", *folders), "row_no")
+    assert (labels.predicted == truth[600:].to_numpy()).mean() > 0.95
+    assert json.loads((tmp_path / "out" / "unused_columns.json").read_text()) == ["note"]
+    with pytest.raises(ValueError, match="lacks the columns dealer 前1天"):
+        run_surge_scoring(spark, f"{tmp_path}/short.csv", *folders)
+
+
 def test_report_cleaning_encodes_and_counts_panels(spark, planted_dir, tmp_path):
     write_csv(read_table(spark, planted_dir, "solar_days"), f"{tmp_path}/in")
     result = frame(run_report_cleaning(spark, f"{tmp_path}/in", str(tmp_path)), "id")
@@ -103,7 +136,7 @@ def test_forecast_job_fills_the_template(spark, planted_dir, tmp_path):
     write_csv(reports.where("dataset = 'test'").select(*reversed(reports.columns[:-1])), f"{tmp_path}/test")
     write_csv(read_table(spark, planted_dir, "solar_template"), f"{tmp_path}/template")
     paths = [f"{tmp_path}/{name}" for name in ("train", "test", "template", "out")]
-    sheet = frame(generation.run_generation_forecast(spark, *paths), "id")
+    sheet = frame(generation.run_generation_forecast(spark, *paths, space=SHORT_SEARCH), "id")
 
     assert len(sheet) == 61 and list(sheet[sheet.generation.isna()].id) == [1, 3]
     asked = sheet.dropna().merge(stored(planted_dir, "solar_days").drop(columns="generation"))
@@ -123,7 +156,17 @@ def test_booster_predicts_the_later_reports(spark, planted_dir, tmp_path):
     assert reported["r2"] == pytest.approx(1 - squared_error / later.generation.var(ddof=0)) and reported["r2"] > 0.8
 
 
-def test_search_reports_every_trial(spark, planted_dir):
+def test_later_labels_do_not_change_the_booster(spark, planted_dir, tmp_path):
+    reports = read_table(spark, planted_dir, "solar_days")
+    changed = reports.withColumn("generation", F.expr(f"if(id >= {3 * 462}, -1e6, generation)"))
+    changed.write.parquet(f"{tmp_path}/solar_days.parquet")
+    before, after = (frame(generation.solar_boosted_holdout(spark, own), "id") for own in (planted_dir, str(tmp_path)))
+    np.testing.assert_allclose(after.predicted, before.predicted)
+
+
+def test_search_reports_every_trial(spark, planted_dir, monkeypatch):
+    assert generation.SEARCH_SPACE["n_trees"].high == 10_000
+    monkeypatch.setattr(generation, "SEARCH_SPACE", SHORT_SEARCH)
     trials = frame(generation.solar_tune_regressor(spark, planted_dir), "trial")
     validating = stored(planted_dir, "solar_days").sort_values("id").generation[425:462]
     assert list(trials.trial) == list(range(10)) and set(zip(trials.n_fit, trials.n_valid)) == {(425, 37)}

@@ -2,11 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from featuremill.models import trees
 from featuremill.models.network import Network, Training, softmax, train_epochs
-from featuremill.models.trees import Boosting, Forest, TrainingSet, TreeModel, fit_classifier, fit_regressor
-from featuremill.models.tuning import Range, best_place, draw_settings
+from featuremill.models.settings import Boosting, Forest, best_place
+from featuremill.models.tree_growth import LEAF_PENALTY, SortedColumns, grow_tree
+from featuremill.models.trees import TrainingSet, TreeModel, fit_classifier, fit_regressor
+from featuremill.models.tuning import Range, draw_settings
 from featuremill.operators.matrices import sum_over_partitions
 from featuremill.operators.metrics import roc_auc, roc_auc_approx
 from featuremill.plans.sensor.networks import sensor_network_inference
@@ -48,7 +52,54 @@ def test_classifier_with_one_class_or_none(examples):
 
 def test_boosting_stops_when_validation_rows_get_worse(examples):
     data = TrainingSet.of(examples, ["id"], ["x"], ["noise"], valid=F.col("id") % 3 == 0)
-    assert fit_regressor(data, "noise", Boosting(n_trees=40)).members[0].getNumTrees < 10
+    assert len(fit_regressor(data, "noise", Boosting(n_trees=40, patience=1)).member.trees) < 10
+    model = fit_regressor(data, "noise", Boosting(patience=7))
+    assert len(model.curve) == len(model.member.trees) + 7
+    scored = frame(model.transform(examples.where("id % 3 = 0")), "id")
+    assert np.square(scored.predicted - scored.noise).mean() == pytest.approx(min(r["valid_loss"] for r in model.curve))
+
+
+def test_every_split_is_the_best_that_brute_force_finds():
+    generator = np.random.default_rng(0)
+    rows, is_drawn = generator.integers(12, size=(400, 200)).astype(float), generator.random(400) < 0.8
+    terms = np.vstack([generator.random(400), generator.normal(size=(2, 400))])
+    features = np.arange(5, 200)
+    tree = grow_tree(SortedColumns.of(rows, 64), features, is_drawn, terms, max_depth=3, min_leaf=15)
+
+    def check(node, inside, depth):
+        def score(chosen):
+            return np.square(terms[1:, chosen].sum(axis=1)).sum() / (terms[0, chosen].sum() + LEAF_PENALTY)
+
+        def gain(is_low):
+            sides = [inside & is_low, inside & ~is_low]
+            return sum(map(score, sides)) - score(inside) if min(map(np.count_nonzero, sides)) >= 15 else 0
+
+        best = max(gain(rows[:, feature] <= border) for feature in features for border in range(12)) if depth < 3 else 0
+        is_low = rows[:, tree.feature[node]] <= tree.threshold[node]
+        assert gain(is_low) == pytest.approx(best)
+        if best:
+            check(tree.child[node], inside & is_low, depth + 1)
+            check(tree.child[node] + 1, inside & ~is_low, depth + 1)
+        else:
+            assert (tree.leaves(rows[inside]) == node).all()
+
+    check(0, is_drawn, 0)
+
+
+def test_boosting_learns_from_32_partitions_whatever_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_VALUES_PER_TASK", 1000)
+    rows = spark.range(16_000).selectExpr("id", "sin(id) AS a", "cos(1.7 * id) AS b")
+    rows = rows.selectExpr("*", "int(a * a + b * b > 0.5) + int(a > b + 0.8) AS y")
+
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        data = TrainingSet.of(rows, ["id"], ["a", "b"], ["y"])
+        assert data.rows.rdd.getNumPartitions() == 32
+        return frame(fit_classifier(data, "y", Boosting(n_trees=32)).transform(rows), "id")
+
+    few, many = scores(2), scores(64)
+    np.testing.assert_allclose(np.stack(few.probs), np.stack(many.probs), atol=1e-9)
+    assert (np.stack(few.probs).argmax(axis=1) == few.y).mean() > 0.95
 
 
 def test_draws_are_repeatable_distinct_and_checked():
@@ -94,13 +145,14 @@ def test_gradient_matches_finite_differences():
     np.testing.assert_allclose(gradient, (np.array(nudged) - loss) / 1e-7, atol=1e-5)
 
 
-def test_averaged_network_learns_a_curved_border_from_several_tasks(spark):
-    rows = spark.range(16_000).selectExpr("id", "array(1e6 + 50 * sin(id), cos(1.7 * id)) AS v")
+def test_averaged_network_learns_a_curved_border_from_32_tasks(spark):
+    rows = spark.range(128_000).selectExpr("id", "array(1e6 + 50 * sin(id), cos(1.7 * id)) AS v")
     target = F.expr("int((v[0] - 1e6) * v[1] > 0)")
-    epochs = list(train_epochs(rows, ["id"], F.col("v"), target, 2, Training(epochs=4, learning_rate=0.01)))
+    settings = Training(epochs=2, learning_rate=0.01, steps_per_average=36)
+    epochs = list(train_epochs(rows, ["id"], F.col("v"), target, 2, settings))
     guess = epochs[-1][0].score(spark, F.col("v"))["class_idx"]
     assert epochs[-1][1] < epochs[0][1]
-    assert rows.select((guess == target).alias("right")).where("right").count() > 0.9 * 16_000
+    assert rows.select((guess == target).alias("right")).where("right").count() > 0.9 * 128_000
 
 
 @on_odd_and_shared_tables
