@@ -44,6 +44,11 @@ def _arrays(table: pa.Table, *names: str) -> Iterator[tuple[np.ndarray, ...]]:
     return zip(*(values.to_numpy() for values in table.sort_by("tree_no").select(names).columns))
 
 
+def collect_trees(splits: DataFrame) -> list[Tree]:
+    """The trees in a table of ``SPLITS``, in order."""
+    return [Tree(*arrays) for arrays in _arrays(splits.toArrow(), *Tree._fields)]
+
+
 @dataclass(frozen=True)
 class Booster:
     """Trees with one row of ``values`` per node. They add up to a prediction, a log-odds, or one logit per class."""
@@ -80,7 +85,7 @@ class Booster:
         return cls(values[0].shape[1], [Tree(*row[:-1]) for row in rows], values)
 
 
-class _Shard(NamedTuple):
+class Shard(NamedTuple):
     """A partition's rows, with their margins under the trees so far."""
 
     rows: np.ndarray
@@ -90,7 +95,8 @@ class _Shard(NamedTuple):
     margins: np.ndarray
 
     @classmethod
-    def read(cls, batches: Iterable[pa.RecordBatch], booster: Booster) -> _Shard | None:
+    def read(cls, batches: Iterable[pa.RecordBatch], booster: Booster) -> Shard | None:
+        """All rows of the batches, if there are any."""
         if not (batches := [batch for batch in batches if batch.num_rows]):
             return None
         table = pa.Table.from_batches(batches)
@@ -108,6 +114,7 @@ class _Shard(NamedTuple):
         return np.vstack([(probs * (1 - probs))[:, used].sum(axis=1), errors.T[used]]) * self.weights
 
     def losses(self) -> np.ndarray:
+        """Each row's squared error or log loss."""
         if self.labels.dtype.kind == "f":
             return np.square(self.labels - self.margins[:, 0])
         return -np.log(np.maximum(_probabilities(self.margins)[np.arange(len(self.rows)), self.labels], 1e-15))
@@ -130,7 +137,7 @@ def _propose(
     """Grow trees on one partition, and hand in those for which ``suppliers`` names it."""
     partition = TaskContext.get().partitionId()
     if own := [no for no, supplier in enumerate(suppliers) if supplier == partition]:
-        shard = _Shard.read(batches, booster)
+        shard = Shard.read(batches, booster)
         columns = SortedColumns.of(shard.rows, settings.max_bins)
         size, width = shard.rows.shape
         for no in range(own[-1] + 1):
@@ -144,22 +151,22 @@ def _propose(
 
 
 def _leaf_sums(booster: Booster, trees: list[Tree], rate: float, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    if shard := _Shard.read(batches, booster):
+    if shard := Shard.read(batches, booster):
         return np.concatenate([shard.step(tree, rate) for tree in trees])
     return np.zeros((sum(len(tree.child) for tree in trees), 1 + booster.outputs))
 
 
 def _next_run(fitting: DataFrame, booster: Booster, suppliers: list[int], settings: Boosting) -> Booster:
     proposals = fitting.mapInArrow(lambda batches: _propose(booster, suppliers, settings, batches), SPLITS)
-    trees = [Tree(*arrays) for arrays in _arrays(proposals.toArrow(), *Tree._fields)]
+    trees = collect_trees(proposals)
     sums = sum_over_partitions(fitting, partial(_leaf_sums, booster, trees, settings.learning_rate))
     values = _leaf_values(sums.reshape(-1, 1 + booster.outputs), settings.learning_rate)
     return Booster(booster.outputs, trees, np.split(values, np.cumsum([len(tree.child) for tree in trees])[:-1]))
 
 
-def _stages(booster: Booster, run: Booster, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Shard]]:
+def _stages(booster: Booster, run: Booster, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Shard]]:
     """Each batch of rows after each tree of the run."""
-    for shard in filter(None, (_Shard.read([batch], booster) for batch in batches)):
+    for shard in filter(None, (Shard.read([batch], booster) for batch in batches)):
         for no, (tree, values) in enumerate(zip(run.trees, run.values)):
             shard.margins[:] += values[tree.leaves(shard.rows)]
             yield no, shard

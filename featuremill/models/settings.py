@@ -23,7 +23,12 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class Forest(TreeSettings):
-    """Settings of a random forest."""
+    """Settings of MLlib's random forest."""
+
+
+@dataclass(frozen=True)
+class LargeForest(TreeSettings):
+    """Settings of a classifying random forest whose trees are shared out among tasks, for hundreds of deep ones."""
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from numpy.random import Generator
 
 # Added to the curvature of every leaf, which shrinks the steps that rest on little evidence.
 LEAF_PENALTY = 1.0
@@ -50,7 +51,7 @@ class SortedColumns(NamedTuple):
 
 
 def _best_splits(
-    order: np.ndarray, bins: np.ndarray, terms: np.ndarray, sizes: np.ndarray, min_leaf: int
+    order: np.ndarray, bins: np.ndarray, terms: np.ndarray, sizes: np.ndarray, min_leaf: int, halving: Generator | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The gain, feature and bin of each node's best split; ``order`` holds the rows by node and then by bin."""
     starts, owners = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
@@ -63,6 +64,9 @@ def _best_splits(
     ranked = bins.take(order + bins.shape[1] * np.arange(len(bins))[:, None])
     scores = score(left) + score(totals[:, None, owners] - left)
     scores[:, :-1] *= ranked[:, :-1] != ranked[:, 1:]
+    if halving:
+        draws = halving.random((len(bins), len(sizes)))
+        scores *= (draws <= np.median(draws, axis=0))[:, owners]
     taken = 1 + np.arange(len(owners)) - starts[owners]
     best = scores.max(axis=0) * (np.minimum(taken, sizes[owners] - taken) >= min_leaf)
     places = np.lexsort((-best, owners))[starts]
@@ -71,9 +75,18 @@ def _best_splits(
 
 
 def grow_tree(
-    columns: SortedColumns, features: np.ndarray, is_drawn: np.ndarray, terms: np.ndarray, max_depth: int, min_leaf: int
+    columns: SortedColumns,
+    features: np.ndarray,
+    is_drawn: np.ndarray,
+    terms: np.ndarray,
+    max_depth: int,
+    min_leaf: int,
+    halving: Generator | None = None,
 ) -> Tree:
-    """Split the drawn rows level by level on some ``features``; ``terms`` holds their curvatures, then gradients."""
+    """Split the drawn rows level by level on some ``features``; ``terms`` holds their curvatures, then gradients.
+
+    With ``halving``, each node chooses among a random half of the features.
+    """
     groups = np.array_split(features, min(len(features), 1 + len(features) * len(is_drawn) // CELLS_PER_STEP))
     orders, bins = [columns.order[group] for group in groups], [columns.bins[group] for group in groups]
     rows, levels, first, width = np.flatnonzero(is_drawn), [], 0, 1
@@ -89,9 +102,9 @@ def grow_tree(
             for place, (group, order) in enumerate(zip(groups, orders)):
                 regrouped = homes.take(order).argsort(axis=1, kind="stable")[:, : sizes[nodes].sum()]
                 orders[place] = order.take(regrouped + order.shape[1] * np.arange(len(order))[:, None])
-                gains, chosen, borders = _best_splits(orders[place], bins[place], terms, sizes[nodes], min_leaf)
+                gains, chosen, cuts = _best_splits(orders[place], bins[place], terms, sizes[nodes], min_leaf, halving)
                 better = gains > gain[nodes]
-                for known, found in ((gain, gains), (feature, group[chosen]), (border, borders)):
+                for known, found in ((gain, gains), (feature, group[chosen]), (border, cuts)):
                     known[nodes[better]] = found[better]
         splits = gain > 0
         lefts = 2 * (np.cumsum(splits) - 1)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import feature_array, literal
 from featuremill.functions.values import map_values
+from featuremill.models.bagging import fit_large_forest
 from featuremill.models.boosting import Booster, fit_booster
-from featuremill.models.settings import Boosting, Forest
+from featuremill.models.settings import Boosting, Forest, LargeForest, TreeSettings
 from featuremill.operators.scaling import Scaler, minmax_scale
 from featuremill.runtime import lay_out_for_fitting
 from featuremill.sources.model_folders import load_model, save_model
@@ -100,6 +101,7 @@ class TreeModel:
     member: Model | Booster | None
     classes: list[int] | None = None
     trained: list[int] | None = None
+    adds_votes: bool = False
     curve: Sequence[dict] = ()
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -114,12 +116,13 @@ class TreeModel:
         if self.classes is None:
             return self.member.transform(rows).drop(VECTOR)
         if is_boosted:
-            rows = rows.withColumn("_votes", self.member.score(vector_to_array(VECTOR), as_probabilities=True))
+            votes = self.member.score(vector_to_array(VECTOR), as_probabilities=not self.adds_votes)
+            rows = rows.withColumn("_votes", votes)
         elif self.member is None:
             rows = rows.withColumn("_votes", F.lit([1.0]))
         else:
             rows = self.member.transform(rows).withColumn("_votes", vector_to_array("_votes"))
-        shares = {label: F.col("_votes")[place] for place, label in enumerate(self.trained)}
+        shares = {label: F.least(F.col("_votes")[place], F.lit(1.0)) for place, label in enumerate(self.trained)}
         probs = F.array(*(shares.get(label, F.lit(0.0)) for label in self.classes)) if shares else F.lit(None)
         return rows.withColumn("probs", probs.cast("array<double>")).drop(VECTOR, "_votes")
 
@@ -128,7 +131,7 @@ class TreeModel:
         scaler = self.scaler and asdict(self.scaler)
         details = {"features": self.features, "scaler": scaler, "classes": self.classes, "trained": self.trained}
         part = self.member.to_table(spark) if isinstance(self.member, Booster) else self.member
-        save_model(spark, folder, [] if part is None else [part], **details)
+        save_model(spark, folder, [] if part is None else [part], adds_votes=self.adds_votes, **details)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
@@ -162,7 +165,7 @@ def _balancing(label: str, counts: Mapping[int, int]) -> Column:
 
 
 def fit_classifier(
-    data: TrainingSet, label: str, settings: Forest | Boosting, classes: Sequence[int] | None = None
+    data: TrainingSet, label: str, settings: TreeSettings, classes: Sequence[int] | None = None
 ) -> TreeModel:
     """Fit trees to an integer ``label``, skipping nulls. ``classes`` defaults to the labels that occur."""
     rows = data.rows.where(F.col(label).isNotNull() if classes is None else F.col(label).isin(*classes))
@@ -182,6 +185,9 @@ def fit_classifier(
         examples = known.rows.where(~F.col(IS_VALID)).select(VECTOR, target.alias("label"), weight.alias("weight"))
         forest = RandomForestClassifier(**_forest_params(settings), weightCol="weight", probabilityCol="_votes")
         return replace(model, member=forest.fit(examples).setPredictionCol("").setRawPredictionCol(""))
+    if isinstance(settings, LargeForest):
+        forest = fit_large_forest(known.examples(target, weight, F.lit(0.0)), len(trained), settings)
+        return replace(model, member=forest, adds_votes=True)
     is_binary = len(trained) == 2
     if is_binary:
         weight *= F.when(target == 1, settings.positive_weight).otherwise(1.0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featuremill.models import trees
 from featuremill.models.network import Network, Training, softmax, train_epochs
-from featuremill.models.settings import Boosting, Forest, best_place
+from featuremill.models.settings import Boosting, Forest, LargeForest, best_place
 from featuremill.models.tree_growth import LEAF_PENALTY, SortedColumns, grow_tree
 from featuremill.models.trees import TrainingSet, TreeModel, fit_classifier, fit_regressor
 from featuremill.models.tuning import Range, draw_settings
@@ -24,7 +24,7 @@ def examples(spark):
     return numbers.selectExpr("id", "sin(id) AS noise", "id / 100 AS x", "id DIV 100 * 2 AS y")
 
 
-@pytest.mark.parametrize("settings", [Forest(n_trees=9, balanced=True), Boosting(n_trees=2)], ids=["forest", "boost"])
+@pytest.mark.parametrize("settings", [Forest(n_trees=9, balanced=True), LargeForest(n_trees=30), Boosting(n_trees=2)])
 def test_saved_classifier_scores_by_name_and_zeroes_unseen_classes(spark, examples, tmp_path, settings):
     data = TrainingSet.of(examples, ["id"], ["noise", "x"], ["y"], scale=True)
     model = fit_classifier(data, "y", settings, classes=[0, 1, 2, 4])
