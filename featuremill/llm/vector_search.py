@@ -170,7 +170,8 @@ def nearest_by_inner_product(
     blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), math.ceil(cores / shards))
 
     def in_cells(side: DataFrame, cells: str) -> DataFrame:
-        return side.selectExpr("id", "vector", f"explode({cells}) AS cell").repartition(2 * shards * blocks, "cell")
+        copies = side.selectExpr("id", "vector", f"explode(CAST({cells} AS array<int>)) AS cell")
+        return copies.repartitionById(shards * blocks, "cell")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_cell(block, shard, k, rule, skip_own)
