@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word shingles, and the groups of near duplicates that it links.
 
-1. Exact copies are represented by the one with the smallest id.
+1. Exact copies are represented by the one with the smallest id. Much-copied texts are thinned before any shuffle.
 2. Every distinct text gets its prefixes under several global orders. Most texts have so many shingles of their own
    that nothing else fits into the prefix, and end here.
 3. The others travel in families of likely near copies, cut into tiles of bounded size. Families meet if they share a
@@ -36,6 +36,10 @@ from featuremill.runtime import checkpoint
 TILE_WEIGHT = 1 << 17
 MIN_TEXT_WEIGHT = 256
 
+# Copies of a text that weigh more than this are merged where they are read; a row weighs ROW_BYTES beside its text.
+MAX_COPY_BYTES = 1 << 16
+ROW_BYTES = 64
+
 CELL_COLUMNS = ["cell", "side", "node", "size", "shared", "in_prefix"]
 
 
@@ -52,6 +56,22 @@ def _node(key: str, text: str) -> Column:
     return F.coalesce(column(key).cast("bigint"), F.xxhash64(column(text))).alias("node")
 
 
+def _thinned(rows: DataFrame, members: DataFrame) -> tuple[DataFrame, int]:
+    """The ``key``, ``node`` and ``text`` of the rows, with a much-copied text only once, and their total bytes.
+
+    Only the much-copied texts are looked up. They are few, so the other texts are not shuffled to be looked up.
+    """
+    weight = F.col("bytes").cast("bigint") + ROW_BYTES
+    sums = [F.min("node").alias("node"), F.max(weight).alias("once"), F.sum(weight).alias("total")]
+    texts = checkpoint(members.groupBy("key").agg(*sums))
+    is_heavy = F.col("total") - F.col("once") > MAX_COPY_BYTES
+    total_bytes = texts.agg(F.sum(F.when(is_heavy, F.col("once")).otherwise(F.col("total")))).first()[0] or 0
+    heavy = texts.where(is_heavy).select("key", "node")
+    light = lookup_join(rows.select("key", "node", "text"), heavy.select("key"), ["key"], "left_anti", ["node"])
+    merged = lookup_join(rows.selectExpr("key", "node AS own", "text"), heavy, ["key"], spread_by=["own"])
+    return light.unionByName(merged.drop("own").distinct()), total_bytes
+
+
 def _profile_corpus(docs: DataFrame, width: int, threshold: float, key: str, text: str) -> _Corpus:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word or more, and the threshold must be above 0 and at most 1")
@@ -60,10 +80,7 @@ def _profile_corpus(docs: DataFrame, width: int, threshold: float, key: str, tex
     rows = docs.select(column(key).cast("bigint"), _node(key, text), F.unhex(F.md5(content)), content)
     rows = rows.toDF("id", "node", "key", "text")
     members = checkpoint(rows.selectExpr("id", "node", "key", "octet_length(text) AS bytes"))
-    firsts = checkpoint(members.groupBy("key").agg(F.min("node").alias("node"), F.max("bytes").alias("bytes")))
-    copies = members.select("key", "node").join(firsts, ["key", "node"], "left_anti")
-    texts = lookup_join(rows, copies, ["key", "node"], "left_anti").select("key", "node", "text")
-    total_bytes = firsts.selectExpr("coalesce(sum(bytes + 64), 0)").first()[0]
+    texts, total_bytes = _thinned(rows, members)
     describe = partial(profile_sets, threshold=exact)
     profiles = map_shingle_sets(texts, total_bytes, width, describe, from_arrow_schema(PROFILE))
     return _Corpus(members.drop("bytes"), checkpoint(profiles), exact)
@@ -106,14 +123,17 @@ def _family_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return across.distinct().union(within)
 
 
-def _links(tiled: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
-    """Compare every two tiles of every two families that may hold a similar pair."""
+def _cells(tiled: DataFrame, threshold: Fraction) -> DataFrame:
+    """The texts by ``cell`` and ``side``: a cell for every two tiles of two families that may hold a similar pair."""
     tiles = checkpoint(tiled.select("family", F.struct("family", "tile").alias("place")).distinct())
     pairs = _family_pairs(tiled, threshold).join(tiles.toDF("low", "first"), "low")
     cells = pairs.join(tiles.toDF("high", "second"), "high").where("first <= second")
     needs = cells.selectExpr("string((first, second)) AS cell", "posexplode(array_distinct(array(first, second)))")
-    sides = needs.selectExpr("cell", "pos AS side", "col.*").join(tiled, ["family", "tile"])
-    return _compare_cells(sides, threshold, spanning)
+    return needs.selectExpr("cell", "pos AS side", "col.*").join(tiled, ["family", "tile"])
+
+
+def _links(tiled: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
+    return _compare_cells(_cells(tiled, threshold), threshold, spanning)
 
 
 def _spanning_links(sets: DataFrame, threshold: Fraction, tile_weight: int) -> DataFrame:
@@ -154,6 +174,24 @@ def _components(corpus: _Corpus, tile_weight: int) -> DataFrame:
     return checkpoint(members.selectExpr("id", "node", "key", "size", "if(size = 0, node, root) AS root"))
 
 
+def _link_counts(corpus: _Corpus, tile_weight: int) -> DataFrame:
+    """Per text ``key`` with any link, the ``n_links`` of each of its rows. Pairs are counted inside their cell."""
+    threshold = corpus.threshold
+
+    def count(cell: pa.Table) -> pa.Table:
+        left, right, _ = compare_sides(cell, threshold)
+        partners = cell["copies"].to_numpy()[np.append(right, left)]
+        links = np.bincount(np.append(left, right), partners, len(cell)).astype(np.int64)
+        return pa.table({"key": cell["key"], "links": links}).filter(links > 0)
+
+    copied = checkpoint(corpus.members.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"))
+    weighted = lookup_join(_candidates(corpus), copied, ["key"], "left").na.fill(1, ["copies"])
+    cells = _cells(_with_tiles(weighted, tile_weight), threshold).select(*CELL_COLUMNS, "key", "copies")
+    to_others = cells.groupBy("cell").applyInArrow(count, "key binary, links bigint")
+    to_copies = copied.join(corpus.profiles.where("size > 0"), "key", "left_semi").selectExpr("key", "copies - 1")
+    return to_others.union(to_copies).groupBy("key").agg(F.sum("links").alias("n_links"))
+
+
 def similarity_groups(
     docs: DataFrame,
     width: int = 5,
@@ -161,18 +199,25 @@ def similarity_groups(
     key: str = "doc_id",
     text: str = "text",
     tile_weight: int = TILE_WEIGHT,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row: ``key``, ``n_shingles``, and as ``component_id`` the smallest id that similar texts lead to.
 
     A row with a null id takes part like any other; a group of such rows alone has a null ``component_id``.
+    ``count_links`` adds ``n_links``, the number of other rows that are similar to the row, its copies included. That
+    makes no row per pair, but takes quadratic time in a group of near copies.
     """
-    members = _components(_profile_corpus(docs, width, threshold, key, text), tile_weight)
+    corpus = _profile_corpus(docs, width, threshold, key, text)
+    members = _components(corpus, tile_weight)
     groups = members.groupBy("root").agg(F.min("id").alias("least"), F.count("*").alias("members")).where("members > 1")
+    if count_links:
+        members = lookup_join(members, _link_counts(corpus, tile_weight), ["key"], "left", ["node"])
     return lookup_join(members, groups, ["root"], "left", ["node"]).select(
         F.col("id").alias(key),
         F.col("size").alias("n_shingles"),
         F.coalesce("least", "id").alias("component_id"),
         F.coalesce("members", F.lit(1)).alias("component_size"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 

@@ -72,7 +72,8 @@ def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _one_per_key(block: pa.Table) -> pa.Table:
-    firsts = np.unique(codes_of(block["key"].combine_chunks()), return_index=True)[1]
+    by_node = np.argsort(block["node"].to_numpy())
+    firsts = by_node[np.unique(codes_of(block["key"].combine_chunks())[by_node], return_index=True)[1]]
     return block if len(firsts) == len(block) else block.take(firsts)
 
 
@@ -115,8 +116,8 @@ def map_shingle_sets(
 ) -> DataFrame:
     """Apply ``function`` to blocks of rows, one per ``key``, and to the shingle sets of their ``text``.
 
-    Two shingles that happen to share a tag add up their frequencies. That is the same for all texts, and a frequency
-    of 1 is always true.
+    Of the rows with one key, that with the smallest ``node`` stays. Two shingles that happen to share a tag add up
+    their frequencies. That is the same for all texts, and a frequency of 1 is always true.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     parts = max(1, math.ceil(total_bytes / MAX_BLOCK_BYTES), min(4 * cores, total_bytes // MIN_BLOCK_BYTES))

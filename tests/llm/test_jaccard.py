@@ -16,7 +16,7 @@ from featuremill.llm.jaccard import drop_near_duplicates, similar_pairs, similar
 from featuremill.llm.prefix_filters import ORDERS, compare_sides
 from featuremill.llm.queries import document_similarity_groups
 from featuremill.llm.sql import SIMILARITY_GROUPS
-from tests.llm.texts import ODD_TEXTS, documents, prose, table
+from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, table
 from tests.support import assert_same_rows, stored
 
 
@@ -70,6 +70,27 @@ def test_no_link_between_different_texts_is_lost(spark):
     assert sorted(similar_pairs(documents(spark, texts), 4, 0.85, tile_weight=2048).collect()) == expected
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts = [*corpus(), *corpus()[:200:7] * 2]
+    ends = np.array(list(all_links(texts, 4, 0.85)[1])).ravel()
+    groups = similarity_groups(documents(spark, texts), 4, 0.85, tile_weight=2048, count_links=True)
+    assert in_order(groups, "n_links") == list(np.bincount(ends, minlength=len(texts)))
+
+
+def test_much_copied_texts_travel_once_even_under_one_id(spark, monkeypatch):
+    map_shingle_sets, shipped = jaccard.map_shingle_sets, []
+
+    def counting(texts, *arguments):
+        shipped.append(texts.count())
+        return map_shingle_sets(texts, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_shingle_sets", counting)
+    rows = [(7, prose(0, 40)), (None, prose(1, 40))] * 500 + [(key, prose(2, 40)) for key in range(600, 100, -1)]
+    groups = similarity_groups(table(spark, [*rows, (9, prose(3, 40)), (8, prose(3, 40))]))
+    assert dict(groups.groupBy("component_id").count().collect()) == {7: 500, None: 500, 101: 500, 8: 2}
+    assert shipped == [5]
+
+
 @pytest.mark.parametrize("missing", [None, *range(ORDERS)])
 def test_a_pair_must_pass_the_filter_of_every_order(missing):
     bits = bytes([sum(1 << order for order in range(ORDERS) if order != missing)])
