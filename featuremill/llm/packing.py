@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,12 +34,13 @@ from featuremill.llm.batches import (
 from featuremill.llm.packing_plan import Pattern, plan_patterns
 from featuremill.llm.words import byte_level_chunks, match_offsets
 from featuremill.operators.matrices import to_lists
-from featuremill.runtime import scratch_folder
+from featuremill.runtime import checkpoint, scratch_folder
 from featuremill.sources.tables import local_table
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 SLICE_BYTES = 8 << 20
 PIECES_PER_LANE = 512
+CROWDED_LANE = 4 * PIECES_PER_LANE
 
 # Byte-level vocabularies spell a printable byte as itself, and the others, in order, as the code points from 256 on.
 IS_PRINTABLE = np.array([value != 32 and chr(value).isprintable() for value in range(256)])
@@ -154,12 +155,25 @@ def _slots(patterns: Sequence[Pattern]) -> Iterator[dict[str, int]]:
 
 
 def _ranked(pieces: DataFrame, counts: dict[int, int], capacity: int) -> DataFrame:
-    """Number the pieces of each length from 0. A length is spread over lanes, so no window holds much of it."""
+    """Number the stored pieces of each length from 0. A length is spread over lanes, so no window holds much of it.
+
+    A piece draws its lane by its content. Where equal rows crowd a lane, that length draws by place in the files.
+    """
     lanes = literal([1 + counts.get(length, 0) // PIECES_PER_LANE for length in range(capacity + 1)], "array<bigint>")
-    drawn = pieces.select("length", F.struct("*").alias("row"), F.xxhash64("*").alias("draw"))
-    spread = drawn.withColumn("lane", F.pmod("draw", lanes[F.col("length").cast("int")]))
+
+    def in_lanes(draw: Column) -> tuple[DataFrame, DataFrame]:
+        drawn = pieces.select("length", F.struct("*").alias("row"), draw.alias("draw"))
+        dealt = drawn.withColumn("lane", F.pmod("draw", lanes[F.col("length").cast("int")]))
+        return dealt, checkpoint(dealt.groupBy("length", "lane").count())
+
+    spread, sizes = in_lanes(F.xxhash64("*"))
+    crowded = [row.length for row in sizes.where(F.col("count") > CROWDED_LANE).select("length").distinct().collect()]
+    if crowded:
+        stored = pieces.metadataColumn("_metadata")
+        by_place = F.xxhash64(stored["file_name"], stored["row_index"])
+        spread, sizes = in_lanes(F.when(F.col("length").isin(crowded), by_place).otherwise(F.xxhash64("*")))
     ahead = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    starts = spread.groupBy("length", "lane").count().select("length", "lane", ahead.alias("ahead"))
+    starts = sizes.select("length", "lane", ahead.alias("ahead"))
     numbered = spread.withColumn("place", F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw")))
     return numbered.join(starts, ["length", "lane"]).selectExpr("length", "row", "ahead + place - 1 AS rank")
 

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
+from featuremill.llm import packing
 from featuremill.llm.packing import DEFAULT_VOCABULARY, ChunkTokenizer, assemble_sequences, cut_into_pieces, pack_pieces
 from featuremill.llm.packing_plan import SumIndex, plan_patterns
 from featuremill.llm.queries import document_packing
@@ -91,3 +92,18 @@ def test_query_comes_close_to_the_fewest_sequences(spark, tokenizer, shared_dir)
     assert placed.groupby("doc_id").length.sum().to_dict() == {key: len(own) for key, own in ids.items()}
     for row in placed.itertuples():
         assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4"))
+
+
+def test_equal_pieces_are_spread_over_lanes(spark, monkeypatch):
+    checkpoint, fullest = packing.checkpoint, []
+
+    def measuring(sizes):
+        fullest.append(sizes.groupBy().max("count").first()[0])
+        return checkpoint(sizes)
+
+    monkeypatch.setattr(packing, "checkpoint", measuring)
+    pieces = spark.range(9000).selectExpr("if(id < 6000, 0, id) AS doc_id", "if(id < 6000, 3L, 4L) AS length")
+    placed = pack_pieces(pieces.selectExpr("*", "'clash' AS _metadata"), 10)
+    assert placed.select("sequence_id", "offset").distinct().count() == placed.count() == 9000
+    assert placed.groupBy().max("sequence_id").first()[0] == 2999
+    assert fullest[0] == 6000 and fullest[-1] < packing.CROWDED_LANE
