@@ -171,14 +171,15 @@ def nearest_by_inner_product(
 
     def in_cells(side: DataFrame, cells: str) -> DataFrame:
         copies = side.selectExpr("id", "vector", f"explode(CAST({cells} AS array<int>)) AS cell")
-        return copies.repartitionById(shards * blocks, "cell")
+        return copies.repartitionById(shards * blocks, "cell").distinct()
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_cell(block, shard, k, rule, skip_own)
 
-    shard, block = f"pmod(xxhash64(id), {shards})", f"pmod(xxhash64(id, 1), {blocks})"
+    # Neither a common vector nor a common key fills one cell, and equal rows count once there.
+    shard, block = f"pmod(xxhash64(id, vector), {shards})", f"pmod(xxhash64(id, vector, 1), {blocks})"
     asking = in_cells(queries, f"sequence({block}, {shards * blocks - 1}L, {blocks}L)")
-    indexed = in_cells(rows, f"sequence({shard} * {blocks}, ({shard} + 1) * {blocks} - 1)").distinct()
+    indexed = in_cells(rows, f"sequence({shard} * {blocks}, ({shard} + 1) * {blocks} - 1)")
     cells = asking.groupBy("cell").cogroup(indexed.groupBy("cell"))
     hits = cells.applyInArrow(search, "query_id bigint, neighbor_id bigint, score double")
 

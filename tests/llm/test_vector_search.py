@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from featuremill.llm import vector_search
 from featuremill.llm.queries import embedding_neighbors
 from featuremill.llm.vector_search import CollisionIndex, CollisionRule, nearest_by_inner_product
 from tests.llm.texts import table
@@ -40,6 +41,19 @@ def test_ties_odd_vectors_and_several_shards(spark):
     assert nearest_by_inner_product(rows, nothing).isEmpty() and nearest_by_inner_product(nothing, rows).isEmpty()
 
 
+def test_a_common_key_or_a_repeated_query_fills_no_cell(spark, monkeypatch):
+    search_cell = vector_search._search_cell
+
+    def bounded(queries, rows, *arguments):
+        if len(queries) > 1 or len(rows) > 100:
+            raise MemoryError
+        return search_cell(queries, rows, *arguments)
+
+    monkeypatch.setattr(vector_search, "_search_cell", bounded)
+    rows = table(spark, [(1, [1.0, float(step)]) for step in range(400)] + [(0, [0.0, 1.0])] * 200, SCHEMA)
+    assert nearest_by_inner_product(rows.where("vec_id = 0"), rows, rows_per_shard=50).collect() == [(0, 1, 1, 399)]
+
+
 def test_query_has_exact_scores_and_high_recall(spark):
     rows = stored(data_folder("sf0.1"), "embeddings").sort_values("vec_id")
     vectors, ids = np.stack(rows.embedding).astype(float), rows.vec_id.to_numpy()
