@@ -6,6 +6,7 @@ import json
 import logging
 import re
 from typing import Any
+from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -27,6 +28,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def matching(spark: SparkSession, glob: str) -> list[str]:
+    """The :func:`qualified` URIs of what a path with or without wildcards names; none is an error."""
+    file_system, located = _locate(spark, glob)
+    found = [status.getPath().toUri().toString() for status in file_system.globStatus(located) or []]
+    if not found:
+        raise FileNotFoundError(glob)
+    # Hadoop spells a path without a host with one slash or with three.
+    return [quote(uri.replace(":///", ":/", 1), safe=":/@=%") for uri in found]
+
+
 def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system and path of a :func:`qualified` URI, for use inside tasks."""
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

@@ -1,69 +1,137 @@
-"""Trees of text files in which a file's name and the order of its lines carry meaning."""
+"""Trees of text files in which a file's name and the order of its lines carry meaning.
+
+A tree may hold a file per recording, so tasks list and read it, and its paths are never gathered in one place.
+"""
 
 from __future__ import annotations
 
+import codecs
+import io
+import re
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from fnmatch import fnmatchcase
+from itertools import batched, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuremill.functions.expressions import with_sql
-from featuremill.operators.joins import lookup_join
 from featuremill.runtime import checkpoint, shuffle_partitions
-from featuremill.sources.storage import arrow_location, make_folder, qualified
-
-# What puts scanned rows into the order of their files and lines. Only a checkpoint makes the serial numbers stable.
-FILE_ORDER = {
-    "_uri": "_metadata.file_path",
-    "_split": "_metadata.file_block_start",
-    "_serial": "monotonically_increasing_id()",
-}
-
+from featuremill.sources.storage import arrow_location, make_folder, matching, qualified
+from featuremill.sources.tables import local_table
+
+# The names that Spark's own readers pass over.
+HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+
+FOLDERS_PER_TASK = 256
+ENTRIES_PER_BATCH = 10_000
+MAX_SPLIT_BYTES = 4 << 20
+
+# Opening a file takes about as long as reading so many bytes.
+OPENING_BYTES = 64 << 10
+
+# An entry without a size is a folder that has yet to be listed.
+ENTRY = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+
+
+def walk(roots: Iterable[str], pattern: str, max_folders: int) -> Iterator[tuple[str, int | None]]:
+    """The URI and size of the matching files at or below ``roots``; beyond ``max_folders``, subfolders come unsized."""
+    for root in roots:
+        file_system, path = arrow_location(root)
+        pending = deque([(root, file_system.get_file_info(path))])
+        while pending:
+            uri, entry = pending.popleft()
+            if entry.is_file:
+                if fnmatchcase(entry.base_name, pattern):
+                    yield uri, entry.size
+            elif max_folders <= 0 and uri != root:
+                yield uri, None
+            else:
+                max_folders -= 1
+                children = file_system.get_file_info(arrow_fs.FileSelector(entry.path))
+                visible = (child for child in children if not HIDDEN_NAME.fullmatch(child.base_name))
+                pending.extend((f"{uri.rstrip('/')}/{quote(child.base_name, safe='=')}", child) for child in visible)
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*", max_folders: int = FOLDERS_PER_TASK) -> DataFrame:
+    """The ``file_path``, as a URI, and the ``size`` of every matching file at or below ``path``, which may be a glob.
+
+    A task descends into ``max_folders`` folders at most. Those that it leaves are dealt out for the next pass.
+    """
 
-def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        roots = (uri for batch in batches for uri in batch["file_path"].to_pylist())
+        for entries in batched(walk(roots, pattern, max_folders), ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*entries)), schema=ENTRY)
 
+    folders = local_table(spark, [{"file_path": uri} for uri in matching(spark, path)], "file_path string, size bigint")
+    files = folders.limit(0)
+    while not folders.isEmpty():
+        listed = checkpoint(folders.mapInArrow(descend, folders.schema))
+        files = files.union(listed.where("size IS NOT NULL"))
+        folders = listed.where("size IS NULL").repartition(shuffle_partitions(spark))
+    return files
 
-def _listing(scan: DataFrame) -> DataFrame:
-    return scan.sparkSession.createDataFrame(pa.table({"file_path": pa.array(scan.inputFiles(), pa.string())}))
 
+def read_split(uri: str, start: int, stop: int) -> list[bytes]:
+    """The lines of a file that begin at a byte from ``start`` up to ``stop``, without their endings."""
+    file_system, path = arrow_location(uri)
+    source = file_system.open_input_file(path)
+    source.seek(max(0, start - 1))
+    # In Latin-1 a character is a byte, so lengths are distances in the file.
+    with io.TextIOWrapper(source, "latin-1", newline="") as text:
+        first = start - 1 + len(text.readline()) if start else 0
+        content = (text.read(stop - 1 - first) + text.readline()).encode("latin-1") if first < stop else b""
+    return (content if start else content.removeprefix(codecs.BOM_UTF8)).splitlines()
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``file_path`` of every matching file below ``folder``, as a URI."""
-    return _listing(_scan(spark, folder, pattern))
 
+def _split_lines() -> Column:
+    @F.arrow_udf("array<binary>")
+    def read(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for split in zip(*(values.to_pylist() for values in batch)):
+                yield pa.array([read_split(*split)], pa.list_(pa.binary()))
 
-def _short_uri(uri: Column | str) -> Column:
-    """Spark spells a local path with three slashes in listings and with one in scans."""
-    return F.replace(uri, F.lit(":///"), F.lit(":/"))
+    # Otherwise Spark may read a split once for a filter and again for its lines.
+    return read.asNondeterministic()("file_path", "_start", "_stop")
 
 
 class TextTree:
     """The files below ``folder`` whose names match ``pattern``. Lines end at LF, CRLF or CR."""
 
     def __init__(self, spark: SparkSession, folder: str, pattern: str):
-        self._scan = _scan(spark, folder, pattern)
+        self._listing = list_files(spark, folder, pattern)
 
     def files(self) -> DataFrame:
-        """One ``file_path`` per file. Unlike a scan, this includes empty files."""
-        return _listing(self._scan).select(_short_uri("file_path").alias("file_path"))
+        """One ``file_path`` per file, empty files included."""
+        return self._listing.select("file_path")
 
     def lines(self, files: DataFrame) -> DataFrame:
         """Each ``line`` of the chosen ``files`` with its ``line_no``, from 1, and its file's columns.
 
-        Large files are read in splits by many tasks. Lines are numbered within their split and then shifted by
-        the length of the splits before it, so no file has to fit into one task.
+        Other files are not opened, and lines are neither shuffled nor stored. A large file is read in splits by many
+        tasks, after a pass that counts the lines of its splits.
         """
-        scanned = checkpoint(with_sql(self._scan, FILE_ORDER))
-        splits = scanned.groupBy("_uri", "_split").agg(F.max("_serial").alias("last"), F.count("*").alias("length"))
-        shift = F.sum("length").over(Window.partitionBy("_uri").orderBy("_split")) - F.col("last")
-        shifts = splits.select("_uri", "_split", shift.alias("shift"), _short_uri("_uri").alias("file_path"))
-        placed = lookup_join(scanned, shifts.join(files, "file_path"), ["_uri", "_split"], spread_by=["_serial"])
-        return placed.selectExpr(*files.columns, "_serial + shift AS line_no", "value AS line")
+        spark = files.sparkSession
+        task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        step = min(task_bytes, MAX_SPLIT_BYTES)
+        total = self._listing.agg(F.sum(F.col("size") + OPENING_BYTES)).first()[0] or 0
+        tasks = max(spark.sparkContext.defaultParallelism, total // task_bytes)
+
+        sized = files.join(self._listing.toDF("file_path", "_size").where("_size > 0"), "file_path")
+        starts = sized.withColumn("_start", F.expr(f"explode(sequence(0L, _size - 1, {step}L))"))
+        splits = checkpoint(starts.withColumn("_stop", F.col("_start") + step).repartition(tasks))
+        counted = splits.where(F.col("_size") > step).withColumn("_length", F.size(_split_lines()))
+        before = F.sum("_length").over(Window.partitionBy("file_path").orderBy("_start")) - F.col("_length")
+        parts = counted.withColumn("_before", before).drop("_length").repartition(tasks)
+        wholes = splits.where(F.col("_size") <= step).withColumn("_before", F.lit(0))
+        lines = wholes.unionByName(parts).select("*", F.posexplode(_split_lines()).alias("_place", "_line"))
+        return lines.selectExpr(*files.columns, "_before + _place + 1 AS line_no", "string(_line) AS line")
 
 
 def write_named_files(df: DataFrame, folder: str, name: Column, text: Column, order_by: Sequence[str] = ()) -> int:
