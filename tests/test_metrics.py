@@ -1,10 +1,13 @@
 """Metrics and pooling on cases that are worked out by hand."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
+from featuremill.functions.sequences import smoothed_cross_entropy
 from featuremill.operators.metrics import classification_report, one_vs_rest_auc
-from featuremill.operators.pooling import pool_best_instance
+from featuremill.operators.pooling import pool_best_instance, pool_extreme
 
 
 def test_macro_and_micro_auc(spark):
@@ -30,3 +33,19 @@ def test_pooling_ties_go_to_the_first_class_and_the_first_segment(spark):
     probs = [[0.25, 0.5, 0.25], [0.5, 0.25, 0.25], [0.5, 0.5, 0.0]]
     rows = spark.createDataFrame([(1, *row) for row in enumerate(probs)][::-1], "id int, no int, probs array<double>")
     assert pool_best_instance(rows, ["id"], "no", 3).first().probs == probs[1]
+
+
+def test_the_smallest_key_chooses_the_extreme_of_every_legacy_score(spark):
+    firsts = {1: [0.5, 0.75], 2: [0.125, 0.25], 3: [0.25, 0.75]}
+    rows = [(key, "m", [first, 1 - first]) for key, values in firsts.items() for first in values]
+    pooled = pool_extreme(spark.createDataFrame(rows, "id int, model string, probs array<double>"), "id", ["model"])
+    # Only the first key leans to the first class; the third has a mean of exactly one half.
+    expected = [(1, 0.25, 0.25), (2, 0.875, 0.75), (3, 0.75, 0.25)]
+    assert sorted(pooled.select("id", "score", "legacy_score").collect()) == expected
+
+
+def test_smoothed_loss_rescales_and_takes_targets_beyond_the_array(spark):
+    targets = [F.lit(target).cast("int") for target in (0, 1, 3, None)]
+    losses = spark.range(1).select(*(smoothed_cross_entropy(F.lit([1.0, 0.5, 0.5]), at) for at in targets)).first()
+    # The shares 1/2, 1/4 and 1/4 are surprises of 1, 2 and 2 bits, so the uniform part is a tenth of 5/3 bits.
+    assert losses[:3] == pytest.approx([math.log(2) * (bits + 1 / 6) for bits in (0.9, 1.8, 0)]) and losses[3] is None
