@@ -9,7 +9,7 @@ from featuremill.plans.market.panel import market_family_stats, market_lag_signa
 from featuremill.plans.sensor.signals import sensor_segment_features
 from featuremill.plans.solar.reports import solar_calendar_features, solar_site_history, solar_weather_features
 from featuremill.plans.spans.dataset import span_locate
-from featuremill.runtime import scratch_folder, shared_folder
+from featuremill.runtime import MAX_ESTIMATED_BYTES, checkpoint, scratch_folder, shared_folder
 
 
 def plan_of(df, capsys) -> str:
@@ -67,3 +67,11 @@ def test_scans_are_pruned_and_filtered(spark, shared_dir, capsys):
     plan = plan_of(solar_site_history(spark, shared_dir), capsys)
     assert "EqualTo(dataset,train)" in plan
     assert "ReadSchema: struct<id:bigint,dataset:string,site:string,generation:double>" in plan
+
+
+def test_size_estimates_do_not_grow_through_a_loop_of_checkpoints(spark):
+    rows = spark.range(5, numPartitions=1)
+    for _ in range(5):
+        rows = checkpoint(rows.join(rows.toDF("id"), "id"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= MAX_ESTIMATED_BYTES
+    assert sorted(row.id for row in rows.collect()) == list(range(5))
