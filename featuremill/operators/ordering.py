@@ -28,6 +28,9 @@ MAX_BLOCKS = 32_768
 BLOCKS_PER_TASK = 2
 SAMPLES_PER_BLOCK = 16
 
+# How an aggregate's results for two runs of rows combine; either may be null.
+COMBINATIONS = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -118,6 +121,33 @@ def with_position(df: DataFrame, by: Sequence[str], order_by: Sequence[str], dro
     return joined.selectExpr(*map(quoted, df.columns), *shifted)
 
 
+def with_preceding(df: DataFrame, by: Sequence[str], order_by: Sequence[str], **running: tuple[str, str]) -> DataFrame:
+    """Add aggregates over all earlier rows of a row's group, null if there are none; ``order_by`` must be unique there.
+
+    Each is named by its keyword and given as ``sum``, ``min`` or ``max`` with the SQL of its argument.
+    """
+    blocks = plan_blocks(df, by, order_by)
+    group = [column(name) for name in by]
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = earlier.partitionBy(*group, BLOCK).orderBy(*map(column, order_by))
+    values = {name: F.expr(f"{function}({sql})") for name, (function, sql) in running.items()}
+    blocked = blocks.assign(df)
+    within = blocked.withColumns({name: value.over(rows_before) for name, value in values.items()})
+    if not blocks.cuts:
+        return within.drop(BLOCK)
+
+    # Only groups that were cut appear here, so there are at most two rows per cut.
+    totals = blocked.where(blocks.is_cut).groupBy(*group, BLOCK).agg(*(values[name].alias(name) for name in values))
+    blocks_before = earlier.partitionBy(*group).orderBy(BLOCK)
+    block_key = F.struct(*group, BLOCK).alias("_block_key")
+    carried, combined = [], []
+    for name, (function, _) in running.items():
+        carried.append(F.call_function(function, column(name)).over(blocks_before).alias(f"_{name}"))
+        combined.append(F.expr(COMBINATIONS[function].format(quoted(f"_{name}"), quoted(name))).alias(name))
+    joined = within.select("*", block_key).join(F.broadcast(totals.select(block_key, *carried)), "_block_key", "left")
+    return joined.select(*map(column, df.columns), *combined)
+
+
 def keys_at(df: DataFrame, order_by: Sequence[str], positions: Sequence[int]) -> dict[int, Row]:
     """The values of the unique ``order_by`` at a few zero-based positions; positions beyond the end are left out."""
     numbered = with_position(df.select(*map(column, order_by)), [], order_by)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from featuremill.operators import windows
-from featuremill.operators.ordering import BLOCK, keys_at, plan_blocks, with_position
+from featuremill.operators.ordering import BLOCK, keys_at, plan_blocks, with_position, with_preceding
 from featuremill.operators.segments import BINS_PER_RUN, equal_segments, recording_spectrum
 from tests.support import frame
 
@@ -55,6 +55,16 @@ def test_copies_count_once_however_many_there_are(table, series, copies):
     assert list(frame(with_position(doubled, [], ["time"], drop_copies=True), "time").position) == list(series.index)
 
 
+def test_running_aggregates_cross_block_borders(table, series):
+    running = {"total": ("sum", "value"), "low": ("min", "value"), "peak": ("max", "if(value > 10003, value, NULL)")}
+    result = frame(with_preceding(table, ["name"], ["time"], **running), "time")
+    values = series.groupby("name", dropna=False).value
+    np.testing.assert_allclose(result.total, values.transform(lambda own: own.cumsum().shift()))
+    np.testing.assert_array_equal(result.low, values.transform(lambda own: own.cummin().shift()))
+    peaks = values.transform(lambda own: own.where(own > 10003).cummax().ffill().shift())
+    np.testing.assert_array_equal(result.peak, peaks)
+
+
 def test_keys_at_positions(table, series):
     found = keys_at(table, ["time"], [0, 4321, 10**6])
     assert {place: row.time for place, row in found.items()} == {0: series.time[0], 4321: series.time[4321]}
