@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+import time
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featuremill.operators.joins import key_range, lookup_join
-from featuremill.sources.storage import exists, folder_bytes, list_names
+from featuremill.sources.storage import exists, folder_bytes, list_names, remove_own_folder
 from featuremill.sources.tables import local_table
 
 # A change holds the upsert of its number; a snapshot holds all from its first number, by default 0, up to its own.
@@ -28,7 +29,11 @@ class KeyedTable:
     A folder counts only once Spark has marked it complete, so a stopped job leaves no key half replaced. One job
     writes at a time. At ``max_parts`` folders the latest are merged, and an older one joins them only if they are
     at least half its size together. So a row is rewritten a logarithmic number of times, and small changes never
-    rewrite a large base. Nothing is deleted: :meth:`superseded` lists what a retention rule may remove.
+    rewrite a large base.
+
+    A writer deletes the folders that it wrote itself, ``retention_seconds`` after it has merged them, so a long-running
+    stream needs bounded storage and readers have that long to finish. Those of earlier runs are never deleted;
+    :meth:`superseded` lists what a retention rule may remove.
 
     ``keys`` are never null; a key may own many rows, which are replaced together. The greatest ``precedence``
     wins, then the later upsert. Within one upsert a key has one precedence.
@@ -40,6 +45,8 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     max_parts: int = 16
+    retention_seconds: float = 24 * 3600
+    _expiries: dict[str, float] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace the keys that occur in ``rows``. A ``number`` that is already in, as in a replay, is skipped."""
@@ -50,6 +57,7 @@ class KeyedTable:
         if len(parts) >= self.max_parts:
             self._merge_latest(parts)
         self._write(rows, latest + 1 if number is None else number, "change")
+        self._expire()
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match a row of ``only``, which holds some of the key columns."""
@@ -68,7 +76,15 @@ class KeyedTable:
             if len(chosen) >= 2 and size > 2 * total:
                 break
             chosen[number], total = name, total + size
-        self._write(self._read(chosen).orderBy(*self.keys), max(chosen), f"snapshot{min(chosen):012d}")
+        first = min(first for _, first, name in self._folders() if name in chosen.values())
+        self._write(self._read(chosen).orderBy(*self.keys), max(chosen), f"snapshot{first:012d}")
+        for name in self._expiries.keys() & chosen.values():
+            self._expiries[name] = time.monotonic() + self.retention_seconds
+
+    def _expire(self) -> None:
+        for name in [name for name, expiry in self._expiries.items() if expiry <= time.monotonic()]:
+            remove_own_folder(self.spark, f"{self.folder}/{name}")
+            del self._expiries[name]
 
     def _read(self, folders: dict[int, str], only: DataFrame | None = None) -> DataFrame:
         parts = []
@@ -109,6 +125,7 @@ class KeyedTable:
         return parts
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        part = f"{self.folder}/{number:012d}-{kind}-{uuid.uuid4().hex}"
+        name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
         writer = rows.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(part)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.folder}/{name}")
+        self._expiries[name] = math.inf

@@ -55,6 +55,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(located)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has named and created in this run."""
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, located = _locate(spark, folder)
