@@ -68,8 +68,10 @@ def _rewritten(marked: DataFrame, secret: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", kinds: str | None = None) -> DataFrame:
     """Every row, with the personal data in its whole ``text`` replaced by surrogates of the same type.
 
-    Finds e-mail addresses, secrets, phone, card, social security and bank account numbers, IP and hardware addresses,
-    street addresses, and names after a title or with a common given name, along with their bare mentions in that text.
+    Finds e-mail addresses, secrets and private keys, phone, card, social security and bank account numbers, IP,
+    hardware and street addresses, and names, along with their bare mentions in that text. A name must follow a title
+    or a phrase like "my name is", or begin with a common given name.
+
     An entity gets the same surrogate in all documents however it is written, different entities get different ones,
     and none is a value found in the corpus. If ``kinds`` names a column, it is added or replaced, and lists the kind of
     each replaced mention. Other columns, null texts and texts without findings stay as they are, and only rows with

@@ -39,6 +39,9 @@ TITLES = {
     "given_name": "Dr|Prof",
 }
 
+# Phrases by which people introduce themselves.
+INTRODUCTIONS = "[Mm](?:y name is|ein Name ist|e llamo|i nombre es)|[Ii]ch heiße|[Jj]e m['’]appelle|[Мм]еня зовут"
+
 CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?+(?!\p{L})"
 WORD_START = r"(?=\p{Lu})(?<!\p{L})"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -61,6 +64,7 @@ RULES: list[dict[str, str]] = [
     {"text": SECRET_LABEL + "[\"']", "secret": r"""(?=[^\s"']{0,64}\w)[^\s"']{6,}+(?=["'])"""},
     {"text": SECRET_LABEL, "secret": r"""(?=[^\s"',;]{0,64}\d)[^\s"',;]{6,}+"""},
     {"text": KEY_PREFIX, "secret": r"\w[\w-]{15,}+"},
+    {"text": r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----", "secret": r"[A-Za-z\d+/=\s]{32,}+(?=-----END)"},
     {"text": "eyJ", "secret": r"[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]++"},
     {"secret": r"(?=[a-fA-F]{0,31}+\d)\p{XDigit}{32,128}+" + ENDS},
     {"iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}+){1,6}" + ENDS},
@@ -85,6 +89,13 @@ RULES: list[dict[str, str]] = [
         }
         for kind, titles in TITLES.items()
     ),
+    {
+        "text": rf"(?:{INTRODUCTIONS}) (?={CAPITALISED})(?!(?:{'|'.join(TITLES.values())})\.? )",
+        **{kind: rf"(?:{_given_names(kind)}(?![\p{{L}}-]))?+" for kind in ("female_name", "male_name")},
+        "given_name": f"(?:{CAPITALISED})?+",
+        "link": rf"(?: (?:\p{{Lu}}\. )?(?={CAPITALISED}))?+",
+        "surname": f"(?:{CAPITALISED})?+",
+    },
 ]
 
 
@@ -121,7 +132,9 @@ def names_pattern(parts: Column) -> Column:
 
     found = [F.coalesce(F.nullif(spellings(kind), F.lit("")), F.lit("(?!)")) for kind in NAME_KINDS]
     pattern = WORD_START + _pattern([{kind: "%s"} for kind in NAME_KINDS]) + r"(?!\p{L})"
-    return F.when(spellings("surname") != "", F.format_string(pattern, *found))
+    places = [SLOTS.index(kind) for kind in NAME_KINDS]
+    names = F.filter(parts, lambda part, place: (place % len(SLOTS)).isin(places) & (part != ""))
+    return F.when(F.size(names) > 0, F.format_string(pattern, *found))
 
 
 def cut_at_bare_names(parts: Column, pattern: Column, separator: str) -> Column:
