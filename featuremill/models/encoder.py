@@ -13,26 +13,32 @@ from pyspark.sql import functions as F
 from featuremill.functions.arrays import pad_to
 from featuremill.models.network import softmax
 from featuremill.operators.matrices import from_matrix, to_matrix
-from featuremill.sources.storage import read_bytes
+from featuremill.sources.storage import arrow_location, exists, qualified
 
 INPUTS = ["input_ids", "attention_mask", "token_type_ids"]
 OUTPUTS = ["start_probs", "end_probs"]
-MAX_ENCODER_BYTES = 1 << 30
 
 # Maps the named input matrices of one batch to its start logits and its end logits.
 Encoder = Callable[[Mapping[str, np.ndarray]], Sequence[np.ndarray]]
 
 
 def onnx_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
-    """A loader for an ONNX model that takes any of the int64 ``INPUTS`` and returns start and end logits."""
-    model = spark.sparkContext.broadcast(read_bytes(spark, path, MAX_ENCODER_BYTES))
+    """A loader for an ONNX model that takes any of the int64 ``INPUTS`` and returns start and end logits.
+
+    Tasks read the file themselves, so it must lie where all executors can reach it.
+    """
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    uri = qualified(spark, path)
 
     def load() -> Encoder:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(model.value, options, providers=["CPUExecutionProvider"])
+        file_system, location = arrow_location(uri)
+        with file_system.open_input_file(location) as model:
+            session = onnxruntime.InferenceSession(model.read(), options, providers=["CPUExecutionProvider"])
         names = [argument.name for argument in session.get_inputs()]
         return lambda inputs: session.run(None, {name: inputs[name].astype(np.int64) for name in names})
 
