@@ -43,6 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(option, action="store_true")
             elif parameter.default == ():
                 command.add_argument(option, nargs="+", default=())
+            elif isinstance(parameter.default, int):
+                command.add_argument(option, type=int, default=parameter.default, help="default: %(default)s")
             elif parameter.kind is not parameter.KEYWORD_ONLY:
                 command.add_argument(option, required=parameter.default is parameter.empty)
         if not name.startswith(JOB_PREFIX):

@@ -18,6 +18,8 @@ from featuremill.operators.splits import SEED
 from featuremill.runtime import checkpoint, concurrently, lay_out_for_fitting
 
 MAX_ITERATIONS = 20
+FINE_CLUSTERS = 100
+FINE_ITERATIONS = 10
 
 # Seeding can find too few centres when a handful of outliers dominate; it is then repeated with more passes.
 SEEDING_PASSES = (2, 8, 32, 128)
@@ -100,21 +102,33 @@ class WardClusters:
 def ward_merge(means: np.ndarray, sizes: np.ndarray, k: int) -> list[list[int]]:
     """Merge weighted points into ``k`` groups, always joining the two that add the least squared error."""
     means, sizes, groups = means.astype(float), sizes.astype(float), [[index] for index in range(len(means))]
+
+    def costs_of(group: int) -> np.ndarray:
+        added = np.square(means - means[group]).sum(axis=1) / (1 / sizes + 1 / sizes[group])
+        return np.where(np.arange(len(means)) == group, np.inf, np.fmin(added, np.finfo(float).max))
+
+    cost = np.array([costs_of(group) for group in range(len(groups))])
     while len(groups) > k:
-        cost = np.square(means[:, None] - means[None]).sum(axis=2) / np.add.outer(1 / sizes, 1 / sizes)
-        cost[np.tril_indices(len(groups))] = np.inf
         keep, gone = np.unravel_index(cost.argmin(), cost.shape)
         means[keep] = np.average(means[[keep, gone]], axis=0, weights=sizes[[keep, gone]])
         sizes[keep] += sizes[gone]
         groups[keep] += groups.pop(gone)
         means = np.delete(means, gone, axis=0)
         sizes = np.delete(sizes, gone)
+        cost = np.delete(np.delete(cost, gone, axis=0), gone, axis=1)
+        cost[keep] = cost[:, keep] = costs_of(keep)
     return groups
 
 
-def fit_ward(train: DataFrame, columns: Sequence[str], k: int = 5, fine_clusters: int = 100) -> WardClusters:
+def fit_ward(
+    train: DataFrame,
+    columns: Sequence[str],
+    k: int = 5,
+    fine_clusters: int = FINE_CLUSTERS,
+    iterations: int = FINE_ITERATIONS,
+) -> WardClusters:
     """Ward linkage over a k-means summary of the table; exact up to ``fine_clusters`` distinct points."""
-    fine = fit_kmeans(train, columns, fine_clusters, restarts=1, max_iterations=10)
+    fine = fit_kmeans(train, columns, fine_clusters, restarts=1, max_iterations=iterations)
     vector = array_to_vector(feature_array(train, columns))
     members = train.select(fine.nearest(train)["cluster_id"].alias("fine"), vector.alias("vector"))
     summary = sorted(members.groupBy("fine").agg(F.count("*"), Summarizer.mean(F.col("vector"))).collect())

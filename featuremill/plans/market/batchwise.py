@@ -90,6 +90,14 @@ def train_in_batches(
     return ledger.read()
 
 
-def market_batchwise_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a saved surge classifier on batches of 75,000 rows, and return each batch's validation figures."""
-    return train_in_batches(read_panel(spark, data_dir), output_dir or scratch_folder(spark, "staged-booster"))
+def market_batchwise_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_rows: int = BATCH_ROWS,
+    trees_per_batch: int = BATCH_BOOSTING.n_trees,
+) -> DataFrame:
+    """Train a saved surge classifier batch after batch, and return each batch's validation figures."""
+    folder = output_dir or scratch_folder(spark, "staged-booster")
+    settings = replace(BATCH_BOOSTING, n_trees=trees_per_batch)
+    return train_in_batches(read_panel(spark, data_dir), folder, batch_rows, settings)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremill.operators.clustering import Centres, WardClusters, fit_kmeans, fit_ward
+from featuremill.operators.clustering import FINE_CLUSTERS, FINE_ITERATIONS, Centres, WardClusters, fit_kmeans, fit_ward
 from featuremill.operators.families import column_families, per_family
 from featuremill.operators.principal import Projection, pca_by_group
 from featuremill.operators.scaling import Scaler, standard_scale
@@ -54,11 +54,12 @@ def fit_behavior(panel: DataFrame, indicators: Sequence[str]) -> Centres:
     return fit_kmeans(panel.where(IS_LABELLED), percentages(indicators), KMEANS_CLUSTERS)
 
 
-def fit_profiles(panel: DataFrame) -> Profiles:
-    """Five groups of accumulation profiles."""
+def fit_profiles(panel: DataFrame, fine_clusters: int = FINE_CLUSTERS, iterations: int = FINE_ITERATIONS) -> Profiles:
+    """Five groups of accumulation profiles; more ``fine_clusters`` come closer to exact Ward linkage."""
     labelled = panel.where(IS_LABELLED)
     scaler = standard_scale(labelled, ABSORB_PROFILE)
-    return Profiles(scaler, fit_ward(scaler.transform(labelled), ABSORB_PROFILE, WARD_CLUSTERS))
+    scaled = scaler.transform(labelled)
+    return Profiles(scaler, fit_ward(scaled, ABSORB_PROFILE, WARD_CLUSTERS, fine_clusters, iterations))
 
 
 def fit_families(panel: DataFrame, indicators: Sequence[str]) -> list[Family]:
@@ -95,10 +96,12 @@ def market_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.withColumns(fit_behavior(panel, INDICATORS).nearest(panel)).select("row_no", "cluster_id", "distance")
 
 
-def market_ward_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_ward_clusters(
+    spark: SparkSession, data_dir: str, fine_clusters: int = FINE_CLUSTERS, iterations: int = FINE_ITERATIONS
+) -> DataFrame:
     """Five hierarchical groups of accumulation profiles, with every row's group."""
     panel = read_panel(spark, data_dir)
-    return fit_profiles(panel).assign(panel)
+    return fit_profiles(panel, fine_clusters, iterations).assign(panel)
 
 
 def market_family_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ def plan_of(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_command_line_reads_budgets_as_numbers():
+    options = cli.build_parser().parse_args(["market_ward_clusters", "--data-dir", "x", "--fine-clusters", "1000"])
+    assert (options.fine_clusters, options.iterations) == (1000, 10)
+
+
 def test_command_line_runs_a_query(spark, shared_dir, tmp_path):
     cli.main(["span_locate", "--data-dir", shared_dir, "--result-dir", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == span_locate(spark, shared_dir).count()
