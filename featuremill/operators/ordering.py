@@ -78,8 +78,7 @@ def plan_blocks(df: DataFrame, by: Sequence[str], order_by: Sequence[str], min_r
     block_rows = max(MIN_BLOCK_ROWS, 4 * stride, rows / MAX_BLOCKS, min(MAX_BLOCK_ROWS, even_share))
     sample: Counter[tuple] = Counter()
     if rows > block_rows:
-        drawn = places.sample(stride / block_rows, seed=0).na.drop().toArrow()
-        sample.update(zip(*drawn.to_pydict().values()))
+        sample.update(map(tuple, places.sample(stride / block_rows, seed=0).na.drop().collect()))
     cuts = [cut for _, members in groupby(sorted(sample), itemgetter(0)) for cut in list(members)[stride::stride]]
     return Blocks(place, places.schema, cuts, has_heavy_copies=max(sample.values(), default=0) >= stride)
 
