@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuremill.functions.expressions import literal
+from featuremill.llm.batches import or_empty
 from featuremill.llm.bpe import BytePairEncoding
 from featuremill.llm.html_text import main_text
 from featuremill.llm.jaccard import similarity_groups
@@ -14,14 +16,20 @@ from featuremill.llm.language import fit_language_network
 from featuremill.llm.packing import cut_into_pieces, pack_pieces
 from featuremill.llm.pii import replace_personal_data
 from featuremill.llm.quality import assess_quality
+from featuremill.llm.sharding import assign_shards
 from featuremill.llm.token_counts import total_tokens, with_prefix_counts
 from featuremill.llm.vector_search import nearest_by_inner_product
-from featuremill.runtime import spread
+from featuremill.llm.whitening import exact_deviation, fit_whitening, is_usable, on_grid
+from featuremill.runtime import checkpoint, spread
 
 log = logging.getLogger("featuremill")
 
 TOKEN_LIMIT = 4096
 SEQUENCE_TOKENS = 2048
+SHARDS = 40
+RECORD_OVERHEAD_BYTES = 16
+GRID_STEPS = 256
+WHITENED_COMPONENTS = 4
 
 SECRET_SETTING = "spark.featuremill.surrogates.secret"
 DEMONSTRATION_SECRET = "not a secret"
@@ -111,3 +119,31 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of at most 2,048 tokens, with a checksum of its ids."""
     pieces = cut_into_pieces(_texts(spark, data_dir), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stored size, checksum, and place in 40 shards whose numbers of rows differ by one at most."""
+    text = or_empty(F.col("text")).cast("binary")
+    size = F.octet_length(text).cast("bigint") + RECORD_OVERHEAD_BYTES
+    docs = read_corpus_table(spark, data_dir, "documents")
+    measured = docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
+    assigned = assign_shards(measured, "doc_id", SHARDS)
+    return assigned.selectExpr(*measured.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector on the first four whitened components of the distinct vectors, in whole 256ths."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    rows, point = vectors.select("vec_id", on_grid(F.col("embedding"), GRID_STEPS).alias("point")), F.col("point")
+    distinct = checkpoint(rows.select(point).distinct())
+    whitening = fit_whitening(distinct, point).leading(WHITENED_COMPONENTS)
+    measured = rows.withColumn("deviation", exact_deviation(distinct, point, whitening))
+    return measured.select("*", F.posexplode(whitening.transform(point)).alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.n_vectors).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        literal(whitening.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, point)).alias("identity_error"),
+    )
