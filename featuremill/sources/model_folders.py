@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, is_dataclass
+from functools import partial
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featuremill.runtime import concurrently
 from featuremill.sources.storage import exists, read_json, write_json
+from featuremill.sources.tables import write_large_rows
 
 DESCRIPTION = "model.json"
 TABLE = "table"
@@ -53,7 +55,7 @@ def save_model(spark: SparkSession, folder: str, parts: Sequence[Model | DataFra
     def store(part: Model | DataFrame) -> str:
         is_table = isinstance(part, DataFrame)
         name = f"{TABLE if is_table else type(part).__name__}-{uuid.uuid4().hex}"
-        write = part.write.parquet if is_table else part.save
+        write = partial(write_large_rows, part) if is_table else part.save
         write(f"{folder}/{name}")
         return name
 

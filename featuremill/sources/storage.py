@@ -6,7 +6,6 @@ import json
 import logging
 import re
 from typing import Any
-from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -28,14 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
-def matching(spark: SparkSession, glob: str) -> list[str]:
-    """The :func:`qualified` URIs of what a path with or without wildcards names; none is an error."""
+def require_match(spark: SparkSession, glob: str) -> None:
+    """Fail unless a path, with or without wildcards, names something."""
     file_system, located = _locate(spark, glob)
-    found = [status.getPath().toUri().toString() for status in file_system.globStatus(located) or []]
-    if not found:
+    if not file_system.globStatus(located):
         raise FileNotFoundError(glob)
-    # Hadoop spells a path without a host with one slash or with three.
-    return [quote(uri.replace(":///", ":/", 1), safe=":/@=%") for uri in found]
 
 
 def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -82,19 +78,19 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} holds files that are not an earlier result, such as {foreign[0]}")
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Store a small file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = True) -> None:
+    """Store a small file. Without ``replace``, an existing one is an error."""
     file_system, located = _locate(spark, path)
-    stream = file_system.create(located)
+    stream = file_system.create(located, replace)
     try:
         stream.write(content)
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_json(spark: SparkSession, path: str, content: Any, replace: bool = True) -> None:
     """Store a small document, such as a model's description."""
-    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+    write_bytes(spark, path, json.dumps(content, indent=2).encode(), replace)
 
 
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from featuremill.sources.schemas import SCHEMAS
 from featuremill.sources.storage import require_replaceable
 
+ROW_GROUP_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet`` with its declared schema."""
@@ -32,6 +34,12 @@ def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def write_large_rows(df: DataFrame, folder: str) -> None:
+    """Write a new Parquet table whose rows may take megabytes each, in row groups that a reader can hold."""
+    checks = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 16}
+    df.write.options(**checks, **{"parquet.block.size": ROW_GROUP_BYTES}).parquet(folder)
+
+
 def local_table(spark: SparkSession, rows: Sequence[dict], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows that are already in memory; keys that the schema lacks are ignored."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,137 +1,90 @@
-"""Trees of text files in which a file's name and the order of its lines carry meaning.
-
-A tree may hold a file per recording, so tasks list and read it, and its paths are never gathered in one place.
-"""
+"""Trees of text files in which a file's name and the order of its lines carry meaning."""
 
 from __future__ import annotations
 
-import codecs
-import io
-import re
 import uuid
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from fnmatch import fnmatchcase
-from itertools import batched, groupby
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featuremill.operators.joins import lookup_join
 from featuremill.runtime import checkpoint, shuffle_partitions
-from featuremill.sources.storage import arrow_location, make_folder, matching, qualified
+from featuremill.sources.storage import arrow_location, make_folder, qualified, require_match
 from featuremill.sources.tables import local_table
 
-# The names that Spark's own readers pass over.
-HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
-
-FOLDERS_PER_TASK = 256
-ENTRIES_PER_BATCH = 10_000
-MAX_SPLIT_BYTES = 4 << 20
-
-# Opening a file takes about as long as reading so many bytes.
-OPENING_BYTES = 64 << 10
+LINE_BREAK = "\r\n|\r|\n"
+BYTE_ORDER_MARK = "\ufeff"
 
-# An entry without a size is a folder that has yet to be listed.
-ENTRY = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+# A file up to this size is read as one value, which numbers its lines without a shuffle.
+MAX_WHOLE_BYTES = 4 << 20
 
+# What puts scanned lines in order. Only a checkpoint makes the serial numbers stable.
+LINE_ORDER = ["file_path", "split", "serial"]
 
-def walk(roots: Iterable[str], pattern: str, max_folders: int) -> Iterator[tuple[str, int | None]]:
-    """The URI and size of the matching files at or below ``roots``; beyond ``max_folders``, subfolders come unsized."""
-    for root in roots:
-        file_system, path = arrow_location(root)
-        pending = deque([(root, file_system.get_file_info(path))])
-        while pending:
-            uri, entry = pending.popleft()
-            if entry.is_file:
-                if fnmatchcase(entry.base_name, pattern):
-                    yield uri, entry.size
-            elif max_folders <= 0 and uri != root:
-                yield uri, None
-            else:
-                max_folders -= 1
-                children = file_system.get_file_info(arrow_fs.FileSelector(entry.path))
-                visible = (child for child in children if not HIDDEN_NAME.fullmatch(child.base_name))
-                pending.extend((f"{uri.rstrip('/')}/{quote(child.base_name, safe='=')}", child) for child in visible)
 
+def _uri(path: str) -> Column:
+    # Hadoop spells a path without a host with one slash or with three.
+    return F.replace(F.col(path), F.lit(":///"), F.lit(":/")).alias("file_path")
 
-def list_files(spark: SparkSession, path: str, pattern: str = "*", max_folders: int = FOLDERS_PER_TASK) -> DataFrame:
-    """The ``file_path``, as a URI, and the ``size`` of every matching file at or below ``path``, which may be a glob.
-
-    A task descends into ``max_folders`` folders at most. Those that it leaves are dealt out for the next pass.
-    """
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roots = (uri for batch in batches for uri in batch["file_path"].to_pylist())
-        for entries in batched(walk(roots, pattern, max_folders), ENTRIES_PER_BATCH):
-            yield pa.record_batch(list(zip(*entries)), schema=ENTRY)
 
-    folders = local_table(spark, [{"file_path": uri} for uri in matching(spark, path)], "file_path string, size bigint")
-    files = folders.limit(0)
-    while not folders.isEmpty():
-        listed = checkpoint(folders.mapInArrow(descend, folders.schema))
-        files = files.union(listed.where("size IS NOT NULL"))
-        folders = listed.where("size IS NULL").repartition(shuffle_partitions(spark))
-    return files
+def scan_lines(spark: SparkSession, path: str, larger_than: int = 0, **options: str) -> DataFrame:
+    """Each ``line`` of the files at or below ``path`` with its ``LINE_ORDER``. Tasks share large files by splits."""
+    require_match(spark, path)
+    scan = spark.read.options(recursiveFileLookup=True, **options).text(path)
+    order = [_uri("_metadata.file_path"), "_metadata.file_block_start", F.monotonically_increasing_id()]
+    return scan.where(F.col("_metadata.file_size") > larger_than).select(*order, "value").toDF(*LINE_ORDER, "line")
 
 
-def read_split(uri: str, start: int, stop: int) -> list[bytes]:
-    """The lines of a file that begin at a byte from ``start`` up to ``stop``, without their endings."""
-    file_system, path = arrow_location(uri)
-    source = file_system.open_input_file(path)
-    source.seek(max(0, start - 1))
-    # In Latin-1 a character is a byte, so lengths are distances in the file.
-    with io.TextIOWrapper(source, "latin-1", newline="") as text:
-        first = start - 1 + len(text.readline()) if start else 0
-        content = (text.read(stop - 1 - first) + text.readline()).encode("latin-1") if first < stop else b""
-    return (content if start else content.removeprefix(codecs.BOM_UTF8)).splitlines()
+def with_running_total(lines: DataFrame, amount: Column) -> DataFrame:
+    """Add to scanned lines their ``amount``, its total ``before`` them in their file, and the ``file_total``.
 
-
-def _split_lines() -> Column:
-    @F.arrow_udf("array<binary>")
-    def read(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for split in zip(*(values.to_pylist() for values in batch)):
-                yield pa.array([read_split(*split)], pa.list_(pa.binary()))
-
-    # Otherwise Spark may read a split once for a filter and again for its lines.
-    return read.asNondeterministic()("file_path", "_start", "_stop")
+    The running total is taken within each split, and a small table of the splits' totals carries it across them.
+    """
+    split = LINE_ORDER[:2]
+    so_far = Window.partitionBy(*split).orderBy("serial").rowsBetween(Window.unboundedPreceding, 0)
+    dealt = lines.repartition(shuffle_partitions(lines.sparkSession), *split).withColumn("amount", amount)
+    counted = checkpoint(dealt.withColumn("before", F.sum("amount").over(so_far) - F.col("amount")))
+    file = Window.partitionBy("file_path")
+    carried = (F.sum("own").over(file.orderBy("split")) - F.col("own")).alias("carried")
+    totals = counted.groupBy(*split).agg(F.sum("amount").alias("own"))
+    carries = totals.select(*split, carried, F.sum("own").over(file).alias("file_total"))
+    joined = lookup_join(counted, carries, split)
+    return joined.withColumn("before", F.col("before") + F.col("carried")).drop("carried")
 
 
 class TextTree:
-    """The files below ``folder`` whose names match ``pattern``. Lines end at LF, CRLF or CR."""
+    """The files below ``folder`` whose names match ``pattern``, on any file system that Spark reads.
+
+    Lines end at LF, CRLF or CR.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, pattern: str):
-        self._listing = list_files(spark, folder, pattern)
+    def __init__(self, spark: SparkSession, folder: str, pattern: str, max_whole_bytes: int = MAX_WHOLE_BYTES):
+        require_match(spark, folder)
+        self._spark, self._folder, self._pattern, self._limit = spark, folder, pattern, max_whole_bytes
+        self._scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
 
     def files(self) -> DataFrame:
-        """One ``file_path`` per file, empty files included."""
-        return self._listing.select("file_path")
+        """One ``file_path`` per file. A scan passes over empty files, so these come from its listing instead."""
+        listed = local_table(self._spark, [{"uri": uri} for uri in self._scan.inputFiles()], "uri string")
+        return listed.select(_uri("uri"))
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """Each ``line`` of the chosen ``files`` with its ``line_no``, from 1, and its file's columns.
-
-        Other files are not opened, and lines are neither shuffled nor stored. A large file is read in splits by many
-        tasks, after a pass that counts the lines of its splits.
-        """
-        spark = files.sparkSession
-        task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        step = min(task_bytes, MAX_SPLIT_BYTES)
-        total = self._listing.agg(F.sum(F.col("size") + OPENING_BYTES)).first()[0] or 0
-        tasks = max(spark.sparkContext.defaultParallelism, total // task_bytes)
-
-        sized = files.join(self._listing.toDF("file_path", "_size").where("_size > 0"), "file_path")
-        starts = sized.withColumn("_start", F.expr(f"explode(sequence(0L, _size - 1, {step}L))"))
-        splits = checkpoint(starts.withColumn("_stop", F.col("_start") + step).repartition(tasks))
-        counted = splits.where(F.col("_size") > step).withColumn("_length", F.size(_split_lines()))
-        before = F.sum("_length").over(Window.partitionBy("file_path").orderBy("_start")) - F.col("_length")
-        parts = counted.withColumn("_before", before).drop("_length").repartition(tasks)
-        wholes = splits.where(F.col("_size") <= step).withColumn("_before", F.lit(0))
-        lines = wholes.unionByName(parts).select("*", F.posexplode(_split_lines()).alias("_place", "_line"))
-        return lines.selectExpr(*files.columns, "_before + _place + 1 AS line_no", "string(_line) AS line")
+        """Each ``line`` of the chosen ``files`` with its ``line_no``, from 1, and its file's columns."""
+        small = self._scan.where(F.col("length") <= self._limit).select(_uri("_metadata.file_path"), "content")
+        text = F.col("content").cast("string")
+        pieces = F.split(F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text), LINE_BREAK)
+        cut = lookup_join(small, files, ["file_path"]).select(*files.columns, pieces.alias("pieces"))
+        ended = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
+        numbered = cut.selectExpr(*files.columns, f"posexplode({ended}) AS (before, line)")
+        if (self._scan.agg(F.max("length")).first()[0] or 0) > self._limit:
+            large = scan_lines(self._spark, self._folder, self._limit, pathGlobFilter=self._pattern)
+            chosen = lookup_join(large, files, ["file_path"], spread_by=["split"])
+            numbered = numbered.union(with_running_total(chosen, F.lit(1)).select(numbered.columns))
+        return numbered.selectExpr(*files.columns, "before + 1L AS line_no", "line")
 
 
 def write_named_files(df: DataFrame, folder: str, name: Column, text: Column, order_by: Sequence[str] = ()) -> int:

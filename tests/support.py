@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -33,6 +34,16 @@ def on_odd_and_shared_tables(check: Callable[[SparkSession, str], None]) -> Call
     return test
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a session setting, which is otherwise unset, a value for the length of a ``with`` block."""
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def write_rows(folder: Path, name: str, rows: Sequence[dict]) -> None:
     """Store ``rows`` as the input table ``name``; columns that a row leaves out are null."""
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), folder / f"{name}.parquet")
