@@ -37,22 +37,30 @@ def run_file_parsing(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     return write_table(delivered_samples(delivery), f"{output_dir}/samples")
 
 
-def extracted_features(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """What :func:`run_feature_extraction` has stored. A recording without features is one row with a null segment."""
-    return KeyedTable(spark, f"{output_dir}/features", EXTRACTED_FEATURES, ["unique_id"])
+def store_features(store: KeyedTable, delivery: Delivery, number: int | None = None) -> DataFrame:
+    """Upsert the delivery's features. Recordings that gave none are deleted, and their files returned."""
+    features = checkpoint(delivered_features(delivery))
+    rejected = delivery.files.join(features.where("segment = 0"), "unique_id", "left_anti")
+    store.upsert(features.join(delivery.files, "unique_id"), number, deleted=rejected)
+    return rejected
 
 
-def run_feature_extraction(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Add a tree of recording files to the ``features`` table, and list the recordings without any as ``rejected``.
+def extracted_features(spark: SparkSession, output_dir: str, buckets: int = KeyedTable.buckets) -> KeyedTable:
+    """What all runs of :func:`run_feature_extraction` have stored. Its deleted keys are the rejected recordings."""
+    return KeyedTable(spark, f"{output_dir}/features", EXTRACTED_FEATURES, ["unique_id"], buckets=buckets)
 
-    A delivered recording replaces its earlier output, and all others stay.
+
+def run_feature_extraction(
+    spark: SparkSession, input_dir: str, output_dir: str, buckets: int = KeyedTable.buckets
+) -> DataFrame:
+    """Add a tree of recording files to the ``features`` table, and list its recordings without any as ``rejected``.
+
+    A delivered recording replaces its earlier output, and all others stay. Returns the delivery's rows as they are
+    stored, which opens only the ``buckets`` that hold them.
     """
-    delivery = read_delivery(spark, input_dir)
-    store = extracted_features(spark, output_dir)
-    store.upsert(delivery.files.join(delivered_features(delivery), "unique_id", "left"))
-    stored = store.read()
-    write_table(stored.where("segment IS NULL").select("unique_id", "file_path"), f"{output_dir}/rejected")
-    return stored.where("segment IS NOT NULL").drop("file_path")
+    delivery, store = read_delivery(spark, input_dir), extracted_features(spark, output_dir, buckets)
+    write_table(store_features(store, delivery), f"{output_dir}/rejected")
+    return store.read(only=delivery.files.select("unique_id")).drop("file_path")
 
 
 def sample_store(spark: SparkSession, folder: str) -> KeyedTable:

@@ -8,25 +8,32 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featuremill.operators.joins import key_range, lookup_join
-from featuremill.sources.storage import exists, folder_bytes, list_names, remove_own_folder
+from featuremill.operators.joins import append_tables, key_range, lookup_join
+from featuremill.sources.storage import exists, folder_bytes, list_names, remove_own_folder, write_bytes
 from featuremill.sources.tables import local_table
 
 # A change holds the upsert of its number; a snapshot holds all from its first number, by default 0, up to its own.
-PART_NAME = re.compile(r"(?P<last>\d+)-(?:change|snapshot(?P<first>\d*))-")
+PART_NAME = re.compile(r"(?P<last>\d+)-(?:change|snapshot(?P<first>\d*))-(?P<buckets>\d+)-")
+BUCKET, DELETIONS, COMPLETE = "key_bucket", "_deleted", "_COMPLETE"
+
+# Every number of buckets divides this one, so folders with different numbers can be read together.
+MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each upsert adds one numbered folder, and readers take every key's rows from its winning folder.
 
-    A folder counts only once Spark has marked it complete, so a stopped job leaves no key half replaced. One job
+    A folder is divided into ``buckets`` by a hash of the first key column, and a read of some keys opens only theirs.
+    The number is a power of two that may be raised as the table grows. Deleted keys are kept apart from the rows.
+
+    A folder counts only once it is marked as complete, so a stopped job leaves no key half replaced. One job
     writes at a time. At ``max_parts`` folders the latest are merged, and an older one joins them only if they are
     at least half its size together. So a row is rewritten a logarithmic number of times, and small changes never
     rewrite a large base.
@@ -46,22 +53,35 @@ class KeyedTable:
     precedence: Sequence[str] = ()
     max_parts: int = 16
     retention_seconds: float = 24 * 3600
+    buckets: int = 16
     _expiries: dict[str, float] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Replace the keys that occur in ``rows``. A ``number`` that is already in, as in a replay, is skipped."""
+    def __post_init__(self):
+        if self.buckets < 1 or MAX_BUCKETS % self.buckets:
+            raise ValueError(f"the number of buckets must be a power of two up to {MAX_BUCKETS}")
+
+    def upsert(self, rows: DataFrame, number: int | None = None, deleted: DataFrame | None = None) -> None:
+        """Replace the keys that occur in ``rows``, and at the same time remove the other keys in ``deleted``.
+
+        Those need their precedence and may bring any of the other columns. A ``number`` that is already in, as in a
+        replay, is skipped.
+        """
         parts = self._parts()
         latest = max(parts, default=-1)
         if number is not None and number <= latest:
             return
         if len(parts) >= self.max_parts:
             self._merge_latest(parts)
-        self._write(rows, latest + 1 if number is None else number, "change")
+        self._write(rows, deleted, latest + 1 if number is None else number, "change")
         self._expire()
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match a row of ``only``, which holds some of the key columns."""
-        return self._read(self._parts(), only)
+        """The current rows, or just those that match a row of ``only``, which holds the first key columns."""
+        return self._read(self._parts(), only)[0]
+
+    def deleted(self) -> DataFrame:
+        """The keys that are now deleted, with null in the columns that their deletion did not bring."""
+        return self._read(self._parts())[1] or local_table(self.spark, [], self.schema)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open: merged ones, and abandoned writes before the latest."""
@@ -77,7 +97,7 @@ class KeyedTable:
                 break
             chosen[number], total = name, total + size
         first = min(first for _, first, name in self._folders() if name in chosen.values())
-        self._write(self._read(chosen).orderBy(*self.keys), max(chosen), f"snapshot{first:012d}")
+        self._write(*self._read(chosen), max(chosen), f"snapshot{first:012d}")
         for name in self._expiries.keys() & chosen.values():
             self._expiries[name] = time.monotonic() + self.retention_seconds
 
@@ -86,18 +106,34 @@ class KeyedTable:
             remove_own_folder(self.spark, f"{self.folder}/{name}")
             del self._expiries[name]
 
-    def _read(self, folders: dict[int, str], only: DataFrame | None = None) -> DataFrame:
-        parts = []
-        in_range = None if only is None else key_range(only, only.columns[0])
-        for number, name in sorted(folders.items()):
-            rows = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{name}")
-            rows = rows if only is None else rows.where(in_range).join(only, only.columns, "left_semi")
-            parts.append(rows.withColumn("_rank", F.struct(*self.precedence, F.lit(number).alias("_number"))))
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)), buckets)
+
+    def _bucket_paths(self, name: str, of_deletions: bool, wanted: Sequence[int] | None) -> list[str]:
+        """A folder's buckets that cover the ``wanted`` ones among ``MAX_BUCKETS``, or all."""
+        folder = f"{self.folder}/{name}/{DELETIONS}" if of_deletions else f"{self.folder}/{name}"
+        buckets = int(PART_NAME.match(name)["buckets"])
+        covering = {f"{BUCKET}={no % buckets}" for no in (range(buckets) if wanted is None else wanted)}
+        return [f"{folder}/{bucket}" for bucket in list_names(self.spark, folder) if bucket in covering]
+
+    def _read(self, folders: dict[int, str], only: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The rows that win among the folders, and the deletions if there are any."""
+        wanted = only and [row[0] for row in only.select(self._bucket(MAX_BUCKETS)).distinct().collect()]
+        in_range = only and key_range(only, self.keys[0])
+        parts, has_deletions = [], False
+        for (number, name), is_deleted in product(sorted(folders.items()), (False, True)):
+            if paths := self._bucket_paths(name, is_deleted, wanted):
+                rows = self.spark.read.schema(self.schema).parquet(*paths)
+                rows = rows.where(in_range).join(only, only.columns, "left_semi") if only else rows
+                rank = F.struct(*self.precedence, F.lit(number).alias("_number"))
+                parts.append(rows.withColumns({"_rank": rank, "_is_deleted": F.lit(is_deleted)}))
+                has_deletions |= is_deleted
         if not parts:
-            return local_table(self.spark, [], self.schema)
-        base, *changes = parts
-        current = self._apply(base, reduce(DataFrame.union, changes)) if changes else base
-        return current.select(*self.schema.names)
+            return local_table(self.spark, [], self.schema), None
+        has_rivals = len(folders) > 1 and len(parts) > 1
+        current = self._apply(parts[0], append_tables(parts[1:])) if has_rivals else append_tables(parts)
+        rows, deleted = (current.where(kind).select(self.schema.names) for kind in ("NOT _is_deleted", "_is_deleted"))
+        return rows, deleted if has_deletions else None
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """Drop the outranked rows. Only changed keys are ranked, so a small change never shuffles the base."""
@@ -112,7 +148,7 @@ class KeyedTable:
     def _folders(self) -> list[tuple[int, int, str]]:
         """The last and first upsert and the name of every folder; the latest come first, and of those the widest."""
         found = filter(None, map(PART_NAME.match, list_names(self.spark, self.folder)))
-        spans = ((*part.groups(default=part["last"]), part.string) for part in found)
+        spans = ((*part.groups(default=part["last"])[:2], part.string) for part in found)
         folders = [(int(last), int(first or 0), name) for last, first, name in spans]
         return sorted(folders, key=lambda folder: (-folder[0], folder[1]))
 
@@ -120,12 +156,21 @@ class KeyedTable:
         """The complete folders that no other includes, by the number of their last upsert."""
         parts, covered_from = {}, math.inf
         for last, first, name in self._folders():
-            if last < covered_from and exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+            if last < covered_from and exists(self.spark, f"{self.folder}/{name}/{COMPLETE}"):
                 parts[last], covered_from = name, first
         return parts
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.folder}/{name}")
+    def _write(self, rows: DataFrame, deleted: DataFrame | None, number: int, kind: str) -> None:
+        def store(table: DataFrame, folder: str) -> None:
+            # Rebalancing gives a bucket few files, but divides one that a heavy key has filled.
+            bucketed = table.withColumn(BUCKET, self._bucket(self.buckets)).hint("rebalance", BUCKET)
+            bucketed.sortWithinPartitions(BUCKET, *self.keys).write.partitionBy(BUCKET).parquet(folder)
+
+        name = f"{number:012d}-{kind}-{self.buckets}-{uuid.uuid4().hex}"
+        store(rows.select(self.schema.names), f"{self.folder}/{name}")
+        if deleted is not None:
+            required = {*self.keys, *self.precedence, *deleted.columns}
+            brought = [column for column in self.schema.names if column in required]
+            store(deleted.select(brought), f"{self.folder}/{name}/{DELETIONS}")
+        write_bytes(self.spark, f"{self.folder}/{name}/{COMPLETE}", b"")
         self._expiries[name] = math.inf

@@ -9,7 +9,7 @@ from featuremill.functions.moments import channel_means, magnitude_summary
 from featuremill.operators.cleaning import drop_copies
 from featuremill.operators.pooling import average_probabilities
 from featuremill.plans.scores.pooling import MAX_CLASSES, segment_votes, usable_scores
-from featuremill.plans.sensor.ingest import delivered_features
+from featuremill.plans.sensor.ingest import store_features
 from featuremill.plans.sensor.signals import IS_COMPLETE, magnitudes
 from featuremill.runtime import checkpoint, scratch_folder
 from featuremill.sources.keyed_table import KeyedTable
@@ -25,13 +25,12 @@ POOLED_SCORES = struct(unique_id=LONG, trait=STRING, n_scores=LONG, n_segments=L
 def maintain_file_features(files: DataFrame, folder: str) -> MaintainedTable:
     """Keep the features of each recording's highest-numbered file.
 
-    A file that is too short leaves one row with a null ``segment``, which outranks the features of earlier files.
+    A file that is too short deletes its recording, and that outranks earlier files even if they arrive later.
     """
     table = KeyedTable(files.sparkSession, f"{folder}/features", FILE_FEATURES, ["unique_id"], precedence=["file_no"])
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        delivery = unpack_delivery(batch)
-        table.upsert(delivery.files.join(delivered_features(delivery), "unique_id", "left"), number)
+        store_features(table, unpack_delivery(batch), number)
 
     return MaintainedTable(start_upserts(files, folder, write_batch), table)
 
@@ -79,9 +78,10 @@ def maintain_pooled_scores(scores: DataFrame, folder: str) -> MaintainedTable:
 def stream_sensor_file_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the delivered files into segment features, and list the recordings that gave none as ``rejected``."""
     folder = output_dir or scratch_folder(spark, "file-stream")
-    rows = maintain_file_features(stream_table(spark, data_dir, "swing_files"), folder).caught_up()
-    write_table(rows.where("segment IS NULL").select("unique_id", "file_no"), f"{folder}/rejected")
-    return rows.where("segment IS NOT NULL")
+    maintained = maintain_file_features(stream_table(spark, data_dir, "swing_files"), folder)
+    rows = maintained.caught_up()
+    write_table(maintained.table.deleted().select("unique_id", "file_no"), f"{folder}/rejected")
+    return rows
 
 
 def stream_recording_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

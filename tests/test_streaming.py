@@ -40,8 +40,8 @@ def test_stream_resumes_after_a_crash(spark, odd_dir, tmp_path, monkeypatch, str
     if name == "solar_forecasts":
         deliver(odd_dir, "solar_days", inbox, 0, parts=1)
 
-    def crash_after_writing(table, rows, number):
-        upsert(table, rows, number)
+    def crash_after_writing(table, rows, number, **options):
+        upsert(table, rows, number, **options)
         raise InterruptedError("crashed before the progress was saved")
 
     deliver(odd_dir, name, inbox, 1)
