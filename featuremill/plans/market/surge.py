@@ -37,6 +37,7 @@ from featuremill.plans.market.structure import (
 from featuremill.runtime import checkpoint, in_parallel
 from featuremill.sources.csv_files import plain_name, write_csv
 from featuremill.sources.model_folders import from_plain, to_plain
+from featuremill.sources.model_versions import current_version, new_version
 from featuremill.sources.schemas import INDICATORS
 from featuremill.sources.storage import read_json, write_json, write_report
 
@@ -111,17 +112,18 @@ def _write_submission(labels: DataFrame, output_dir: str) -> None:
 def train_surges(
     panel: DataFrame, indicators: Sequence[str], model_dir: str, output_dir: str, settings: Boosting = SURGE_BOOSTING
 ) -> DataFrame:
-    """Fit and save all steps and a classifier, label every row with the reloaded one, and write its report."""
+    """Fit and publish all steps and a classifier, label every row with the reloaded one, and write its report."""
     spark = panel.sparkSession
     steps = PanelFeatures.fit(panel, indicators)
     rows, features = steps.transform(panel)
     rows = rows.withColumn("split", F.when(F.expr(IS_LABELLED), holdout_split()).otherwise("public"))
     learning = rows.where("split IN ('fit', 'eval')")
     data = TrainingSet.of(learning, ["row_no"], features, ["surge"], valid=F.col("split") == "eval")
-    fit_classifier(data, "surge", settings, SURGE_CLASSES).save(spark, model_dir)
-    steps.save(spark, model_dir)
+    with new_version(spark, model_dir) as version:
+        fit_classifier(data, "surge", settings, SURGE_CLASSES).save(spark, version)
+        steps.save(spark, version)
 
-    labels = _labels(rows, model_dir)
+    labels = _labels(rows, version)
     report = classification_report(labels.where("split = 'valid'"), "surge", "predicted", by=["split"])
     write_report(spark, output_dir, "validation", [row.asDict() for row in sorted(report.collect())])
     return labels
@@ -155,12 +157,13 @@ def run_surge_scoring(
     spark: SparkSession, public_csv: str, model_dir: str, output_dir: str, multiline: bool = False
 ) -> DataFrame:
     """Label new CSV files from a saved model alone; missing indicators are an error, unused columns reported."""
-    steps = PanelFeatures.load(spark, model_dir)
+    version = current_version(spark, model_dir)
+    steps = PanelFeatures.load(spark, version)
     public = read_panel_files(spark, public_csv, steps.indicators, multiline, FIRST_PUBLIC_ROW, labelled=False)
     used = set(map(plain_name, public.columns))
     unused = [name for name in panel_columns(spark, public_csv) if plain_name(name) not in used]
     write_report(spark, output_dir, "unused_columns", unused)
     unlabelled = public.withColumns({"surge": F.lit(None).cast("int"), "split": F.lit("public")})
-    labels = _labels(steps.transform(checkpoint(fill_non_finite(unlabelled, steps.indicators)))[0], model_dir)
+    labels = _labels(steps.transform(checkpoint(fill_non_finite(unlabelled, steps.indicators)))[0], version)
     _write_submission(labels, output_dir)
     return labels
