@@ -1,14 +1,18 @@
-"""Random forests of many deep trees in two Spark passes.
+"""Random forests of many deep trees, in which every split sees all the rows that reach it (Panda et al., 2009).
 
-MLlib ships every unfinished tree and one histogram per open node at each level, which does not pay for hundreds of
-deep trees. Here tasks share out the trees and grow each on a bootstrap sample of their own partition. A second pass
-counts the classes in every leaf over all rows.
+The crowns of many trees grow together, a level per pass, from histograms summed over all partitions. A node leaves its
+crown once its rows fit a task. The rows are then sent to bundles of such branches, where they are grown to the end by
+the same steps and written to a table. Only the crowns, of a bounded wave of trees at a time, are held in one place.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from copy import deepcopy
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,43 +20,163 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featuremill.models.boosting import SPLITS, Booster, Shard, collect_trees
-from featuremill.models.settings import LargeForest
-from featuremill.models.tree_growth import SortedColumns, grow_tree
-from featuremill.operators.matrices import sum_over_partitions
-
-# Against weights this large the leaf penalty vanishes, and a split's gain is its fall in Gini impurity.
-GINI_SCALE = 1e9
-
-
-def fit_large_forest(examples: DataFrame, n_classes: int, settings: LargeForest) -> Booster:
-    """Trees whose values add up to class probabilities. ``examples`` are as for boosting; ``valid`` ones are unused."""
-    fitting, nothing = examples.where("NOT valid"), Booster(n_classes)
-    partitions = sorted(row[0] for row in fitting.select(F.spark_partition_id()).distinct().collect())
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if shard := Shard.read(batches, nothing):
-            columns, (size, width) = SortedColumns.of(shard.rows, settings.max_bins), shard.rows.shape
-            terms = np.vstack([np.ones(size), shard.labels == np.arange(n_classes)[:, None]]) * shard.weights
-            for no in range(partitions.index(TaskContext.get().partitionId()), settings.n_trees, len(partitions)):
-                generator = np.random.default_rng([settings.seed, no])
-                # Each node sees about half of its tree's features, which is the square root of their total number.
-                features = generator.permutation(width)[: 2 * math.ceil(math.sqrt(width))]
-                draws = np.bincount(generator.integers(size, size=size), minlength=size)
-                limits = (settings.max_depth, settings.min_leaf)
-                tree = grow_tree(columns, features, draws > 0, terms * draws * GINI_SCALE, *limits, halving=generator)
-                yield pa.RecordBatch.from_pylist([{"tree_no": no, **tree._asdict()}])
-
-    trees = collect_trees(fitting.mapInArrow(grow, SPLITS))
-    firsts = np.cumsum([0, *(len(tree.child) for tree in trees)])
-
-    def class_weights(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros((firsts[-1], n_classes))
-        if shard := Shard.read(batches, nothing):
-            for first, tree in zip(firsts, trees):
-                np.add.at(sums, (first + tree.leaves(shard.rows), shard.labels), shard.weights)
-        return sums
-
-    totals = sum_over_partitions(fitting, class_weights).reshape(-1, n_classes)
-    votes = totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-100) / len(trees)
-    return Booster(n_classes, trees, np.split(votes, firsts[1:-1]))
+from featuremill.models.blocks import (
+    BINS,
+    LEARN,
+    Block,
+    Fit,
+    Goal,
+    joined,
+    pack_blocks,
+    read_blocks,
+    row_bytes,
+    task_bytes,
+)
+from featuremill.models.histograms import split_level
+from featuremill.models.tree_growth import TREE_COLUMNS, Lesson, Rules, Sapling, Tree, chances
+from featuremill.models.tree_table import ROUTER, TreeTable, by_bundle
+from featuremill.runtime import cached, scratch_folder
+from featuremill.sources.tables import write_large_rows
+
+PIECES = f"fit bigint, grove bigint, bundle bigint, tree_no bigint, {TREE_COLUMNS}"
+
+# Small trees are grown and stored together, until they have learnt from so many rows between them.
+ROWS_PER_GROVE = 1 << 21
+TREES_PER_GROVE = 64
+
+# A wave has so many task-sized shares of rows in all its trees; its crowns have a few nodes for each.
+SHARES_PER_WAVE = 1 << 12
+
+# Votes lie on this grid, so that their sums do not depend on their order.
+VOTE_STEP = 2.0**-36
+
+# How often a tree draws a row is Poisson with mean 1, the limit of drawing with replacement.
+POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(15)])
+
+
+def _sapling(goal: Goal, tree_no: int) -> Sapling:
+    own, width = goal.settings, len(goal.lookup)
+    generator = np.random.default_rng([own.seed, tree_no])
+    rules = Rules(own.n_bins, own.max_depth, own.min_leaf, math.ceil(math.sqrt(width)), per_node=True)
+    return Sapling(rules, generator.permutation(width), len(goal.class_weights), generator.integers(1 << 63))
+
+
+def _own_rows(block: Block, fit: int, goal: Goal) -> Block:
+    own = block.take(np.flatnonzero(block.roles[fit] == LEARN), fit)
+    return own._replace(columns=goal.own_bins(own.columns))
+
+
+def _bootstrap(block: Block, goal: Goal, tree_no: int) -> Lesson:
+    """A tree's draw of a fit's own rows. With weights by class as gradients, a gain is a fall in Gini impurity."""
+    times = POISSON_STEPS.searchsorted(chances(block.draws, goal.settings.seed, tree_no))
+    rows = np.flatnonzero(times)
+    labels = block.labels[0, rows].astype(np.intp)
+    weights = times[rows] * goal.rounded(np.array(goal.class_weights))[labels]
+    by_class = weights * (labels == np.arange(len(goal.class_weights))[:, None])
+    return Lesson(block.columns, rows, np.vstack([weights, by_class]))
+
+
+@dataclass
+class Grove:
+    """The ``trees`` of a fit that are finished together, the first one's crown, and the nodes that left it."""
+
+    fit: int
+    trees: range
+    crown: Sapling
+    branches: np.ndarray
+
+    def release(self, sizes: np.ndarray, capacity: int) -> None:
+        """Take the open nodes whose ``sizes`` fit a task out of the crown."""
+        self.branches = np.concatenate([self.branches, self.crown.open[sizes <= capacity]])
+        self.crown.open = self.crown.open[sizes > capacity]
+
+    def router(self, capacity: int) -> Tree:
+        """The crown with the number of its bundle as each leaf's value. Leaves that are final lie in bundle 0."""
+        crown = self.crown.finished()
+        sizes, bundles = crown.n_rows[self.branches], np.zeros((1, len(crown.child)))
+        bundles[0, self.branches] = (sizes.cumsum() - sizes) // capacity
+        return crown._replace(value=bundles)
+
+
+def _by_fit(groves: Mapping[int, Grove], goals: Sequence[Goal], block: Block) -> Iterator[tuple[int, Block]]:
+    """The key of each grove with its fit's own rows of the block."""
+    for fit, keys in groupby(groves, lambda key: groves[key].fit):
+        own = _own_rows(block, fit, goals[fit])
+        yield from ((key, own) for key in keys)
+
+
+def _lessons(groves: Mapping[int, Grove], goals: Sequence[Goal], block: Block) -> Iterator[tuple[int, Lesson]]:
+    for key, own in _by_fit(groves, goals, block):
+        yield key, _bootstrap(own, goals[groves[key].fit], groves[key].trees[0])
+
+
+def _grow_crowns(blocks: DataFrame, groves: Mapping[int, Grove], goals: Sequence[Goal], capacity: int) -> None:
+    for grove in groves.values():
+        grove.release(np.array([goals[grove.fit].n_rows]), capacity)
+    while growing := {key: grove for key, grove in groves.items() if len(grove.crown.open)}:
+        split_level(blocks, {key: grove.crown for key, grove in growing.items()}, partial(_lessons, growing, goals))
+        for grove in growing.values():
+            grove.release(grove.crown.sums[0, grove.crown.open], capacity)
+
+
+def _grow_branches(blocks: DataFrame, groves: Mapping[int, Grove], goals: Sequence[Goal], capacity: int) -> DataFrame:
+    """The ``PIECES`` of the groves, from one task per bundle."""
+    routers = [grove.router(capacity) for grove in groves.values()]
+    firsts = np.cumsum([0, *(int(router.value.max()) + 1 for router in routers)])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, own in (pair for block in read_blocks(batches) for pair in _by_fit(groves, goals, block)):
+            grove, router = groves[key], routers[key]
+            is_alone = len(grove.trees) == 1
+            rows = _bootstrap(own, goals[grove.fit], grove.trees[0]).rows if is_alone else np.arange(len(own.ids))
+            leaves = router.leaves(own.columns, rows)
+            is_needed = np.isin(leaves, grove.branches)
+            # Bundle 0 has to be written even if the crown is the whole tree.
+            shares = {0: rows[:0], **dict(by_bundle(router.value[0, leaves[is_needed]], rows[is_needed]))}
+            yield from (own.take(share).to_batch(task=firsts[key] + bundle) for bundle, share in shares.items())
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        key = int(firsts.searchsorted(task, side="right")) - 1
+        grove, router, bundle = groves[key], routers[key], task - int(firsts[key])
+        block, goal, place = joined(read_blocks(batches)), goals[grove.fit], {"fit": grove.fit, "grove": grove.trees[0]}
+        if bundle == 0:
+            yield pa.RecordBatch.from_pylist([router.to_record(**place, bundle=ROUTER, tree_no=grove.trees[0])])
+        for tree_no in grove.trees:
+            sapling = deepcopy(grove.crown) if tree_no == grove.trees[0] else _sapling(goal, tree_no)
+            sapling.open = grove.branches[router.value[0, grove.branches] == bundle]
+            sapling.grow(_bootstrap(block, goal, tree_no))
+            tree = sapling.finished()
+            tree = tree._replace(value=np.rint(tree.value / VOTE_STEP) * VOTE_STEP * np.isinf(tree.threshold))
+            yield pa.RecordBatch.from_pylist([tree.to_record(**place, bundle=bundle, tree_no=tree_no)])
+
+    dealt = blocks.mapInArrow(deal, "task bigint, block binary")
+    return dealt.repartitionById(int(firsts[-1]), F.col("task").cast("int")).mapInArrow(finish, PIECES)
+
+
+def fit_forests(rows: DataFrame, fits: Sequence[Fit]) -> list[TreeTable]:
+    """For each fit on binned ``rows``, a stored forest whose votes are in proportion to the class probabilities."""
+    spark, goals = rows.sparkSession, [fit.goal for fit in fits]
+    capacity = max(1, task_bytes(spark) // row_bytes(len(goals[0].lookup), outputs=0))
+
+    def planted() -> Iterator[Grove]:
+        for fit, goal in enumerate(goals):
+            size = max(1, min(TREES_PER_GROVE, ROWS_PER_GROVE // goal.n_rows)) if goal.n_rows <= capacity else 1
+            for first in range(0, goal.settings.n_trees, size):
+                trees = range(first, min(first + size, goal.settings.n_trees))
+                yield Grove(fit, trees, _sapling(goal, first), np.zeros(0, np.intp))
+
+    folder, waves = scratch_folder(spark, "forests"), [[] for _ in fits]
+    shares = math.ceil(max(goal.n_rows for goal in goals) / capacity)
+    with cached(pack_blocks(rows, F.col(BINS), fits)) as blocks:
+        for wave, members in enumerate(batched(planted(), max(1, SHARES_PER_WAVE // shares))):
+            groves = dict(enumerate(members))
+            _grow_crowns(blocks, groves, goals, capacity)
+            write_large_rows(_grow_branches(blocks, groves, goals, capacity), f"{folder}/wave={wave}")
+            for fit in {grove.fit for grove in members}:
+                waves[fit].append(wave)
+    pieces = spark.read.schema(f"{PIECES}, wave bigint").parquet(folder)
+    return [
+        TreeTable(pieces.where(F.col("fit") == no).drop("fit"), len(fit.goal.class_weights), waves[no], fit.limits)
+        for no, fit in enumerate(fits)
+    ]

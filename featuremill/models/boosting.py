@@ -1,20 +1,20 @@
-"""Gradient boosting in a few Spark passes, with patience and with continuation from earlier scores.
+"""Newton boosting in which every split and every leaf is chosen from all rows, for several fits at once.
 
-MLlib runs one job per tree and level, and can neither resume nor wait for a later improvement, which rules out
-thousands of trees. Here a whole run of trees takes three passes over the shuffled partitions:
+A pass over the binned blocks sums the gradient histograms of one level of every fit's current tree, so trials and
+folds share their Spark jobs. After a run of passes the finished trees are measured and added to the margins, which are
+checkpointed beside the bins.
 
-1. Tasks boost on their own rows, and take turns in supplying the splits of the run's trees.
-2. Every task goes through those trees and sums its gradients per leaf, so that all rows set every leaf's value.
-3. Every task measures its loss after each of the finished trees.
-
-On one partition this is plain Newton boosting. Runs grow with the model, so there are few of them.
+A pass costs a job however few the rows. So when the binned rows are measured to be small, each fit gets a copy of them
+and takes the same steps in a task of its own. Sums are exact and draws are hashes of the rows' keys, so the trees are
+the same to the last bit either way, and on any number of partitions.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
@@ -24,205 +24,310 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuremill.models.network import softmax
+from featuremill.models.blocks import (
+    BINS,
+    IGNORE,
+    LEARN,
+    PREDICT,
+    ROW_ID,
+    VALIDATE,
+    Block,
+    Fit,
+    Goal,
+    joined,
+    pack_blocks,
+    read_blocks,
+    row_bytes,
+    task_bytes,
+)
+from featuremill.models.histograms import split_level
 from featuremill.models.settings import Boosting, best_place
-from featuremill.models.tree_growth import LEAF_PENALTY, SortedColumns, Tree, grow_tree
-from featuremill.operators.matrices import batch_infer, from_matrix, sum_over_partitions, to_matrix
-from featuremill.operators.metrics import classifier_auc
+from featuremill.models.tree_growth import TREE_COLUMNS, Lesson, Rules, Sapling, Tree, chances, read_trees, stump
+from featuremill.operators.matrices import batch_infer, from_matrix, sum_over_partitions
+from featuremill.operators.rank_summaries import RankSummary, exact_aucs
+from featuremill.runtime import cached, checkpoint
 from featuremill.sources.tables import local_table
 
-MIN_RUN, MAX_RUN = 32, 512
-SIDES = ("train", "valid")
-SPLITS = "tree_no bigint, feature array<bigint>, threshold array<double>, child array<bigint>"
-
+# Longer runs rewrite the margins less often, but every pass replays the trees of its run.
+PASSES_PER_RUN = 32
 
-def _probabilities(margins: np.ndarray) -> np.ndarray:
-    return softmax(margins if margins.shape[1] > 1 else np.column_stack([np.zeros(len(margins)), margins]))
+PREDICTIONS = f"fit bigint, {ROW_ID} bigint, votes array<double>"
 
 
-def _arrays(table: pa.Table, *names: str) -> Iterator[tuple[np.ndarray, ...]]:
-    return zip(*(values.to_numpy() for values in table.sort_by("tree_no").select(names).columns))
+def _probabilities(margins: np.ndarray) -> np.ndarray:
+    """A row per class, from a row of log-odds or a row of logits per class."""
+    logits = margins if len(margins) > 1 else np.vstack([np.zeros_like(margins), margins])
+    relative = np.exp(logits - logits.max(axis=0))
+    return relative / sum(relative)
 
 
-def collect_trees(splits: DataFrame) -> list[Tree]:
-    """The trees in a table of ``SPLITS``, in order."""
-    return [Tree(*arrays) for arrays in _arrays(splits.toArrow(), *Tree._fields)]
+def _outputs(goal: Goal) -> int:
+    return len(goal.class_weights) if len(goal.class_weights) > 2 else 1
 
 
 @dataclass(frozen=True)
 class Booster:
-    """Trees with one row of ``values`` per node. They add up to a prediction, a log-odds, or one logit per class."""
+    """A leaf to ``start`` from, and trees that add up to a prediction, a log-odds, or one logit per class."""
 
-    outputs: int
-    trees: Sequence[Tree] = ()
-    values: Sequence[np.ndarray] = ()
+    start: Tree
+    trees: Sequence[Tree]
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
-        """The sum of all trees for each row."""
-        steps = (values[tree.leaves(rows)] for tree, values in zip(self.trees, self.values))
-        return sum(steps, np.zeros((len(rows), self.outputs)))
+        """The sum of all trees for a matrix of feature vectors, with a row per output."""
+        columns = np.ascontiguousarray(rows.T)
+        return sum(tree.predict(columns) for tree in (self.start, *self.trees))
 
     def score(self, vectors: Column, as_probabilities: bool = False) -> Column:
         """An array of the margins of each vector, or of its class probabilities."""
-        predict = (lambda rows: _probabilities(self.margins(rows))) if as_probabilities else self.margins
-        return batch_infer(vectors, lambda: predict)
-
-    def followed_by(self, other: Booster) -> Booster:
-        """The trees of both."""
-        return Booster(self.outputs, [*self.trees, *other.trees], [*self.values, *other.values])
+        finish = _probabilities if as_probabilities else np.asarray
+        return batch_infer(vectors, lambda: lambda rows: finish(self.margins(rows)).T)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per tree."""
-        numbered = enumerate(zip(self.trees, self.values))
-        rows = [{"tree_no": no, **tree._asdict(), "value": values.ravel()} for no, (tree, values) in numbered]
-        return local_table(spark, rows, f"{SPLITS}, value array<double>").coalesce(1)
+        """One row per ``tree_no``; tree 0 is the start."""
+        rows = [tree.to_record(tree_no=no) for no, tree in enumerate([self.start, *self.trees])]
+        return local_table(spark, rows, f"tree_no bigint, {TREE_COLUMNS}").coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Booster:
         """The inverse of :meth:`to_table`."""
-        rows = list(_arrays(table.toArrow(), *Tree._fields, "value"))
-        values = [row[-1].reshape(len(row[0]), -1) for row in rows]
-        return cls(values[0].shape[1], [Tree(*row[:-1]) for row in rows], values)
-
+        start, *trees = read_trees(table.toArrow().sort_by("tree_no"))
+        return cls(start, trees)
+
+
+class Margins:
+    """One fit's side of a block. Adding a tree changes the block's own margins."""
+
+    def __init__(self, block: Block, fit: int, goal: Goal, trees: Sequence[Tree] = ()):
+        self.goal, self.block, self.bins = goal, block, goal.own_bins(block.columns)
+        self.values = block.margins[fit, : _outputs(goal)]
+        self.rows = {role: np.flatnonzero(block.roles[fit] == role) for role in (LEARN, VALIDATE, PREDICT)}
+        self.labels = block.labels[fit].astype(np.intp if goal.class_weights else float)
+        for tree in trees:
+            self.add(tree)
+
+    def add(self, tree: Tree) -> None:
+        """Move the margins by a finished tree."""
+        self.values += tree.predict(self.bins)
+
+    def lesson(self, tree_no: int) -> Lesson:
+        """The rows that a tree draws, with the loss's curvature and its negative gradient in each output."""
+        settings, rows = self.goal.settings, self.rows[LEARN]
+        if settings.row_share < 1:
+            rows = rows[chances(self.block.draws[rows], settings.seed, tree_no) < settings.row_share]
+        labels, margins = self.labels[rows], self.values.take(rows, axis=1)
+        if not self.goal.class_weights:
+            return Lesson(self.bins, rows, np.vstack([np.ones(len(rows)), self.goal.rounded(labels - margins)]))
+        probs = _probabilities(margins)
+        errors = (labels == np.arange(len(probs))[:, None]) - probs
+        terms = np.vstack([sum((probs * (1 - probs))[-len(margins) :]), errors[-len(margins) :]])
+        return Lesson(self.bins, rows, self.goal.rounded(terms * np.take(self.goal.class_weights, labels)))
+
+    def loss_sums(self) -> np.ndarray:
+        """For the learning and then the validation rows, the summed squared error or log loss, and the weight."""
+        sums = []
+        for rows in (self.rows[LEARN], self.rows[VALIDATE]):
+            labels, margins = self.labels[rows], self.values.take(rows, axis=1)
+            if self.goal.class_weights:
+                weights = np.take(self.goal.class_weights, labels)
+                surprise = -np.log(np.maximum(_probabilities(margins)[labels, np.arange(len(rows))], 1e-15))
+                sums.append([(weights * surprise).sum(), weights.sum()])
+            else:
+                sums.append([np.square(labels - margins).sum(), len(rows)])
+        return np.array(sums)
+
+    def cases(self) -> tuple[np.ndarray, np.ndarray]:
+        """The validation scores and whether each is a positive's: of the higher of two classes, or else of all."""
+        probs = _probabilities(self.values.take(self.rows[VALIDATE], axis=1))
+        is_true = self.labels[self.rows[VALIDATE]] == np.arange(len(probs))[:, None]
+        return probs[-len(self.values) :].ravel(), is_true[-len(self.values) :].ravel()
+
+    def predictions(self, fit: int) -> pa.RecordBatch:
+        """The ``PREDICTIONS`` for the held-out rows."""
+        rows = self.rows[PREDICT]
+        votes = from_matrix(_probabilities(self.values.take(rows, axis=1)).T)
+        return pa.record_batch({"fit": np.full(len(rows), fit), ROW_ID: self.block.ids[rows], "votes": votes})
+
+
+@dataclass
+class Progress:
+    """A fit's learning ``curve``, with a record per tree, the place of the ``best`` one, and the trees if wanted."""
+
+    settings: Boosting
+    keeps_trees: bool
+    curve: list[dict] = field(default_factory=list)
+    trees: list[Tree] = field(default_factory=list)
+    best: int = 0
+
+    @property
+    def wanted(self) -> int:
+        """How many more trees will be grown, unless one of them is a new best."""
+        return min(self.settings.n_trees, self.best + 1 + self.settings.patience) - len(self.curve)
+
+    def record(self, tree: Tree, loss_sums: np.ndarray, auc: float | None) -> None:
+        """Note the next tree. Without validation rows, the latest is the best."""
+        train_loss, valid_loss = (float(loss / weight) if weight else None for loss, weight in loss_sums)
+        self.curve.append({"train_loss": train_loss, "valid_loss": valid_loss, "valid_auc": auc})
+        self.trees += [tree] * self.keeps_trees
+        by_auc = self.settings.stop_by_auc
+        rivals = [self.curve[place]["valid_auc" if by_auc else "valid_loss"] for place in (self.best, -1)]
+        if valid_loss is None or best_place(rivals, by_auc):
+            self.best = len(self.curve) - 1
+
+    def outcome(self) -> tuple[list[tuple], list[dict]]:
+        """The trees up to the best, as plain tuples, and the numbered curve."""
+        curve = [{"tree_no": no + 1, **record, "is_best": no == self.best} for no, record in enumerate(self.curve)]
+        return list(map(tuple, self.trees[: self.best + 1])), curve
+
+
+def _sapling(goal: Goal, tree_no: int) -> Sapling:
+    own, width = goal.settings, len(goal.lookup)
+    generator = np.random.default_rng([own.seed, tree_no])
+    features = generator.permutation(width)[: math.ceil(own.feature_share * width)]
+    limits = {"max_leaves": own.max_leaves, "min_gain": own.min_gain, "penalty": own.leaf_penalty}
+    rules = Rules(own.n_bins, own.max_depth, own.min_leaf, math.ceil(own.level_share * len(features)), **limits)
+    return Sapling(rules, features, _outputs(goal), generator.integers(1 << 63))
+
+
+def _boost_in_tasks(
+    blocks: DataFrame, goals: Sequence[Goal], keeps_trees: bool, result: Callable[..., pa.RecordBatch], schema: str
+) -> DataFrame:
+    """``result(fit, margins, progress)`` of every fit, from a task that has a copy of its rows."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read_blocks(batches):
+            for fit, roles in enumerate(block.roles):
+                yield block.take(np.flatnonzero(roles != IGNORE), fit).to_batch(fit=fit)
+
+    def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fit = TaskContext.get().partitionId()
+        goal, settings = goals[fit], goals[fit].settings
+        block = joined(read_blocks(batches))
+        margins, progress = Margins(block.take(block.ids.argsort()), 0, goal), Progress(settings, keeps_trees)
+        while progress.wanted:
+            sapling = _sapling(goal, len(progress.curve))
+            sapling.grow(margins.lesson(len(progress.curve)))
+            margins.add(tree := sapling.finished(settings.learning_rate))
+            auc = None
+            if settings.stop_by_auc:
+                scores, is_positive = margins.cases()
+                auc = RankSummary.of(scores, is_positive, ~is_positive).auc()
+            progress.record(tree, margins.loss_sums(), auc)
+        yield result(fit, margins, progress)
+
+    copies = blocks.mapInArrow(deal, "fit bigint, block binary")
+    return copies.repartitionById(len(goals), F.col("fit").cast("int")).mapInArrow(boost, schema)
+
+
+class Run(NamedTuple):
+    """The ``trees`` of a fit that are not yet part of the stored margins, and the number of the ``first``."""
+
+    goal: Goal
+    first: int
+    trees: list[Tree]
+
+
+def _lessons(runs: Mapping[int, Run], block: Block) -> Iterator[tuple[int, Lesson]]:
+    for fit, (goal, first, trees) in runs.items():
+        yield fit, Margins(block, fit, goal, trees).lesson(first + len(trees))
+
+
+def _stages(runs: Mapping[int, Run], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Margins]]:
+    """Each block after each tree of each run, with a key for that fit and tree."""
+    for block in read_blocks(batches):
+        for fit, run in runs.items():
+            margins = Margins(block, fit, run.goal)
+            for key, tree in enumerate(run.trees, fit * PASSES_PER_RUN):
+                margins.add(tree)
+                yield key, margins
+
+
+def _measure(blocks: DataFrame, runs: Mapping[int, Run], progress: Sequence[Progress]) -> None:
+    ranked = {fit: run for fit, run in runs.items() if run.goal.settings.stop_by_auc}
 
-class Shard(NamedTuple):
-    """A partition's rows, with their margins under the trees so far."""
-
-    rows: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
-    is_valid: np.ndarray
-    margins: np.ndarray
-
-    @classmethod
-    def read(cls, batches: Iterable[pa.RecordBatch], booster: Booster) -> Shard | None:
-        """All rows of the batches, if there are any."""
-        if not (batches := [batch for batch in batches if batch.num_rows]):
-            return None
-        table = pa.Table.from_batches(batches)
-        rows = to_matrix(table["vector"])
-        labels, weights, is_valid, offsets = (table[name].to_numpy() for name in ("label", "weight", "valid", "offset"))
-        return cls(rows, labels, weights, is_valid, booster.margins(rows) + offsets[:, None])
-
-    def terms(self) -> np.ndarray:
-        """The loss's curvature and then its negative gradient in each output, with one column per row."""
-        if self.labels.dtype.kind == "f":
-            return np.vstack([self.weights, self.weights * (self.labels - self.margins[:, 0])])
-        probs = _probabilities(self.margins)
-        used = slice(-self.margins.shape[1], None)
-        errors = (self.labels[:, None] == np.arange(probs.shape[1])) - probs
-        return np.vstack([(probs * (1 - probs))[:, used].sum(axis=1), errors.T[used]]) * self.weights
-
-    def losses(self) -> np.ndarray:
-        """Each row's squared error or log loss."""
-        if self.labels.dtype.kind == "f":
-            return np.square(self.labels - self.margins[:, 0])
-        return -np.log(np.maximum(_probabilities(self.margins)[np.arange(len(self.rows)), self.labels], 1e-15))
-
-    def step(self, tree: Tree, learning_rate: float) -> np.ndarray:
-        """Move the margins by this shard's own Newton step in each leaf, and return the leaves' summed terms."""
-        leaves = tree.leaves(self.rows)
-        sums = np.column_stack([np.bincount(leaves, term, len(tree.child)) for term in self.terms()])
-        self.margins[:] += _leaf_values(sums, learning_rate)[leaves]
+    def loss_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros(((max(runs) + 1) * PASSES_PER_RUN, 2, 2))
+        for key, margins in _stages(runs, batches):
+            sums[key] += margins.loss_sums()
         return sums
 
+    def scorings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        return ((key, *margins.cases()) for key, margins in _stages(ranked, batches))
+
+    losses = sum_over_partitions(blocks, loss_sums).reshape(-1, 2, 2)
+    aucs = exact_aucs(blocks, scorings) if ranked else {}
+    for fit, run in runs.items():
+        for key, tree in enumerate(run.trees, fit * PASSES_PER_RUN):
+            progress[fit].record(tree, losses[key], aucs.get(key))
+
+
+def _advanced(blocks: DataFrame, runs: Mapping[int, Run]) -> DataFrame:
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read_blocks(batches):
+            for fit, run in runs.items():
+                Margins(block, fit, run.goal, run.trees)
+            yield block.to_batch()
+
+    return checkpoint(blocks.mapInArrow(advance, blocks.schema))
+
+
+def _boost_in_passes(blocks: DataFrame, goals: Sequence[Goal], keeps_trees: bool) -> tuple[DataFrame, list[Progress]]:
+    """The blocks with their final margins, and every fit's progress."""
+    blocks, saplings = checkpoint(blocks), {}
+    progress = [Progress(goal.settings, keeps_trees) for goal in goals]
+    while runs := {fit: Run(goals[fit], len(own.curve), []) for fit, own in enumerate(progress) if own.wanted}:
+        with cached(blocks) as held:
+            for _ in range(PASSES_PER_RUN):
+                growing = {fit: run for fit, run in runs.items() if len(run.trees) < progress[fit].wanted}
+                if not growing:
+                    break
+                for fit in growing.keys() - saplings.keys():
+                    saplings[fit] = _sapling(goals[fit], runs[fit].first + len(runs[fit].trees))
+                split_level(held, saplings, partial(_lessons, growing))
+                for fit in [fit for fit, sapling in saplings.items() if not len(sapling.open)]:
+                    runs[fit].trees.append(saplings.pop(fit).finished(goals[fit].settings.learning_rate))
+            _measure(held, runs, progress)
+            blocks = _advanced(held, runs)
+    return blocks, progress
+
+
+def _packed(rows: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, list[Goal], bool]:
+    """The blocks and goals, and whether the rows are small enough for one task."""
+    goals = [fit.goal for fit in fits]
+    outputs = max(map(_outputs, goals))
+    is_small = rows.count() * row_bytes(len(goals[0].lookup), outputs) <= task_bytes(rows.sparkSession)
+    return pack_blocks(rows, F.col(BINS), fits, outputs), goals, is_small
+
+
+def fit_boosters(rows: DataFrame, fits: Sequence[Fit], keeps_trees: bool = True) -> list[tuple[Booster, list[dict]]]:
+    """For each fit on binned ``rows``, the booster and its learning curve, with a record per tree that was grown.
+
+    With validation rows, growth ends ``patience`` trees after the best, to which the booster is cut back.
+    """
 
-def _leaf_values(sums: np.ndarray, learning_rate: float) -> np.ndarray:
-    return learning_rate * sums[:, 1:] / (sums[:, :1] + LEAF_PENALTY)
-
-
-def _propose(
-    booster: Booster, suppliers: list[int], settings: Boosting, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Grow trees on one partition, and hand in those for which ``suppliers`` names it."""
-    partition = TaskContext.get().partitionId()
-    if own := [no for no, supplier in enumerate(suppliers) if supplier == partition]:
-        shard = Shard.read(batches, booster)
-        columns = SortedColumns.of(shard.rows, settings.max_bins)
-        size, width = shard.rows.shape
-        for no in range(own[-1] + 1):
-            generator = np.random.default_rng([settings.seed, len(booster.trees) + no])
-            features = np.sort(generator.permutation(width)[: math.ceil(settings.feature_share * width)])
-            is_drawn = generator.random(size) < settings.row_share
-            tree = grow_tree(columns, features, is_drawn, shard.terms(), settings.max_depth, settings.min_leaf)
-            shard.step(tree, settings.learning_rate)
-            if suppliers[no] == partition:
-                yield pa.RecordBatch.from_pylist([{"tree_no": no, **tree._asdict()}])
-
-
-def _leaf_sums(booster: Booster, trees: list[Tree], rate: float, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    if shard := Shard.read(batches, booster):
-        return np.concatenate([shard.step(tree, rate) for tree in trees])
-    return np.zeros((sum(len(tree.child) for tree in trees), 1 + booster.outputs))
-
-
-def _next_run(fitting: DataFrame, booster: Booster, suppliers: list[int], settings: Boosting) -> Booster:
-    proposals = fitting.mapInArrow(lambda batches: _propose(booster, suppliers, settings, batches), SPLITS)
-    trees = collect_trees(proposals)
-    sums = sum_over_partitions(fitting, partial(_leaf_sums, booster, trees, settings.learning_rate))
-    values = _leaf_values(sums.reshape(-1, 1 + booster.outputs), settings.learning_rate)
-    return Booster(booster.outputs, trees, np.split(values, np.cumsum([len(tree.child) for tree in trees])[:-1]))
-
-
-def _stages(booster: Booster, run: Booster, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Shard]]:
-    """Each batch of rows after each tree of the run."""
-    for shard in filter(None, (Shard.read([batch], booster) for batch in batches)):
-        for no, (tree, values) in enumerate(zip(run.trees, run.values)):
-            shard.margins[:] += values[tree.leaves(shard.rows)]
-            yield no, shard
-
-
-def _measure(examples: DataFrame, booster: Booster, run: Booster, with_auc: bool) -> list[dict]:
-    """The weighted mean ``train_loss`` and ``valid_loss`` after each tree of the run, and the exact ``valid_auc``."""
+    def outcome(fit: int, _: Margins, progress: Progress) -> pa.RecordBatch:
+        return pa.record_batch({"fit": [fit], "outcome": [pickle.dumps(progress.outcome())]})
 
-    def loss_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros((len(run.trees), 2, 2))
-        for no, shard in _stages(booster, run, batches):
-            sums[no] += [np.bincount(shard.is_valid, shard.weights * factor, 2) for factor in (shard.losses(), 1)]
-        return sums
+    def booster(fit: Fit, trees: list[tuple]) -> Booster:
+        start = stump([fit.goal.base] * _outputs(fit.goal), fit.goal.n_rows)
+        return Booster(start, [Tree(*tree).unbinned(fit.limits) for tree in trees])
 
-    def staged_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for no, shard in _stages(booster, run, batches):
-            probs = from_matrix(_probabilities(shard.margins))
-            yield pa.record_batch({"no": np.full(len(probs), no), "label": shard.labels, "probs": probs})
+    blocks, goals, is_small = _packed(rows, fits)
+    if is_small:
+        results = _boost_in_tasks(blocks, goals, keeps_trees, outcome, "fit bigint, outcome binary")
+        outcomes = [pickle.loads(packed) for _, packed in sorted(results.collect())]
+    else:
+        outcomes = [own.outcome() for own in _boost_in_passes(blocks, goals, keeps_trees)[1]]
+    return [(booster(fit, trees), curve) for fit, (trees, curve) in zip(fits, outcomes, strict=True)]
 
-    curve = [
-        {f"{side}_loss": float(loss / weight) if weight else None for side, loss, weight in zip(SIDES, *sums)}
-        for sums in sum_over_partitions(examples, loss_sums).reshape(-1, 2, 2)
-    ]
-    if not with_auc:
-        return curve
-    scores = examples.where("valid").mapInArrow(staged_scores, "no bigint, label int, probs array<double>")
-    auc = {row.no: row.auc for row in classifier_auc(scores, F.col("label"), ["no"]).collect()}
-    return [{**record, "valid_auc": auc.get(no)} for no, record in enumerate(curve)]
 
+def boost_and_predict(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """The class probabilities, as ``votes``, of the rows that each ``fit`` holds out. No tree is kept."""
 
-def fit_booster(examples: DataFrame, outputs: int, settings: Boosting) -> tuple[Booster, list[dict]]:
-    """The fitted trees, and the learning curve with one record per tree that was grown.
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read_blocks(batches):
+            yield from (Margins(block, fit, goal).predictions(fit) for fit, goal in enumerate(goals))
 
-    ``examples`` lie in random partitions of bounded size, and have a ``vector``, a ``weight``, an ``offset`` that the
-    trees add to, and a ``label``: a double to predict, or the int place of a class. Rows marked ``valid`` are not
-    learnt from. If there are any, growth ends ``patience`` trees after the best, to which the model is cut back.
-    """
-    census = examples.groupBy(F.spark_partition_id(), "valid").count().collect()
-    partitions = sorted(partition for partition, is_valid, _ in census if not is_valid)
-    if not partitions:
-        raise ValueError("boosting needs training rows")
-    validates = any(is_valid for _, is_valid, _ in census)
-    watched = "valid_auc" if settings.stop_by_auc else "valid_loss"
-
-    booster, curve, best, end = Booster(outputs), [], 0, settings.n_trees
-    while (grown := len(curve)) < end:
-        wanted = max(best + 1 + settings.patience - grown, grown // 2) if validates else max(MIN_RUN, grown)
-        numbers = range(grown, min(settings.n_trees, grown + min(wanted, MAX_RUN)))
-        suppliers = [partitions[no % len(partitions)] for no in numbers]
-        run = _next_run(examples.where("NOT valid"), booster, suppliers, settings)
-        for no, record in zip(numbers, _measure(examples, booster, run, settings.stop_by_auc)):
-            if no < end:
-                curve.append(record)
-                if not validates or best_place([curve[best][watched], record[watched]], settings.stop_by_auc):
-                    best = no
-                end = min(settings.n_trees, best + 1 + settings.patience)
-        booster = booster.followed_by(run)
-    kept = replace(booster, trees=booster.trees[: best + 1], values=booster.values[: best + 1])
-    return kept, [{"tree_no": no + 1, **record, "is_best": no == best} for no, record in enumerate(curve)]
+    blocks, goals, is_small = _packed(rows, fits)
+    if is_small:
+        return checkpoint(_boost_in_tasks(blocks, goals, False, lambda fit, own, _: own.predictions(fit), PREDICTIONS))
+    return _boost_in_passes(blocks, goals, keeps_trees=False)[0].mapInArrow(predict, PREDICTIONS)

@@ -4,29 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import feature_array
-from featuremill.models.boosting import Booster, fit_booster
+from featuremill.models.boosting import Booster, fit_boosters
 from featuremill.models.settings import Boosting
-from featuremill.models.trees import TrainingSet, TreeModel
+from featuremill.models.tree_growth import TREE_COLUMNS
+from featuremill.models.tree_table import TreeTable
+from featuremill.models.trees import TrainingSet, plan_classifier
+from featuremill.sources.storage import read_json, write_json
+from featuremill.sources.tables import write_table
 
-
-def staged_log_odds(stages: Sequence[TreeModel], df: DataFrame) -> Column:
-    """The log-odds of class 1 under the trees of all ``stages``, computed in one step; 0 without any."""
-    if not stages:
-        return F.lit(0.0)
-    trees = [tree for stage in stages for tree in stage.member.trees]
-    values = [values for stage in stages for values in stage.member.values]
-    return Booster(1, trees, values).score(feature_array(df, stages[0].features))[0]
+# So many stages are scored together by one task.
+STAGES_PER_GROVE = 32
 
 
 def fit_next_stage(
     batch: DataFrame, keys: Sequence[str], features: Sequence[str], label: str, settings: Boosting
-) -> TreeModel:
-    """The trees that ``batch`` adds to earlier stages, whose verdict on its rows is in the column ``log_odds``."""
+) -> Booster | None:
+    """The trees that ``batch`` adds to earlier stages, whose verdict is in its column ``log_odds``; none if empty."""
     data = TrainingSet.of(batch, keys, features, [label, "log_odds"])
-    weight = F.when(F.col(label) == 1, settings.positive_weight).otherwise(1.0)
-    booster, curve = fit_booster(data.examples(F.col(label).cast("int"), weight, F.col("log_odds")), 1, settings)
-    return TreeModel(data.features, None, booster, classes=[0, 1], trained=[0, 1], curve=curve)
+    size, positives = data.rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    if not size:
+        return None
+    fit = plan_classifier(data, label, {0: max(1, size - positives), 1: max(1, positives)}, settings)
+    return fit_boosters(data.binned(), [fit._replace(offset=F.col("log_odds"))])[0][0]
+
+
+def save_stage(spark: SparkSession, folder: str, stage: int, booster: Booster | None, features: Sequence[str]) -> None:
+    """Add a stage's trees to the table in ``folder``, in place of those of an earlier attempt."""
+    trees = booster.to_table(spark) if booster else spark.createDataFrame([], f"tree_no bigint, {TREE_COLUMNS}")
+    write_table(trees, f"{folder}/trees/stage={stage}")
+    if stage == 0:
+        write_json(spark, f"{folder}/features.json", list(features))
+
+
+def add_log_odds(df: DataFrame, folder: str, stages: range) -> DataFrame:
+    """Add what the saved ``stages`` say to the column ``log_odds``. Their trees go from the table straight to tasks."""
+    if not stages:
+        return df
+    spark = df.sparkSession
+    trees = spark.read.schema(f"{TREE_COLUMNS}, stage bigint").parquet(f"{folder}/trees")
+    chosen = trees.where(F.col("stage").between(stages[0], stages[-1]))
+    table = TreeTable.of_whole_trees(chosen, F.expr(f"stage DIV {STAGES_PER_GROVE}"), outputs=1)
+    scored = table.with_votes(df, feature_array(df, read_json(spark, f"{folder}/features.json")), "_margins")
+    return scored.withColumn("log_odds", F.col("log_odds") + F.col("_margins")[0]).drop("_margins")

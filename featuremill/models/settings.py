@@ -6,12 +6,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from featuremill.models.binning import MAX_BORDERS
 from featuremill.operators.splits import SEED
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """What forests and boosters share. With ``balanced``, all classes weigh the same in total."""
+    """What forests and boosters share.
+
+    A feature can be split at ``max_bins`` places at most. With ``balanced``, all classes weigh the same in total.
+    """
 
     n_trees: int = 100
     max_depth: int = 8
@@ -20,6 +24,15 @@ class TreeSettings:
     balanced: bool = False
     seed: int = SEED
 
+    def __post_init__(self):
+        if min(self.n_trees, self.max_depth, self.min_leaf, self.max_bins) < 1:
+            raise ValueError(f"trees, depth, leaf size and bins must be at least 1: {self}")
+
+    @property
+    def n_bins(self) -> int:
+        """The bins between a feature's borders; a bin's number has to fit a byte."""
+        return min(self.max_bins, MAX_BORDERS) + 1
+
 
 @dataclass(frozen=True)
 class Forest(TreeSettings):
@@ -28,24 +41,31 @@ class Forest(TreeSettings):
 
 @dataclass(frozen=True)
 class LargeForest(TreeSettings):
-    """Settings of a classifying random forest whose trees are shared out among tasks, for hundreds of deep ones."""
+    """Settings of a classifying random forest that is held as a table, for hundreds of trees of any depth."""
 
 
 @dataclass(frozen=True)
 class Boosting(TreeSettings):
     """Settings of gradient-boosted trees.
 
-    Validation rows stop them before ``n_trees``, once ``patience`` trees have not improved their loss or their AUC.
+    Each tree draws a ``row_share`` and a ``feature_share``, and each of its levels a ``level_share`` of those features.
+    A split must gain more than ``min_gain``; of a level's splits, the best are made until there are ``max_leaves``.
+    The ``leaf_penalty`` is added to every leaf's curvature, which shrinks the steps that rest on little evidence.
+    Validation rows stop growth before ``n_trees``, once ``patience`` trees have not improved their loss or their AUC.
     """
 
     n_trees: int = 1000
     max_depth: int = 4
     min_leaf: int = 5
+    max_leaves: int | None = None
+    min_gain: float = 0.0
+    leaf_penalty: float = 1.0
     learning_rate: float = 0.2
     row_share: float = 1.0
     feature_share: float = 1.0
+    level_share: float = 1.0
     positive_weight: float = 1.0
-    patience: int = 20
+    patience: int = 100
     stop_by_auc: bool = False
 
 

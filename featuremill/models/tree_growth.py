@@ -1,116 +1,260 @@
-"""Growing one regression tree on gradients, inside a task."""
+"""Trees that grow level by level from histograms, which can be added up over any division of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from numpy.random import Generator
+import pyarrow as pa
 
-# Added to the curvature of every leaf, which shrinks the steps that rest on little evidence.
-LEAF_PENALTY = 1.0
-CELLS_PER_STEP = 1 << 16
+TREE_COLUMNS = (
+    "feature array<bigint>, threshold array<double>, child array<bigint>, value array<double>, "
+    "n_rows array<bigint>, gain array<double>"
+)
+
+# Within a task, so many values are counted at a time, which keeps the work in the processor's cache.
+VALUES_PER_STEP = 1 << 16
+
+# A gain below this share of the node's own score is rounding.
+RELATIVE_NOISE = 1e-12
+
+
+def scrambled(keys: np.ndarray, *salts: int) -> np.ndarray:
+    """A hash of unsigned 64-bit keys, by the SplitMix64 generator's constants."""
+    for salt in salts:
+        keys = keys + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
+        keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        keys = keys ^ (keys >> np.uint64(31))
+    return keys
+
+
+def chances(draws: np.ndarray, *salts: int) -> np.ndarray:
+    """A number in [0, 1) for each row, which is the same in whichever task the row is met."""
+    return (scrambled(draws, *salts) >> np.uint64(11)) * 2.0**-53
 
 
 class Tree(NamedTuple):
-    """Node i sends rows up to ``threshold[i]`` to ``child[i]`` and others to the next node; a leaf keeps them."""
+    """Node i sends rows up to ``threshold[i]`` to ``child[i]`` and others to the node after that; a leaf keeps them.
+
+    ``value`` has a row per output. ``n_rows`` counts the rows that each node learnt from.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
     child: np.ndarray
+    value: np.ndarray
+    n_rows: np.ndarray | None = None
+    gain: np.ndarray | None = None
+
+    def step(self, columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Where ``rows`` go from their ``nodes``; ``columns`` has a row per feature."""
+        values = columns.take(self.feature.take(nodes) * columns.shape[1] + rows)
+        return self.child.take(nodes) + (values > self.threshold.take(nodes))
 
-    def leaves(self, rows: np.ndarray) -> np.ndarray:
-        """The node in which each row ends."""
-        nodes, places = np.zeros(len(rows), np.intp), np.arange(len(rows))
-        while True:
-            moved = self.child[nodes] + (rows[places, self.feature[nodes]] > self.threshold[nodes])
-            if np.array_equal(moved, nodes):
-                return nodes
+    def leaves(self, columns: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The node in which each of the ``rows`` ends, by default of all."""
+        rows = np.arange(columns.shape[1]) if rows is None else rows
+        nodes = np.zeros(len(rows), np.intp)
+        while not np.array_equal(moved := self.step(columns, rows, nodes), nodes):
             nodes = moved
+        return nodes
+
+    def predict(self, columns: np.ndarray) -> np.ndarray:
+        """The values of the rows' leaves, with a row per output."""
+        return self.value.take(self.leaves(columns), axis=1)
+
+    def unbinned(self, limits: np.ndarray) -> Tree:
+        """A tree over bins as the same tree over the features themselves."""
+        bins = np.minimum(self.threshold, limits.shape[1] - 1).astype(np.intp)
+        return self._replace(threshold=limits[self.feature, bins])
 
+    def to_record(self, **keys: int) -> dict:
+        """The ``keys`` and the ``TREE_COLUMNS``."""
+        return {**keys, **self._asdict(), "value": self.value.ravel()}
 
-def _borders(ordered: np.ndarray, count: int) -> np.ndarray:
-    """Points halfway between the values at evenly spaced ranks and the next larger values."""
-    lower = ordered[np.arange(1, count + 1) * len(ordered) // (count + 1)]
-    return lower / 2 + ordered.take(np.searchsorted(ordered, lower, side="right"), mode="clip") / 2
 
+def read_trees(table: pa.Table) -> Iterator[Tree]:
+    """The inverse of :meth:`Tree.to_record`. The counts and gains may be left out."""
+    for arrays in zip(*(table[name].to_numpy() for name in Tree._fields if name in table.column_names)):
+        tree = Tree(*arrays)
+        yield tree._replace(value=tree.value.reshape(-1, len(tree.child)))
 
-class SortedColumns(NamedTuple):
-    """Per feature: the candidate ``borders``, each row's bin among them, and the ``order`` of the rows by bin."""
 
-    borders: np.ndarray
+class Lesson(NamedTuple):
+    """The ``rows`` of a matrix of ``bins`` that a tree learns from, with a row of curvatures and then of gradients."""
+
     bins: np.ndarray
-    order: np.ndarray
+    rows: np.ndarray
+    terms: np.ndarray
+
+
+class Histogram(NamedTuple):
+    """The occupied ``cells``, ordered by node, feature and bin, with their numbers of rows and then summed terms."""
+
+    cells: np.ndarray
+    sums: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray, n_borders: int) -> SortedColumns:
-        """Bin the columns of a non-empty matrix."""
-        borders = np.array([_borders(np.sort(values), n_borders) for values in rows.T])
-        bins = np.array([np.searchsorted(own, values) for own, values in zip(borders, rows.T)], np.uint16)
-        return cls(borders, bins, bins.argsort(axis=1, kind="stable").astype(np.int32))
-
-
-def _best_splits(
-    order: np.ndarray, bins: np.ndarray, terms: np.ndarray, sizes: np.ndarray, min_leaf: int, halving: Generator | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The gain, feature and bin of each node's best split; ``order`` holds the rows by node and then by bin."""
-    starts, owners = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-    totals = np.add.reduceat(terms[:, order[0]], starts, axis=1)
-    left = terms.take(order, axis=1).cumsum(axis=2) - (totals.cumsum(axis=1) - totals)[:, None, owners]
-
-    def score(sums: np.ndarray) -> np.ndarray:
-        return sum(map(np.square, sums[1:])) / (sums[0] + LEAF_PENALTY)
-
-    ranked = bins.take(order + bins.shape[1] * np.arange(len(bins))[:, None])
-    scores = score(left) + score(totals[:, None, owners] - left)
-    scores[:, :-1] *= ranked[:, :-1] != ranked[:, 1:]
-    if halving:
-        draws = halving.random((len(bins), len(sizes)))
-        scores *= (draws <= np.median(draws, axis=0))[:, owners]
-    taken = 1 + np.arange(len(owners)) - starts[owners]
-    best = scores.max(axis=0) * (np.minimum(taken, sizes[owners] - taken) >= min_leaf)
-    places = np.lexsort((-best, owners))[starts]
-    features = scores[:, places].argmax(axis=0)
-    return best[places] - score(totals) * (1 + 1e-9), features, ranked[features, places]
-
-
-def grow_tree(
-    columns: SortedColumns,
-    features: np.ndarray,
-    is_drawn: np.ndarray,
-    terms: np.ndarray,
-    max_depth: int,
-    min_leaf: int,
-    halving: Generator | None = None,
-) -> Tree:
-    """Split the drawn rows level by level on some ``features``; ``terms`` holds their curvatures, then gradients.
-
-    With ``halving``, each node chooses among a random half of the features.
+    def of(cls, cells: np.ndarray, terms: np.ndarray, size: int) -> Histogram:
+        """Count entries in ``cells`` below ``size``, and sum their ``terms``."""
+        if size <= len(cells):
+            sums = np.array([np.bincount(cells, term, size) for term in (None, *terms)], float)
+            occupied = np.flatnonzero(sums[0])
+            return cls(occupied, sums.take(occupied, axis=1))
+        is_occupied, places = np.zeros(size, bool), np.empty(size, np.int32)
+        is_occupied[cells] = True
+        occupied = np.flatnonzero(is_occupied)
+        places[occupied] = np.arange(len(occupied), dtype=np.int32)
+        cells = places.take(cells).astype(np.intp)
+        return cls(occupied, np.array([np.bincount(cells, term) for term in (None, *terms)], float))
+
+    def plus(self, other: Histogram) -> Histogram:
+        """The histogram of the rows of both."""
+        cells = np.concatenate([self.cells, other.cells])
+        both = Histogram.of(cells, np.hstack([self.sums, other.sums]), cells.max() + 1)
+        return Histogram(both.cells, both.sums[1:])
+
+
+class Splits(NamedTuple):
+    """For each open node its best split so far, with the sums of its ``left`` side and of its ``whole``."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    whole: np.ndarray
+
+    def or_better(self, later: Splits) -> Splits:
+        """The better of two for each node, the earlier on ties."""
+        return Splits(*(np.where(later.gain > self.gain, theirs, ours) for ours, theirs in zip(self, later)))
+
+
+class Rules(NamedTuple):
+    """The limits of a tree. A split chooses among ``n_drawn`` features, which are drawn ``per_node`` or per level."""
+
+    n_bins: int
+    max_depth: int
+    min_leaf: int
+    n_drawn: int
+    per_node: bool = False
+    max_leaves: int | None = None
+    min_gain: float = 0.0
+    penalty: float = 0.0
+
+    def score(self, sums: np.ndarray) -> np.ndarray:
+        """How much a Newton step on each of some nodes would gain."""
+        return sum(map(np.square, sums[2:])) / (sums[1] + (self.penalty or np.finfo(float).tiny))
+
+
+class Sapling:
+    """A growing tree over some ``features`` in random order. Its ``open`` nodes are split together.
+
+    A node's draw of features follows from the seed and its path alone, so a branch grows alike wherever it is grown.
     """
-    groups = np.array_split(features, min(len(features), 1 + len(features) * len(is_drawn) // CELLS_PER_STEP))
-    orders, bins = [columns.order[group] for group in groups], [columns.bins[group] for group in groups]
-    rows, levels, first, width = np.flatnonzero(is_drawn), [], 0, 1
-    slots = np.zeros(len(rows), np.intp)
-    while width:
-        sizes = np.bincount(slots, minlength=width)
-        is_open = (sizes >= 2 * min_leaf) & (len(levels) < max_depth)
-        gain, feature, border = np.zeros(width), np.zeros(width, np.intp), np.zeros(width, np.intp)
-        if is_open.any():
-            nodes = np.flatnonzero(is_open)
-            homes = np.full(len(is_drawn), width, np.min_scalar_type(width))
-            homes[rows] = np.where(is_open[slots], slots, width)
-            for place, (group, order) in enumerate(zip(groups, orders)):
-                regrouped = homes.take(order).argsort(axis=1, kind="stable")[:, : sizes[nodes].sum()]
-                orders[place] = order.take(regrouped + order.shape[1] * np.arange(len(order))[:, None])
-                gains, chosen, cuts = _best_splits(orders[place], bins[place], terms, sizes[nodes], min_leaf, halving)
-                better = gains > gain[nodes]
-                for known, found in ((gain, gains), (feature, group[chosen]), (border, cuts)):
-                    known[nodes[better]] = found[better]
-        splits = gain > 0
-        lefts = 2 * (np.cumsum(splits) - 1)
-        threshold = np.where(splits, columns.borders[feature, border], np.inf)
-        levels.append((feature, threshold, first + np.where(splits, width + lefts, np.arange(width))))
-        rows, slots = rows[splits[slots]], slots[splits[slots]]
-        slots = lefts[slots] + (columns.bins[feature[slots], rows] > border[slots])
-        first, width = first + width, 2 * int(splits.sum())
-    return Tree(*map(np.concatenate, zip(*levels)))
+
+    def __init__(self, rules: Rules, features: np.ndarray, outputs: int, seed: int):
+        self.rules, self.features = rules, features
+        self.tree = Tree(np.zeros(1, np.intp), np.full(1, np.inf), np.zeros(1, np.intp), None, None, np.zeros(1))
+        self.sums, self.depths, self.seeds = np.zeros((2 + outputs, 1)), np.zeros(1, int), np.array([seed], np.uint64)
+        self.open = np.zeros(1, np.intp)
+
+    def _drawn(self) -> np.ndarray:
+        """The candidate features: a row for each open node, or one for all of them."""
+        own = self.seeds[self.open] if self.rules.per_node else scrambled(self.seeds[:1], int(self.depths[-1]))
+        starts = (own % np.uint64(len(self.features))).astype(np.intp)
+        return self.features.take(starts[:, None] + np.arange(self.rules.n_drawn), mode="wrap")
+
+    def histograms(self, lesson: Lesson, nodes: np.ndarray, width: int) -> Iterator[tuple[int, Histogram]]:
+        """For rows in these ``nodes``, the histogram of each ``width`` candidate features, after the first's place."""
+        slots = np.full(len(self.depths), -1)
+        slots[self.open] = np.arange(len(self.open))
+        if not len(inside := np.flatnonzero(slots.take(nodes) >= 0)):
+            return
+        rows, slots, drawn, n_bins = lesson.rows[inside], slots.take(nodes[inside]), self._drawn(), self.rules.n_bins
+        terms = np.tile(lesson.terms.take(inside, axis=1), min(width, drawn.shape[1]))
+        for first in range(0, drawn.shape[1], width):
+            features = drawn[:, first : first + width].T
+            if self.rules.per_node:
+                bins = lesson.bins.take((features * lesson.bins.shape[1]).take(slots, axis=1) + rows)
+            else:
+                bins = lesson.bins[features[:, 0]].take(rows, axis=1)
+            cells = slots * (len(features) * n_bins) + n_bins * np.arange(len(features))[:, None]
+            cells += bins
+            yield first, Histogram.of(cells.ravel(), terms[:, : cells.size], len(self.open) * len(features) * n_bins)
+
+    def best_splits(self, first: int, width: int, histogram: Histogram) -> Splits:
+        """Each open node's best split in one of the :meth:`histograms`, once that covers all rows."""
+        (cells, sums), rules = histogram, self.rules
+        width = min(width, rules.n_drawn - first)
+        bounds = cells.searchsorted(rules.n_bins * np.arange(len(self.open) * width + 1))
+        totals = np.add.reduceat(sums, bounds[:-1], axis=1)
+        left = sums.copy()
+        left[:, bounds[1:-1]] -= totals[:, :-1]
+        left.cumsum(axis=1, out=left)
+        right = totals.repeat(bounds[1:] - bounds[:-1], axis=1)
+        right -= left
+        scores = (rules.score(left) + rules.score(right)) * (np.minimum(left[0], right[0]) >= rules.min_leaf)
+
+        starts, whole = bounds[:-1:width], totals[:, ::width]
+        best = np.maximum.reduceat(scores, starts)
+        winners = np.flatnonzero(scores == best.repeat(bounds[width::width] - starts))
+        chosen = winners[winners.searchsorted(starts)]
+        gain = best - rules.score(whole)
+        gain[gain <= np.maximum(rules.min_gain, RELATIVE_NOISE * best)] = 0
+        feature = np.take_along_axis(self._drawn(), (first + cells[chosen] // rules.n_bins % width)[:, None], axis=1)
+        # Bins that the node does not occupy are shared out between its sides.
+        threshold = (cells[chosen] + cells.take(chosen + 1, mode="clip") - 1) // 2 % rules.n_bins
+        return Splits(gain, feature[:, 0], threshold, left[:, chosen], whole)
+
+    def split(self, candidates: Iterable[Splits]) -> None:
+        """Split the open nodes by the best of their ``candidates``, and open the children that may be split again."""
+        if not (candidates := list(candidates)):
+            self.open = self.open[:0]
+            return
+        best, size, tree = reduce(Splits.or_better, candidates), len(self.depths), self.tree
+        room = None if self.rules.max_leaves is None else self.rules.max_leaves - (size + 1) // 2
+        chosen = np.sort(np.argsort(-best.gain, kind="stable")[: np.count_nonzero(best.gain)][:room])
+        parents, children = self.open[chosen], np.arange(size, size + 2 * len(chosen))
+        self.sums[:, self.open] = best.whole
+        tree.feature[parents], tree.threshold[parents] = best.feature[chosen], best.threshold[chosen]
+        tree.child[parents], tree.gain[parents] = children[::2], best.gain[chosen]
+
+        def extended(old: np.ndarray, left: np.ndarray | float, right: np.ndarray | float) -> np.ndarray:
+            new = np.empty((*old.shape[:-1], size + len(children)), old.dtype)
+            new[..., :size], new[..., size::2], new[..., size + 1 :: 2] = old, left, right
+            return new
+
+        self.tree = tree._replace(
+            feature=extended(tree.feature, 0, 0),
+            threshold=extended(tree.threshold, np.inf, np.inf),
+            child=np.concatenate([tree.child, children]),
+            gain=extended(tree.gain, 0, 0),
+        )
+        self.sums = extended(self.sums, best.left[:, chosen], (best.whole - best.left)[:, chosen])
+        self.depths = extended(self.depths, *[self.depths[parents] + 1] * 2)
+        if self.rules.per_node:
+            self.seeds = extended(self.seeds, *(scrambled(self.seeds[parents], side) for side in range(2)))
+        is_divisible = self.sums[0, size:] >= 2 * self.rules.min_leaf
+        self.open = children[is_divisible & (self.depths[size:] < self.rules.max_depth)]
+
+    def grow(self, lesson: Lesson) -> None:
+        """Finish the open nodes, given all of their rows."""
+        nodes = self.tree.leaves(lesson.bins, lesson.rows)
+        while len(self.open):
+            width = max(1, VALUES_PER_STEP // max(1, int(self.sums[0, self.open].sum()) or len(nodes)))
+            self.split(self.best_splits(first, width, own) for first, own in self.histograms(lesson, nodes, width))
+            nodes = self.tree.step(lesson.bins, lesson.rows, nodes)
+
+    def finished(self, rate: float = 1.0) -> Tree:
+        """The tree, with ``rate`` times the Newton step as each node's value."""
+        value = rate * self.sums[2:] / (self.sums[1] + (self.rules.penalty or np.finfo(float).tiny))
+        return self.tree._replace(value=value, n_rows=self.sums[0].astype(np.int64))
+
+
+def stump(value: Sequence[float], n_rows: int) -> Tree:
+    """A tree that is one leaf."""
+    root = np.zeros(1, np.intp)
+    return Tree(root, np.full(1, np.inf), root, np.array(value, float)[:, None], np.array([n_rows]), np.zeros(1))

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import product
+from threading import Lock
+
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import feature_array, literal
-from featuremill.functions.values import map_values
-from featuremill.models.bagging import fit_large_forest
-from featuremill.models.boosting import Booster, fit_booster
+from featuremill.models.bagging import fit_forests
+from featuremill.models.binning import Borders, bins_of, fit_borders, quantise
+from featuremill.models.blocks import BINS, DRAW, LEARN, PREDICT, ROW_ID, VALIDATE, Fit, Goal, pack_blocks
+from featuremill.models.boosting import Booster, boost_and_predict, fit_boosters
 from featuremill.models.settings import Boosting, Forest, LargeForest, TreeSettings
+from featuremill.models.tree_table import TreeTable
+from featuremill.operators.joins import append_tables
+from featuremill.operators.matrices import to_matrix
 from featuremill.operators.scaling import Scaler, minmax_scale
-from featuremill.runtime import lay_out_for_fitting
+from featuremill.runtime import MAX_ROWS_PER_TASK, checkpoint, concurrently, lay_out_for_fitting
 from featuremill.sources.model_folders import load_model, save_model
+from featuremill.sources.tables import local_table
 
 VECTOR = "_features"
 IS_VALID = "_is_valid"
@@ -29,7 +38,7 @@ MAX_CLASSES = 100
 # MLlib numbers the nodes of a tree with 32 bits.
 MAX_FOREST_DEPTH = 30
 
-# A boosting task holds its partition in memory, at about 30 bytes per value.
+# Wide rows come in smaller partitions, of so many feature values at most.
 MAX_VALUES_PER_TASK = 1 << 23
 
 
@@ -37,16 +46,39 @@ def _vectorised(df: DataFrame, features: Sequence[str], scaler: Scaler | None) -
     values = feature_array(df, features)
     if scaler is not None:
         values = F.array(*map(F.expr, scaler.expressions().values()))
-    return df.withColumn(VECTOR, array_to_vector(values))
+    return df.withColumn(VECTOR, values)
+
+
+def _for_mllib(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(VECTOR, array_to_vector(VECTOR))
+
+
+class SharedBins:
+    """Rows with their features in bins. They are binned when the first fit asks for them, and only then."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys, self._rows, self._lock, self._binned = keys, rows, Lock(), None
+
+    def get(self) -> tuple[DataFrame, Borders]:
+        """The checkpointed rows and their borders, which validation rows do not shape."""
+        with self._lock:
+            if self._binned is None:
+                vector, draw = F.col(VECTOR), F.xxhash64(*self.keys)
+                borders = fit_borders(self._rows.where(~F.col(IS_VALID)), vector, draw)
+                binned = self._rows.withColumns({DRAW: draw, BINS: quantise(vector, borders.limits)}).drop(VECTOR)
+                self._binned = checkpoint(binned.withColumn(ROW_ID, F.monotonically_increasing_id())), borders
+            return self._binned
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Feature vectors that are assembled and checkpointed once, and then shared by any number of fits."""
+    """Feature vectors that are assembled, checkpointed and binned once, and then shared by any number of fits."""
 
     rows: DataFrame
     features: list[str]
-    scaler: Scaler | None = None
+    scaler: Scaler | None
+    bins: SharedBins
+    changes: Sequence[Callable[[DataFrame], DataFrame]] = ()
 
     @classmethod
     def of(
@@ -67,29 +99,43 @@ class TrainingSet:
         scaler = minmax_scale(marked.where(~F.col(IS_VALID)), features) if scale else None
         rows = _vectorised(marked, features, scaler).select(*keys, *keep, IS_VALID, VECTOR)
         size, width = df.agg(F.count("*"), F.max(F.size(feature_array(df, features)))).first()
-        most = MAX_VALUES_PER_TASK // (width or 1)
-        return cls(lay_out_for_fitting(rows, keys, size, max_rows_per_task=most), list(features), scaler)
+        most = min(MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK // (width or 1))
+        laid_out = lay_out_for_fitting(rows, keys, size, max_rows_per_task=most)
+        return cls(laid_out, list(features), scaler, SharedBins(laid_out, keys))
 
-    def examples(self, label: Column, weight: Column, offset: Column) -> DataFrame:
-        """The rows in the form that boosting takes."""
-        values = [vector_to_array(VECTOR), label, weight.cast("double"), IS_VALID, offset]
-        return self.rows.select(*values).toDF("vector", "label", "weight", "valid", "offset")
+    def changed(self, change: Callable[[DataFrame], DataFrame]) -> TrainingSet:
+        """The same set, and the same bins, after a ``change`` that does not touch the features."""
+        return replace(self, rows=change(self.rows), changes=(*self.changes, change))
 
     def where(self, condition: Column | str) -> TrainingSet:
         """The same set with fewer rows."""
-        return replace(self, rows=self.rows.where(condition))
+        return self.changed(lambda rows: rows.where(condition))
+
+    def without_validation(self) -> TrainingSet:
+        """The same set with the validation rows learnt from like the others."""
+        return self.changed(lambda rows: rows.withColumn(IS_VALID, F.lit(False)))
 
     def narrowed(self, features: Sequence[str]) -> TrainingSet:
         """The same set with only some of its single-valued features."""
-        places = [self.features.index(name) for name in features]
-        sliced = VectorSlicer(inputCol=VECTOR, outputCol="_sliced", indices=places).transform(self.rows)
-        rows = sliced.drop(VECTOR).withColumnRenamed("_sliced", VECTOR)
-        return TrainingSet(rows, list(features), self.scaler and self.scaler.narrowed(features))
+        kept = ", ".join(f"{VECTOR}[{self.features.index(name)}]" for name in features)
+        rows, scaler = self.rows.withColumn(VECTOR, F.expr(f"array({kept})")), self.scaler
+        return TrainingSet(rows, list(features), scaler and scaler.narrowed(features), SharedBins(rows, self.bins.keys))
+
+    def binned(self) -> DataFrame:
+        """The rows with their ``BINS`` in place of their features."""
+        return reduce(DataFrame.transform, self.changes, self.bins.get()[0])
+
+    def plan(self, settings: TreeSettings, label: Column, offset: Column, **goal) -> Fit:
+        """A fit on the binned rows, under as many of the shared borders as the ``settings`` ask for."""
+        shared = self.bins.get()[1]
+        limits = shared.thinned(settings.n_bins - 1).limits
+        role = F.when(F.col(IS_VALID), VALIDATE).otherwise(LEARN)
+        return Fit(Goal(settings, lookup=bins_of(limits, shared.limits), **goal), limits, label, role, offset)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Fitted trees with everything needed to score a table.
+    """Fitted trees with everything needed to score a table, and the ``settings`` that they were fitted with.
 
     A regressor has no ``classes`` and adds ``predicted``. A classifier adds ``probs`` in the order of ``classes``,
     with 0 for those that it was not ``trained`` on, and null if it saw no rows at all. A freshly fitted booster has its
@@ -98,50 +144,63 @@ class TreeModel:
 
     features: list[str]
     scaler: Scaler | None
-    member: Model | Booster | None
+    member: Model | Booster | TreeTable | None
     classes: list[int] | None = None
     trained: list[int] | None = None
-    adds_votes: bool = False
+    settings: dict = field(default_factory=dict)
     curve: Sequence[dict] = ()
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Score a table that has the feature columns, in any order."""
+        """Score a table that has the feature columns, in any order. All but large forests score streams too."""
         return self.transform_vectors(_vectorised(df, self.features, self.scaler))
 
     def transform_vectors(self, rows: DataFrame) -> DataFrame:
         """Score rows of a :class:`TrainingSet`."""
-        is_boosted = isinstance(self.member, Booster)
-        if self.classes is None and is_boosted:
-            return rows.withColumn("predicted", self.member.score(vector_to_array(VECTOR))[0]).drop(VECTOR)
+        if self.classes is None and isinstance(self.member, Booster):
+            return rows.withColumn("predicted", self.member.score(F.col(VECTOR))[0]).drop(VECTOR)
         if self.classes is None:
-            return self.member.transform(rows).drop(VECTOR)
-        if is_boosted:
-            votes = self.member.score(vector_to_array(VECTOR), as_probabilities=not self.adds_votes)
-            rows = rows.withColumn("_votes", votes)
+            return self.member.transform(_for_mllib(rows)).drop(VECTOR)
+        if isinstance(self.member, Booster):
+            rows = rows.withColumn("_votes", self.member.score(F.col(VECTOR), as_probabilities=True))
+        elif isinstance(self.member, TreeTable):
+            rows = self.member.with_votes(rows, F.col(VECTOR), "_votes")
         elif self.member is None:
             rows = rows.withColumn("_votes", F.lit([1.0]))
         else:
-            rows = self.member.transform(rows).withColumn("_votes", vector_to_array("_votes"))
-        shares = {label: F.least(F.col("_votes")[place], F.lit(1.0)) for place, label in enumerate(self.trained)}
-        probs = F.array(*(shares.get(label, F.lit(0.0)) for label in self.classes)) if shares else F.lit(None)
-        return rows.withColumn("probs", probs.cast("array<double>")).drop(VECTOR, "_votes")
+            rows = self.member.transform(_for_mllib(rows)).withColumn("_votes", vector_to_array("_votes"))
+        return rows.withColumn("probs", _shares("_votes", self.trained, self.classes)).drop(VECTOR, "_votes")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the trees with their feature names, scaling and classes."""
-        scaler = self.scaler and asdict(self.scaler)
-        details = {"features": self.features, "scaler": scaler, "classes": self.classes, "trained": self.trained}
-        part = self.member.to_table(spark) if isinstance(self.member, Booster) else self.member
-        save_model(spark, folder, [] if part is None else [part], adds_votes=self.adds_votes, **details)
+        """Store the trees with their feature names, scaling, classes and settings."""
+        details = {name: getattr(self, name) for name in ("features", "classes", "trained", "settings")}
+        parts = [self.member.to_table(spark) if isinstance(self.member, Booster) else self.member]
+        if isinstance(self.member, TreeTable):
+            limits = [{"feature": no, "limits": own} for no, own in enumerate(self.member.limits)]
+            parts = [self.member.pieces, local_table(spark, limits, "feature int, limits array<double>").coalesce(1)]
+            details["waves"] = self.member.waves
+        save_model(spark, folder, parts if self.member else [], scaler=self.scaler and asdict(self.scaler), **details)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
-        """Read what :meth:`save` stored."""
+        """Read what :meth:`save` stored. A large forest stays in its table."""
         parts, details = load_model(spark, folder)
-        member = next((Booster.from_table(part) if isinstance(part, DataFrame) else part for part in parts), None)
-        scaler = details.pop("scaler")
+        member, scaler = next(iter(parts), None), details.pop("scaler")
+        if "waves" in details:
+            limits = to_matrix(parts[1].toArrow().sort_by("feature")["limits"])
+            member = TreeTable(member, len(details["trained"]), details.pop("waves"), limits)
+        elif isinstance(member, DataFrame):
+            member = Booster.from_table(member)
         return cls(member=member, scaler=scaler and Scaler(**scaler), **details)
 
 
+def _shares(votes: str, trained: Sequence[int], classes: Sequence[int]) -> Column:
+    """Each class's share of the ``votes`` for the ``trained`` ones; without any votes, those share equally."""
+    total = " + ".join(f"{votes}[{place}]" for place in range(len(trained)))
+    share = f"coalesce(try_divide({votes}[{{}}], {total}), 1 / {len(trained)})"
+    shares = ", ".join(share.format(trained.index(label)) if label in trained else "0D" for label in classes)
+    return F.expr(f"array({shares})" if trained else "NULL").cast("array<double>")
+
+
 def class_index(label: str, classes: Sequence[int]) -> Column:
     """The zero-based place of the ``label`` column's value among ``classes``, or -1."""
     return (F.array_position(literal(list(classes), "array<bigint>"), F.col(label)) - 1).cast("int")
@@ -159,50 +218,142 @@ def _forest_params(settings: Forest) -> dict:
     }
 
 
-def _balancing(label: str, counts: Mapping[int, int]) -> Column:
+def _census(data: TrainingSet, label: str, classes: Sequence[int] | None, folds: int = 1) -> list[Row]:
+    """The ``count`` of the rows to learn from, by ``label`` and, if there are several, by ``fold``."""
+    is_known = F.col(label).isNotNull() if classes is None else F.col(label).isin(*classes)
+    groups = [F.col(label).alias("label"), (F.col("fold") if folds > 1 else F.lit(0)).alias("fold")]
+    census = data.rows.where(is_known & ~F.col(IS_VALID)).groupBy(*groups).count().take(MAX_CLASSES * folds + 1)
+    if len({row.label for row in census}) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    return census
+
+
+def _class_counts(census: Sequence[Row], held_out: int | None = None) -> Counter[int]:
+    return sum((Counter({label: count}) for label, fold, count in census if fold != held_out), Counter())
+
+
+def _class_weights(counts: Mapping[int, int], settings: TreeSettings) -> list[float]:
     even_share = sum(counts.values()) / len(counts)
-    return map_values(F.col(label), {value: even_share / count for value, count in counts.items()})
+    weights = [even_share / counts[label] if settings.balanced else 1.0 for label in sorted(counts)]
+    if len(weights) == 2 and isinstance(settings, Boosting):
+        weights[1] *= settings.positive_weight
+    return weights
+
+
+def plan_classifier(data: TrainingSet, label: str, counts: Mapping[int, int], settings: TreeSettings) -> Fit:
+    """A fit to the classes of ``label``, of which there are ``counts`` rows to learn from."""
+    weights, trained = _class_weights(counts, settings), sorted(counts)
+    magnitude = float(np.dot(weights, [counts[own] for own in trained]))
+    goal = {"class_weights": weights, "n_rows": sum(counts.values()), "magnitude": magnitude}
+    return data.plan(settings, class_index(label, trained), F.lit(0.0), **goal)
+
+
+def _fit_mllib_classifier(data: TrainingSet, label: str, counts: Mapping[int, int], settings: Forest) -> Model:
+    target = class_index(label, sorted(counts))
+    weight = literal(_class_weights(counts, settings), "array<double>")[target]
+    examples = data.rows.where(~F.col(IS_VALID)).select(VECTOR, target.alias("label"), weight.alias("weight"))
+    forest = RandomForestClassifier(**_forest_params(settings), weightCol="weight", probabilityCol="_votes")
+    return forest.fit(_for_mllib(examples)).setPredictionCol("").setRawPredictionCol("")
+
+
+def fit_classifiers(
+    data: TrainingSet, label: str, candidates: Sequence[TreeSettings], classes: Sequence[int] | None = None
+) -> list[TreeModel]:
+    """Fit trees to an integer ``label`` under several settings of one kind, in shared passes.
+
+    Null labels are skipped. ``classes`` defaults to the labels that occur.
+    """
+    counts = _class_counts(_census(data, label, classes))
+    trained = sorted(counts)
+    known = data.where(F.col(label).isin(trained))
+    if len(trained) < 2:
+        fitted = [(None, ())] * len(candidates)
+    elif isinstance(candidates[0], Forest):
+        fitted = [(_fit_mllib_classifier(known, label, counts, settings), ()) for settings in candidates]
+    else:
+        fits = [plan_classifier(known, label, counts, settings) for settings in candidates]
+        if isinstance(candidates[0], LargeForest):
+            fitted = [(forest, ()) for forest in fit_forests(known.binned(), fits)]
+        else:
+            fitted = fit_boosters(known.binned(), fits)
+    named = trained if classes is None else list(classes)
+    return [
+        TreeModel(data.features, data.scaler, member, named, trained, asdict(settings), curve)
+        for settings, (member, curve) in zip(candidates, fitted)
+    ]
 
 
 def fit_classifier(
     data: TrainingSet, label: str, settings: TreeSettings, classes: Sequence[int] | None = None
 ) -> TreeModel:
-    """Fit trees to an integer ``label``, skipping nulls. ``classes`` defaults to the labels that occur."""
-    rows = data.rows.where(F.col(label).isNotNull() if classes is None else F.col(label).isin(*classes))
-    census = rows.groupBy(label, IS_VALID).count().orderBy(label).take(2 * MAX_CLASSES + 1)
-    if len({row[label] for row in census}) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    counts = {value: count for value, is_valid, count in census if not is_valid}
-    trained = sorted(counts)
-    model = TreeModel(data.features, data.scaler, None, trained if classes is None else list(classes), trained)
-    if len(trained) < 2:
-        return model
-
-    known = data.where(F.col(label).isin(*trained))
-    target = class_index(label, trained)
-    weight = _balancing(label, counts) if settings.balanced else F.lit(1.0)
-    if isinstance(settings, Forest):
-        examples = known.rows.where(~F.col(IS_VALID)).select(VECTOR, target.alias("label"), weight.alias("weight"))
-        forest = RandomForestClassifier(**_forest_params(settings), weightCol="weight", probabilityCol="_votes")
-        return replace(model, member=forest.fit(examples).setPredictionCol("").setRawPredictionCol(""))
-    if isinstance(settings, LargeForest):
-        forest = fit_large_forest(known.examples(target, weight, F.lit(0.0)), len(trained), settings)
-        return replace(model, member=forest, adds_votes=True)
-    is_binary = len(trained) == 2
-    if is_binary:
-        weight *= F.when(target == 1, settings.positive_weight).otherwise(1.0)
-    booster, curve = fit_booster(known.examples(target, weight, F.lit(0.0)), 1 if is_binary else len(trained), settings)
-    return replace(model, member=booster, curve=curve)
+    """:func:`fit_classifiers` for one set of ``settings``."""
+    return fit_classifiers(data, label, [settings], classes)[0]
+
+
+def _held_out_votes(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    if isinstance(fits[0].goal.settings, Boosting):
+        return boost_and_predict(rows, fits)
+    forests = fit_forests(rows, fits)
+
+    def votes(no: int) -> DataFrame:
+        blocks = pack_blocks(rows.where(fits[no].role == PREDICT), F.col(BINS))
+        return checkpoint(forests[no].votes(blocks, fits[no].goal.own_bins).withColumn("fit", F.lit(no)))
+
+    return append_tables(concurrently(rows.sparkSession, votes, range(len(fits))))
+
+
+def cross_validate(
+    data: TrainingSet, label: str, classes: Sequence[int], candidates: Sequence[TreeSettings], folds: int
+) -> DataFrame:
+    """Each row of the ``classes`` once per ``trial``, with ``probs`` from a model that never saw the row's ``fold``.
+
+    All trials and folds share their passes over the binned rows. Only MLlib's forests, and folds that do not have
+    the same classes to learn, are fitted one by one.
+    """
+    data, tasks = data.where(F.col(label).isin(*classes)), list(product(range(len(candidates)), range(folds)))
+    census = _census(data, label, classes, folds)
+    counts = [_class_counts(census, fold) for fold in range(folds)]
+    trained = sorted(_class_counts(census))
+
+    def alone(task: tuple[int, int]) -> DataFrame:
+        trial, fold = task
+        model = fit_classifier(data.where(F.col("fold") != fold), label, candidates[trial], classes)
+        scored = model.transform_vectors(data.rows.where(F.col("fold") == fold))
+        return checkpoint(scored.drop(IS_VALID).withColumn("trial", F.lit(trial)))
+
+    def planned(trial: int, fold: int) -> Fit:
+        fit = plan_classifier(data, label, counts[fold], candidates[trial])
+        return fit._replace(role=F.when(F.col("fold") == fold, PREDICT).when(fit.label >= 0, fit.role))
+
+    if isinstance(candidates[0], Forest) or min(map(len, counts)) < max(2, len(trained)):
+        return append_tables(concurrently(data.rows.sparkSession, alone, tasks))
+    rows = data.binned()
+    votes = _held_out_votes(rows, [planned(*task) for task in tasks])
+    probs = _shares("votes", trained, classes).alias("probs")
+    scores = votes.select(ROW_ID, probs, F.expr(f"int(fit DIV {folds}) AS trial"))
+    return checkpoint(rows.join(scores, ROW_ID).drop(ROW_ID, DRAW, BINS, IS_VALID))
+
+
+def boost_regressors(
+    data: TrainingSet, label: str, candidates: Sequence[Boosting], keeps_trees: bool = True
+) -> list[TreeModel]:
+    """Boost a finite numeric ``label`` from its mean under squared error, for several settings in shared passes."""
+    rows, target = data.binned(), F.col(label).cast("double")
+    size, mean, deviation = rows.where(~F.col(IS_VALID)).agg(F.count("*"), F.avg(target), F.stddev_pop(target)).first()
+    if not size:
+        raise ValueError("trees need training rows")
+    goal = {"class_weights": [], "n_rows": size, "magnitude": size * deviation, "base": mean}
+    fitted = fit_boosters(rows, [data.plan(own, target, F.lit(mean), **goal) for own in candidates], keeps_trees)
+    return [
+        TreeModel(data.features, data.scaler, booster, settings=asdict(settings), curve=curve)
+        for settings, (booster, curve) in zip(candidates, fitted)
+    ]
 
 
 def fit_regressor(data: TrainingSet, label: str, settings: Forest | Boosting) -> TreeModel:
     """Fit trees to a finite numeric ``label`` under squared error."""
-    target = F.col(label).cast("double")
-    fitting = data.rows.where(~F.col(IS_VALID))
-    if isinstance(settings, Forest):
-        forest = RandomForestRegressor(**_forest_params(settings), predictionCol="predicted")
-        return TreeModel(data.features, data.scaler, forest.fit(fitting.withColumn("label", target)))
-    mean = fitting.agg(F.avg(target)).first()[0] or 0.0
-    booster, curve = fit_booster(data.examples(target, F.lit(1.0), F.lit(mean)), 1, settings)
-    from_zero = replace(booster, values=[booster.values[0] + mean, *booster.values[1:]])
-    return TreeModel(data.features, data.scaler, from_zero, curve=curve)
+    if isinstance(settings, Boosting):
+        return boost_regressors(data, label, [settings])[0]
+    examples = _for_mllib(data.rows.where(~F.col(IS_VALID))).withColumn("label", F.col(label).cast("double"))
+    forest = RandomForestRegressor(**_forest_params(settings), predictionCol="predicted").fit(examples)
+    return TreeModel(data.features, data.scaler, forest, settings=asdict(settings))

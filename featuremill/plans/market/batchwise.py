@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuremill.models.incremental import fit_next_stage, staged_log_odds
+from featuremill.models.incremental import add_log_odds, fit_next_stage, save_stage
 from featuremill.models.settings import Boosting
-from featuremill.models.trees import TreeModel
 from featuremill.operators.ordering import with_batch_number
 from featuremill.operators.splits import SEED, seeded_draw
 from featuremill.plans.market.panel import IS_LABELLED, read_panel, with_row_features
 from featuremill.plans.market.surge import SURGE_BOOSTING
-from featuremill.runtime import checkpoint, concurrently, scratch_folder
+from featuremill.runtime import checkpoint, scratch_folder
 from featuremill.sources.keyed_table import KeyedTable
 from featuremill.sources.schemas import DOUBLE, LONG, struct
 from featuremill.sources.tables import write_table
@@ -35,18 +35,15 @@ BATCH_FIGURES = {
 LEDGER = struct(batch_no=LONG, **dict.fromkeys(BATCH_FIGURES, LONG), f1=DOUBLE)
 
 
-def _stage_folder(model_dir: str, batch_no: int) -> str:
-    return f"{model_dir}/stage-{batch_no:06d}"
-
-
 def _ledger(spark: SparkSession, model_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{model_dir}/batches", LEDGER, ["batch_no"])
+    return KeyedTable(spark, f"{model_dir}/batches", LEDGER, ["batch_no"], buckets=1)
 
 
-def load_stages(spark: SparkSession, model_dir: str) -> list[TreeModel]:
-    """The model after its last finished batch, as stages for ``staged_log_odds``."""
-    finished = range(_ledger(spark, model_dir).read().count())
-    return concurrently(spark, lambda batch_no: TreeModel.load(spark, _stage_folder(model_dir, batch_no)), finished)
+def score_with_stages(panel: DataFrame, model_dir: str, stages: int | None = None) -> DataFrame:
+    """A cleaned panel with its features and the ``log_odds`` of a surge after some ``stages``, by default all."""
+    finished = _ledger(panel.sparkSession, model_dir).read().count()
+    rows = with_row_features(panel)[0].withColumn("log_odds", F.lit(0.0))
+    return add_log_odds(rows, model_dir, range(finished)[:stages])
 
 
 def _pending_batches(labelled: DataFrame, first_batch_no: int, batch_rows: int) -> DataFrame:
@@ -69,22 +66,20 @@ def train_in_batches(
     """
     spark = panel.sparkSession
     ledger = _ledger(spark, model_dir)
-    stages = load_stages(spark, model_dir)
+    finished, last_row_no = ledger.read().agg(F.count("*"), F.max("last_row_no")).first()
     unseen = panel.where(IS_LABELLED)
-    if stages:
-        unseen = unseen.where(F.col("row_no") > ledger.read().agg(F.max("last_row_no")).first()[0])
-    pending, features = with_row_features(_pending_batches(unseen, len(stages), batch_rows))
+    if finished:
+        unseen = unseen.where(F.col("row_no") > last_row_no)
+    pending, features = with_row_features(_pending_batches(unseen, finished, batch_rows))
 
-    for _ in range(0, pending.count(), batch_rows):
-        batch_no = len(stages)
-        own = pending.where(F.col("batch_no") == batch_no)
+    for batch_no in range(finished, finished + math.ceil(pending.count() / batch_rows)):
+        own = pending.where(F.col("batch_no") == batch_no).withColumn("log_odds", F.lit(0.0))
         # The earlier trees judge a batch once; fitting and validation both build on that.
-        batch = checkpoint(own.withColumn("log_odds", staged_log_odds(stages, own)))
-        folder = _stage_folder(model_dir, batch_no)
-        fit_next_stage(batch.where("NOT is_valid"), ["row_no"], features, "surge", settings).save(spark, folder)
-        stages.append(TreeModel.load(spark, folder))
+        batch = checkpoint(add_log_odds(own, model_dir, range(batch_no)))
+        stage = fit_next_stage(batch.where("NOT is_valid"), ["row_no"], features, "surge", settings)
+        save_stage(spark, model_dir, batch_no, stage, features)
         figures = [F.expr(sql).alias(name) for name, sql in BATCH_FIGURES.items()]
-        scored = batch.withColumn("log_odds", F.col("log_odds") + staged_log_odds(stages[-1:], batch))
+        scored = add_log_odds(batch, model_dir, range(batch_no, batch_no + 1))
         counted = scored.groupBy("batch_no").agg(*figures)
         ledger.upsert(counted.selectExpr("*", "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1"), batch_no)
     return ledger.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featuremill.models import trees
 from featuremill.models.network import Network, Training, softmax, train_epochs
 from featuremill.models.settings import Boosting, Forest, LargeForest, best_place
-from featuremill.models.tree_growth import LEAF_PENALTY, SortedColumns, grow_tree
+from featuremill.models.tree_growth import Lesson, Rules, Sapling
 from featuremill.models.trees import TrainingSet, TreeModel, fit_classifier, fit_regressor
 from featuremill.models.tuning import Range, draw_settings
 from featuremill.operators.matrices import sum_over_partitions
@@ -59,16 +59,20 @@ def test_boosting_stops_when_validation_rows_get_worse(examples):
     assert np.square(scored.predicted - scored.noise).mean() == pytest.approx(min(r["valid_loss"] for r in model.curve))
 
 
-def test_every_split_is_the_best_that_brute_force_finds():
+@pytest.mark.parametrize("n_bins", [12, 256])
+def test_every_split_is_the_best_that_brute_force_finds(n_bins):
     generator = np.random.default_rng(0)
     rows, is_drawn = generator.integers(12, size=(400, 200)).astype(float), generator.random(400) < 0.8
     terms = np.vstack([generator.random(400), generator.normal(size=(2, 400))])
     features = np.arange(5, 200)
-    tree = grow_tree(SortedColumns.of(rows, 64), features, is_drawn, terms, max_depth=3, min_leaf=15)
+    bins, drawn = rows.T.astype(np.uint8, order="C"), np.flatnonzero(is_drawn)
+    sapling = Sapling(Rules(n_bins, max_depth=3, min_leaf=15, n_drawn=195, penalty=1.0), features, outputs=2, seed=0)
+    sapling.grow(Lesson(bins, drawn, terms[:, drawn]))
+    tree = sapling.finished()
 
     def check(node, inside, depth):
         def score(chosen):
-            return np.square(terms[1:, chosen].sum(axis=1)).sum() / (terms[0, chosen].sum() + LEAF_PENALTY)
+            return np.square(terms[1:, chosen].sum(axis=1)).sum() / (terms[0, chosen].sum() + 1)
 
         def gain(is_low):
             sides = [inside & is_low, inside & ~is_low]
@@ -76,12 +80,12 @@ def test_every_split_is_the_best_that_brute_force_finds():
 
         best = max(gain(rows[:, feature] <= border) for feature in features for border in range(12)) if depth < 3 else 0
         is_low = rows[:, tree.feature[node]] <= tree.threshold[node]
-        assert gain(is_low) == pytest.approx(best)
+        assert gain(is_low) == pytest.approx(best) == tree.gain[node] and tree.n_rows[node] == inside.sum()
         if best:
             check(tree.child[node], inside & is_low, depth + 1)
             check(tree.child[node] + 1, inside & ~is_low, depth + 1)
         else:
-            assert (tree.leaves(rows[inside]) == node).all()
+            assert (tree.leaves(bins, np.flatnonzero(inside)) == node).all()
 
     check(0, is_drawn, 0)
 
@@ -155,6 +159,17 @@ def test_averaged_network_learns_a_curved_border_from_32_tasks(spark):
     assert rows.select((guess == target).alias("right")).where("right").count() > 0.9 * 128_000
 
 
+def test_averaging_turns_do_not_restart_the_optimiser(spark):
+    # All rows are equal, so every batch gives the same gradient whatever the order.
+    rows = spark.range(256).selectExpr("id", "array(1D) AS v")
+
+    def trained(steps_per_average):
+        settings = Training(hidden=(), epochs=1, learning_rate=0.5, steps_per_average=steps_per_average)
+        return next(train_epochs(rows, ["id"], F.col("v"), F.lit(1), 2, settings))[0].parameters
+
+    np.testing.assert_allclose(trained(1), trained(64), atol=1e-12)
+
+
 @on_odd_and_shared_tables
 def test_supplied_network_matches_numpy(spark, data_dir):
     outputs = finite_matrix(stored(data_dir, "swing_segments").sort_values(SEGMENT_KEYS), FEATURES)
