@@ -2,23 +2,17 @@
 
 import json
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from featuremill.models.incremental import staged_log_odds
 from featuremill.models.settings import Boosting
 from featuremill.models.tuning import Range
 from featuremill.plans.market import batchwise
-from featuremill.plans.market.panel import (
-    chinese_headers,
-    read_panel,
-    read_panel_csv,
-    run_panel_ingest,
-    with_row_features,
-)
+from featuremill.plans.market.panel import chinese_headers, read_panel, read_panel_csv, run_panel_ingest
 from featuremill.plans.market.sql import CLEAN_PANEL
 from featuremill.plans.market.surge import run_surge_prediction, run_surge_scoring, run_surge_training
 from featuremill.plans.solar import generation
@@ -26,7 +20,7 @@ from featuremill.plans.solar.reports import run_report_cleaning
 from featuremill.sources.csv_files import write_csv
 from featuremill.sources.tables import read_table
 from tests.planted_tables import is_surge
-from tests.support import assert_same_rows, frame, run_sql, stored
+from tests.support import assert_same_rows, frame, run_sql, stored, write_rows
 
 SHORT_SEARCH = generation.SEARCH_SPACE | {"n_trees": Range(30, 50)}
 
@@ -86,10 +80,8 @@ def test_batchwise_training_resumes_and_learns_no_batch_twice(spark, planted_dir
     assert list(figures.n_rows) == [250, 250, 100] and list(figures.n_valid) == [63, 63, 25]
     assert (figures.first_row_no[1:].to_numpy() > figures.last_row_no[:-1]).all() and figures.f1.min() > 0.7
 
-    stages = batchwise.load_stages(spark, str(tmp_path))
-    (rows, _) = with_row_features(panel.where("surge >= 0"))
-    probs = [1 / (1 + F.exp(-staged_log_odds(own, rows))) for own in (stages[:1], stages)]
-    errors = rows.select(*(F.avg(F.abs(F.col("surge") - prob)) for prob in probs)).first()
+    scored = (batchwise.score_with_stages(panel.where("surge >= 0"), str(tmp_path), stages) for stages in (1, None))
+    errors = [rows.selectExpr("avg(abs(surge - 1 / (1 + exp(-log_odds))))").first()[0] for rows in scored]
     assert errors[1] < 0.7 * errors[0]
 
 
@@ -164,6 +156,41 @@ def test_later_labels_do_not_change_the_booster(spark, planted_dir, tmp_path):
     np.testing.assert_allclose(after.predicted, before.predicted)
 
 
+def test_published_nodes_can_be_recomputed_from_the_reports(spark, shared_dir, tmp_path, monkeypatch):
+    assert generation.PUBLISHED_BOOSTING.patience >= 800
+    monkeypatch.setattr(generation, "PUBLISHED_BOOSTING", replace(generation.PUBLISHED_BOOSTING, n_trees=12))
+    nodes = frame(generation.solar_booster_nodes(spark, shared_dir, str(tmp_path)), "tree_no", "node_no")
+    assert spark.read.parquet(f"{tmp_path}/nodes").count() == len(nodes) and nodes.tree_no.max() == 12
+    reports = frame(generation.model_table(read_table(spark, shared_dir, "solar_days")).where("split = 'fit'"), "id")
+    lows = np.array([reports[node.feature] <= node.threshold for node in nodes.dropna(subset="feature").itertuples()])
+    residuals = reports.generation.to_numpy().copy()
+
+    def gains(sides, inside):
+        centred, sizes = (residuals - residuals[inside].mean()) * inside, (sides & inside).sum(axis=-1)
+        return np.square(sides @ centred) * inside.sum() / np.maximum(1, sizes * (inside.sum() - sizes))
+
+    for tree_no, tree in nodes.groupby("tree_no"):
+        reached, step = {1: np.ones(len(reports), bool)}, np.zeros(len(reports))
+        for node in tree.itertuples():
+            inside = reached.pop(node.node_no)
+            assert node.n_rows == inside.sum() > 0
+            if pd.isna(node.feature):
+                rate = node.learning_rate if tree_no else 1
+                assert node.value == pytest.approx(rate * residuals[inside].mean(), abs=1e-7) and pd.isna(node.gain)
+                step[inside] = node.value
+            else:
+                is_low = reports[node.feature].to_numpy() <= node.threshold
+                assert gains(is_low, inside) == pytest.approx(node.gain) == gains(lows, inside).max()
+                reached |= {2 * node.node_no: inside & is_low, 2 * node.node_no + 1: inside & ~is_low}
+        assert not reached
+        residuals -= step
+
+
+def test_no_nodes_are_published_without_fitting_reports(spark, tmp_path):
+    write_rows(tmp_path, "solar_days", [{"id": 1, "dataset": "train"}, {"id": 2, "dataset": "test"}])
+    assert generation.solar_booster_nodes(spark, str(tmp_path)).collect() == []
+
+
 def test_search_reports_every_trial(spark, planted_dir, monkeypatch):
     assert generation.SEARCH_SPACE["n_trees"].high == 10_000
     monkeypatch.setattr(generation, "SEARCH_SPACE", SHORT_SEARCH)
