@@ -2,18 +2,21 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from featuremill.operators import projections
 from featuremill.operators.cells import CellTree, divide_space
 from featuremill.operators.density import fit_density_clusters
+from featuremill.operators.distances import close_pairs
 from featuremill.operators.graphs import connected_components
-from featuremill.operators.neighbors import as_points, close_pairs, knn_join
+from featuremill.operators.neighbors import as_points, knn_density, knn_join
 from featuremill.plans.sensor import structure
 from featuremill.plans.solar.geography import solar_nearest_plant
 from featuremill.sources.schemas import FEATURES, SEGMENT_KEYS
-from tests.support import distances, finite_matrix, frame, on_odd_and_shared_tables, stored, write_rows
+from tests.support import data_folder, distances, finite_matrix, frame, on_odd_and_shared_tables, stored, write_rows
 
 
 def nearest_rows(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,6 +102,32 @@ def test_segment_neighbours_exact_approximate_and_as_density(spark, data_dir):
         assert (rough[:, 1:] <= apart[:, -1:]).mean() >= 0.95 and (rough <= 2 * apart).all()
 
 
+def test_projected_search_of_standardised_features_keeps_its_recall_with_near_linear_work(spark, monkeypatch):
+    search, rounds = projections._bucket_neighbors, []
+    monkeypatch.setattr(projections, "_bucket_neighbors", lambda *given: rounds.append(scale) or search(*given))
+    for scale in ("sf0.01", "sf0.1"):
+        points = finite_matrix(stored(data_folder(scale), "swing_segments"), FEATURES)
+        points = (points - points.mean(axis=0)) / points.std(axis=0)
+        rows = spark.createDataFrame(pa.table({"id": np.arange(len(points)), **dict(zip(FEATURES, points.T))}))
+        found = frame(knn_join(rows, ["id"], FEATURES, recall=0.93).where("id % 50 = 0"), "id", "neighbor_rank")
+        apart, reported = distances(points[::50], points), found.distance.to_numpy().reshape(-1, 5)
+        np.testing.assert_allclose(found.distance, apart[found.id // 50, [key["id"] for key in found.neighbor]])
+        assert (reported[:, 1:] <= np.sort(apart, axis=1)[:, 4:5]).mean() >= 0.9
+    # Every round compares a row with a bounded number of others.
+    assert rounds.count("sf0.1") <= 2 * rounds.count("sf0.01") <= 2
+
+
+def test_projected_search_spreads_copies_and_completes_tiny_groups(spark):
+    points = np.concatenate([np.full((12_000, 2), 3.0), np.random.default_rng(0).normal(size=(8000, 2))])
+    rows = plane(spark, points, kind=["usual"] * 19_993 + ["lone"] + ["rare"] * 6)
+    nudged = np.column_stack([1e-9 * np.random.default_rng(1).random(len(points)), points])
+    assert np.bincount(projections.Planes.through(nudged[::9], 4, np.random.default_rng(2)).cells(nudged)).max() < 2000
+    rough, exact = (frame(knn_density(rows, ["id"], ["x", "y"], by=["kind"], recall=own), "id") for own in (0.9, None))
+    assert len(rough) == len(points) and (rough.density == exact.density).mean() > 0.99
+    assert list(rough.density[-7:]) == list(exact.density[-7:])
+    assert knn_join(rows.limit(0), ["id"], ["x", "y"], recall=0.9).isEmpty()
+
+
 def test_nearest_plant_across_the_date_line_and_the_pole(spark, odd_dir):
     result = frame(solar_nearest_plant(spark, odd_dir), "first_id")
     lat = np.radians(result.lat.to_numpy())
