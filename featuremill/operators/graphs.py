@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuremill.operators.joins import lookup_join
-from featuremill.runtime import checkpoint
+from featuremill.runtime import checkpoint, checkpoint_as_table
 
 EDGES_PER_TASK = 500_000
 
@@ -59,7 +59,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         merges.append(merged)
         halves = stars.join(merged, "node").selectExpr("parent AS a", "root AS node").distinct()
         contracted = lookup_join(halves, merged, ["node"], spread_by=["a"]).where("a != parent")
-        edges = checkpoint(contracted.selectExpr("least(a, parent) AS a", "greatest(a, parent) AS b").distinct())
+        ordered = contracted.selectExpr("least(a, parent) AS a", "greatest(a, parent) AS b")
+        edges = checkpoint_as_table(ordered.distinct())
 
     labels = stars.selectExpr("node", "root AS component")
     for merged in reversed(merges):

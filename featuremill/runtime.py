@@ -30,7 +30,6 @@ SESSION_SETTINGS = {
 }
 
 CONCURRENT_JOBS = 8
-MAX_ESTIMATED_BYTES = 1 << 70
 
 # An iterative fit schedules hundreds of stages, so a task must be worth its overhead and still fit in memory.
 MIN_ROWS_PER_TASK = 20_000
@@ -63,18 +62,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that later steps neither repeat it nor lose it.
+    """Compute ``df`` once into the shared folder, so that later steps neither repeat it nor lose it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
-    Spark estimates a join as the product of its sides, and a checkpoint keeps that estimate. In a loop it soon has
-    millions of digits and stalls the planner, so one that is beyond any real size is forgotten.
+
+def checkpoint_as_table(df: DataFrame) -> DataFrame:
+    """A :func:`checkpoint` for loops of joins, which is written as Parquet so that Spark learns its true size.
+
+    Spark estimates a join as the product of its sides, and a plain checkpoint keeps that estimate. In a loop it soon
+    has millions of digits and stalls the planner.
     """
-    spark = df.sparkSession
-    shared_folder(spark)
-    stored = df.checkpoint()
-    plan = stored._jdf.logicalPlan()
-    if int(str(plan.stats().sizeInBytes())) <= MAX_ESTIMATED_BYTES:
-        return stored
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
+    folder = scratch_folder(df.sparkSession, "checkpoint")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
