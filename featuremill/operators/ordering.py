@@ -83,41 +83,49 @@ def plan_blocks(df: DataFrame, by: Sequence[str], order_by: Sequence[str], min_r
     return Blocks(place, places.schema, cuts, has_heavy_copies=max(sample.values(), default=0) >= stride)
 
 
-def with_position(df: DataFrame, by: Sequence[str], order_by: Sequence[str], drop_copies: bool = False) -> DataFrame:
-    """Add each row's zero-based ``position`` in its group and the ``group_size``, with one shuffle of the rows.
-
-    ``order_by`` must be unique within a group, after ``drop_copies`` has removed exact repeats if asked to.
-    An empty ``by`` numbers the whole table.
-    """
-    blocks = plan_blocks(df, by, order_by)
-    group = [column(name) for name in by]
-    order = [column(name) for name in order_by]
-    block = Window.partitionBy(*group, BLOCK).orderBy(*order)
-    blocked = blocks.assign(df.distinct() if drop_copies and blocks.has_heavy_copies else df)
+def number_within_blocks(
+    blocked: DataFrame, by: Sequence[str], order_by: Sequence[str], drop_copies: bool
+) -> DataFrame:
+    """Add ``position`` and ``group_size`` as if each ``BLOCK`` were a whole group."""
+    block = Window.partitionBy(*map(column, by), BLOCK).orderBy(*map(column, order_by))
     if drop_copies:
         # Copies are neighbours after the window's sort, which spares them a shuffle of their own unless they are many.
         is_first = F.row_number().over(block) == F.rank().over(block)
         blocked = blocked.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-
     length = F.count("*").over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    numbered = blocked.withColumns({"position": F.row_number().over(block).cast("bigint") - 1, "group_size": length})
-    if not blocks.cuts:
-        return numbered.drop(BLOCK)
+    return blocked.withColumns({"position": F.row_number().over(block).cast("bigint") - 1, "group_size": length})
 
-    # Only groups that were cut appear here, so there are at most two rows per cut.
-    places = df.where(blocks.is_cut).select(*group, *order)
-    counted = blocks.assign(places.distinct() if drop_copies else places).groupBy(*group, BLOCK)
-    lengths = counted.agg(F.count("*").alias("_length"))
-    whole = Window.partitionBy(*group)
-    block_key = F.struct(*group, BLOCK).alias("_block_key")
+
+def shift_by_blocks(numbered: DataFrame, lengths: DataFrame, by: Sequence[str], join_hint: str) -> DataFrame:
+    """Make numbers within blocks run through their group, given the ``_length`` of each block of the cut groups."""
+    whole = Window.partitionBy(*map(column, by))
+    block_key = F.struct(*map(column, by), BLOCK).alias("_block_key")
     offsets = lengths.select(
         block_key,
         (F.sum("_length").over(whole.orderBy(BLOCK)) - F.col("_length")).alias("_offset"),
         F.sum("_length").over(whole).alias("_total"),
     )
     shifted = ["coalesce(_offset, 0) + position AS position", "coalesce(_total, group_size) AS group_size"]
-    joined = numbered.select("*", block_key).join(F.broadcast(offsets), "_block_key", "left")
-    return joined.selectExpr(*map(quoted, df.columns), *shifted)
+    joined = numbered.select("*", block_key).join(offsets.hint(join_hint), "_block_key", "left")
+    return joined.selectExpr(*map(quoted, numbered.drop(BLOCK, "position", "group_size").columns), *shifted)
+
+
+def with_position(df: DataFrame, by: Sequence[str], order_by: Sequence[str], drop_copies: bool = False) -> DataFrame:
+    """Add each row's zero-based ``position`` in its group and the ``group_size``, with one shuffle of the rows.
+
+    ``order_by`` must be unique within a group, after ``drop_copies`` has removed exact repeats if asked to.
+    An empty ``by`` numbers the whole table.
+    """
+    blocks = plan_blocks(df, by, order_by)
+    blocked = blocks.assign(df.distinct() if drop_copies and blocks.has_heavy_copies else df)
+    numbered = number_within_blocks(blocked, by, order_by, drop_copies)
+    if not blocks.cuts:
+        return numbered.drop(BLOCK)
+
+    # Only groups that were cut appear here, so there are at most two rows per cut.
+    places = df.where(blocks.is_cut).select(*map(column, [*by, *order_by]))
+    counted = blocks.assign(places.distinct() if drop_copies else places).groupBy(*map(column, by), BLOCK)
+    return shift_by_blocks(numbered, counted.agg(F.count("*").alias("_length")), by, "broadcast")
 
 
 def with_preceding(df: DataFrame, by: Sequence[str], order_by: Sequence[str], **running: tuple[str, str]) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from featuremill.operators import windows
+from featuremill.operators import serials, windows
 from featuremill.operators.ordering import BLOCK, keys_at, plan_blocks, with_position, with_preceding
 from featuremill.operators.segments import BINS_PER_RUN, equal_segments, recording_spectrum
+from featuremill.operators.serials import with_serial_position
 from tests.support import frame
 
 
@@ -55,6 +56,18 @@ def test_copies_count_once_however_many_there_are(table, series, copies):
     assert list(frame(with_position(doubled, [], ["time"], drop_copies=True), "time").position) == list(series.index)
 
 
+@pytest.mark.parametrize(("copies", "most_blocks"), [(2, 10**6), (5000, 10**6), (2, 10)])
+def test_positions_from_the_sketch_of_serial_numbers(table, series, monkeypatch, copies, most_blocks):
+    monkeypatch.setattr(serials, "MAX_BLOCK_ROWS", most_blocks)
+    monkeypatch.setattr(serials, "MAX_BROADCAST_BLOCKS", copies)
+    repeated = table.where(F.col("time") == series.time[7]).selectExpr("*", f"explode(sequence(1, {copies})) copy")
+    rows = table.union(repeated.drop("copy"))
+    result = frame(with_serial_position(rows, ["name"], "time", drop_copies=True, block_bits=6), "time")
+    groups = series.groupby("name", dropna=False)
+    assert list(result.position) == list(groups.cumcount())
+    assert list(result.group_size) == list(groups.time.transform("size"))
+
+
 def test_running_aggregates_cross_block_borders(table, series):
     running = {"total": ("sum", "value"), "low": ("min", "value"), "peak": ("max", "if(value > 10003, value, NULL)")}
     result = frame(with_preceding(table, ["name"], ["time"], **running), "time")

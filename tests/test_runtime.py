@@ -6,10 +6,12 @@ import pytest
 
 from featuremill import cli
 from featuremill.plans.market.panel import market_family_stats, market_lag_signals, market_unpivot_metrics
-from featuremill.plans.sensor.signals import sensor_segment_features
+from featuremill.plans.sensor.signals import segment_features, sensor_segment_features
 from featuremill.plans.solar.reports import solar_calendar_features, solar_site_history, solar_weather_features
 from featuremill.plans.spans.dataset import span_locate
-from featuremill.runtime import MAX_ESTIMATED_BYTES, checkpoint, scratch_folder, shared_folder
+from featuremill.runtime import checkpoint_as_table, scratch_folder, shared_folder
+from featuremill.sources.tables import read_table
+from tests.support import data_folder
 
 
 def plan_of(df, capsys) -> str:
@@ -68,6 +70,19 @@ def test_segment_statistics_are_computed_once_for_both_branches(spark, shared_di
     assert "ReusedExchange" in plan_of(features, capsys)
 
 
+def test_segment_features_scan_their_samples_twice(spark, capsys):
+    samples, scanned = read_table(spark, data_folder("sf0.1"), "swing_samples"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    features = segment_features(samples.mapInArrow(counting, samples.schema))
+    features.write.format("noop").mode("append").save()
+    assert scanned.value == 2 * samples.count() and "_offset" in plan_of(features, capsys)
+
+
 def test_scans_are_pruned_and_filtered(spark, shared_dir, capsys):
     plan = plan_of(solar_site_history(spark, shared_dir), capsys)
     assert "EqualTo(dataset,train)" in plan
@@ -77,6 +92,6 @@ def test_scans_are_pruned_and_filtered(spark, shared_dir, capsys):
 def test_size_estimates_do_not_grow_through_a_loop_of_checkpoints(spark):
     rows = spark.range(5, numPartitions=1)
     for _ in range(5):
-        rows = checkpoint(rows.join(rows.toDF("id"), "id"))
-    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= MAX_ESTIMATED_BYTES
+        rows = checkpoint_as_table(rows.join(rows.toDF("id"), "id"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= 1 << 20
     assert sorted(row.id for row in rows.collect()) == list(range(5))
