@@ -45,10 +45,12 @@ def onnx_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     return load
 
 
-def score_batches(batches: DataFrame, key: str, load_encoder: Callable[[], Encoder], length: int) -> DataFrame:
-    """Run the encoder on each trimmed ``batch_no`` and return ``start_probs`` and ``end_probs`` of ``length``.
+def score_batches(
+    batches: DataFrame, keep: Sequence[str], load_encoder: Callable[[], Encoder], length: int
+) -> DataFrame:
+    """Run the encoder on each trimmed ``batch_no``; returns the columns to ``keep``, ``start_probs`` and ``end_probs``.
 
-    Padding gets probability 0. A head that looks at neighbouring positions can still see it from the last token.
+    The softmax covers the batch's whole width, padding included, as it does in training. Zeros follow up to ``length``.
     """
 
     def run(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,10 +59,10 @@ def score_batches(batches: DataFrame, key: str, load_encoder: Callable[[], Encod
             starts = np.flatnonzero(np.diff(chunk["batch_no"].to_numpy(), prepend=-1))
             for start, end in pairwise([*starts, chunk.num_rows]):
                 batch = chunk.slice(start, end - start)
-                inputs = {name: to_matrix(batch[name]) for name in INPUTS}
-                masked = [np.where(inputs["attention_mask"], head.astype(float), -np.inf) for head in encoder(inputs)]
-                yield pa.record_batch([batch[key], *(from_matrix(softmax(head)) for head in masked)], [key, *OUTPUTS])
+                heads = encoder({name: to_matrix(batch[name]) for name in INPUTS})
+                probs = [from_matrix(softmax(head.astype(float))) for head in heads]
+                yield pa.record_batch([*batch.select(keep).columns, *probs], [*keep, *OUTPUTS])
 
-    schema = f"{key} {batches.schema[key].dataType.simpleString()}, start_probs array<double>, end_probs array<double>"
-    scored = batches.select(key, "batch_no", *INPUTS).sortWithinPartitions("batch_no").mapInArrow(run, schema)
-    return scored.select(key, *(pad_to(F.col(name), length, 0.0).alias(name) for name in OUTPUTS))
+    schema = batches.select(*keep, *(F.lit(None).cast("array<double>").alias(name) for name in OUTPUTS)).schema
+    scored = batches.select(*keep, "batch_no", *INPUTS).sortWithinPartitions("batch_no").mapInArrow(run, schema)
+    return scored.select(*keep, *(pad_to(F.col(name), length, 0.0).alias(name) for name in OUTPUTS))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,15 +47,19 @@ def with_arrays(posts: DataFrame, vocabulary: str | None = None, layout: Sequenc
     )
 
 
-def trimmed_batches(posts: DataFrame, vocabulary: str | None = None, batch_size: int = BATCH_SIZE) -> DataFrame:
+def trimmed_batches(
+    posts: DataFrame, vocabulary: str | None = None, batch_size: int = BATCH_SIZE, keep: Sequence[str] = ()
+) -> DataFrame:
     """The arrays of posts with a known sentiment, in batches by ``text_id``, each cut to its longest post.
 
-    Batches are gathered before encoding, so the shuffles carry short texts instead of padded arrays.
+    Batches are gathered before encoding, so the shuffles carry short texts instead of padded arrays. The columns to
+    ``keep`` may be the posts' own or those of :func:`with_arrays`.
     """
     batched = with_batch_number(posts.where(HAS_SENTIMENT), ["text_id"], batch_size)
     gathered = batched.repartition(shuffle_partitions(posts.sparkSession), "batch_no")
-    encoded = with_arrays(gathered, vocabulary).select("text_id", "batch_no", *ARRAYS)
-    return trim_padding(encoded, "batch_no", ARRAYS).select("text_id", "batch_no", "n_tokens", "batch_len", *ARRAYS)
+    encoded = with_arrays(gathered, vocabulary).select("text_id", "batch_no", *ARRAYS, *keep)
+    trimmed = trim_padding(encoded, "batch_no", ARRAYS)
+    return trimmed.select("text_id", "batch_no", "n_tokens", "batch_len", *ARRAYS, *keep)
 
 
 def quarantine_unknown(posts: DataFrame, output_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuremill.functions.sequences import PREFIX_LENGTH
 from featuremill.functions.text import word_jaccard
-from featuremill.models.encoder import onnx_encoder, score_batches
+from featuremill.models.encoder import OUTPUTS, onnx_encoder, score_batches
 from featuremill.models.span_tagger import SpanTagger, fit_span_tagger
 from featuremill.operators.joins import append_tables
 from featuremill.operators.splits import group_split
@@ -14,7 +17,7 @@ from featuremill.plans.spans.dataset import HAS_SENTIMENT, LAYOUT, quarantine_un
 from featuremill.runtime import checkpoint, scratch_folder, spread
 from featuremill.sources.csv_files import read_csv
 from featuremill.sources.schemas import SCHEMAS, without
-from featuremill.sources.storage import write_bytes
+from featuremill.sources.storage import write_bytes, write_report
 from featuremill.sources.tables import read_table, write_table
 
 HOLDOUT_SHARE = 0.2
@@ -34,25 +37,64 @@ def span_extractor_training(spark: SparkSession, data_dir: str, output_dir: str
     return predicted.select("text_id", "sentiment", "held_out", "predicted_text", overlap.alias("jaccard"))
 
 
-def encoder_scores(posts: DataFrame, encoder: str, vocabulary: str | None = None) -> DataFrame:
+def encoder_scores(
+    posts: DataFrame, encoder: str, vocabulary: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The ONNX ``encoder``'s start and end probabilities for each post with a known sentiment."""
-    unmarked = posts.select("text_id", "text", "sentiment", F.lit("").alias("selected_text"))
-    load_encoder = onnx_encoder(posts.sparkSession, encoder)
-    return score_batches(trimmed_batches(unmarked, vocabulary), "text_id", load_encoder, LAYOUT.length)
+    batches = trimmed_batches(posts.withColumn("selected_text", F.lit("")), vocabulary, keep=keep)
+    return score_batches(batches, ["text_id", *keep], onnx_encoder(posts.sparkSession, encoder), LAYOUT.length)
 
 
-def span_encoder_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every post's start and end probabilities under the latest supplied encoder; null for an unknown sentiment."""
+def extract_spans(posts: DataFrame, encoder: str, vocabulary: str | None = None) -> DataFrame:
+    """The stretch of each post that the ``encoder`` points at, and its word overlap with the marked one.
+
+    Of the text's own tokens, it takes the most probable start and the most probable end, the first on ties, and covers
+    both in whichever order they come. ``span_start`` and ``span_end`` count code points of the normalised text. Posts
+    with an unknown sentiment get nulls.
+    """
+    keep = ["sentiment", "marked", "clean_text", "starts", "ends"]
+    scores = encoder_scores(posts.withColumnRenamed("selected_text", "marked"), encoder, vocabulary, keep)
+    candidates = (f"slice({name}, {PREFIX_LENGTH + 1}, least(size(starts), {LAYOUT.capacity}))" for name in OUTPUTS)
+    tokens = ", ".join(f"int(array_position({probs}, array_max({probs}))) - 1" for probs in candidates)
+    bounded = scores.selectExpr("*", f"array({tokens}) AS tokens").selectExpr(
+        "*",
+        "array_min(transform(tokens, token -> starts[token])) AS span_start",
+        "array_max(transform(tokens, token -> ends[token])) AS span_end",
+        "trim(substr(clean_text, span_start + 1, span_end - span_start)) AS predicted_text",
+    )
+    overlap = word_jaccard(F.col("predicted_text"), F.col("marked")).alias("jaccard")
+    known = bounded.select("text_id", "sentiment", "span_start", "span_end", "predicted_text", overlap)
+    return append_tables([known, posts.where(f"({HAS_SENTIMENT}) IS NOT TRUE").select("text_id", "sentiment")])
+
+
+def export_encoder(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Write the latest supplied encoder as a file in ``folder``, and return its path."""
     latest = read_table(spark, data_dir, "span_encoder").orderBy(F.desc("model_no")).first()
     if latest is None:
         raise ValueError("the table span_encoder holds no model")
-    encoder = f"{output_dir or scratch_folder(spark, 'encoder')}/encoder.onnx"
-    write_bytes(spark, encoder, latest.onnx)
+    write_bytes(spark, f"{folder}/encoder.onnx", latest.onnx)
+    return f"{folder}/encoder.onnx"
+
+
+def span_encoder_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every post's start and end probabilities under the latest supplied encoder; null for an unknown sentiment."""
+    encoder = export_encoder(spark, data_dir, output_dir or scratch_folder(spark, "encoder"))
     posts = read_table(spark, data_dir, "span_texts")
     unknown = posts.where(f"({HAS_SENTIMENT}) IS NOT TRUE").select("text_id")
     return append_tables([encoder_scores(posts, encoder), unknown])
 
 
+def run_span_extraction(
+    spark: SparkSession, posts_csv: str, encoder: str, output_dir: str, vocabulary: str | None = None
+) -> DataFrame:
+    """Extract the ``spans`` of CSV files of posts with an ONNX encoder, and report their mean word overlap."""
+    posts = checkpoint(read_csv(spark, posts_csv, SCHEMAS["span_texts"], multiline=True, row_number="text_id"))
+    spans = write_table(extract_spans(posts, encoder, vocabulary), f"{output_dir}/spans")
+    figures = spans.selectExpr("count(*) AS n_posts", "count(jaccard) AS n_scored", "avg(jaccard) AS mean_jaccard")
+    write_report(spark, output_dir, "overlap", figures.first().asDict())
+    return spans
+
+
 def run_encoder_scoring(
     spark: SparkSession,
     posts_csv: str,

@@ -1,5 +1,7 @@
 """Tokens, training arrays and span models, checked against the text itself."""
 
+import json
+
 import numpy as np
 import pytest
 from onnxruntime import InferenceSession
@@ -10,7 +12,14 @@ from featuremill.models.encoder import INPUTS, score_batches
 from featuremill.models.network import softmax
 from featuremill.operators.tokens import default_vocabulary
 from featuremill.plans.spans import dataset
-from featuremill.plans.spans.extraction import run_encoder_scoring, span_encoder_scoring, span_extractor_training
+from featuremill.plans.spans.extraction import (
+    encoder_scores,
+    export_encoder,
+    run_encoder_scoring,
+    run_span_extraction,
+    span_encoder_scoring,
+    span_extractor_training,
+)
 from featuremill.sources.csv_files import write_csv
 from featuremill.sources.tables import read_table
 from tests.odd_tables import posts
@@ -77,18 +86,18 @@ def test_trimmed_batches_lose_only_padding(spark, data_dir):
         np.testing.assert_array_equal(padded, np.stack(whole[name]))
 
 
-def test_encoder_scores_are_padded_back_and_ignore_padding(spark, odd_dir):
+def test_encoder_scores_cover_their_batch_and_are_padded_back(spark, odd_dir):
     def load_encoder():
         return lambda inputs: (inputs["input_ids"] % 7, np.zeros(inputs["input_ids"].shape))
 
     batches = dataset.trimmed_batches(read_table(spark, odd_dir, "span_texts"), batch_size=5)
-    scores = score_batches(batches, "text_id", load_encoder, 310)
+    scores = score_batches(batches, ["text_id"], load_encoder, 310)
     rows = frame(scores.join(batches, "text_id"), "text_id")
     assert len(rows) == 12
     for row in rows.itertuples():
-        weights = np.pad(np.exp(row.input_ids[: row.n_tokens] % 7), (0, 310 - row.n_tokens))
+        weights = np.pad(np.exp(row.input_ids % 7), (0, 310 - row.batch_len))
         np.testing.assert_allclose(row.start_probs, weights / weights.sum())
-        np.testing.assert_allclose(row.end_probs, (weights > 0) / row.n_tokens)
+        np.testing.assert_allclose(row.end_probs, (weights > 0) / row.batch_len)
 
 
 def test_supplied_encoder_scores_every_post(spark, shared_dir):
@@ -98,10 +107,9 @@ def test_supplied_encoder_scores_every_post(spark, shared_dir):
     rows = frame(span_encoder_scoring(spark, shared_dir).join(arrays, "text_id", "left"), "text_id")
     assert len(rows) == posts.count() and list(rows.start_probs.isna()) == list(rows.input_ids.isna())
     for _, row in rows.dropna(subset="input_ids")[::25].iterrows():
-        used = row.attention_mask.sum()
         logits = session.run(None, {name: row[name][None].astype(np.int64) for name in INPUTS})
         for probs, head in zip((row.start_probs, row.end_probs), logits):
-            np.testing.assert_allclose(probs, np.pad(softmax(head[:, :used])[0], (0, 310 - used)), atol=1e-5)
+            np.testing.assert_allclose(probs, np.pad(softmax(head)[0], (0, 310 - head.size)), atol=1e-5)
 
 
 def test_encoder_job_scores_or_quarantines_every_post(spark, odd_dir, shared_dir, tmp_path):
@@ -111,6 +119,30 @@ def test_encoder_job_scores_or_quarantines_every_post(spark, odd_dir, shared_dir
     assert (scores.count(), spark.read.parquet(f"{tmp_path}/quarantine").count()) == (len(posts()) - 2, 2)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "shared_dir"])
+def test_extracted_spans_cover_the_most_probable_text_tokens(spark, request, tokenizer, shared_dir, tmp_path, tables):
+    given = read_table(spark, request.getfixturevalue(tables), "span_texts")
+    encoder = export_encoder(spark, shared_dir, str(tmp_path))
+    write_csv(given, f"{tmp_path}/posts")
+    extracted = run_span_extraction(spark, f"{tmp_path}/posts", encoder, str(tmp_path))
+    spans = {row.text_id: row for row in extracted.collect()}
+    scores = {text_id: heads for text_id, *heads in encoder_scores(given, encoder).collect()}
+    for post in given.collect():
+        expected = (None,) * 4
+        if post.text_id in scores:
+            text = " " + clean(post.text)
+            tokens = tokens_with_ranges(tokenizer, text)[:307]
+            _, starts, ends = zip(*(tokens[np.argmax(probs[2 : 2 + len(tokens)])] for probs in scores[post.text_id]))
+            guess = text[min(starts) : max(ends)].strip(" ")
+            ours, theirs = (set(clean(own).lower().split()) for own in (guess, post.selected_text))
+            shared = len(ours & theirs) / len(ours | theirs) if ours | theirs else 0.5
+            expected = (min(starts), max(ends), guess, shared)
+        assert spans[post.text_id] == (post.text_id, post.sentiment, *expected)
+    overlap = np.mean([spans[text_id].jaccard for text_id in scores])
+    reported = json.loads((tmp_path / "overlap.json").read_text())
+    assert reported == {"n_posts": given.count(), "n_scored": len(scores), "mean_jaccard": pytest.approx(overlap)}
+
+
 def test_tagger_finds_the_planted_spans_in_unseen_posts(spark, planted_dir):
     result = span_extractor_training(spark, planted_dir).withColumn("length", F.length("predicted_text"))
     rows = frame(result, "text_id").merge(stored(planted_dir, "span_texts"))
