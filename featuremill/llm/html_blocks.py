@@ -10,19 +10,11 @@ from html.parser import HTMLParser
 from itertools import accumulate
 from typing import NamedTuple
 
-# The region is what the markup says about a block, from furniture up to article. Where it says nothing, in_core tells
-# whether the block lies in the container with the most text.
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "tag_rank",
-    "region",
-    "in_core",
-)
+TEXT_FEATURES = ("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density")
+
+# Hints from the markup: how strongly it marks a block as furniture and as main text. Where nothing is marked as main
+# text, in_core tells whether the block lies in the container with the most unlinked words.
+FEATURES = (*TEXT_FEATURES, "tag_rank", "furniture", "landmark", "in_core")
 
 # Elements by how they affect the flow of text.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,20 +29,30 @@ WRAPPER_TAGS = set("article div form main".split())
 BLOCK_TAGS = HEADINGS | PROSE_TAGS | ITEM_TAGS | LIST_TAGS | FURNITURE_TAGS | BOX_TAGS
 TAG_RANKS = {**dict.fromkeys(ITEM_TAGS, 1), **dict.fromkeys(PROSE_TAGS, 2), **dict.fromkeys(HEADINGS, 3), "h1": 4}
 
-# Words of classes, ids and roles by which pages name their furniture and their main text.
-FURNITURE_NAMES = re.compile(
-    r"\b(ads?|adsbygoogle|advert\w*|alert\w*|aside|banner|breadcrumbs?|comments?|complementary|consent|contentinfo"
-    r"|cookies?|copyright|dialog|discussion|disqus|foot|footer|gdpr|header|masthead|menu\w*|modal|nav|navbar|navigation"
-    r"|newsletter|notice|pager|pagination|popup|promo\w*|recommended|related|repl(y|ies)|responses|search|shar(e|ing)"
-    r"|side|sidebar|signup|social|sponsor\w*|subscribe|tags|teasers?|toolbar|topbar|widgets?)\b"
+# Words of classes, ids and roles: those that name furniture, those that may as well name a section of an article, and
+# those that only tell a shape or a place. A name with any other word, such as side-effects, is no hint.
+FURNITURE_WORDS = set(
+    """ad ads adsbygoogle advert advertisement adverts aside breadcrumb breadcrumbs comment comments complementary
+    contentinfo cookie disqus footer gdpr masthead menu menubar modal nav navbar navigation newsletter pager pagination
+    popup promo sidebar signup sponsor sponsored subscribe teaser teasers toolbar topbar widget widgets""".split()
+)
+DOUBTFUL_WORDS = set(
+    """alert banner consent cookies copyright dialog discussion foot header notice recommended related replies reply
+    responses search share sharing side social tags""".split()
+)
+LAYOUT_WORDS = set(
+    """area article articles bar block body bottom box button buttons col column container content entry form global
+    inner item js left links list main outer page panel post posts primary right row secondary section site slot text
+    top unit user wrap wrapper""".split()
 )
 CONTENT_NAMES = re.compile(r"\b(article|content|entry|main|post|story)\b")
-LAYOUT_STATES = re.compile(r"\b(has|with|no|category|tag)-\S+")
 NAME_BREAKS = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 TRUNCATED_TAG = re.compile(r"</?[A-Za-z][^<>]*+\Z")
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{8})0*+([0-9]{0,8})[0-9]*+")
 HIDING_STYLES = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-FURNITURE, NAMED_CONTENT, MAIN, ARTICLE = -4, 1, 2, 3
+DOUBTFUL, FURNITURE = 1, 2
+NAMED_CONTENT, MAIN, ARTICLE = 1, 2, 3
 HEADLINE_BONUS = 4
 
 
@@ -64,7 +66,7 @@ class Element:
     first: int
     end: int = 0
     landmark: int = 0
-    is_furniture: bool = False
+    furniture: int = 0
     is_unseen: bool = False
     is_link: bool = False
 
@@ -102,7 +104,7 @@ class BlockParser(HTMLParser):
         element = Element(tag, _box_of(parent), tag if is_block else parent.block_tag, 0)
         element.is_unseen = parent.is_unseen or tag in UNSEEN_TAGS
         element.is_link = parent.is_link
-        element.is_furniture = tag in FURNITURE_TAGS
+        element.furniture = FURNITURE * (tag in FURNITURE_TAGS)
         element.landmark = {"article": ARTICLE, "main": MAIN}.get(tag, 0)
         if attrs and tag not in ("html", "body"):
             self._read_attributes(element, {name: value or "" for name, value in attrs})
@@ -122,9 +124,8 @@ class BlockParser(HTMLParser):
         names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
         is_code = self.open_tags["pre"] or self.open_tags["code"]
         if names and element.tag != "a" and element.tag not in HEADINGS and not is_code:
-            words = NAME_BREAKS.sub(" ", LAYOUT_STATES.sub("", names)).lower()
-            element.is_furniture |= bool(FURNITURE_NAMES.search(words))
-            if element.tag in BLOCK_TAGS and CONTENT_NAMES.search(words):
+            element.furniture = max([element.furniture, *map(_furniture_hint, names.split())])
+            if element.tag in BLOCK_TAGS and CONTENT_NAMES.search(NAME_BREAKS.sub(" ", names).lower()):
                 element.landmark = max(element.landmark, MAIN if attributes.get("role") == "main" else NAMED_CONTENT)
 
     def handle_endtag(self, tag: str) -> None:
@@ -159,8 +160,15 @@ class BlockParser(HTMLParser):
         self.pending, self.link_chars = [], 0
 
 
+def _furniture_hint(name: str) -> int:
+    telling = set(NAME_BREAKS.sub(" ", name).lower().split()) - LAYOUT_WORDS
+    if not telling or telling - FURNITURE_WORDS - DOUBTFUL_WORDS:
+        return 0
+    return FURNITURE if telling & FURNITURE_WORDS else DOUBTFUL
+
+
 def _interrupts(element: Element) -> bool:
-    return not element.is_unseen and (element.is_furniture or element.tag in BLOCK_TAGS)
+    return not element.is_unseen and element.tag in BLOCK_TAGS
 
 
 def _box_of(element: Element) -> Element:
@@ -176,8 +184,8 @@ def _covered(elements: Iterable[Element], blocks: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _in_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
-    """Blocks inside elements marked as furniture that do not wrap the page, except for an article's headline."""
+def _in_furniture(blocks: list[Block], elements: list[Element]) -> list[int]:
+    """The strongest mark of the elements around each block that do not wrap the page; none for a headline."""
     words = [0, *accumulate(block.words for block in blocks)]
     in_main = _covered((element for element in elements if element.landmark == MAIN), len(blocks))
     in_article = _covered((element for element in elements if element.landmark >= MAIN), len(blocks))
@@ -189,9 +197,10 @@ def _in_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
         has_anchor = headlines[end] > headlines[first] or 0 < mains[-1] == mains[end] - mains[first]
         return element.tag in WRAPPER_TAGS and has_anchor and 2 * (words[end] - words[first]) > words[-1]
 
-    furniture = (element for element in elements if element.is_furniture and not wraps_page(element))
-    marks = zip(_covered(furniture, len(blocks)), is_headline, in_article)
-    return [marked and not (headline and own) for marked, headline, own in marks]
+    marked = [element for element in elements if element.furniture and not wraps_page(element)]
+    clear = (element for element in marked if element.furniture == FURNITURE)
+    marks = zip(_covered(marked, len(blocks)), _covered(clear, len(blocks)), is_headline, in_article)
+    return [0 if headline and own else at_all + clearly for at_all, clearly, headline, own in marks]
 
 
 def _in_landmark(blocks: list[Block], plain_words: list[float], elements: list[Element]) -> list[int]:
@@ -231,16 +240,16 @@ def _in_core(blocks: list[Block], plain_words: list[float]) -> list[bool]:
 def page_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The text and the ``FEATURES`` of each visible block, in page order."""
     parser = BlockParser()
-    parser.feed(TRUNCATED_TAG.sub("", html))
+    # As in browsers, a marked section is a comment up to the next ">", and a huge reference the replacement character.
+    parser.feed(LONG_REFERENCE.sub(r"&#0\1", TRUNCATED_TAG.sub("", html).replace("<![", "<! [")))
     parser.close()
     blocks = parser.blocks
     if not blocks:
         return [], []
-    in_furniture = _in_furniture(blocks, parser.elements)
+    marks = _in_furniture(blocks, parser.elements)
     words, densities = [block.words for block in blocks], [block.link_density for block in blocks]
-    plain_words = [count * (1 - linked) * (not marked) for count, linked, marked in zip(words, densities, in_furniture)]
+    plain_words = [count * (1 - linked) * (mark < FURNITURE) for count, linked, mark in zip(words, densities, marks)]
     landmarks = _in_landmark(blocks, plain_words, parser.elements)
-    regions = [FURNITURE if marked else landmark for marked, landmark in zip(in_furniture, landmarks)]
     features = zip(
         words,
         densities,
@@ -249,7 +258,8 @@ def page_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
         [*words[1:], 0],
         [*densities[1:], 0],
         [TAG_RANKS.get(block.holder.block_tag, 0) for block in blocks],
-        regions,
-        [inside and region == 0 for inside, region in zip(_in_core(blocks, plain_words), regions)],
+        marks,
+        landmarks,
+        [inside and not landmark for inside, landmark in zip(_in_core(blocks, plain_words), landmarks)],
     )
     return [block.text for block in blocks], list(features)

@@ -70,8 +70,19 @@ class ExamplePage:
     def article(self) -> str:
         """The headline and the passages, with the adverts and link lists that sites put between them."""
         passages = [self.passage() for _ in range(self.random.choice([1, 1, 2, 3, 5, 8, 12]))]
-        for insert in (f'<div class="ad"><p>{self.words(2, 60)}</p></div>', self.links(6)):
-            if self.random.random() < 0.2:
+        caption = self.random.choice(["p", "div", "h4"])
+        section = f"<h2>{self.words(1, 6, MAIN_WORD)}</h2><p>{self.words(12, 120, MAIN_WORD)}</p>"
+        digression = "".join([f"<p>{self.link(4)}</p>", *(self.passage() for _ in range(4))])
+        inserts = [
+            f'<div class="ad"><p>{self.words(2, 200)}</p></div>',
+            self.links(6),
+            f"<aside>{digression.replace(MAIN_WORD, OTHER_WORD)}</aside>",
+            # The same names stand for sections of the article and for boxes beside it; only the text tells which.
+            f'<section id="discussion">{section}{self.passage()}</section>',
+            f'<div class="share"><{caption}>{self.words(1, 4)}</{caption}>{self.links(3)}</div>',
+        ]
+        for insert in inserts:
+            if self.random.random() < 0.25:
                 passages.insert(self.random.randint(1, len(passages)), insert)
         if wrapper := self.random.choice(["", "", "", "section", "div"]):
             passages = [f"<{wrapper}>{''.join(group)}</{wrapper}>" for group in batched(passages, 3)]
@@ -102,7 +113,9 @@ class ExamplePage:
         self.random.shuffle(before)
         self.random.shuffle(after)
         footer = self.part("footer", "footer", self.random.choice(["", self.links(2)]) + self.words(3, 30), 0.9)
-        return f"<html><body>{''.join([*before, self.article(), *after, footer])}</body></html>"
+        # Print views and fragments lack what comes before the article, or after it, or both.
+        head, tail = ("".join(parts) if self.random.random() < 0.75 else "" for parts in (before, [*after, footer]))
+        return f"<html><body>{head}{self.article()}{tail}</body></html>"
 
 
 def example_blocks(pages: int = 450) -> tuple[np.ndarray, np.ndarray]:

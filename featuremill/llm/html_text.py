@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import column
 from featuremill.llm.batches import map_slices, or_empty
-from featuremill.llm.html_blocks import FEATURES, page_blocks
+from featuremill.llm.html_blocks import FEATURES, TEXT_FEATURES, page_blocks
 from featuremill.llm.html_examples import example_blocks
 
 SLICE_BYTES = 1 << 20
@@ -48,16 +48,24 @@ def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[fl
     return min(zip(impurity[allowed], ((levels[:-1] + levels[1:]) / 2)[allowed]), default=(np.inf, 0.0))
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 7, min_leaf: int = 12) -> BlockTree:
-    """A classification tree. A split whose branches agree is folded away; without rows, nothing is main text."""
+def grow_tree(
+    features: np.ndarray, labels: np.ndarray, depth: int = 7, min_leaf: int = 12, text_levels: int = 1
+) -> BlockTree:
+    """A classification tree. A split whose branches agree is folded away; without rows, nothing is main text.
+
+    Markup can be absent or misleading. So the first ``text_levels`` sort blocks by words and link densities alone, and
+    hints are only weighed within each sort.
+    """
     majority = bool(2 * labels.sum() > len(labels))
     if depth == 0 or labels.all() or not labels.any():
         return majority
-    (impurity, threshold), feature = min((_best_cut(row, labels, min_leaf), at) for at, row in enumerate(features.T))
+    allowed = features.T[: len(TEXT_FEATURES) if text_levels > 0 else None]
+    (impurity, threshold), feature = min((_best_cut(row, labels, min_leaf), at) for at, row in enumerate(allowed))
     if np.isinf(impurity):
         return majority
     is_low = features[:, feature] <= threshold
-    at_most, above = (grow_tree(features[side], labels[side], depth - 1, min_leaf) for side in (is_low, ~is_low))
+    limits = (depth - 1, min_leaf, text_levels - 1)
+    at_most, above = (grow_tree(features[side], labels[side], *limits) for side in (is_low, ~is_low))
     return at_most if at_most == above else Split(feature, float(threshold), at_most, above)
 
 
@@ -84,7 +92,8 @@ def main_text(html: Column, tree: BlockTree | None = None) -> Column:
     """The blocks of the whole page that ``tree`` keeps, joined by spaces; by default it learns from example pages.
 
     Character references are decoded and white space is collapsed. A null page, or one without main text, gives an
-    empty string. Broken markup is read as far as it goes. Rows are independent, and nothing is shuffled.
+    empty string. Broken markup is read as far as it goes and never raises, and inline elements never cut a block. Rows
+    are independent and nothing is shuffled, so repeated rows, other columns and empty tables need no rule.
     """
     tree = grow_tree(*example_blocks()) if tree is None else tree
 

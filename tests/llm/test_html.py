@@ -5,9 +5,10 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from featuremill.llm.html_blocks import ARTICLE, FEATURES, FURNITURE, page_blocks
+from featuremill.llm.html_blocks import ARTICLE, FEATURES, FURNITURE, TEXT_FEATURES, page_blocks
 from featuremill.llm.html_examples import MAIN_WORD, ExamplePage, example_blocks
 from featuremill.llm.html_text import fit_block_tree, grow_tree, is_main_text, main_text, text_blocks
 from featuremill.llm.queries import page_main_texts
@@ -36,15 +37,50 @@ LAYOUTS = {
     "unseen": f"<title>T</title><script>a='</p>x'</script>{BODY}<!-- <p>no --><p hidden>no</p><noscript>no</noscript>",
 }
 
+# Scraps from which broken pages are made up.
+MARKUP_SCRAPS = [*"<>/!?[]&#;='\" -xa\0\n", "<![", "CDATA[", "<!--", "<!DOCTYPE", "&#", "&#xD800", "9" * 5000, " class"]
+MARKUP_SCRAPS += [f"<{end}{tag}>" for tag in "html p a td h1 nav script title article br".split() for end in ("", "/")]
+
 
 @pytest.fixture(scope="module")
 def tree():
     return grow_tree(*example_blocks())
 
 
+def extracted(tree, page):
+    return " ".join(text for text, row in zip(*page_blocks(page)) if is_main_text(tree, row))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_many_layouts(tree, layout):
-    assert " ".join(text for text, row in zip(*page_blocks(LAYOUTS[layout])) if is_main_text(tree, row)) == STORY
+    assert extracted(tree, LAYOUTS[layout]) == STORY
+
+
+@pytest.mark.parametrize("name", ["side-effects", "binary-search", "share-price", "discussion", "search"])
+def test_a_name_alone_takes_no_text_from_the_article(tree, name):
+    inline = f"<p>Acme's <span class='{name} ad'>rose to 42 dollars</span> today.</p>"
+    page = f"<article>{BODY}{inline}<section id={name}><h2>More</h2><p>{NOISE}</p></section></article>"
+    assert extracted(tree, page) == f"{STORY} Acme's rose to 42 dollars today. More {NOISE}"
+
+
+def test_under_one_name_the_words_and_links_decide(tree):
+    assert extracted(tree, f"<article>{BODY}<section id=discussion><h2>More</h2>{MENU}</section></article>") == STORY
+
+
+def test_the_tree_rests_on_words_and_link_densities(tree):
+    blocks = [block for seed in range(1000, 1300) for block in zip(*page_blocks(ExamplePage(seed).html()))]
+
+    def errors(zeroed):
+        return sum(is_main_text(tree, [0] * zeroed + [*row[zeroed:]]) != (MAIN_WORD in text) for text, row in blocks)
+
+    assert FEATURES[tree.feature] in TEXT_FEATURES and errors(len(TEXT_FEATURES)) > 2 * errors(0)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(strategies.lists(strategies.sampled_from(MARKUP_SCRAPS), max_size=25).map("".join))
+def test_no_markup_raises(page):
+    texts, features = page_blocks(page)
+    assert len(texts) == len(features) and "".join(texts).encode().decode() == "".join(texts)
 
 
 @pytest.mark.parametrize(("style", "accuracy"), [("semantic", 0.99), ("named", 0.98), ("plain", 0.9)])
@@ -56,8 +92,9 @@ def test_held_out_blocks_are_classified_well(tree, style, accuracy):
 
 def test_furniture_is_never_kept_and_plain_article_text_always(tree):
     rows = [dict(zip(FEATURES, row)) | {"in_core": False} for row in example_blocks(60)[0]]
-    assert not any(is_main_text(tree, [*(row | {"region": FURNITURE}).values()]) for row in rows)
-    assert all(is_main_text(tree, [*(row | {"region": ARTICLE, "link_density": 0}).values()]) for row in rows)
+    assert not any(is_main_text(tree, [*(row | {"furniture": FURNITURE}).values()]) for row in rows)
+    plain = {"furniture": 0, "landmark": ARTICLE, "link_density": 0}
+    assert all(is_main_text(tree, [*(row | plain).values()]) for row in rows)
 
 
 def test_odd_pages(spark, tree):
@@ -67,11 +104,12 @@ def test_odd_pages(spark, tree):
         f"<nav>{MENU}</nav><footer>{NOISE}": "",
         "<p>a&amp;b &lt;i&gt; &#233;&#x1F600; un<b>broken</b>\n\t line<br>break": "a&b <i> é😀 unbroken line break",
         f"</div></p><![if x]><P CLASS='a>b'>{FIRST} 1 < 2<a href": f"{FIRST} 1 < 2",
+        f"<p>{FIRST} <![foo[ b ]]> &#{'9' * 5000}; &#{'0' * 5000}65;": f"{FIRST} \ufffd A",
         "<div>" * 20_000 + f"<p>{FIRST}": FIRST,
         "<article>" + f"<p>{FIRST}" * 10_000: " ".join([FIRST] * 10_000),
     }
-    extracted = documents(spark, pages).withColumn("text", main_text(F.col("text"), tree))
-    assert in_order(extracted, "text") == [*pages.values()]
+    texts = documents(spark, pages).withColumn("text", main_text(F.col("text"), tree))
+    assert in_order(texts, "text") == [*pages.values()]
     assert documents(spark, []).select(main_text(F.col("text"), tree)).collect() == []
 
 
