@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import column
-from featuremill.llm.pii_detection import cut_at_bare_names, cut_at_entities, has_personal_data, kind_at, names_pattern
+from featuremill.llm.pii_detection import cut_at_entities, cut_at_names, has_personal_data, kind_at, names_pattern
+from featuremill.llm.pii_names import NAME_KINDS, names_in
 from featuremill.llm.surrogates import candidate, dressed, identity_of, seed_of
 from featuremill.operators.joins import lookup_join
 from featuremill.runtime import checkpoint
 
-ENTITY = ["kind", "identity"]
+# A word is one entity whether it is used as a given name or a surname, so all names form one pool.
+ENTITY = ["pool", "identity"]
 ATTEMPTS_PER_RETRY = 4
 
 
@@ -23,25 +25,40 @@ def _derived(secret: str, purpose: str) -> str:
     return hashlib.sha256(f"{purpose}\n{secret}".encode()).hexdigest()
 
 
-def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """Give each distinct ``kind`` and ``identity`` a ``surrogate`` that no other has, and that is no real value.
+def _with_pool(mentions: DataFrame) -> DataFrame:
+    return mentions.withColumn("pool", F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind")))
 
-    Entities bid for keyed candidates. One that is real or taken goes to nobody, and any other to its lowest bid; the
-    few entities left over bid again. The result depends on the set of entities and the secret alone.
-    """
-    real = pending = checkpoint(entities.select(*ENTITY).distinct())
+
+def settle_entities(mentions: DataFrame) -> DataFrame:
+    """Each ``pool`` and ``identity`` with one ``kind``: that of most mentions, of those that tell a gender or role."""
+    votes = _with_pool(mentions).groupBy(*ENTITY, "kind").count()
+    return votes.groupBy(*ENTITY).agg(F.expr("max(struct(kind != 'given_name', count, kind)).kind AS kind"))
+
+
+def bids_of(entities: DataFrame, secret: str, attempts: range) -> DataFrame:
+    """The ``pool``, the ``surrogate`` and the ``bid``, which is the attempt and the identity, of each attempt."""
     kind, identity, attempt = F.col("kind"), F.col("identity"), F.col("attempt")
     seed = seed_of(_derived(secret, "surrogates"), kind, identity, attempt)
+    seeded = entities.withColumn("attempt", F.explode(F.lit(list(attempts)))).withColumn("seed", seed)
     proposal = candidate(kind, identity, F.col("seed"), attempt).alias("surrogate")
+    return seeded.select("pool", proposal, F.struct("attempt", "identity").alias("bid"))
+
+
+def assign_surrogates(mentions: DataFrame, secret: str) -> DataFrame:
+    """Give each entity among mentions of a ``kind`` and ``identity`` a ``surrogate`` of its own that is no real value.
+
+    Entities bid for keyed candidates. One that is real or taken goes to nobody, and any other to its lowest bid; the
+    few entities left over bid again. The result depends on the mentions and the secret alone.
+    """
+    real = pending = checkpoint(settle_entities(mentions))
     granted: list[DataFrame] = []
     for retry in count():
         attempts = range(max(0, 1 + (retry - 1) * ATTEMPTS_PER_RETRY), 1 + retry * ATTEMPTS_PER_RETRY)
-        seeded = pending.withColumn("attempt", F.explode(F.lit(list(attempts)))).withColumn("seed", seed)
-        bids = seeded.select("kind", proposal, F.struct("attempt", "identity").alias("bid"))
-        taken = [real.select("kind", "identity"), *(table.select("kind", "surrogate") for table in granted)]
+        bids = bids_of(pending, secret, attempts)
+        taken = [real.select(*ENTITY), *(table.select("pool", "surrogate") for table in granted)]
         claims = reduce(DataFrame.union, (table.withColumn("bid", F.lit(None)) for table in taken), bids)
-        contested = claims.groupBy("kind", "surrogate").agg(F.expr("if(every(bid IS NOT NULL), min(bid), NULL) AS bid"))
-        won = contested.where("bid IS NOT NULL").groupBy("kind", "bid.identity")
+        contested = claims.groupBy("pool", "surrogate").agg(F.expr("if(every(bid IS NOT NULL), min(bid), NULL) AS bid"))
+        won = contested.where("bid IS NOT NULL").groupBy("pool", "bid.identity")
         granted.append(checkpoint(won.agg(F.min_by("surrogate", "bid.attempt").alias("surrogate"))))
         pending = checkpoint(pending.join(granted[-1], ENTITY, "left_anti"))
         if pending.isEmpty():
@@ -58,7 +75,8 @@ def _rewritten(marked: DataFrame, secret: str) -> DataFrame:
     """The new ``text`` and the ``kinds`` of the replaced mentions, per ``row_id``."""
     parts = _parts(marked)
     mentions = parts.where("kind IS NOT NULL").withColumn("identity", identity_of(F.col("kind"), F.col("part")))
-    matched = lookup_join(mentions, assign_surrogates(mentions, secret), ENTITY, spread_by=["row_id", "place"])
+    surrogates = assign_surrogates(mentions, secret)
+    matched = lookup_join(_with_pool(mentions), surrogates, ENTITY, spread_by=["row_id", "place"])
     replaced = matched.withColumn("part", dressed(F.col("kind"), F.col("part"), F.col("surrogate")))
     rows = parts.where("kind IS NULL").union(replaced.select(*parts.columns)).groupBy("row_id")
     ordered = rows.agg(F.array_sort(F.collect_list(F.struct("place", "part", "kind"))).alias("parts"))
@@ -69,25 +87,27 @@ def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", kind
     """Every row, with the personal data in its whole ``text`` replaced by surrogates of the same type.
 
     Finds e-mail addresses, secrets and private keys, phone, card, social security and bank account numbers, IP,
-    hardware and street addresses, and names, along with their bare mentions in that text. A name must follow a title
-    or a phrase like "my name is", or begin with a common given name.
+    hardware and street addresses, and names, along with their bare mentions in that text. Names are told by their
+    shape and context, so some are missed, and some products or places are taken for people.
 
     An entity gets the same surrogate in all documents however it is written, different entities get different ones,
     and none is a value found in the corpus. If ``kinds`` names a column, it is added or replaced, and lists the kind of
     each replaced mention. Other columns, null texts and texts without findings stay as they are, and only rows with
-    findings are shuffled. Rows need no key and may repeat.
+    findings are shuffled. Rows need no key and may repeat, other columns may have any names, and an empty table
+    gives an empty one.
 
     A value derived from ``secret`` is part of the query plan, so guard plans and event logs as you guard the secret.
     """
     if not secret:
         raise ValueError("surrogates need a secret")
     separator = "\x01" + _derived(secret, "separator")[:16] + "\x02"
-    is_personal = has_personal_data(column(text))
+    names = names_in(column(text), separator)
+    is_personal = F.coalesce(has_personal_data(column(text)) | (F.size(names) > 0), F.lit(False))
     others = F.struct(*(F.lit("").alias(name) if name == text else column(name) for name in docs.columns))
 
-    cut = docs.where(is_personal).select(others.alias("row"), cut_at_entities(column(text), separator).alias("parts"))
-    named = cut.withColumn("names", names_pattern(F.col("parts")))
-    parts = cut_at_bare_names(F.col("parts"), F.col("names"), separator).alias("parts")
+    cut = docs.where(is_personal).select(others, cut_at_entities(column(text), separator), names)
+    named = cut.toDF("row", "parts", "names").withColumn("names", names_pattern(F.col("names")))
+    parts = cut_at_names(F.col("parts"), F.col("names"), separator).alias("parts")
     # The checkpoint fixes the row ids, whatever is computed again later.
     marked = checkpoint(named.select(F.monotonically_increasing_id().alias("row_id"), "row", parts))
 

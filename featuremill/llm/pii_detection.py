@@ -1,4 +1,4 @@
-"""Finding personal data with one regular expression, in Spark's own functions.
+"""Finding personal data of a fixed form with one regular expression, in Spark's own functions.
 
 A text is cut into parts that add up to it again. Their roles come in a fixed cycle, ``SLOTS``, so that a part's
 position tells what it is; a match leaves the slots that it does not use empty.
@@ -11,39 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GIVEN_NAME_KINDS = ("female_name", "male_name", "given_name")
-NAME_KINDS = (*GIVEN_NAME_KINDS, "surname")
+from featuremill.llm.pii_names import CAPITALISED, NAME_KINDS
+
 NUMBER_KINDS = ("phone", "card", "ssn", "iban")
 
-# The slots "text" and "link" hold what stays as it is.
-SLOTS = ("text", "email", "secret", *NUMBER_KINDS, "ipv4", "device", "address", *GIVEN_NAME_KINDS, "link", "surname")
-
-# Common given names by gender and script.
-GIVEN_NAMES = {
-    ("female_name", "Latin"): """Alice Amelia Ana Anna Barbara Camille Carmen Charlotte Claire Claudia Elena Elizabeth
-        Emily Emma Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María
-        Marie Mary Monika Nathalie Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula""".split(),
-    ("male_name", "Latin"): """Ahmed Alexander Andreas Andrew Antonio Bob Carlos Charles Christopher Daniel David
-        François George Hans Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Lukas Manuel Matthew Michael
-        Miguel Mohammed Nicolas Oliver Pablo Paul Peter Pierre Richard Robert Stefan Thomas William""".split(),
-    ("female_name", "Cyrillic"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("male_name", "Cyrillic"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("female_name", "Greek"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
-    ("male_name", "Greek"): "Γεώργιος Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
-}
-
-# Forms of address, by the kind of given name that follows them.
-TITLES = {
-    "female_name": "Mrs|Ms|Miss|Frau|Mme|Madame|Mlle|Sra|Señora|Госпожа",
-    "male_name": "Mr|Herr|Herrn|Monsieur|Sr|Señor|Господин",
-    "given_name": "Dr|Prof",
-}
-
-# Phrases by which people introduce themselves.
-INTRODUCTIONS = "[Mm](?:y name is|ein Name ist|e llamo|i nombre es)|[Ii]ch heiße|[Jj]e m['’]appelle|[Мм]еня зовут"
-
-CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?+(?!\p{L})"
-WORD_START = r"(?=\p{Lu})(?<!\p{L})"
+# The slot "text" holds what stays as it is.
+SLOTS = ("text", "email", "secret", *NUMBER_KINDS, "ipv4", "device", "address", *NAME_KINDS)
+
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = r"\p{XDigit}{1,4}+"
 ENDS = r"(?![A-Za-z\d])"
@@ -52,11 +26,11 @@ KEY_PREFIX = r"A[KS]IA|AIza|gh[oprsu]_|github_pat_|[ps]k_(?:live|test)_|sk-|xox[
 COUNTRY_CODE = r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"
 SHORTENED_HEXTETS = rf"(?::{HEXTET}){{0,6}}:(?=:[a-f:]{{0,9}}\d)(?::{HEXTET}){{1,6}}"
 STREET = r"Street|St\.|Avenue|Ave\.|Road|Rd\.|Lane|Boulevard|Drive"
+TIMESTAMP = r"(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])(?:[01]\d|2[0-3])[0-5]\d[0-5]\d"
 
-
-def _given_names(*kinds: str) -> str:
-    return "(?:" + "|".join(name for (kind, _), names in GIVEN_NAMES.items() if kind in kinds for name in names) + ")"
-
+# Words that announce a number which, by its digits alone, could be anything.
+CARD_LABEL = r"(?i:card|carte|karte|tarjeta)[^\d\n]{1,16}+"
+PHONE_LABEL = r"(?i:call|cell|dial|fax|mobile|phone|t[eé]l(?:efon|[eé]phone|éfono)?)(?![a-z])[^\d\n+(]{1,16}+"
 
 # What is detected. Each rule lists its consecutive pieces by slot; of several that match at one place, the first wins.
 RULES: list[dict[str, str]] = [
@@ -68,34 +42,17 @@ RULES: list[dict[str, str]] = [
     {"text": "eyJ", "secret": r"[\w-]{8,2048}+\.[\w-]{8,}+\.[\w-]++"},
     {"secret": r"(?=[a-fA-F]{0,31}+\d)\p{XDigit}{32,128}+" + ENDS},
     {"iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}+){1,6}" + ENDS},
-    {"card": r"(?:\d{14,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + ENDS},
+    {"card": rf"(?=\d)(?!{TIMESTAMP})(?:\d{{16}}|3[47]\d{{13}})" + ENDS},
+    {"card": r"\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})" + ENDS},
+    {"text": CARD_LABEL, "card": r"\d{13,19}+" + ENDS},
     {"ssn": r"\d{3}-\d\d-\d{4}" + ENDS},
     {"ipv4": rf"(?=\d)(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"},
     {"text": r"(?:\+?1[ .-]?)?", "phone": r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}" + ENDS},
     {"text": COUNTRY_CODE, "phone": r"(?=(?:[ .()-]{0,2}\d){7})\(?\d++(?:[ .()-]{1,2}\d{2,8}+(?!\d)){0,5}"},
-    {"phone": r"(?:0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{3,4}|[2-9]\d\d-\d{4}(?<!00-\d\d00))" + ENDS},
+    {"phone": r"(?:0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{3,4})" + ENDS},
+    {"text": PHONE_LABEL, "phone": r"[2-9]\d\d-\d{4}" + ENDS},
     {"device": rf"{HEXTET}(?:(?::{HEXTET}){{5,7}}|{SHORTENED_HEXTETS})" + ENDS},
     {"address": rf"\d{{1,5}}+(?: {CAPITALISED}){{1,3}}(?= (?:{STREET}))"},
-    *(
-        {kind: WORD_START + _given_names(kind), "link": r" (?:\p{Lu}\. )?", "surname": CAPITALISED}
-        for kind in ("female_name", "male_name")
-    ),
-    *(
-        {
-            "text": rf"{WORD_START}(?:{titles})\.? (?:Dr\.? )?+(?!{_given_names(*GIVEN_NAME_KINDS)} \p{{Lu}})",
-            kind: rf"(?:{CAPITALISED}(?= \p{{Lu}}))?",
-            "link": " ?",
-            "surname": CAPITALISED,
-        }
-        for kind, titles in TITLES.items()
-    ),
-    {
-        "text": rf"(?:{INTRODUCTIONS}) (?={CAPITALISED})(?!(?:{'|'.join(TITLES.values())})\.? )",
-        **{kind: rf"(?:{_given_names(kind)}(?![\p{{L}}-]))?+" for kind in ("female_name", "male_name")},
-        "given_name": f"(?:{CAPITALISED})?+",
-        "link": rf"(?: (?:\p{{Lu}}\. )?(?={CAPITALISED}))?+",
-        "surname": f"(?:{CAPITALISED})?+",
-    },
 ]
 
 
@@ -123,22 +80,24 @@ def cut_at_entities(text: Column, separator: str) -> Column:
     return _cut(text, F.lit(PATTERN), RULES, separator)
 
 
-def names_pattern(parts: Column) -> Column:
-    """A pattern for the names among ``parts``, as written or in capitals; null if there are none."""
+def names_pattern(names: Column) -> Column:
+    """A pattern for the words of ``names_in`` a text, as written, capitalised or in capitals; null without any."""
 
     def spellings(kind: str) -> Column:
-        names = F.filter(parts, lambda part, place: (place % len(SLOTS) == SLOTS.index(kind)) & (part != ""))
-        return F.array_join(F.array_union(names, F.transform(names, lambda name: F.upper(name))), "|")
+        words = F.filter(names, lambda name: name["kind"] == kind)["word"]
+        forms = F.flatten(F.transform(words, lambda word: F.array(word, F.initcap(word), F.upper(word))))
+        # Of two words that begin alike, the longer has to be tried first.
+        return F.array_join(F.sort_array(F.array_distinct(forms), asc=False), "|")
 
     found = [F.coalesce(F.nullif(spellings(kind), F.lit("")), F.lit("(?!)")) for kind in NAME_KINDS]
-    pattern = WORD_START + _pattern([{kind: "%s"} for kind in NAME_KINDS]) + r"(?!\p{L})"
-    places = [SLOTS.index(kind) for kind in NAME_KINDS]
-    names = F.filter(parts, lambda part, place: (place % len(SLOTS)).isin(places) & (part != ""))
+    # Han is written without spaces, so its characters do not bound a word.
+    letter = r"[\p{L}&&\P{IsHan}]"
+    pattern = rf"(?=[\p{{Lu}}\p{{Lo}}])(?<!{letter}){_pattern([{kind: '%s'} for kind in NAME_KINDS])}(?!{letter})"
     return F.when(F.size(names) > 0, F.format_string(pattern, *found))
 
 
-def cut_at_bare_names(parts: Column, pattern: Column, separator: str) -> Column:
-    """Cut the plain parts further wherever a name that the text gives in full stands alone."""
+def cut_at_names(parts: Column, pattern: Column, separator: str) -> Column:
+    """Cut the plain parts further at every word of a name, also where it stands alone."""
     rules = [{kind: ""} for kind in NAME_KINDS]
 
     def pieces(part: Column, place: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import computed_once, literal
-from featuremill.llm.pii_detection import GIVEN_NAMES, NAME_KINDS, NUMBER_KINDS
+from featuremill.llm.pii_detection import NUMBER_KINDS
+from featuremill.llm.pii_names import GIVEN_NAMES, HAN_SURNAMES, NAME_KINDS
 
 # So many attempts take a given name from the list, and so many keep the length of a value; later ones grow.
 LISTED_ATTEMPTS = 2
@@ -24,16 +25,17 @@ LETTERS = {
     "Latin": ("bcdfghklmnprstvz", "aeiou"),
     "Cyrillic": ("бвгдзклмнпрстфш", "аеиоу"),
     "Greek": ("βγδζθκλμνπρστφχ", "αεηιο"),
+    "Arabic": ("بتجحدرسعفقكلمنه", "اوي"),
 }
+HAN_CHARACTERS = "安白成东方高和华江金林明平山天文西新云中"
 
 # What a character may become, by the first pattern that it matches.
 ALPHABETS = {
     r"\d": DIGITS,
     **{f"(?iu)[{vowels}]": vowels for _, vowels in LETTERS.values()},
     **{rf"\p{{Is{script}}}": consonants for script, (consonants, _) in LETTERS.items()},
-    r"\p{IsArabic}": "ابتجحدرسعفقكلمنهوي",
     r"\p{IsHebrew}": "אבגדהוזחטילמנסערשת",
-    r"\p{IsHan}": "安白成东方高和华江金林明平山天文西新云中",
+    r"\p{IsHan}": HAN_CHARACTERS,
     r"\p{L}": LETTERS["Latin"][0],
 }
 
@@ -53,6 +55,10 @@ NAME_ENDINGS = {
     "given_name Greek": ["ης", "ία"],
     "surname Greek": ["όπουλος", "ίδης", "άκης"],
     "feminine surname Greek": ["οπούλου", "ίδου", "άκη"],
+    "female_name Arabic": ["ة", "ية"],
+    "male_name Arabic": ["ان", "يم"],
+    "given_name Arabic": ["ال", "ام"],
+    "surname Arabic": ["ي", "اوي", "اني"],
 }
 
 
@@ -132,9 +138,12 @@ def _ipv4(value: Column, seed: Column, growth: Column) -> Column:
 
 
 def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
-    """A listed name of the same gender and script, or else an invented one with an ending to match."""
+    """A listed name of the same gender and script, or else an invented one with an ending to match.
+
+    A Han name is one word, which gets a common surname and as many further characters as it had.
+    """
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "Cyrillic").when(value.rlike(r"\p{IsGreek}"), "Greek")
-    script = script.otherwise("Latin")
+    script = script.when(value.rlike(r"\p{IsArabic}"), "Arabic").otherwise("Latin")
     is_feminine = (kind == "surname") & value.rlike("(?:[ая]|[αάηή]|ο[υύ])$")
     group = F.concat_ws(" ", F.when(is_feminine, "feminine"), kind, script)
     known = {" ".join(key): [name.lower() for name in names] for key, names in GIVEN_NAMES.items()}
@@ -142,7 +151,9 @@ def _name(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
     letters = literal(LETTERS, "map<string, array<string>>")[script]
     stem = _spell(3 + 2 * F.floor(attempt / 4), lambda place: _letter(seed, place, letters[place % 2]))
     from_list = F.when((attempt < LISTED_ATTEMPTS) & listed.isNotNull(), listed[_draw(seed, -1, F.size(listed))])
-    return F.coalesce(from_list, F.concat(stem, endings[_draw(seed, -1, F.size(endings))]))
+    rest = _spell(F.length(value) - 1 + attempt / 4, lambda place: _letter(seed, place, F.lit(HAN_CHARACTERS)))
+    in_han = F.when(value.rlike(r"^\p{IsHan}"), F.concat(_letter(seed, F.lit(-1), F.lit(HAN_SURNAMES)), rest))
+    return F.coalesce(in_han, from_list, F.concat(stem, endings[_draw(seed, -1, F.size(endings))]))
 
 
 def seed_of(secret: str, kind: Column, identity: Column, attempt: Column) -> Column:
