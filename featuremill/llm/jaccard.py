@@ -3,9 +3,9 @@
 1. Exact copies are represented by the one with the smallest id. Much-copied texts are thinned before any shuffle.
 2. Every distinct text gets its prefixes under several global orders. Most texts have so many shingles of their own
    that nothing else fits into the prefix, and end here.
-3. The others travel in families of likely near copies, cut into tiles of bounded size. Families meet if they share a
-   prefix shingle under the first order, so no row is ever made per pair of texts.
-4. Each pair of tiles is a cell of work, in which the filters of all orders are intersected and the rest is verified.
+3. The others form families of likely near copies, cut into tiles of bounded size. A join of ids and prefixes finds
+   the families that a text may meet under all orders. Only then does its set travel, and never once per pair of texts.
+4. Each pair of tiles is a cell of work, in which the filters are intersected exactly and the rest is verified.
 
 Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle has
 its whole sequence as its only one. A null or blank text has none and is similar to nothing, not even to its copies.
@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from featuremill.functions.expressions import column
 from featuremill.llm.batches import or_empty
-from featuremill.llm.prefix_filters import PROFILE, compare_sides, profile_sets
+from featuremill.llm.prefix_filters import ORDERS, PARITY_WORDS, PROFILE, compare_sides, profile_sets
 from featuremill.llm.shingles import map_shingle_sets
 from featuremill.operators.graphs import connected_components, join_labels
 from featuremill.operators.joins import lookup_join
@@ -40,6 +40,9 @@ MIN_TEXT_WEIGHT = 256
 MAX_COPY_BYTES = 1 << 16
 ROW_BYTES = 64
 
+# The postings of one shingle are compared in lanes of so many.
+POSTINGS_PER_LANE = 1024
+
 CELL_COLUMNS = ["cell", "side", "node", "size", "shared", "in_prefix"]
 
 
@@ -108,28 +111,55 @@ def _with_tiles(sets: DataFrame, tile_weight: int) -> DataFrame:
     return crowded.na.fill(1, ["tiles"]).withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
 
 
-def _family_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The families ``low`` <= ``high`` that may hold a similar pair. A ``settled`` family need not meet itself."""
-    postings = sets.select("family", "size", "lead", F.posexplode("prefix").alias("place", "shingle"))
-    extremes = [F.min("size").alias("least"), F.max("size").alias("most")]
-    index = postings.groupBy("shingle", "family").agg(F.expr("bool_or(place < lead) AS leads"), *extremes)
-    may_meet = (
-        "ours.family != theirs.family AND if(ours.leads, ours.least <= theirs.most, false) "
-        f"AND {threshold.denominator} * ours.most >= {threshold.numerator} * theirs.least"
+def _postings(sets: DataFrame) -> DataFrame:
+    """A row per ``unit`` and prefix ``shingle`` that several families have, with that shingle's number of ``lanes``."""
+    own = F.expr("size - length(shared) DIV 8 AS own")
+    exploded = sets.select("*", own, F.posexplode("prefix").alias("place", "shingle"))
+    by_family = exploded.groupBy("shingle", "family").agg(F.expr("if(max(unit) IS NULL, 1, count(*)) AS units"))
+    lanes = F.ceil(F.sum("units") / POSTINGS_PER_LANE).alias("lanes")
+    contested = by_family.groupBy("shingle").agg(lanes, F.count("*").alias("families")).where("families > 1")
+    chosen = lookup_join(exploded, contested.drop("families"), ["shingle"], spread_by=["node"])
+    return chosen.groupBy("shingle", "lanes", "family", "unit").agg(
+        *map(F.expr, ["bool_or(place < lead) AS leads", "min(size) AS least", "max(size) AS most", "min(own) AS own"]),
+        *(F.expr(f"bit_or(masks[{no}]) AS mask_{no}") for no in range(ORDERS - 1)),
+        *(F.expr(f"bit_{how}(parities[{no}]) AS {how}_{no}") for no in range(PARITY_WORDS) for how in ("and", "or")),
     )
-    met = index.alias("ours").join(index.alias("theirs"), "shingle").where(may_meet)
-    across = met.selectExpr("least(ours.family, theirs.family) AS low", "greatest(ours.family, theirs.family) AS high")
-    within = sets.where("NOT settled").groupBy("family").count().where("count > 1").select("family", "family")
-    return across.distinct().union(within)
+
+
+def _meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``family`` and ``unit`` with the ``other`` families in which it may have a similar text."""
+    above, below = threshold.as_integer_ratio()
+    unlike = "bit_count((a.and_{0} & ~b.or_{0}) | (b.and_{0} & ~a.or_{0}))"
+    differences = " + ".join(["a.own", "b.own", *map(unlike.format, range(PARITY_WORDS))])
+    filters = [
+        f"a.family != b.family AND if(a.leads, a.least <= b.most, false) AND {below} * a.most >= {above} * b.least",
+        *(f"a.mask_{no} & b.mask_{no} != 0" for no in range(ORDERS - 1)),
+        f"({differences}) * {below + above} <= (a.most + b.most) * {below - above}",
+    ]
+    postings = checkpoint(_postings(sets))
+    everywhere = postings.selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane").alias("a")
+    at_home = postings.selectExpr("*", "pmod(xxhash64(family, unit), lanes) AS lane").alias("b")
+    met = everywhere.join(at_home.hint("merge"), ["shingle", "lane"]).where(" AND ".join(filters))
+    both_ways = "stack(2, a.family, a.unit, b.family, b.family, b.unit, a.family) AS (family, unit, other)"
+    return met.selectExpr(both_ways).distinct()
 
 
 def _cells(tiled: DataFrame, threshold: Fraction) -> DataFrame:
-    """The texts by ``cell`` and ``side``: a cell for every two tiles of two families that may hold a similar pair."""
-    tiles = checkpoint(tiled.select("family", F.struct("family", "tile").alias("place")).distinct())
-    pairs = _family_pairs(tiled, threshold).join(tiles.toDF("low", "first"), "low")
-    cells = pairs.join(tiles.toDF("high", "second"), "high").where("first <= second")
-    needs = cells.selectExpr("string((first, second)) AS cell", "posexplode(array_distinct(array(first, second)))")
-    return needs.selectExpr("cell", "pos AS side", "col.*").join(tiled, ["family", "tile"])
+    """The texts by ``cell`` and ``side``: a cell for every two tiles, with the texts that may have a partner there.
+
+    A family of several tiles is filtered as one unit, and any other text by itself. A ``settled`` family need not meet
+    itself.
+    """
+    sets = tiled.withColumn("unit", F.when(F.col("tiles") == 1, F.col("node")))
+    tiles = checkpoint(sets.groupBy("family", "tile").agg(F.count_if(~F.col("settled")).alias("open")))
+    unsettled = tiles.groupBy("family").agg(F.sum("open").alias("open")).where("open > 1")
+    within = sets.select("family", "unit").distinct().join(unsettled, "family")
+    meetings = _meetings(sets, threshold).union(within.select("family", "unit", "family"))
+    others = meetings.join(tiles.selectExpr("family AS other", "(family, tile) AS theirs"), "other")
+    place = "(family, tile, unit) AS place"
+    visits = others.join(tiles, "family").selectExpr(place, "theirs", "(family, tile) AS ours")
+    cell = ["string((least(ours, theirs), greatest(ours, theirs))) AS cell", "int(ours > theirs) AS side"]
+    return visits.selectExpr("place", *cell).join(sets.selectExpr("*", place), "place")
 
 
 def _links(tiled: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
@@ -203,7 +233,8 @@ def similarity_groups(
 ) -> DataFrame:
     """Per row: ``key``, ``n_shingles``, and as ``component_id`` the smallest id that similar texts lead to.
 
-    A row with a null id takes part like any other; a group of such rows alone has a null ``component_id``.
+    A row with a null id takes part like any other; a group of such rows alone has a null ``component_id``. Every
+    repeated row is returned, other columns are ignored whatever their names, and an empty table gives an empty one.
     ``count_links`` adds ``n_links``, the number of other rows that are similar to the row, its copies included. That
     makes no row per pair, but takes quadratic time in a group of near copies.
     """

@@ -4,8 +4,8 @@ Whatever the order, two sets of Jaccard similarity t have a shingle in common am
 each. All orders here begin with the shingles that a single text has, so those only use up places. After them come:
 
 0. the rarest shingles first;
-1. coarse classes of frequency, shuffled inside each class;
-2. all shingles shuffled.
+1. and 2. the frequencies in two shuffled orders. The shingles of one passage are about equally frequent and so stay
+   together, and texts that merely share a passage seldom begin with it in all orders.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from featuremill.llm.shingles import ShingleSet
 from featuremill.llm.words import codes_of, mix
 
 ORDERS = 3
-FREQUENCY_CLASSES = 16 ** np.arange(1, 8)
+PARITY_WORDS = 4
 MAX_MATRIX_CELLS = 1 << 22
 
 # A text that no other can be similar to has only the first three fields.
@@ -35,6 +35,8 @@ PROFILE = pa.schema(
         "centrality": pa.int64(),
         "prefix": pa.list_(pa.int64()),
         "lead": pa.int64(),
+        "masks": pa.list_(pa.int64()),
+        "parities": pa.list_(pa.int64()),
         "shared": pa.binary(),
         "in_prefix": pa.binary(),
     }
@@ -51,11 +53,10 @@ def _profile(shingles: ShingleSet, threshold: Fraction) -> dict:
     length = _prefix_length(shingles, threshold)
     if size == 0 or length <= 0:
         return {}
-    orders = [
-        np.lexsort((shared, frequencies)),
-        np.lexsort((mix(shared + 1), np.searchsorted(FREQUENCY_CLASSES, frequencies))),
-        np.argsort(mix(shared + 2)),
-    ]
+    ranks = [frequencies, *(mix(frequencies + np.uint64(no << 32)) for no in range(1, ORDERS))]
+    orders = [rank.argsort(kind="stable") for rank in ranks]
+    marks = [np.uint64(1) << (rank[order[:length]] & np.uint64(63)) for rank, order in zip(ranks[1:], orders[1:])]
+    counts = np.bincount((shared % np.uint64(64 * PARITY_WORDS)).astype(np.intp), minlength=64 * PARITY_WORDS)
     in_prefix = np.zeros(len(shared), np.uint8)
     for bit, order in enumerate(orders):
         in_prefix[order[:length]] |= 1 << bit
@@ -68,6 +69,8 @@ def _profile(shingles: ShingleSet, threshold: Fraction) -> dict:
         "prefix": shared[orders[0][:length]].view(np.int64),
         # A partner that is no smaller needs a larger overlap, so it must meet this shorter part of the prefix.
         "lead": _prefix_length(shingles, 2 * threshold / (1 + threshold)),
+        "masks": np.bitwise_or.reduce(marks, axis=1).view(np.int64),
+        "parities": np.packbits(counts & 1).view(np.int64),
         "shared": shared.tobytes(),
         "in_prefix": in_prefix.tobytes(),
     }
@@ -77,6 +80,8 @@ def profile_sets(texts: pa.Table, sets: Sequence[ShingleSet], threshold: Fractio
     """A ``PROFILE`` per text. ``in_prefix`` has a bit per order for each shared shingle.
 
     The ``family`` is a min-hash that near copies mostly have in common. It only decides which texts travel together.
+    ``masks`` hash the prefixes of the later orders to 64 bits each, so disjoint masks mean disjoint prefixes. Two sets
+    differ in at least as many shingles as their ``parities`` do in bits (Sandes, Teodoro and Melo, 2020).
     """
     named = zip(texts["key"].to_pylist(), texts["node"].to_pylist(), sets)
     rows = [{"key": key, "node": node, "size": own.size, **_profile(own, threshold)} for key, node, own in named]

@@ -3,6 +3,7 @@
 import random
 import re
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import duckdb
@@ -50,8 +51,14 @@ def all_links(texts, width, threshold):
     return sets, {pair: float(value) for pair, value in similarities.items() if value >= Fraction(str(threshold))}
 
 
-@pytest.mark.parametrize(("width", "threshold", "tile_weight"), [(5, 0.8, 2048), (2, 0.5, 1 << 17)])
-def test_groups_equal_brute_force(spark, width, threshold, tile_weight):
+@pytest.mark.parametrize(
+    ("width", "threshold", "tile_weight", "as_at_scale"),
+    [(5, 0.8, 2048, False), (2, 0.5, 1 << 17, False), (4, 0.85, 4096, True)],
+)
+def test_groups_equal_brute_force(spark, monkeypatch, width, threshold, tile_weight, as_at_scale):
+    if as_at_scale:
+        monkeypatch.setattr(jaccard, "lookup_join", partial(jaccard.lookup_join, max_broadcast_bytes=-1))
+        monkeypatch.setattr(jaccard, "POSTINGS_PER_LANE", 3)
     texts = corpus()
     sets, links = all_links(texts, width, threshold)
     labels = np.arange(len(texts))
@@ -112,6 +119,21 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(shipped) < 5 * len(texts)
 
 
+def test_texts_that_only_share_paragraphs_do_not_travel_to_each_other(spark, monkeypatch):
+    compare_cells, sent = jaccard._compare_cells, []
+
+    def weighing(cells, *arguments, **options):
+        sent.append(cells.selectExpr("sum(length(shared))").first()[0])
+        return compare_cells(cells, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_compare_cells", weighing)
+    paragraphs = [prose(seed, 40) for seed in range(400)]
+    texts = ["\n".join(random.Random(seed).sample(paragraphs, 5)) for seed in range(4000)]
+    for size in (2000, 4000):
+        similar_pairs(documents(spark, texts[:size]), 4, 0.85)
+    assert sent[1] < 2.2 * sent[0] and sent[1] < 1.1 * 4000 * 200 * 8
+
+
 def test_one_row_of_each_group_stays_whatever_the_other_columns(spark):
     long, other = prose(0, 60_000), prose(1, 50)
     rows = [(7, long), (3, long + " tail"), (None, long), (4, other), (4, other), (5, None), (6, None), (8, "")]
