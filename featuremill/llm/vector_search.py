@@ -21,7 +21,7 @@ from featuremill.operators.matrices import to_matrix
 
 ROWS_PER_SHARD = 32_768
 QUERIES_PER_BLOCK = 4096
-ARRAYS_PER_STEP = 8
+ENTRIES_PER_STEP = 1 << 18
 
 # Radii are distances on the unit sphere. A window reaches one radius to either side of the query's projection.
 COLLISION_PROBABILITY = math.erf(1 / math.sqrt(2))
@@ -74,10 +74,8 @@ class CollisionIndex:
         # The arrays lie end to end, moved so far apart that one binary search serves them all.
         self.shifts = 3 * self.reach * np.arange(rule.projections)
         self.keys = self.directions @ lifted.T + self.shifts[:, None]
-        self.places = np.empty(self.keys.shape, np.min_scalar_type(len(vectors)))
-        for keys, places in zip(self.keys, self.places):
-            places[keys.argsort()] = np.arange(len(keys))
-            keys.sort()
+        self.rows = self.keys.argsort(axis=1).astype(np.min_scalar_type(len(vectors))).ravel()
+        self.keys.sort(axis=1)
 
         # Searches start a little inside the radius that some of the shard's own rows would need.
         probes = vectors[:: 1 + len(vectors) // RADIUS_PROBES]
@@ -90,18 +88,16 @@ class CollisionIndex:
             return self.reach
         return math.sqrt(max(0.0, 2 - 2 * np.partition(scores, -k)[-k] / (np.linalg.norm(query) * self.scale)))
 
-    def collisions(self, query: np.ndarray, radius: float) -> np.ndarray:
-        """In how many of the arrays each row lies inside the window around the query."""
+    def windows(self, query: np.ndarray, radius: float) -> np.ndarray:
+        """Where the window around the query begins in each array, and where it ends."""
         centres = self.directions[:, :-1] @ (query / np.linalg.norm(query)) + self.shifts
-        edges = np.searchsorted(self.keys.ravel(), [centres - radius, centres + radius])
-        low, high = (edges - len(self.vectors) * np.arange(len(centres))).astype(self.places.dtype)[:, :, None]
-        counts = np.zeros(len(self.vectors), np.min_scalar_type(len(centres)))
-        for first in range(0, len(centres), ARRAYS_PER_STEP):
-            # A place below the window wraps around, so one comparison tests both edges.
-            some = slice(first, first + ARRAYS_PER_STEP)
-            inside = self.places[some] - low[some] < high[some] - low[some]
-            counts += inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
-        return counts
+        return np.searchsorted(self.keys.ravel(), [centres - radius, centres + radius])
+
+    def newly_covered(self, narrow: np.ndarray, wide: np.ndarray) -> list[np.ndarray]:
+        """The rows of the entries that the ``wide`` windows add to the ``narrow`` ones, in steps. No other is read."""
+        margins = zip(np.append(wide[0], narrow[1]).tolist(), np.append(narrow[0], wide[1]).tolist())
+        entries = np.concatenate([self.rows[start:stop] for start, stop in margins])
+        return np.array_split(entries, 1 + len(entries) // ENTRIES_PER_STEP)
 
     def verified(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows that collide with ``query`` often enough, and their exact inner products.
@@ -109,9 +105,13 @@ class CollisionIndex:
         Virtual rehashing: the same arrays serve ever wider windows, until the radius reaches the k-th best row found.
         """
         is_open = np.ones(len(self.vectors), bool)
+        collisions, covered = np.zeros(len(self.vectors), np.intp), self.windows(query, 0.0)
         rows, scores, radius = np.empty(0, np.intp), np.empty(0), self.first_radius
         while True:
-            fresh = np.flatnonzero(is_open & (self.collisions(query, radius) >= self.threshold))
+            earlier, covered = covered, self.windows(query, radius)
+            for entries in self.newly_covered(earlier, covered):
+                collisions += np.bincount(entries, minlength=len(collisions))
+            fresh = np.flatnonzero(is_open & (collisions >= self.threshold))
             is_open[fresh] = False
             rows = np.append(rows, fresh)
             scores = np.append(scores, np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query))
@@ -161,7 +161,8 @@ def nearest_by_inner_product(
     Ties go to the smaller key, and a query gets fewer rows only if there are no more. With ``skip_own``, rows with
     the query's key are no candidates. Null keys, and vectors that are null, zero or have a null or non-finite
     component, take no part. Vectors meet only those of their own length. Keys should be unique; a repeated one is
-    listed once per query, with its best score, and may leave the list short.
+    listed once per query, with its best score, and may leave the list short. Other columns are ignored whatever their
+    names, and an empty table on either side gives no rows.
     """
     queries, rows = _usable(queries, key, vector), _usable(rows, key, vector)
     shards = max(1, math.ceil(rows.count() / rows_per_shard))

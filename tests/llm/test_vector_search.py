@@ -26,6 +26,24 @@ def test_index_finds_the_best_rows_and_verifies_few(dimension, spread, norms):
     assert np.mean(list(map(len, found))) < 2000
 
 
+def test_widening_windows_reads_exactly_the_entries_that_they_gain():
+    vectors = np.random.default_rng(0).normal(size=(3000, 8))
+    index, query = CollisionIndex(vectors, 20, CollisionRule()), vectors[0]
+    lifted = np.column_stack([vectors, np.sqrt(np.abs(index.scale**2 - np.square(vectors).sum(axis=1)))]) / index.scale
+    gaps = np.abs((lifted - np.append(query / np.linalg.norm(query), 0)) @ index.directions.T)
+    for narrow, wide in [(0, 0), (0, 0.01), (0.01, 0.1), (0.1, 1)]:
+        entries = np.concatenate(index.newly_covered(index.windows(query, narrow), index.windows(query, wide)))
+        np.testing.assert_array_equal(np.bincount(entries, minlength=3000), ((narrow < gaps) & (gaps <= wide)).sum(1))
+
+
+def test_recall_across_several_shards(spark):
+    vectors = np.random.default_rng(1).normal(size=(3000, 32)).astype(np.float32)
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = frame(nearest_by_inner_product(rows.where("vec_id < 60"), rows, rows_per_shard=500), "query_id", "rank")
+    best = np.argsort(np.where(np.eye(60, 3000), np.inf, -vectors[:60] @ vectors.T), axis=1)[:, :20]
+    assert np.mean(list(map(np.isin, best, found.neighbor_id.to_numpy().reshape(60, 20)))) > 0.9
+
+
 def test_ties_odd_vectors_and_several_shards(spark):
     usable = [(key, [2.0, 0.0]) for key in range(1, 30)] + [(0, [1.0, 0.0]), (30, [3.0, 1.0]), (30, [3.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [9.0, None], [9.0, math.nan], [math.inf, 1.0]]
