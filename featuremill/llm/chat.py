@@ -77,36 +77,43 @@ class Escaping:
         return {"role": self.escape(role.replace("%", "%25").replace("\n", "%0A")), "content": self.escape(text)}
 
 
-def _gather_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The ``turns`` of each part in order, with the number of the ``first`` and the conversation's ``total``."""
+def _gather_parts(turns: DataFrame, template: Template, turns_per_part: int) -> DataFrame:
+    """Each part's ``turns`` in order, the number of the ``first``, the ``total``, and the ``pinned`` turns."""
     order = ["is_unnumbered", "turn", "role", "opening", "draw"]
     ordered = F.array_sort(F.collect_list(F.struct(*order, "text")))
     gathered = F.transform(ordered, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
     sizes = turns.groupBy("conversation").count()
     long = checkpoint(sizes.where(F.col("count") > turns_per_part).select("conversation"))
-    any_long = not long.isEmpty()
+    any_long = template.is_divisible and not long.isEmpty()
 
     short = lookup_join(turns, long, ["conversation"], "left_anti", order) if any_long else turns
     whole = short.groupBy("conversation").agg(gathered.alias("turns"), F.count("*").alias("total"))
-    parts = whole.selectExpr("conversation", "0L AS part", "1L AS n_parts", "0L AS first", "total", "turns")
+    unpinned = "CAST(array() AS array<struct<at: int, role: string, text: string>>) AS pinned"
+    parts = whole.selectExpr("conversation", "0L AS part", "1L AS n_parts", "0L AS first", "total", "turns", unpinned)
     if not any_long:
         return parts
     numbered = with_position(lookup_join(turns, long, ["conversation"], "left_semi", order), ["conversation"], order)
     stretches = numbered.groupBy("conversation", F.expr(f"position DIV {turns_per_part} AS part"), "group_size")
+    divided = stretches.agg(gathered.alias("turns")).selectExpr("*", unpinned)
+    if template.pinned:
+        asked = numbered.withColumn("at", F.explode(F.lit(template.pinned))).where("position IN (at, at + group_size)")
+        pinned = asked.groupBy("conversation").agg(F.collect_list(F.struct("at", "role", "text")).alias("pinned"))
+        divided = lookup_join(divided.drop("pinned"), pinned, ["conversation"], "left", ["part"])
     places = [f"ceil(group_size / {turns_per_part})", f"part * {turns_per_part}", "group_size"]
-    return parts.union(stretches.agg(gathered.alias("turns")).selectExpr("conversation", "part", *places, "turns"))
+    return parts.union(divided.selectExpr("conversation", "part", *places, "turns", "pinned"))
 
 
 def _rendered(template: Template, escaping: Escaping) -> Column:
+    def render_part(turns: list[dict], first: int, total: int, pinned: list[dict] | None) -> tuple[str, list[tuple]]:
+        by_index = {turn["at"]: escaping.message(turn["role"], turn["text"]) for turn in pinned or []}
+        return template.render([escaping.message(**turn) for turn in turns], first, total, by_index)
+
     @F.arrow_udf("struct<text: string, loss_spans: array<struct<start: int, end: int>>>")
-    def render(turns: pa.Array, firsts: pa.Array, totals: pa.Array) -> pa.Array:
-        rendered = (
-            template.render([escaping.message(**turn) for turn in part.as_py()], first, total)
-            for part, first, total in zip(turns, firsts.to_pylist(), totals.to_pylist())
-        )
+    def render(parts: pa.Array) -> pa.Array:
+        rendered = (render_part(**part.as_py()) for part in parts)
         return pa.array(rendered, pa.struct({"text": pa.string(), "loss_spans": pa.list_(SPAN)}))
 
-    return render("turns", "first", "total")
+    return render(F.struct("turns", "first", "total", "pinned"))
 
 
 def format_conversations(
@@ -119,8 +126,12 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``n_parts``, the formatted ``text`` and its ``loss_spans`` in code points. A
     conversation is one row unless it has more than ``turns_per_part`` turns; then its parts, rendered by different
-    tasks, add up to the whole. Null roles and texts are empty, and rows with a null ``conv_id`` form one conversation.
-    Every row is a turn, even a repeated one. Null turns come last; ties go by role and then by how the text begins.
+    tasks, add up to the whole. A template that is not divisible, say because it slices the messages, gets every
+    conversation in one part, which then has to fit a task's memory.
+
+    Null roles and texts are empty, and rows with a null ``conv_id`` form one conversation. Every row is a turn, even a
+    repeated one, and texts are whole. Null turns come last; ties go by role and then by how the text begins. Other
+    columns are ignored whatever their names, and an empty table gives an empty one.
     """
     text = or_empty(column("text"))
     turns = rows.select(
@@ -132,8 +143,9 @@ def format_conversations(
         F.xxhash64(text).alias("draw"),
         text.alias("text"),
     )
-    rendered = _rendered(template or marked_turns(), Escaping(controls))
-    parts = _gather_parts(turns, turns_per_part).withColumn("rendered", rendered)
+    template = template or marked_turns()
+    rendered = _rendered(template, Escaping(controls))
+    parts = _gather_parts(turns, template, turns_per_part).withColumn("rendered", rendered)
     return parts.select("conversation.conv_id", "part", "n_parts", "rendered.*")
 
 

@@ -3,7 +3,8 @@
 It is the part of Jinja that chat templates use: ``{{ value | filter }}``, ``{% if %}`` with ``elif`` and ``else``,
 ``{% for %}`` with ``loop``, ``{% set %}``, ``{# comments #}``, and ``-`` to trim white space. Whatever stands between
 ``{% generation %}`` and ``{% endgeneration %}`` comes under the loss mask. A template reaches only the keys and items
-of plain values and the filters listed here: no attributes, no calls, and nothing that multiplies a string.
+of plain values and the filters listed here: no attributes and no calls. Its steps and the sizes of its values are
+charged to an allowance in proportion to the conversation, so it can exhaust neither memory nor time.
 """
 
 from __future__ import annotations
@@ -16,12 +17,58 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+# A template may handle so many characters and items, and so many more for each that it is given.
+BASE_ALLOWANCE = 1 << 20
+ALLOWANCE_FACTOR = 256
+
 
 class TemplateError(ValueError):
     """A template that is malformed, or that refuses a conversation."""
 
 
+class Stretch(list):
+    """Consecutive items of a list of ``total`` items, from number ``start`` on, with some ``pinned`` by their index."""
+
+    def __init__(self, items: Sequence, start: int, total: int, pinned: Mapping[int, Any]):
+        super().__init__(items)
+        self.start, self.total, self.pinned = start, total, pinned
+
+
+def _weight(value: Any) -> int:
+    if isinstance(value, str):
+        return 1 + len(value)
+    if isinstance(value, dict):
+        return sum(map(_weight, [*value, *value.values()]), 1)
+    return sum(map(_weight, value), 1) if isinstance(value, list) else 1
+
+
+@dataclass
+class Rendering:
+    """The ``allowance`` that is left, the text so far, and the ranges of its code points under the loss mask."""
+
+    allowance: int = BASE_ALLOWANCE
+    parts: list[str] = field(default_factory=list)
+    size: int = 0
+    spans: list[tuple[int, int]] = field(default_factory=list)
+
+    def charge(self, cost: int) -> None:
+        """Use up some of the allowance."""
+        self.allowance -= cost
+        if self.allowance < 0:
+            raise TemplateError("the template does far more work than its conversation can need")
+
+    def call(self, function: Callable, arguments: list) -> Any:
+        """Apply an operator or a filter, after charging for what it could build."""
+        is_lookup = function is FILTERS["length"] or (function is _item and not isinstance(arguments[1], slice))
+        self.charge(1 if is_lookup else _weight(arguments))
+        if function is FILTERS["join"]:
+            self.charge(len(arguments[0]) * _weight(arguments[1:]))
+        return function(*arguments)
+
+
 def _item(container: Any, key: Any) -> Any:
+    if isinstance(container, Stretch) and len(container) < container.total:
+        return container.pinned.get(key)
     if isinstance(container, dict):
         return container.get(key)
     if isinstance(container, list | str) and isinstance(key, int | slice):
@@ -41,7 +88,7 @@ FILTERS: dict[str, Callable] = {
     "capitalize": lambda value: _text(value).capitalize(),
     "default": lambda value, fallback: fallback if value is None else value,
     "join": lambda values, separator="": _text(separator).join(map(_text, values)),
-    "length": len,
+    "length": lambda values: values.total if isinstance(values, Stretch) else len(values),
     "lower": lambda value: _text(value).lower(),
     "string": _text,
     "tojson": lambda value: json.dumps(value, ensure_ascii=False),
@@ -282,27 +329,10 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
         return fold(node.children[1 if test.value else 2], constants)
     children = tuple(fold(child, constants) for child in node.children)
     if node.kind == "apply" and node.value is not _refuse and all(child.kind == "constant" for child in children):
-        return Node("constant", node.value(*(child.value for child in children)))
+        return Node("constant", Rendering().call(node.value, [child.value for child in children]))
     return _flattened(children) if node.kind == "sequence" else Node(node.kind, node.value, children)
 
 
-@dataclass
-class Rendering:
-    """The text written so far, and the ranges of its code points that lie under the loss mask."""
-
-    parts: list[str] = field(default_factory=list)
-    size: int = 0
-    spans: list[tuple[int, int]] = field(default_factory=list)
-
-
-class Stretch(list):
-    """Consecutive items of a list of ``total`` items, from number ``start`` on."""
-
-    def __init__(self, items: Sequence, start: int, total: int):
-        super().__init__(items)
-        self.start, self.total = start, total
-
-
 Closure = Callable[[dict[str, Any], Rendering], Any]
 
 
@@ -313,6 +343,7 @@ def generate(node: Node) -> Closure:
     def output(scope: dict[str, Any], out: Rendering) -> None:
         out.parts.append(_text(children[0](scope, out)))
         out.size += len(out.parts[-1])
+        out.charge(1 + len(out.parts[-1]))
 
     def sequence(scope: dict[str, Any], out: Rendering) -> None:
         for child in children:
@@ -326,6 +357,7 @@ def generate(node: Node) -> Closure:
     def loop(scope: dict[str, Any], out: Rendering) -> None:
         items = children[0](scope, out) or []
         start, total = (items.start, items.total) if isinstance(items, Stretch) else (0, len(items))
+        out.charge(len(items))
         for at, item in enumerate(items, start):
             place = {"index0": at, "index": at + 1, "first": at == 0, "last": at == total - 1, "length": total}
             children[1]({**scope, value: item, "loop": place}, out)
@@ -333,7 +365,7 @@ def generate(node: Node) -> Closure:
     return {
         "constant": lambda scope, out: value,
         "name": lambda scope, out: scope.get(value),
-        "apply": lambda scope, out: value(*[child(scope, out) for child in children]),
+        "apply": lambda scope, out: out.call(value, [child(scope, out) for child in children]),
         "choice": lambda scope, out: children[1 if children[0](scope, out) else 2](scope, out),
         "set": lambda scope, out: scope.update({value: children[0](scope, out)}),
         "output": output,
@@ -346,8 +378,8 @@ def generate(node: Node) -> Closure:
 class Template:
     """A compiled template. ``constants`` are folded into it, and ``messages`` is given when it renders.
 
-    It ``is_divisible`` if one loop at its top level is its only use of ``messages``. Then a conversation can be
-    rendered in stretches, whose texts add up to that of the whole.
+    It ``is_divisible`` if it uses ``messages`` in one loop at its top level, and otherwise only for their number and at
+    the fixed indexes in ``pinned``. Then a conversation can be rendered in stretches, whose texts add up to the whole.
     """
 
     def __init__(self, source: str, **constants: Any):
@@ -356,20 +388,30 @@ class Template:
         self.tree = fold(parsed, {name: value for name, value in constants.items() if name not in variables})
         self.constants = constants
         self.steps = [generate(node) for node in self.tree.children]
-        messages, top_level = Node("name", "messages"), self.tree.children
-        loops = [at for at, node in enumerate(top_level) if node.kind == "for" and node.children[0] == messages]
-        is_rebound = any(node.kind in ("set", "for") and node.value == "messages" for node in self.tree.walk())
-        self.is_divisible = len(loops) == list(self.tree.walk()).count(messages) == 1 and not is_rebound
-        self.loop_at = loops[0] if loops else 0
-
-    def render(self, messages: Sequence[dict], start: int = 0, total: int | None = None) -> tuple[str, list[tuple]]:
-        """The text and loss spans of ``messages``, which are those from number ``start`` on among ``total``."""
+        messages, nodes = Node("name", "messages"), list(self.tree.walk())
+        loops = [at for at, node in enumerate(self.tree.children) if node.kind == "for" and messages in node.children]
+        uses = [node for node in nodes if node.kind == "apply" and node.children[:1] == (messages,)]
+        keys = [node.children[1] for node in uses if node.value is _item]
+        indexes = [key.value for key in keys if key.kind == "constant" and isinstance(key.value, int)]
+        harmless = len(indexes) + sum(node.value is FILTERS["length"] for node in uses)
+        is_rebound = any(node.kind in ("set", "for") and node.value == "messages" for node in nodes)
+        self.is_divisible = len(loops) == nodes.count(messages) - harmless == 1 and not is_rebound
+        self.loop_at, self.pinned = loops[0] if loops else 0, sorted(set(indexes))
+
+    def render(
+        self, messages: Sequence[dict], start: int = 0, total: int | None = None, pinned: dict[int, dict] | None = None
+    ) -> tuple[str, list[tuple]]:
+        """The text and loss spans of ``messages``, which are those from number ``start`` on among ``total``.
+
+        If they are not all, ``pinned`` holds those at the template's fixed indexes.
+        """
         total = len(messages) if total is None else total
-        if len(messages) < total and not self.is_divisible:
+        if len(messages) < total and (not self.is_divisible or (self.pinned and pinned is None)):
             raise TemplateError(f"this template needs all {total} turns of a conversation at once")
-        scope, out = {**self.constants, "messages": Stretch(messages, start, total)}, Rendering()
+        scope = {**self.constants, "messages": Stretch(messages, start, total, pinned)}
+        out = Rendering(BASE_ALLOWANCE + ALLOWANCE_FACTOR * _weight([scope, pinned]))
         for at, step in enumerate(self.steps):
             if at <= self.loop_at or start + len(messages) == total:
                 # A later stretch needs the variables that the opening sets, but not its text.
-                step(scope, Rendering() if start and at < self.loop_at else out)
+                step(scope, Rendering(out.allowance) if start and at < self.loop_at else out)
         return "".join(out.parts), out.spans

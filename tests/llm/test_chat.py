@@ -94,5 +94,31 @@ def test_conversations_are_read_back_whole(spark, turns_per_part):
     assert len(audited) == 4 and all(row[1:] == expected(conversations[row.conv_id]) for row in audited)
 
 
+@pytest.mark.parametrize(("looped", "parts"), [("messages", 3), ("messages[1:]", 1)])
+def test_templates_that_look_at_other_turns_render_long_conversations(spark, looped, parts):
+    body = "{{ m.content }}{{ '!' if m.role == messages[-1].role }}{{ messages[5000].role }}"
+    source = f"{{{{ messages[0].content }}}}{{% for m in {looped} %}}{body}{{% endfor %}}{{{{ messages | length }}}}"
+    turns = [(1, turn, "abc"[turn % 3], f"<{turn}>") for turn in range(3000)]
+    formatted = format_conversations(table(spark, turns, SCHEMA), Template(source)).orderBy("part").collect()
+    whole, _ = Template(source).render([{"role": role, "content": text} for *_, role, text in turns])
+    assert len(formatted) == parts and "".join(row.text for row in formatted) == whole
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        "{% set s = 'abcdefgh' %}" + "{% set s = s | join(s) %}" * 3,
+        "{% set s = 'a' %}" + "{% set s = s ~ s %}" * 60,
+        "{% set s = 'a' %}" + "{% set s = [s, s] %}" * 60 + "{{ s }}",
+        "{{ " + "'abcdefgh' | join(" * 20 + "'x'" + ")" * 20 + " }}",
+        f"{{% for a in '{'x' * 100}' %}}" * 6 + "{% endfor %}" * 6,
+    ],
+    ids=["joins", "doubling", "nesting", "folding", "loops"],
+)
+def test_a_template_can_exhaust_neither_memory_nor_time(source):
+    with pytest.raises(TemplateError, match="more work"):
+        Template(source).render(MESSAGES)
+
+
 def test_empty_table(spark):
     assert audit_conversations(format_conversations(table(spark, [], SCHEMA))).collect() == []
