@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from featuremill.functions.expressions import column, literal
 from featuremill.llm.batches import map_slices, offsets_of, or_empty, owners_of, unpack
 from featuremill.llm.words import SPACE
 
+log = logging.getLogger("featuremill")
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
@@ -22,7 +25,6 @@ WINDOW_BYTES = 96
 WINDOWS_PER_BATCH = 64
 SLICE_BYTES = 1 << 20
 
-EXCERPT_CHARS = 512
 WINDOWS_PER_STEP = 128
 LEARNING_RATE = 0.02
 
@@ -126,7 +128,7 @@ def _train(network: LanguageNetwork, texts: pa.Array, labels: np.ndarray, steps:
             values -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def _sample_excerpts(labelled: DataFrame, max_texts: int, seed: int) -> pa.Table:
+def _sample_excerpts(labelled: DataFrame, max_texts: int, excerpt_chars: int, seed: int) -> pa.Table:
     """At most ``max_texts`` excerpts from random places, about equally many of each language that has enough.
 
     The draw is a hash of the text, so it does not depend on partitioning, and copies of a text count once.
@@ -135,10 +137,10 @@ def _sample_excerpts(labelled: DataFrame, max_texts: int, seed: int) -> pa.Table
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1)
-    start = 1 + draw % F.greatest(F.lit(1), F.length("text") - EXCERPT_CHARS + 1)
+    start = 1 + draw % F.greatest(F.lit(1), F.length("text") - excerpt_chars + 1)
     turn = draw.cast("double") * literal(dict(sizes), "map<string, bigint>")[F.col("language")]
     drawn = labelled.where("text != ''").select(
-        turn.alias("turn"), "language", F.substring("text", start, F.lit(EXCERPT_CHARS)).alias("text")
+        turn.alias("turn"), "language", F.substring("text", start, F.lit(excerpt_chars)).alias("text")
     )
     # A turn estimates a text's rank within its language, so texts far beyond the bound need not be shuffled.
     likely = drawn.where(F.col("turn") < 4.0 * max_texts * 2**63).distinct()
@@ -150,6 +152,7 @@ def fit_language_network(
     text: str = "text",
     label: str = "lang",
     max_texts: int = 8000,
+    excerpt_chars: int = 512,
     widths: Sequence[int] = (2, 3, 5),
     channels: int = 16,
     steps: int = 800,
@@ -157,10 +160,11 @@ def fit_language_network(
 ) -> LanguageNetwork:
     """Learn the languages in ``label`` from one excerpt each of at most ``max_texts`` documents.
 
-    Rows without a label or a text are left out. If none remain, the network answers ``und`` to everything.
+    The sample holds ``max_texts`` times ``excerpt_chars`` characters at most; raise the latter to learn from whole
+    texts. Rows without a label or a text are left out. If none remain, the network answers ``und`` to everything.
     """
     labelled = docs.select(column(text).cast("string").alias("text"), column(label).cast("string").alias("language"))
-    sample = _sample_excerpts(labelled.where("language IS NOT NULL"), max_texts, seed)
+    sample = _sample_excerpts(labelled.where("language IS NOT NULL"), max_texts, excerpt_chars, seed)
     languages, labels = np.unique(sample["language"].to_numpy(), return_inverse=True)
     rng = np.random.default_rng(seed)
     network = LanguageNetwork(
@@ -177,6 +181,12 @@ def fit_language_network(
 def keep_identified(
     docs: DataFrame, network: LanguageNetwork, min_score: float = 0.5, languages: Sequence[str] = (), text: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, of which at least ``min_score`` is in one of ``languages``; by default in any learnt one."""
+    """The rows, unchanged, of which at least ``min_score`` is in one of ``languages``; by default in any learnt one.
+
+    A network that has learnt nothing can reject no language, so with a warning it keeps all texts that have a letter.
+    """
+    if not (languages or network.languages):
+        log.warning("no language has labelled texts, so no text is rejected for its language")
+        return docs.where(column(text).rlike(r"\p{L}"))
     guess = network.predict(column(text))
     return docs.where(guess["language"].isin(list(languages or network.languages)) & (guess["score"] >= min_score))

@@ -3,10 +3,11 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from featuremill.llm.language import LanguageNetwork, fit_language_network, keep_identified
+from featuremill.llm.language import WINDOW_BYTES, LanguageNetwork, fit_language_network, keep_identified
 from featuremill.llm.queries import document_languages
 from tests.llm.texts import documents, in_order, prose, table
 from tests.support import frame, stored
@@ -21,6 +22,10 @@ def network(spark):
     return fit_language_network(table(spark, rows, "text string, lang string"), steps=150)
 
 
+def sliding(values, width):
+    return [values[at : at + width] for at in range(len(values) - width + 1)]
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     filters = [rng.normal(size=(width, 256, 3)) for width in (2, 3)]
@@ -49,6 +54,26 @@ def test_whole_texts_are_read_and_odd_ones_are_undetermined(spark, network):
     assert [guess["score"] for guess in guesses[:3]] == [0, 0, 0] and 0.9 < guesses[-1]["score"] <= 1
 
 
+def test_batched_windows_equal_a_plain_pass_over_each_window(network):
+    texts = [f"{prose(seed, 9 * seed + 1, SYLLABLES['aa'])} {prose(seed, 200, SYLLABLES['cc'])}" for seed in range(9)]
+    for text, guess in zip(texts, network.classify(pa.array(texts)).to_pylist()):
+        data, margin, total = text.encode(), b" " * network.margin, 0
+        for start in range(0, len(data), WINDOW_BYTES):
+            window = (margin + data + b" " * WINDOW_BYTES + margin)[start : start + WINDOW_BYTES + 2 * len(margin)]
+            pooled = [
+                np.max([bank[range(len(bank)), list(run)].sum(axis=0) for run in sliding(window, len(bank))], axis=0)
+                for bank in network.filters
+            ]
+            total += network.probabilities(np.hstack(pooled)[None])[0] * min(WINDOW_BYTES, len(data) - start)
+        assert guess == {"language": network.languages[total.argmax()], "score": pytest.approx(total.max() / len(data))}
+
+
+def test_a_corpus_without_labels_keeps_its_texts_and_says_so(spark, caplog):
+    docs = table(spark, [("some words", None), ("12 34", None), (None, None)], "text string, lang string")
+    assert keep_identified(docs, fit_language_network(docs)).collect() == [("some words", None)]
+    assert "no language has labelled texts" in caplog.text
+
+
 def test_filter_leaves_rows_and_clashing_columns_alone(spark, network):
     babel = " ".join(prose(5, 300 if lang != "cc" else 170, syllables) for lang, syllables in SYLLABLES.items())
     good = (None, prose(7, 40, SYLLABLES["aa"]), "x", -1)

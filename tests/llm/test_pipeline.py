@@ -11,7 +11,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 
 def test_only_clean_distinct_documents_are_packed_and_without_personal_data(spark, tmp_path):
-    kept = {1: prose(1, 200), 2: prose(2, 5000), 3: f"{prose(3, 50)} jo.roe@example.com", None: prose(4, 30)}
+    kept = {1: prose(1, 200), 2: prose(2, 100_000), 3: f"{prose(3, 50)} jo.roe@example.com", None: prose(4, 30)}
     dropped = {4: None, 5: " ".join(map(str, range(99))), 6: "ba de ki " * 50, 7: kept[1], 8: f"{kept[1]} lo", 9: "ba"}
     rows = [(key, text, "aa" if key != 2 else None) for key, text in [*kept.items(), *dropped.items(), (1, kept[1])]]
     docs = table(spark, rows, SCHEMA).withColumns(dict.fromkeys(["score", "kept", "length", "row"], F.lit("x")))
