@@ -202,7 +202,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``keys`` and ``lengths`` of its pieces for attention masks."""
+    """One row per ``sequence_id``: its ``ids``, and the ``keys`` and ``lengths`` of its pieces for attention masks.
+
+    A null key stays in ``keys``, and repeated pieces are all there. Other columns are ignored; no pieces give no rows.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", column(key).alias("key"), "length", "ids")))
     return (
         placed.groupBy("sequence_id")

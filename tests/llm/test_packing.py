@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
@@ -107,3 +108,18 @@ def test_equal_pieces_are_spread_over_lanes(spark, monkeypatch):
     assert placed.select("sequence_id", "offset").distinct().count() == placed.count() == 9000
     assert placed.groupBy().max("sequence_id").first()[0] == 2999
     assert fullest[0] == 6000 and fullest[-1] < packing.CROWDED_LANE
+
+
+@given(strategies.lists(strategies.integers(1, 12), max_size=9))
+def test_the_index_finds_a_sum_whenever_enumeration_does_as_the_stock_shrinks(lengths):
+    index = SumIndex(np.bincount(np.array(lengths, int), minlength=37))
+    while lengths:
+        for size, total in product((1, 2, 3), range(1, 37)):
+            possible = {own for own in combinations(sorted(lengths), size) if sum(own) == total}
+            found = index.find(size, total)
+            assert tuple(sorted(found)) in possible if found else not possible
+        index.stock[lengths.pop()] -= 1
+
+
+def test_no_pieces_give_no_sequences(spark):
+    assert assemble_sequences(pack_pieces(cut_into_pieces(documents(spark, []), 16), 16)).collect() == []
