@@ -21,7 +21,8 @@ from featuremill.runtime import scratch_folder, spread
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts of which half or more is in one of the languages that the corpus has labels for.
 
-    Null texts and those without letters go. A null ``lang`` only keeps a row out of the training.
+    Null texts and those without letters go. A null ``lang`` only keeps a row out of the training. If all are null,
+    nothing is learnt, and every text with a letter stays, with a warning.
     """
     return keep_identified(spread(docs), fit_language_network(docs))
 
