@@ -33,12 +33,12 @@ from featuremill.models.blocks import (
     task_bytes,
 )
 from featuremill.models.histograms import split_level
-from featuremill.models.tree_growth import TREE_COLUMNS, Lesson, Rules, Sapling, Tree, chances
+from featuremill.models.tree_growth import PACKED_COLUMNS, Lesson, Rules, Sapling, Tree, chances
 from featuremill.models.tree_table import ROUTER, TreeTable, by_bundle
 from featuremill.runtime import cached, scratch_folder
 from featuremill.sources.tables import write_large_rows
 
-PIECES = f"fit bigint, grove bigint, bundle bigint, tree_no bigint, {TREE_COLUMNS}"
+PIECES = f"fit bigint, grove bigint, bundle bigint, tree_no bigint, {PACKED_COLUMNS}"
 
 # Small trees are grown and stored together, until they have learnt from so many rows between them.
 ROWS_PER_GROVE = 1 << 21
@@ -141,14 +141,14 @@ def _grow_branches(blocks: DataFrame, groves: Mapping[int, Grove], goals: Sequen
         grove, router, bundle = groves[key], routers[key], task - int(firsts[key])
         block, goal, place = joined(read_blocks(batches)), goals[grove.fit], {"fit": grove.fit, "grove": grove.trees[0]}
         if bundle == 0:
-            yield pa.RecordBatch.from_pylist([router.to_record(**place, bundle=ROUTER, tree_no=grove.trees[0])])
+            yield router.to_packed(**place, bundle=ROUTER, tree_no=grove.trees[0])
         for tree_no in grove.trees:
             sapling = deepcopy(grove.crown) if tree_no == grove.trees[0] else _sapling(goal, tree_no)
             sapling.open = grove.branches[router.value[0, grove.branches] == bundle]
             sapling.grow(_bootstrap(block, goal, tree_no))
             tree = sapling.finished()
             tree = tree._replace(value=np.rint(tree.value / VOTE_STEP) * VOTE_STEP * np.isinf(tree.threshold))
-            yield pa.RecordBatch.from_pylist([tree.to_record(**place, bundle=bundle, tree_no=tree_no)])
+            yield tree.to_packed(**place, bundle=bundle, tree_no=tree_no)
 
     dealt = blocks.mapInArrow(deal, "task bigint, block binary")
     return dealt.repartitionById(int(firsts[-1]), F.col("task").cast("int")).mapInArrow(finish, PIECES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -13,6 +15,7 @@ TREE_COLUMNS = (
     "feature array<bigint>, threshold array<double>, child array<bigint>, value array<double>, "
     "n_rows array<bigint>, gain array<double>"
 )
+PACKED_COLUMNS = "n_nodes bigint, packed binary"
 
 # Within a task, so many values are counted at a time, which keeps the work in the processor's cache.
 VALUES_PER_STEP = 1 << 16
@@ -75,9 +78,22 @@ class Tree(NamedTuple):
         """The ``keys`` and the ``TREE_COLUMNS``."""
         return {**keys, **self._asdict(), "value": self.value.ravel()}
 
+    def to_packed(self, **keys: int) -> pa.RecordBatch:
+        """A row of the ``keys`` and the ``PACKED_COLUMNS``, without gains, for a tree too large for plain arrays."""
+        arrays = io.BytesIO()
+        for values in self[:5]:
+            np.save(arrays, values)
+        record = {**keys, "n_nodes": len(self.child), "packed": zlib.compress(arrays.getbuffer(), level=1)}
+        return pa.RecordBatch.from_pylist([record])
+
 
 def read_trees(table: pa.Table) -> Iterator[Tree]:
-    """The inverse of :meth:`Tree.to_record`. The counts and gains may be left out."""
+    """The trees of a table in either form. The counts and gains may be left out."""
+    if "packed" in table.column_names:
+        for packed in table["packed"]:
+            arrays = io.BytesIO(zlib.decompress(packed.as_buffer()))
+            yield Tree(*(np.load(arrays) for _ in range(5)))
+        return
     for arrays in zip(*(table[name].to_numpy() for name in Tree._fields if name in table.column_names)):
         tree = Tree(*arrays)
         yield tree._replace(value=tree.value.reshape(-1, len(tree.child)))

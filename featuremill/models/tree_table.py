@@ -54,9 +54,13 @@ class TreeTable:
         routers = pieces.select("wave", "grove").distinct().selectExpr("*", f"{ROUTER}L", *to_bundle_zero)
         return cls(pieces.union(routers), outputs)
 
+    @property
+    def _tree_columns(self) -> list[str]:
+        return ["packed"] if "packed" in self.pieces.columns else FOR_SCORING
+
     def _routed(self, blocks: DataFrame, wave: int, prepare: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """For each bundle of the wave, blocks of the rows that reach it."""
-        own = self.pieces.where(f"wave = {wave} AND bundle = {ROUTER}").select("grove", *FOR_SCORING).toArrow()
+        own = self.pieces.where(f"wave = {wave} AND bundle = {ROUTER}").select("grove", *self._tree_columns).toArrow()
         routers = dict(zip(own["grove"].to_pylist(), read_trees(own)))
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +85,7 @@ class TreeTable:
         lanes = F.broadcast(routed.groupBy(*CELL).agg(F.ceil(F.sum(F.length("block")) / BLOCK_BYTES).alias("lanes")))
         rows = routed.join(lanes, CELL).selectExpr(*CELL, "pmod(xxhash64(source), lanes) AS lane", "block")
         pieces = self.pieces.where(f"wave = {wave}").join(lanes, CELL)
-        trees = pieces.selectExpr(*CELL, "explode(sequence(0L, lanes - 1)) AS lane", *FOR_SCORING)
+        trees = pieces.selectExpr(*CELL, "explode(sequence(0L, lanes - 1)) AS lane", *self._tree_columns)
         tasks = shuffle_partitions(routed.sparkSession)
         rows, trees = (side.repartition(tasks, *CELL, "lane").groupBy(*CELL, "lane") for side in (rows, trees))
         return rows.cogroup(trees).applyInArrow(vote, from_arrow_schema(VOTES))
