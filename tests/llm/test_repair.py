@@ -3,7 +3,7 @@
 import random
 import re
 from hashlib import sha256
-from itertools import pairwise, product
+from itertools import count, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def cheapest_edits(turns):
 
     def scripts(place, cost, audit, result):
         initials = "".join(role[:1] or "?" for role, _ in result)
-        if not re.fullmatch("s?(ua)*u?", initials) or cost > 4 * len(turns):
+        if not re.fullmatch("s?(ua)*u?", initials) or cost > budget:
             return
         if not audit.endswith("II"):
             for role in SPEAKERS:
@@ -55,7 +55,9 @@ def cheapest_edits(turns):
             for role in SPEAKERS:
                 yield from scripts(place + 1, cost + 3, audit + "R", [*result, (role, turns[place][1])])
 
-    return min(scripts(0, 0, "", []))
+    for budget in count(step=3):
+        if affordable := list(scripts(0, 0, "", [])):
+            return min(affordable)
 
 
 def expected_audit(rows):
