@@ -138,14 +138,15 @@ def test_partition_sums_are_added_in_a_tree(spark):
     assert sum_over_partitions(spark.range(7, numPartitions=9), count_and_sum, fan_in=3).tolist() == [7, 21]
 
 
-def test_gradient_matches_finite_differences():
+@pytest.mark.parametrize("smoothing", [0.0, 0.1])
+def test_gradient_matches_finite_differences(smoothing):
     generator = np.random.default_rng(0)
     sizes = [3, 4, 2]
     parameters = generator.normal(size=26)
     rows = generator.normal(size=(5, 3))
     targets = np.array([0, 1, 1, 0, 1])
-    loss, gradient = Network(sizes, parameters).gradient(rows, targets)
-    nudged = [Network(sizes, parameters + step).gradient(rows, targets)[0] for step in 1e-7 * np.eye(26)]
+    loss, gradient = Network(sizes, parameters).gradient(rows, targets, smoothing)
+    nudged = [Network(sizes, parameters + step).gradient(rows, targets, smoothing)[0] for step in 1e-7 * np.eye(26)]
     np.testing.assert_allclose(gradient, (np.array(nudged) - loss) / 1e-7, atol=1e-5)
 
 
