@@ -16,17 +16,17 @@ from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuremill.models.blocks import (
     BINS,
+    DEALT,
     LEARN,
     Block,
     Fit,
     Goal,
-    joined,
+    in_own_tasks,
     pack_blocks,
     read_blocks,
     row_bytes,
@@ -135,11 +135,10 @@ def _grow_branches(blocks: DataFrame, groves: Mapping[int, Grove], goals: Sequen
             shares = {0: rows[:0], **dict(by_bundle(router.value[0, leaves[is_needed]], rows[is_needed]))}
             yield from (own.take(share).to_batch(task=firsts[key] + bundle) for bundle, share in shares.items())
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
+    def finish(task: int, block: Block) -> Iterator[pa.RecordBatch]:
         key = int(firsts.searchsorted(task, side="right")) - 1
         grove, router, bundle = groves[key], routers[key], task - int(firsts[key])
-        block, goal, place = joined(read_blocks(batches)), goals[grove.fit], {"fit": grove.fit, "grove": grove.trees[0]}
+        goal, place = goals[grove.fit], {"fit": grove.fit, "grove": grove.trees[0]}
         if bundle == 0:
             yield router.to_packed(**place, bundle=ROUTER, tree_no=grove.trees[0])
         for tree_no in grove.trees:
@@ -150,8 +149,7 @@ def _grow_branches(blocks: DataFrame, groves: Mapping[int, Grove], goals: Sequen
             tree = tree._replace(value=np.rint(tree.value / VOTE_STEP) * VOTE_STEP * np.isinf(tree.threshold))
             yield tree.to_packed(**place, bundle=bundle, tree_no=tree_no)
 
-    dealt = blocks.mapInArrow(deal, "task bigint, block binary")
-    return dealt.repartitionById(int(firsts[-1]), F.col("task").cast("int")).mapInArrow(finish, PIECES)
+    return in_own_tasks(blocks.mapInArrow(deal, DEALT), int(firsts[-1]), finish, PIECES)
 
 
 def fit_forests(rows: DataFrame, fits: Sequence[Fit]) -> list[TreeTable]:

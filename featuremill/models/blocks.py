@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featuremill.models.settings import TreeSettings
 from featuremill.operators.matrices import to_matrix
@@ -20,7 +21,12 @@ ROW_ID, DRAW, BINS = "_row_id", "_row_draw", "_bins"
 # What a fit does with a row.
 IGNORE, LEARN, VALIDATE, PREDICT = range(4)
 
+DEALT = "task bigint, block binary"
+
+# Spark copies a row several times on its way to a task, so blocks are stored in small pieces.
 BLOCK_BYTES = 32 << 20
+STORED_BYTES = 128 << 10
+
 TASK_BYTES_SETTING = "spark.featuremill.trees.taskBytes"
 
 
@@ -82,14 +88,28 @@ class Block(NamedTuple):
         parts = [*self[:3], *(part[fit : fit + 1] for part in self[3:])]
         return Block(*(part.take(rows, axis=-1) for part in parts))
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of all arrays."""
+        return sum(part.nbytes for part in self)
+
     def to_batch(self, **keys: int) -> pa.RecordBatch:
-        """One row, with the ``keys`` as bigints and then the ``block``."""
-        return pa.record_batch({**{name: [int(key)] for name, key in keys.items()}, "block": [pickle.dumps(self[:])]})
+        """One row or more, each with the ``keys`` as bigints and a ``block`` of about ``STORED_BYTES`` at most."""
+        pieces = zip(*(np.array_split(part, 1 + self.n_bytes // STORED_BYTES, axis=-1) for part in self))
+        packed = list(map(pickle.dumps, pieces))
+        return pa.record_batch({**{name: [int(key)] * len(packed) for name, key in keys.items()}, "block": packed})
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """The inverse of :meth:`Block.to_batch`."""
-    return (Block(*pickle.loads(packed.as_buffer())) for batch in batches for packed in batch["block"])
+    """The rows of :meth:`Block.to_batch`, joined into blocks of about ``BLOCK_BYTES``."""
+    pending, size = [], 0
+    for packed in (packed.as_buffer() for batch in batches for packed in batch["block"]):
+        pending.append(Block(*pickle.loads(packed)))
+        if (size := size + len(packed)) >= BLOCK_BYTES:
+            yield joined(pending)
+            pending, size = [], 0
+    if pending:
+        yield joined(pending)
 
 
 def joined(blocks: Iterable[Block]) -> Block:
@@ -97,6 +117,18 @@ def joined(blocks: Iterable[Block]) -> Block:
     return Block(*(np.concatenate(parts, axis=-1) for parts in zip(*blocks)))
 
 
+def in_own_tasks(
+    dealt: DataFrame, tasks: int, work: Callable[[int, Block], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``work(task, block)`` for each ``task`` number below ``tasks``, on its blocks of a bounded total size."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if own := list(filter(len, batches)):
+            yield from work(own[0]["task"][0].as_py(), joined(read_blocks(own)))
+
+    return dealt.repartitionById(tasks, F.col("task").cast("int")).mapInArrow(gather, schema)
+
+
 def row_bytes(features: int, outputs: int) -> int:
     """What a binned row takes in a block for one fit."""
     return features + 25 + 8 * outputs
@@ -109,20 +141,14 @@ def _columns(values: pa.Array) -> np.ndarray:
 
 
 def pack_blocks(rows: DataFrame, values: Column, fits: Sequence[Fit] = (), outputs: int = 0) -> DataFrame:
-    """A ``block`` for about every ``BLOCK_BYTES`` of a partition; ``values`` are a row's bins or its plain features."""
+    """The rows as a column of ``block``s; ``values`` are a row's bins or its plain features."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[Block] = []
         for batch in filter(len, batches):
             ids, draws, features, *parts = batch.columns
             labels, roles, offsets = (np.array(parts[first::3], float).reshape(-1, len(ids)) for first in range(3))
             own = [np.nan_to_num(labels), np.nan_to_num(roles).astype(np.int8), offsets[:, None].repeat(outputs, 1)]
-            pending.append(Block(ids.to_numpy(), draws.to_numpy().view(np.uint64), _columns(features), *own))
-            if sum(part.nbytes for block in pending for part in block) >= BLOCK_BYTES:
-                yield joined(pending).to_batch()
-                pending = []
-        if pending:
-            yield joined(pending).to_batch()
+            yield Block(ids.to_numpy(), draws.to_numpy().view(np.uint64), _columns(features), *own).to_batch()
 
     selected = [ROW_ID, DRAW, values, *(part for fit in fits for part in (fit.label, fit.role, fit.offset))]
     return rows.select(*selected).toDF(*(f"part_{no}" for no in range(len(selected)))).mapInArrow(pack, "block binary")

@@ -20,12 +20,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.models.blocks import (
     BINS,
+    DEALT,
     IGNORE,
     LEARN,
     PREDICT,
@@ -34,7 +34,7 @@ from featuremill.models.blocks import (
     Block,
     Fit,
     Goal,
-    joined,
+    in_own_tasks,
     pack_blocks,
     read_blocks,
     row_bytes,
@@ -196,12 +196,10 @@ def _boost_in_tasks(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
             for fit, roles in enumerate(block.roles):
-                yield block.take(np.flatnonzero(roles != IGNORE), fit).to_batch(fit=fit)
+                yield block.take(np.flatnonzero(roles != IGNORE), fit).to_batch(task=fit)
 
-    def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fit = TaskContext.get().partitionId()
+    def boost(fit: int, block: Block) -> Iterator[pa.RecordBatch]:
         goal, settings = goals[fit], goals[fit].settings
-        block = joined(read_blocks(batches))
         margins, progress = Margins(block.take(block.ids.argsort()), 0, goal), Progress(settings, keeps_trees)
         while progress.wanted:
             sapling = _sapling(goal, len(progress.curve))
@@ -214,8 +212,7 @@ def _boost_in_tasks(
             progress.record(tree, margins.loss_sums(), auc)
         yield result(fit, margins, progress)
 
-    copies = blocks.mapInArrow(deal, "fit bigint, block binary")
-    return copies.repartitionById(len(goals), F.col("fit").cast("int")).mapInArrow(boost, schema)
+    return in_own_tasks(blocks.mapInArrow(deal, DEALT), len(goals), boost, schema)
 
 
 class Run(NamedTuple):

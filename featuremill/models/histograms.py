@@ -17,6 +17,7 @@ from featuremill.models.tree_growth import Histogram, Lesson, Sapling, Splits
 
 # A tree's histogram is divided by features, so that many tasks share the summing and the search for splits.
 FEATURES_PER_PART = 4
+CELLS_PER_PART = 1 << 14
 FAN_IN = 64
 
 PART = ["tree", "first"]
@@ -26,6 +27,10 @@ SPLITS = "tree bigint, first bigint, splits binary"
 Lessons = Callable[[Block], Iterator[tuple[int, Lesson]]]
 
 
+def _part_width(sapling: Sapling) -> int:
+    return max(1, min(FEATURES_PER_PART, CELLS_PER_PART // (len(sapling.open) * sapling.rules.n_bins)))
+
+
 def _record(tree: int, first: int, histogram: Histogram) -> dict:
     return {"tree": tree, "first": first, "cells": histogram.cells.tobytes(), "sums": histogram.sums.tobytes()}
 
@@ -59,14 +64,14 @@ def split_level(blocks: DataFrame, saplings: Mapping[int, Sapling], lessons: Les
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, lesson in (own for block in read_blocks(batches) for own in lessons(block)):
             nodes = saplings[tree].tree.leaves(lesson.bins, lesson.rows)
-            for first, histogram in saplings[tree].histograms(lesson, nodes, FEATURES_PER_PART):
+            for first, histogram in saplings[tree].histograms(lesson, nodes, _part_width(saplings[tree])):
                 yield pa.RecordBatch.from_pylist([_record(tree, first, histogram)])
 
     def pass_on(histogram: Histogram, tree: int, first: int, source: int) -> dict:
         return {**_record(tree, first, histogram), "source": source // fan_in}
 
     def choose(histogram: Histogram, tree: int, first: int) -> dict:
-        best = saplings[tree].best_splits(first, FEATURES_PER_PART, histogram)
+        best = saplings[tree].best_splits(first, _part_width(saplings[tree]), histogram)
         return {"tree": tree, "first": first, "splits": np.vstack(best).tobytes()}
 
     parts = blocks.mapInArrow(count, HISTOGRAMS).withColumn("source", F.floor(F.spark_partition_id() / fan_in))
