@@ -1,10 +1,17 @@
-"""The boosted models are good enough on the largest shared tables, whose rules are not planted."""
+"""The tree models are good enough on the largest shared tables, whose rules are not planted."""
 
 import numpy as np
 
 from featuremill.plans.market.batchwise import market_batchwise_training
-from featuremill.plans.sensor.classifiers import sensor_boosted_binary, sensor_boosted_multiclass
+from featuremill.plans.sensor.classifiers import (
+    sensor_boosted_binary,
+    sensor_boosted_multiclass,
+    sensor_boosting_curve,
+    sensor_tune_binary,
+    sensor_tune_multiclass,
+)
 from featuremill.plans.solar.generation import solar_boosted_holdout
+from featuremill.runtime import concurrently
 from tests.support import data_folder, frame, pairwise_auc
 
 
@@ -18,6 +25,13 @@ def test_level_of_held_out_players(spark):
     assert pairwise_auc((rows.label.to_numpy()[:, None] == range(2, 6)).ravel(), np.stack(rows.probs).ravel()) > 0.75
 
 
+def test_searched_forests_and_the_boosting_curve(spark):
+    jobs = [sensor_tune_binary, sensor_tune_multiclass, sensor_boosting_curve]
+    binary, multiclass, curve = concurrently(spark, lambda job: job(spark, data_folder("sf0.1")).toPandas(), jobs)
+    assert binary.score.max() > 0.75 and multiclass.score.min() < 1
+    assert curve.valid_auc.max() > 0.7 and curve.train_loss.iloc[-1] < curve.train_loss.iloc[0]
+
+
 def test_generation_of_the_last_reports(spark):
     rows = frame(solar_boosted_holdout(spark, data_folder("sf0.1")).where("split = 'calibration'"), "id")
     assert 1 - np.square(rows.predicted - rows.generation).mean() / rows.generation.var(ddof=0) > 0.7
