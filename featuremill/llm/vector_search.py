@@ -21,7 +21,10 @@ from featuremill.operators.matrices import to_matrix
 
 ROWS_PER_SHARD = 32_768
 QUERIES_PER_BLOCK = 4096
-ENTRIES_PER_STEP = 1 << 18
+ARRAYS_PER_STEP = 8
+
+# Counting one entry takes about as long as comparing so many places with a window.
+PLACES_PER_ENTRY = 16
 
 # Radii are distances on the unit sphere. A window reaches one radius to either side of the query's projection.
 COLLISION_PROBABILITY = math.erf(1 / math.sqrt(2))
@@ -74,8 +77,11 @@ class CollisionIndex:
         # The arrays lie end to end, moved so far apart that one binary search serves them all.
         self.shifts = 3 * self.reach * np.arange(rule.projections)
         self.keys = self.directions @ lifted.T + self.shifts[:, None]
-        self.rows = self.keys.argsort(axis=1).astype(np.min_scalar_type(len(vectors))).ravel()
-        self.keys.sort(axis=1)
+        self.rows, self.places = np.empty((2, *self.keys.shape), np.min_scalar_type(len(vectors)))
+        for keys, rows, places in zip(self.keys, self.rows, self.places):
+            rows[:] = keys.argsort()
+            places[rows] = np.arange(len(keys))
+            keys.sort()
 
         # Searches start a little inside the radius that some of the shard's own rows would need.
         probes = vectors[:: 1 + len(vectors) // RADIUS_PROBES]
@@ -93,24 +99,38 @@ class CollisionIndex:
         centres = self.directions[:, :-1] @ (query / np.linalg.norm(query)) + self.shifts
         return np.searchsorted(self.keys.ravel(), [centres - radius, centres + radius])
 
-    def newly_covered(self, narrow: np.ndarray, wide: np.ndarray) -> list[np.ndarray]:
-        """The rows of the entries that the ``wide`` windows add to the ``narrow`` ones, in steps. No other is read."""
+    def newly_covered(self, narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
+        """The rows of the entries that the ``wide`` windows add to the ``narrow`` ones. No other entry is read."""
         margins = zip(np.append(wide[0], narrow[1]).tolist(), np.append(narrow[0], wide[1]).tolist())
-        entries = np.concatenate([self.rows[start:stop] for start, stop in margins])
-        return np.array_split(entries, 1 + len(entries) // ENTRIES_PER_STEP)
+        entries = self.rows.ravel()
+        return np.concatenate([entries[start:stop] for start, stop in margins])
+
+    def collisions(self, windows: np.ndarray) -> np.ndarray:
+        """In how many of the ``windows`` each row lies, by one sweep over all arrays."""
+        low, high = (windows - len(self.vectors) * np.arange(len(self.keys))).astype(self.places.dtype)[:, :, None]
+        counts = np.zeros(len(self.vectors), np.min_scalar_type(len(self.keys)))
+        for first in range(0, len(self.keys), ARRAYS_PER_STEP):
+            # A place below the window wraps around, so one comparison tests both edges.
+            some = slice(first, first + ARRAYS_PER_STEP)
+            inside = self.places[some] - low[some] < high[some] - low[some]
+            counts += inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return counts
 
     def verified(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows that collide with ``query`` often enough, and their exact inner products.
 
         Virtual rehashing: the same arrays serve ever wider windows, until the radius reaches the k-th best row found.
+        A small step counts just the entries that it gains, so the work follows the windows up to a sweep of the arrays.
         """
         is_open = np.ones(len(self.vectors), bool)
         collisions, covered = np.zeros(len(self.vectors), np.intp), self.windows(query, 0.0)
         rows, scores, radius = np.empty(0, np.intp), np.empty(0), self.first_radius
         while True:
             earlier, covered = covered, self.windows(query, radius)
-            for entries in self.newly_covered(earlier, covered):
-                collisions += np.bincount(entries, minlength=len(collisions))
+            if np.diff(covered - earlier, axis=0).sum() * PLACES_PER_ENTRY < self.places.size:
+                collisions = collisions + np.bincount(self.newly_covered(earlier, covered), minlength=len(is_open))
+            else:
+                collisions = self.collisions(covered)
             fresh = np.flatnonzero(is_open & (collisions >= self.threshold))
             is_open[fresh] = False
             rows = np.append(rows, fresh)

@@ -32,7 +32,8 @@ def test_widening_windows_reads_exactly_the_entries_that_they_gain():
     lifted = np.column_stack([vectors, np.sqrt(np.abs(index.scale**2 - np.square(vectors).sum(axis=1)))]) / index.scale
     gaps = np.abs((lifted - np.append(query / np.linalg.norm(query), 0)) @ index.directions.T)
     for narrow, wide in [(0, 0), (0, 0.01), (0.01, 0.1), (0.1, 1)]:
-        entries = np.concatenate(index.newly_covered(index.windows(query, narrow), index.windows(query, wide)))
+        entries = index.newly_covered(index.windows(query, narrow), index.windows(query, wide))
+        np.testing.assert_array_equal(index.collisions(index.windows(query, wide)), (gaps <= wide).sum(1))
         np.testing.assert_array_equal(np.bincount(entries, minlength=3000), ((narrow < gaps) & (gaps <= wide)).sum(1))
 
 
