@@ -36,6 +36,8 @@ def onnx_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
+        # With an arena, every reused worker would keep the memory of its widest batch.
+        options.enable_cpu_mem_arena = False
         file_system, location = arrow_location(uri)
         with file_system.open_input_file(location) as model:
             session = onnxruntime.InferenceSession(model.read(), options, providers=["CPUExecutionProvider"])
