@@ -57,7 +57,8 @@ POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in ran
 def _sapling(goal: Goal, tree_no: int) -> Sapling:
     own, width = goal.settings, len(goal.lookup)
     generator = np.random.default_rng([own.seed, tree_no])
-    rules = Rules(own.n_bins, own.max_depth, own.min_leaf, math.ceil(math.sqrt(width)), per_node=True)
+    n_drawn = math.ceil(math.sqrt(width))
+    rules = Rules(own.n_bins, own.max_depth, own.min_leaf, n_drawn, per_node=True, min_split=own.min_split)
     return Sapling(rules, generator.permutation(width), len(goal.class_weights), generator.integers(1 << 63))
 
 

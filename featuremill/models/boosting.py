@@ -41,8 +41,9 @@ from featuremill.models.blocks import (
     task_bytes,
 )
 from featuremill.models.histograms import split_level
-from featuremill.models.settings import Boosting, best_place
-from featuremill.models.tree_growth import TREE_COLUMNS, Lesson, Rules, Sapling, Tree, chances, read_trees, stump
+from featuremill.models.sampling import row_lots, row_weights
+from featuremill.models.settings import UNIFORM, Boosting, best_place
+from featuremill.models.tree_growth import TREE_COLUMNS, Lesson, Rules, Sapling, Tree, read_trees, stump
 from featuremill.operators.matrices import batch_infer, from_matrix, sum_over_partitions
 from featuremill.operators.rank_summaries import RankSummary, exact_aucs
 from featuremill.runtime import cached, checkpoint
@@ -109,18 +110,29 @@ class Margins:
         """Move the margins by a finished tree."""
         self.values += tree.predict(self.bins)
 
-    def lesson(self, tree_no: int) -> Lesson:
-        """The rows that a tree draws, with the loss's curvature and its negative gradient in each output."""
-        settings, rows = self.goal.settings, self.rows[LEARN]
-        if settings.row_share < 1:
-            rows = rows[chances(self.block.draws[rows], settings.seed, tree_no) < settings.row_share]
+    def _terms(self, rows: np.ndarray) -> np.ndarray:
         labels, margins = self.labels[rows], self.values.take(rows, axis=1)
         if not self.goal.class_weights:
-            return Lesson(self.bins, rows, np.vstack([np.ones(len(rows)), self.goal.rounded(labels - margins)]))
+            return np.vstack([np.ones(len(rows)), labels - margins])
         probs = _probabilities(margins)
         errors = (labels == np.arange(len(probs))[:, None]) - probs
         terms = np.vstack([sum((probs * (1 - probs))[-len(margins) :]), errors[-len(margins) :]])
-        return Lesson(self.bins, rows, self.goal.rounded(terms * np.take(self.goal.class_weights, labels)))
+        return terms * np.take(self.goal.class_weights, labels)
+
+    def lesson(self, tree_no: int) -> Lesson:
+        """The rows that a tree draws, with the loss's curvature and its negative gradient in each output."""
+        goal, settings, rows = self.goal, self.goal.settings, self.rows[LEARN]
+        if settings.sampling == UNIFORM and settings.row_share < 1:
+            rows = rows[row_lots(settings, self.block.draws[rows], tree_no) < settings.row_share]
+        terms = self._terms(rows)
+        if settings.sampling != UNIFORM:
+            errors = sum(np.abs(terms[1:])) * goal.n_rows / (goal.magnitude or 1)
+            weights = row_weights(settings, row_lots(settings, self.block.draws[rows], tree_no), errors)
+            rows, terms = rows[weights > 0], (terms * weights).compress(weights > 0, axis=1)
+        # The curvatures of a regression are the weights themselves, which have a grid of their own.
+        inexact = slice(0 if goal.class_weights else 1, None)
+        terms[inexact] = goal.rounded(terms[inexact])
+        return Lesson(self.bins, rows, terms)
 
     def loss_sums(self) -> np.ndarray:
         """For the learning and then the validation rows, the summed squared error or log loss, and the weight."""
@@ -183,8 +195,18 @@ def _sapling(goal: Goal, tree_no: int) -> Sapling:
     own, width = goal.settings, len(goal.lookup)
     generator = np.random.default_rng([own.seed, tree_no])
     features = generator.permutation(width)[: math.ceil(own.feature_share * width)]
-    limits = {"max_leaves": own.max_leaves, "min_gain": own.min_gain, "penalty": own.leaf_penalty}
-    rules = Rules(own.n_bins, own.max_depth, own.min_leaf, math.ceil(own.level_share * len(features)), **limits)
+    rules = Rules(
+        own.n_bins,
+        own.max_depth,
+        own.min_leaf,
+        n_drawn=math.ceil(own.level_share * len(features)),
+        max_leaves=own.max_leaves,
+        min_gain=own.min_gain,
+        penalty=own.leaf_penalty,
+        step_penalty=own.step_penalty,
+        growth=own.growth,
+        noise=own.split_noise * math.exp(-own.learning_rate * tree_no),
+    )
     return Sapling(rules, features, _outputs(goal), generator.integers(1 << 63))
 
 

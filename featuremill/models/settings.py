@@ -9,6 +9,9 @@ from dataclasses import dataclass
 from featuremill.models.binning import MAX_BORDERS
 from featuremill.operators.splits import SEED
 
+GROWTHS = BY_LEVEL, BEST_FIRST, SYMMETRIC = "by_level", "best_first", "symmetric"
+SAMPLINGS = UNIFORM, BAYESIAN, BY_GRADIENT = "uniform", "bayesian", "by_gradient"
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -41,16 +44,29 @@ class Forest(TreeSettings):
 
 @dataclass(frozen=True)
 class LargeForest(TreeSettings):
-    """Settings of a classifying random forest that is held as a table, for hundreds of trees of any depth."""
+    """Settings of a classifying random forest that is held as a table, for hundreds of trees of any depth.
+
+    A node with fewer than ``min_split`` rows stays a leaf.
+    """
+
+    min_split: int = 2
 
 
 @dataclass(frozen=True)
 class Boosting(TreeSettings):
     """Settings of gradient-boosted trees.
 
-    Each tree draws a ``row_share`` and a ``feature_share``, and each of its levels a ``level_share`` of those features.
-    A split must gain more than ``min_gain``; of a level's splits, the best are made until there are ``max_leaves``.
-    The ``leaf_penalty`` is added to every leaf's curvature, which shrinks the steps that rest on little evidence.
+    A split must gain more than ``min_gain``, and ``growth`` decides which are made until there are ``max_leaves``:
+    ``by_level`` the best of each level in turn, ``best_first`` always that of the best leaf at any depth, and
+    ``symmetric`` one test per level, in all nodes where it gains. For the choice among a node's tests, their gains get
+    exponential noise of mean ``split_noise``, which fades as the trees' learning rates add up.
+
+    Each tree draws a ``feature_share``, and each of its levels a ``level_share`` of those features. Rows are drawn anew
+    after ``trees_per_draw`` trees, by a ``sampling``: ``uniform`` keeps a ``row_share``; ``bayesian`` keeps all, with
+    exponential weights; ``by_gradient`` keeps the badly fitted, and a ``row_share`` of the others with more weight.
+
+    The ``leaf_penalty`` (L2) is added to every leaf's curvature, which shrinks the steps that rest on little evidence.
+    The ``step_penalty`` (L1) is taken off its summed gradient, which cancels them.
     Validation rows stop growth before ``n_trees``, once ``patience`` trees have not improved their loss or their AUC.
     """
 
@@ -67,6 +83,18 @@ class Boosting(TreeSettings):
     positive_weight: float = 1.0
     patience: int = 100
     stop_by_auc: bool = False
+    growth: str = BY_LEVEL
+    split_noise: float = 0.0
+    sampling: str = UNIFORM
+    trees_per_draw: int = 1
+    step_penalty: float = 0.0
+
+    def __post_init__(self):
+        super().__post_init__()
+        if self.growth not in GROWTHS or self.sampling not in SAMPLINGS:
+            raise ValueError(f"growth must be one of {GROWTHS} and sampling one of {SAMPLINGS}: {self}")
+        if min(self.leaf_penalty, self.step_penalty, self.split_noise, self.trees_per_draw - 1) < 0:
+            raise ValueError(f"penalties and noise cannot be negative, and a draw serves a tree at least: {self}")
 
 
 def best_place(scores: Sequence[float | None], higher_is_better: bool) -> int:

@@ -6,11 +6,14 @@ import io
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from heapq import heappush, heapreplace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from featuremill.models.settings import BEST_FIRST, BY_LEVEL, SYMMETRIC
+
 TREE_COLUMNS = (
     "feature array<bigint>, threshold array<double>, child array<bigint>, value array<double>, "
     "n_rows array<bigint>, gain array<double>"
@@ -22,6 +25,7 @@ VALUES_PER_STEP = 1 << 16
 
 # A gain below this share of the node's own score is rounding.
 RELATIVE_NOISE = 1e-12
+TINY = np.finfo(float).tiny
 
 
 def scrambled(keys: np.ndarray, *salts: int) -> np.ndarray:
@@ -74,6 +78,16 @@ class Tree(NamedTuple):
         bins = np.minimum(self.threshold, limits.shape[1] - 1).astype(np.intp)
         return self._replace(threshold=limits[self.feature, bins])
 
+    def without_orphans(self) -> Tree:
+        """The same tree without the nodes that no path from the root reaches."""
+        is_reached, level = np.zeros(len(self.child), bool), np.zeros(1, np.intp)
+        while len(level):
+            is_reached[level] = True
+            lefts = self.child[level[self.child[level] != level]]
+            level = np.concatenate([lefts, lefts + 1])
+        renumbered = self._replace(child=(is_reached.cumsum() - 1)[self.child])
+        return Tree(*(values.compress(is_reached, axis=-1) for values in renumbered))
+
     def to_record(self, **keys: int) -> dict:
         """The ``keys`` and the ``TREE_COLUMNS``."""
         return {**keys, **self._asdict(), "value": self.value.ravel()}
@@ -135,9 +149,12 @@ class Histogram(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """For each open node its best split so far, with the sums of its ``left`` side and of its ``whole``."""
+    """For each open node its best split so far, with the sums of its ``left`` side and of its ``whole``.
+
+    The ``merit`` that ranks splits is their gain with any noise, in a symmetric tree that of the whole level.
+    """
 
-    gain: np.ndarray
+    merit: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
@@ -145,7 +162,7 @@ class Splits(NamedTuple):
 
     def or_better(self, later: Splits) -> Splits:
         """The better of two for each node, the earlier on ties."""
-        return Splits(*(np.where(later.gain > self.gain, theirs, ours) for ours, theirs in zip(self, later)))
+        return Splits(*(np.where(later.merit > self.merit, theirs, ours) for ours, theirs in zip(self, later)))
 
 
 class Rules(NamedTuple):
@@ -159,10 +176,30 @@ class Rules(NamedTuple):
     max_leaves: int | None = None
     min_gain: float = 0.0
     penalty: float = 0.0
+    step_penalty: float = 0.0
+    min_split: int = 2
+    growth: str = BY_LEVEL
+    noise: float = 0.0
+
+    def penalised(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients and the curvature of some nodes after both penalties; their ratio is the Newton step."""
+        gradients = sums[2:] - sums[2:].clip(-self.step_penalty, self.step_penalty) if self.step_penalty else sums[2:]
+        return gradients, sums[1] + (self.penalty or TINY)
 
     def score(self, sums: np.ndarray) -> np.ndarray:
         """How much a Newton step on each of some nodes would gain."""
-        return sum(map(np.square, sums[2:])) / (sums[1] + (self.penalty or np.finfo(float).tiny))
+        gradients, curvature = self.penalised(sums)
+        return sum(map(np.square, gradients)) / curvature
+
+    def joint_score(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The score of both sides of some splits, or 0 where one is too small."""
+        return (self.score(left) + self.score(right)) * (np.minimum(left[0], right[0]) >= self.min_leaf)
+
+    def gain(self, joint_score: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """What some splits gain over their ``whole`` nodes, or 0 where they may not be made."""
+        gain = joint_score - self.score(whole)
+        is_enough = gain > np.maximum(self.min_gain, RELATIVE_NOISE * joint_score)
+        return np.where(is_enough & (whole[0] >= self.min_split), gain, 0.0)
 
 
 class Sapling:
@@ -201,10 +238,30 @@ class Sapling:
             cells += bins
             yield first, Histogram.of(cells.ravel(), terms[:, : cells.size], len(self.open) * len(features) * n_bins)
 
+    def _noise(self, nodes: np.ndarray | int, tests: np.ndarray) -> np.ndarray:
+        """The noise on the gains of ``tests``, which are numbered by candidate feature and bin."""
+        keys = (nodes * self.rules.n_drawn * self.rules.n_bins + tests).astype(np.uint64)
+        return -self.rules.noise * np.log1p(-chances(keys, int(self.seeds[0])))
+
+    def _common_split(self, first: int, width: int, histogram: Histogram) -> Splits:
+        """The one test that gains most over all open nodes together."""
+        rules, nodes, tests = self.rules, len(self.open), width * self.rules.n_bins
+        dense = np.zeros((len(histogram.sums), nodes * tests))
+        dense[:, histogram.cells] = histogram.sums
+        left = dense.reshape(-1, rules.n_bins).cumsum(axis=1).reshape(-1, nodes, tests)
+        whole = left[:, :, -1:]
+        merits = rules.gain(rules.joint_score(left, whole - left), whole).sum(axis=0)
+        merits += (merits > 0) * self._noise(len(self.depths), first * rules.n_bins + np.arange(tests))
+        best = merits.argmax()
+        common = merits[best], self._drawn()[0, first + best // rules.n_bins], best % rules.n_bins
+        return Splits(*(np.full(nodes, value) for value in common), left[:, :, best].copy(), whole[:, :, 0].copy())
+
     def best_splits(self, first: int, width: int, histogram: Histogram) -> Splits:
         """Each open node's best split in one of the :meth:`histograms`, once that covers all rows."""
         (cells, sums), rules = histogram, self.rules
         width = min(width, rules.n_drawn - first)
+        if rules.growth == SYMMETRIC:
+            return self._common_split(first, width, histogram)
         bounds = cells.searchsorted(rules.n_bins * np.arange(len(self.open) * width + 1))
         totals = np.add.reduceat(sums, bounds[:-1], axis=1)
         left = sums.copy()
@@ -212,31 +269,34 @@ class Sapling:
         left.cumsum(axis=1, out=left)
         right = totals.repeat(bounds[1:] - bounds[:-1], axis=1)
         right -= left
-        scores = (rules.score(left) + rules.score(right)) * (np.minimum(left[0], right[0]) >= rules.min_leaf)
+        scores = rules.joint_score(left, right)
 
         starts, whole = bounds[:-1:width], totals[:, ::width]
+        if rules.noise:
+            slots, tests = np.divmod(cells, width * rules.n_bins)
+            is_allowed = rules.gain(scores, whole[:, slots]) > 0
+            scores += is_allowed * self._noise(self.open[slots], first * rules.n_bins + tests)
         best = np.maximum.reduceat(scores, starts)
         winners = np.flatnonzero(scores == best.repeat(bounds[width::width] - starts))
         chosen = winners[winners.searchsorted(starts)]
-        gain = best - rules.score(whole)
-        gain[gain <= np.maximum(rules.min_gain, RELATIVE_NOISE * best)] = 0
         feature = np.take_along_axis(self._drawn(), (first + cells[chosen] // rules.n_bins % width)[:, None], axis=1)
         # Bins that the node does not occupy are shared out between its sides.
         threshold = (cells[chosen] + cells.take(chosen + 1, mode="clip") - 1) // 2 % rules.n_bins
-        return Splits(gain, feature[:, 0], threshold, left[:, chosen], whole)
+        return Splits(rules.gain(best, whole), feature[:, 0], threshold, left[:, chosen], whole)
 
     def split(self, candidates: Iterable[Splits]) -> None:
         """Split the open nodes by the best of their ``candidates``, and open the children that may be split again."""
         if not (candidates := list(candidates)):
             self.open = self.open[:0]
             return
-        best, size, tree = reduce(Splits.or_better, candidates), len(self.depths), self.tree
-        room = None if self.rules.max_leaves is None else self.rules.max_leaves - (size + 1) // 2
-        chosen = np.sort(np.argsort(-best.gain, kind="stable")[: np.count_nonzero(best.gain)][:room])
+        best, size, tree, rules = reduce(Splits.or_better, candidates), len(self.depths), self.tree, self.rules
+        gain = rules.gain(rules.joint_score(best.left, best.whole - best.left), best.whole)
+        room = None if rules.max_leaves is None or rules.growth == BEST_FIRST else rules.max_leaves - (size + 1) // 2
+        chosen = np.sort(np.argsort(-gain, kind="stable")[: np.count_nonzero(gain)][:room])
         parents, children = self.open[chosen], np.arange(size, size + 2 * len(chosen))
         self.sums[:, self.open] = best.whole
         tree.feature[parents], tree.threshold[parents] = best.feature[chosen], best.threshold[chosen]
-        tree.child[parents], tree.gain[parents] = children[::2], best.gain[chosen]
+        tree.child[parents], tree.gain[parents] = children[::2], gain[chosen]
 
         def extended(old: np.ndarray, left: np.ndarray | float, right: np.ndarray | float) -> np.ndarray:
             new = np.empty((*old.shape[:-1], size + len(children)), old.dtype)
@@ -251,23 +311,52 @@ class Sapling:
         )
         self.sums = extended(self.sums, best.left[:, chosen], (best.whole - best.left)[:, chosen])
         self.depths = extended(self.depths, *[self.depths[parents] + 1] * 2)
-        if self.rules.per_node:
+        if rules.per_node:
             self.seeds = extended(self.seeds, *(scrambled(self.seeds[parents], side) for side in range(2)))
-        is_divisible = self.sums[0, size:] >= 2 * self.rules.min_leaf
-        self.open = children[is_divisible & (self.depths[size:] < self.rules.max_depth)]
+        self._open_next(children[:0] if len(chosen) == room else children)
+        if rules.growth == BEST_FIRST and len(self.depths) > 2 * (rules.max_leaves or np.inf):
+            self._keep_best_first()
+
+    def _open_next(self, nodes: np.ndarray) -> None:
+        """Open those of the new ``nodes`` that may be split. Nodes that a common test left whole meet the next one."""
+        rules = self.rules
+        if rules.growth == SYMMETRIC and len(nodes):
+            waiting = self.open[self.tree.child[self.open] == self.open]
+            self.depths[waiting] += 1
+            nodes = np.concatenate([waiting, nodes])
+        is_divisible = self.sums[0, nodes] >= max(2 * rules.min_leaf, rules.min_split)
+        self.open = nodes[is_divisible & (self.depths[nodes] < rules.max_depth)]
+
+    def _keep_best_first(self) -> None:
+        """Take back the splits that are not reached by always splitting the best leaf until there are ``max_leaves``.
+
+        Deeper splits can only push a split further back in that order, so none is ever wanted again. The tree is thus
+        exactly the best-first one, for a pass per level instead of a pass per leaf.
+        """
+        tree, gains, lefts = self.tree, self.tree.gain.tolist(), self.tree.child.tolist()
+        queue = [(-gains[0], 0)]
+        while len(queue) < self.rules.max_leaves and queue[0][0] < 0:
+            left = lefts[queue[0][1]]
+            heapreplace(queue, (-gains[left], left))
+            heappush(queue, (-gains[left + 1], left + 1))
+        leaves = np.array([node for _, node in queue])
+        tree.feature[leaves], tree.threshold[leaves], tree.child[leaves], tree.gain[leaves] = 0, np.inf, leaves, 0
+        self.open = self.open[np.isin(self.open, leaves)]
 
     def grow(self, lesson: Lesson) -> None:
         """Finish the open nodes, given all of their rows."""
         nodes = self.tree.leaves(lesson.bins, lesson.rows)
         while len(self.open):
-            width = max(1, VALUES_PER_STEP // max(1, int(self.sums[0, self.open].sum()) or len(nodes)))
+            dense_cells = len(self.open) * self.rules.n_bins if self.rules.growth == SYMMETRIC else 1
+            width = max(1, VALUES_PER_STEP // max(dense_cells, int(self.sums[0, self.open].sum()) or len(nodes)))
             self.split(self.best_splits(first, width, own) for first, own in self.histograms(lesson, nodes, width))
             nodes = self.tree.step(lesson.bins, lesson.rows, nodes)
 
     def finished(self, rate: float = 1.0) -> Tree:
         """The tree, with ``rate`` times the Newton step as each node's value."""
-        value = rate * self.sums[2:] / (self.sums[1] + (self.rules.penalty or np.finfo(float).tiny))
-        return self.tree._replace(value=value, n_rows=self.sums[0].astype(np.int64))
+        gradients, curvature = self.rules.penalised(self.sums)
+        tree = self.tree._replace(value=rate * gradients / curvature, n_rows=self.sums[0].astype(np.int64))
+        return tree.without_orphans() if self.rules.growth == BEST_FIRST else tree
 
 
 def stump(value: Sequence[float], n_rows: int) -> Tree:
