@@ -23,12 +23,15 @@ from featuremill.llm.batches import or_empty
 from featuremill.llm.repair_automaton import FINISHED, START, STATES, UNUSABLE, SuffixAutomaton, chain_routes
 from featuremill.operators.joins import lookup_join
 from featuremill.operators.ordering import with_position
-from featuremill.runtime import checkpoint
+from featuremill.runtime import checkpoint, checkpoint_as_table
 
 TURNS_PER_PIECE = 1024
 ROWS_PER_BATCH = 256
 OPENING_CHARS = 64
 
+# So much of a text's SHA-256 stands for it among the turns of one conversation.
+DIGEST_DIGITS = 32
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 FAULTS = ["blank", "duplicate", "truncated"]
 CONTENT = ["conversation", "role", "digest"]
@@ -62,7 +65,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _contents(rows: DataFrame) -> DataFrame:
     text = or_empty(F.col("text"))
-    named = [F.struct("conv_id"), or_empty(F.col("role")), F.sha2(text, 256), F.col("turn").cast("bigint"), text]
+    digest = F.unhex(F.substring(F.sha2(text, 256), 1, DIGEST_DIGITS))
+    named = [F.struct("conv_id"), or_empty(F.col("role")), digest, F.col("turn").cast("bigint"), text]
     return rows.select(*named).toDF(*CONTENT, "turn", "text")
 
 
@@ -74,18 +78,20 @@ def _diagnosed(contents: DataFrame) -> DataFrame:
             "number": F.coalesce("turn", F.lit(0)),
             "opening": F.left("text", F.lit(OPENING_CHARS)),
             "ending": F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1)),
+            "hash": F.xxhash64("digest"),
             "serial": F.monotonically_increasing_id(),
         }
     )
-    repeats = with_position(checkpoint(slim.drop("text")), CONTENT, ["is_numbered", "number", "serial"])
+    order = ["is_numbered", "number", "role", "opening", "hash", "serial"]
+    ordered = with_position(checkpoint_as_table(slim.drop("text")), ["conversation"], order)
+    numbered = checkpoint_as_table(ordered.select(*CONTENT, "turn", "ending", "position", "group_size"))
+    said = numbered.groupBy(*CONTENT).agg(F.min("position").alias("first_said"), F.count("*").alias("times"))
+    compared = lookup_join(numbered, said.where("times > 1").drop("times"), CONTENT, "left", spread_by=["position"])
     fault = F.expr(
-        "CASE WHEN ending = '' THEN 'blank' WHEN position > 0 THEN 'duplicate' "
+        "CASE WHEN ending = '' THEN 'blank' WHEN position > first_said THEN 'duplicate' "
         "WHEN ending NOT IN ('.', '!', '?') THEN 'truncated' END"
     )
-    judged = checkpoint(repeats.withColumn("fault", fault).drop("position", "group_size"))
-    order = ["is_numbered", "number", "role", "opening", "digest", "is_repeat", "serial"]
-    numbered = with_position(judged.withColumn("is_repeat", F.expr("fault <=> 'duplicate'")), ["conversation"], order)
-    return checkpoint(numbered.select(*CONTENT, "turn", "fault", "position", "group_size"))
+    return checkpoint_as_table(compared.select(*CONTENT, "turn", fault.alias("fault"), "position", "group_size"))
 
 
 def _spelled(order: str, letters: Column) -> Column:
