@@ -53,9 +53,12 @@ class Goal:
     lookup: np.ndarray
     base: float = 0.0
 
-    def own_bins(self, shared: np.ndarray) -> np.ndarray:
-        """A block's bins under this fit's borders."""
-        return np.array([own.take(bins) for own, bins in zip(self.lookup, shared)])
+    def own_bins(self, shared: np.ndarray, features: Iterable[int] | None = None) -> np.ndarray:
+        """A block's bins under this fit's borders. If only some ``features`` will be read, the others are left 0."""
+        own = np.zeros(shared.shape, np.uint8)
+        for feature in range(len(shared)) if features is None else features:
+            own[feature] = self.lookup[feature].take(shared[feature])
+        return own
 
     def rounded(self, terms: np.ndarray) -> np.ndarray:
         """``terms`` on the finest grid on which every sum over the rows is exact, in whatever order it is taken."""

@@ -96,10 +96,12 @@ class Booster:
 
 
 class Margins:
-    """One fit's side of a block. Adding a tree changes the block's own margins."""
+    """One fit's side of a block, for trees over some ``features`` or all. Adding a tree changes the block's margins."""
 
-    def __init__(self, block: Block, fit: int, goal: Goal, trees: Sequence[Tree] = ()):
-        self.goal, self.block, self.bins = goal, block, goal.own_bins(block.columns)
+    def __init__(
+        self, block: Block, fit: int, goal: Goal, trees: Sequence[Tree] = (), features: Iterable[int] | None = None
+    ):
+        self.goal, self.block, self.bins = goal, block, goal.own_bins(block.columns, features)
         self.values = block.margins[fit, : _outputs(goal)]
         self.rows = {role: np.flatnonzero(block.roles[fit] == role) for role in (LEARN, VALIDATE, PREDICT)}
         self.labels = block.labels[fit].astype(np.intp if goal.class_weights else float)
@@ -244,17 +246,22 @@ class Run(NamedTuple):
     first: int
     trees: list[Tree]
 
+    def features_read(self) -> set[int]:
+        """The features that the trees test."""
+        return {feature for tree in self.trees for feature in tree.feature.tolist()}
 
-def _lessons(runs: Mapping[int, Run], block: Block) -> Iterator[tuple[int, Lesson]]:
-    for fit, (goal, first, trees) in runs.items():
-        yield fit, Margins(block, fit, goal, trees).lesson(first + len(trees))
+
+def _lessons(runs: Mapping[int, Run], saplings: Mapping[int, Sapling], block: Block) -> Iterator[tuple[int, Lesson]]:
+    for fit, run in runs.items():
+        margins = Margins(block, fit, run.goal, run.trees, run.features_read() | saplings[fit].features_read())
+        yield fit, margins.lesson(run.first + len(run.trees))
 
 
 def _stages(runs: Mapping[int, Run], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Margins]]:
     """Each block after each tree of each run, with a key for that fit and tree."""
     for block in read_blocks(batches):
         for fit, run in runs.items():
-            margins = Margins(block, fit, run.goal)
+            margins = Margins(block, fit, run.goal, features=run.features_read())
             for key, tree in enumerate(run.trees, fit * PASSES_PER_RUN):
                 margins.add(tree)
                 yield key, margins
@@ -283,7 +290,7 @@ def _advanced(blocks: DataFrame, runs: Mapping[int, Run]) -> DataFrame:
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
             for fit, run in runs.items():
-                Margins(block, fit, run.goal, run.trees)
+                Margins(block, fit, run.goal, run.trees, run.features_read())
             yield block.to_batch()
 
     return checkpoint(blocks.mapInArrow(advance, blocks.schema))
@@ -301,7 +308,7 @@ def _boost_in_passes(blocks: DataFrame, goals: Sequence[Goal], keeps_trees: bool
                     break
                 for fit in growing.keys() - saplings.keys():
                     saplings[fit] = _sapling(goals[fit], runs[fit].first + len(runs[fit].trees))
-                split_level(held, saplings, partial(_lessons, growing))
+                split_level(held, saplings, partial(_lessons, growing, saplings))
                 for fit in [fit for fit, sapling in saplings.items() if not len(sapling.open)]:
                     runs[fit].trees.append(saplings.pop(fit).finished(goals[fit].settings.learning_rate))
             _measure(held, runs, progress)
@@ -344,7 +351,7 @@ def boost_and_predict(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
-            yield from (Margins(block, fit, goal).predictions(fit) for fit, goal in enumerate(goals))
+            yield from (Margins(block, fit, goal, features=()).predictions(fit) for fit, goal in enumerate(goals))
 
     blocks, goals, is_small = _packed(rows, fits)
     if is_small:

@@ -220,6 +220,10 @@ class Sapling:
         starts = (own % np.uint64(len(self.features))).astype(np.intp)
         return self.features.take(starts[:, None] + np.arange(self.rules.n_drawn), mode="wrap")
 
+    def features_read(self) -> set[int]:
+        """The features that lead rows to the open nodes, and the candidates for splitting those."""
+        return {*self.tree.feature.tolist(), *self._drawn().ravel().tolist()}
+
     def histograms(self, lesson: Lesson, nodes: np.ndarray, width: int) -> Iterator[tuple[int, Histogram]]:
         """For rows in these ``nodes``, the histogram of each ``width`` candidate features, after the first's place."""
         slots = np.full(len(self.depths), -1)
