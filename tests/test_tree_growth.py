@@ -13,6 +13,7 @@ from featuremill.models.settings import BAYESIAN, BEST_FIRST, BY_GRADIENT, GROWT
 from featuremill.models.tree_growth import Lesson, Rules, Sapling, read_trees
 from featuremill.models.tree_table import ROUTER
 from featuremill.models.trees import TrainingSet, TreeModel, boost_regressors, fit_classifier, fit_classifiers
+from featuremill.models.tuning import Choice, Range, draw_settings
 from tests.support import setting
 
 N_FEATURES, N_BINS, N_ROWS = 4, 8, 600
@@ -129,6 +130,13 @@ def test_unknown_settings_are_refused(wrong):
         Boosting(**wrong)
 
 
+def test_finer_settings_leave_the_other_draws_as_they_are():
+    space, finer = {"n_trees": Range(1, 999)}, {"n_trees": Choice([0]), "step_penalty": Range(1.0, 9.0)}
+    refined = draw_settings(Boosting(), space, 5, finer)
+    assert [replace(own, step_penalty=0) for own in refined] == draw_settings(Boosting(), space, 5)
+    assert len({own.step_penalty for own in refined}) == 5
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     values = spark.range(3000, numPartitions=2).selectExpr("id", "sin(id) AS a", "cos(1.7 * id) AS b")
