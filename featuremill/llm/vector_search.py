@@ -1,12 +1,14 @@
 """Approximate search for the largest inner products, by counting collisions (Huang et al., 2015 and 2018).
 
-Rows are dealt into shards of bounded size, each shard is indexed and searched in a task of its own for one block of
-queries, and the shards' best rows are merged.
+Rows are divided into regions by direction, and those are dealt into shards of bounded size. A shard is indexed and
+searched in a task of its own for one block of queries. A query first searches its own region. Its k-th score there is
+a floor, which rules out the regions that cannot reach it and ends the search early in the others.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -15,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuremill.functions.expressions import column
+from featuremill.functions.expressions import column, literal
 from featuremill.llm.batches import lengths_of
+from featuremill.llm.vector_regions import MAX_REGIONS, Cones, locate, propose_axes
+from featuremill.operators.joins import lookup_join
 from featuremill.operators.matrices import to_matrix
+from featuremill.runtime import checkpoint
 
 ROWS_PER_SHARD = 32_768
+SHARDS_PER_REGION = 2
 QUERIES_PER_BLOCK = 4096
 ARRAYS_PER_STEP = 8
 
@@ -88,11 +94,10 @@ class CollisionIndex:
         usual = np.median([self._radius_of(vectors @ probe, k, probe) for probe in probes])
         self.first_radius = max(MIN_RADIUS, FIRST_RADIUS_SHARE * usual)
 
-    def _radius_of(self, scores: np.ndarray, k: int, query: np.ndarray) -> float:
-        """The distance at which the k-th best of ``scores`` lies; with fewer scores, one that covers every row."""
-        if len(scores) < k:
-            return self.reach
-        return math.sqrt(max(0.0, 2 - 2 * np.partition(scores, -k)[-k] / (np.linalg.norm(query) * self.scale)))
+    def _radius_of(self, scores: np.ndarray, k: int, query: np.ndarray, floor: float = -math.inf) -> float:
+        """The distance of the k-th best of ``scores`` or of a higher ``floor``; without either, one beyond all rows."""
+        least = floor if len(scores) < k else max(floor, np.partition(scores, -k)[-k])
+        return min(self.reach, math.sqrt(max(0.0, 2 - 2 * least / (np.linalg.norm(query) * self.scale))))
 
     def windows(self, query: np.ndarray, radius: float) -> np.ndarray:
         """Where the window around the query begins in each array, and where it ends."""
@@ -116,15 +121,17 @@ class CollisionIndex:
             counts += inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
         return counts
 
-    def verified(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def verified(self, query: np.ndarray, k: int, floor: float = -math.inf) -> tuple[np.ndarray, np.ndarray]:
         """The rows that collide with ``query`` often enough, and their exact inner products.
 
         Virtual rehashing: the same arrays serve ever wider windows, until the radius reaches the k-th best row found.
         A small step counts just the entries that it gains, so the work follows the windows up to a sweep of the arrays.
+        The windows never widen for rows that score below the ``floor``.
         """
         is_open = np.ones(len(self.vectors), bool)
         collisions, covered = np.zeros(len(self.vectors), np.intp), self.windows(query, 0.0)
-        rows, scores, radius = np.empty(0, np.intp), np.empty(0), self.first_radius
+        rows, scores = np.empty(0, np.intp), np.empty(0)
+        radius = min(self.first_radius, max(MIN_RADIUS, self._radius_of(scores, k, query, floor)))
         while True:
             earlier, covered = covered, self.windows(query, radius)
             if np.diff(covered - earlier, axis=0).sum() * PLACES_PER_ENTRY < self.places.size:
@@ -135,14 +142,14 @@ class CollisionIndex:
             is_open[fresh] = False
             rows = np.append(rows, fresh)
             scores = np.append(scores, np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query))
-            needed = self._radius_of(scores, k, query)
+            needed = self._radius_of(scores, k, query, floor)
             if radius >= needed:
                 return rows, scores
             radius = min(RADIUS_GROWTH * radius, needed)
 
 
 def _search_cell(queries: pa.Table, rows: pa.Table, k: int, rule: CollisionRule, skip_own: bool) -> pa.Table:
-    """The ``k`` best rows of one shard for each query of one block."""
+    """The ``k`` best rows of one shard for each query of one block, as far as they reach its ``floor``."""
     rows = rows.sort_by("id")
     row_sizes, query_sizes = (lengths_of(side["vector"].combine_chunks()) for side in (rows, queries))
     hits = []
@@ -150,10 +157,12 @@ def _search_cell(queries: pa.Table, rows: pa.Table, k: int, rule: CollisionRule,
         shard, block = rows.filter(row_sizes == size), queries.filter(query_sizes == size)
         ids = shard["id"].to_numpy()
         index = CollisionIndex(to_matrix(shard["vector"]).astype(np.float64), k + 1, rule)
-        for query_id, query in zip(block["id"].to_pylist(), to_matrix(block["vector"]).astype(np.float64)):
+        asked = to_matrix(block["vector"]).astype(np.float64)
+        for query_id, query, floor in zip(block["id"].to_pylist(), asked, block["floor"].to_pylist()):
             is_own = (ids == query_id) & skip_own
-            found, scores = index.verified(query, k + np.count_nonzero(is_own))
-            found, scores = found[~is_own[found]], scores[~is_own[found]]
+            found, scores = index.verified(query, k + np.count_nonzero(is_own), floor)
+            is_wanted = ~is_own[found] & (scores >= floor)
+            found, scores = found[is_wanted], scores[is_wanted]
             leading = np.flatnonzero(scores >= np.sort(scores)[-k:].min(initial=np.inf))
             best = leading[np.lexsort((found[leading], -scores[leading]))[:k]]
             hits.append((np.full(len(best), query_id), ids[found[best]], scores[best]))
@@ -166,6 +175,43 @@ def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     return named.where(f"id IS NOT NULL AND {finite} AND exists(vector, value -> value != 0)")
 
 
+def _visit(
+    visits: DataFrame, rows: DataFrame, shares: Sequence[float], search: Callable[[pa.Table, pa.Table], pa.Table]
+) -> DataFrame:
+    """The hits of queries in all shards of the ``region`` that each visits. Regions fill ``shares`` shards each.
+
+    The rows of a region that no query visits are not shuffled.
+    """
+    asked = dict(visits.groupBy("region").count().collect())
+    shards = [max(1, math.ceil(share)) for share in shares]
+    # Queries are answered independently, so more blocks keep the cores busy without changing any result.
+    spare = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / sum(shards))
+    blocks = [max(spare, math.ceil(asked[no] / QUERIES_PER_BLOCK)) if no in asked else 0 for no in range(len(shards))]
+    firsts = list(accumulate(map(math.prod, zip(shards, blocks)), initial=0))
+    layout = {"shards": shards, "blocks": blocks, "base": firsts}
+
+    def in_cells(side: DataFrame, cells: str) -> DataFrame:
+        placed = side.withColumns({name: literal(own, "array<bigint>")[side.region] for name, own in layout.items()})
+        numbers = f"explode(transform({cells}, no -> int(base + no))) AS cell"
+        copies = placed.where("blocks > 0").selectExpr(*side.drop("region").columns, numbers)
+        return copies.repartitionById(max(1, firsts[-1]), "cell").distinct()
+
+    # Neither a common vector nor a common key fills one cell, and equal rows count once there.
+    shard, block = "pmod(xxhash64(id, vector), shards)", "pmod(xxhash64(id, vector, 1), blocks)"
+    visits, rows = visits.select("id", "vector", "floor", "region"), rows.select("id", "vector", "region")
+    asking = in_cells(visits, f"sequence({block}, shards * blocks - 1, blocks)")
+    indexed = in_cells(rows, f"sequence({shard} * blocks, ({shard} + 1) * blocks - 1)")
+    cells = asking.groupBy("cell").cogroup(indexed.groupBy("cell"))
+    return cells.applyInArrow(search, "query_id bigint, neighbor_id bigint, score double")
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbor_id")
+    leading = hits.withColumn("rank", F.dense_rank().over(nearest)).where(F.col("rank") <= k)
+    once = leading.groupBy("query_id", "neighbor_id").agg(F.max("score").alias("score"))
+    return once.select("query_id", F.row_number().over(nearest).alias("rank"), "neighbor_id", "score")
+
+
 def nearest_by_inner_product(
     queries: DataFrame,
     rows: DataFrame,
@@ -185,26 +231,26 @@ def nearest_by_inner_product(
     names, and an empty table on either side gives no rows.
     """
     queries, rows = _usable(queries, key, vector), _usable(rows, key, vector)
-    shards = max(1, math.ceil(rows.count() / rows_per_shard))
-    # Queries are answered independently, so more blocks keep the cores busy without changing any result.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), math.ceil(cores / shards))
-
-    def in_cells(side: DataFrame, cells: str) -> DataFrame:
-        copies = side.selectExpr("id", "vector", f"explode(CAST({cells} AS array<int>)) AS cell")
-        return copies.repartitionById(shards * blocks, "cell").distinct()
+    n_rows, no_floor = rows.count(), F.lit(-math.inf)
+    regions = min(MAX_REGIONS, n_rows // (SHARDS_PER_REGION * rows_per_shard))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_cell(block, shard, k, rule, skip_own)
 
-    # Neither a common vector nor a common key fills one cell, and equal rows count once there.
-    shard, block = f"pmod(xxhash64(id, vector), {shards})", f"pmod(xxhash64(id, vector, 1), {blocks})"
-    asking = in_cells(queries, f"sequence({block}, {shards * blocks - 1}L, {blocks}L)")
-    indexed = in_cells(rows, f"sequence({shard} * {blocks}, ({shard} + 1) * {blocks} - 1)")
-    cells = asking.groupBy("cell").cogroup(indexed.groupBy("cell"))
-    hits = cells.applyInArrow(search, "query_id bigint, neighbor_id bigint, score double")
-
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbor_id")
-    leading = hits.withColumn("rank", F.dense_rank().over(nearest)).where(F.col("rank") <= k)
-    once = leading.groupBy("query_id", "neighbor_id").agg(F.max("score").alias("score"))
-    return once.select("query_id", F.row_number().over(nearest).alias("rank"), "neighbor_id", "score")
+    if regions < 2:
+        visits = queries.withColumns({"region": F.lit(0), "floor": no_floor})
+        return _ranked(_visit(visits, rows.withColumn("region", F.lit(0)), [n_rows / rows_per_shard], search), k)
+
+    axes = propose_axes(rows, n_rows, regions)
+    place = locate(F.col("vector"), axes)
+    rows = checkpoint(rows.withColumn("place", place).select("id", "vector", "place.*"))
+    queries = checkpoint(queries.withColumn("region", place["region"]))
+    cones = Cones.around(rows, axes)
+    shares = cones.n_rows / rows_per_shard
+    near = checkpoint(_ranked(_visit(queries.withColumn("floor", no_floor), rows, shares, search), k))
+
+    floors = near.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    floored = lookup_join(queries, floors, ["id"], "left", ["vector"]).fillna(-math.inf, ["floor"])
+    others = F.array_remove(cones.reaching(F.col("vector"), F.col("floor")), F.col("region"))
+    visits = checkpoint(floored.withColumn("others", others)).withColumn("region", F.explode("others"))
+    return _ranked(near.drop("rank").union(_visit(visits, rows, shares, search)), k)
