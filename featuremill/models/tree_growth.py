@@ -294,7 +294,9 @@ class Sapling:
             self.open = self.open[:0]
             return
         best, size, tree, rules = reduce(Splits.or_better, candidates), len(self.depths), self.tree, self.rules
-        gain = rules.gain(rules.joint_score(best.left, best.whole - best.left), best.whole)
+        gain = best.merit
+        if rules.noise or rules.growth == SYMMETRIC:
+            gain = rules.gain(rules.joint_score(best.left, best.whole - best.left), best.whole)
         room = None if rules.max_leaves is None or rules.growth == BEST_FIRST else rules.max_leaves - (size + 1) // 2
         chosen = np.sort(np.argsort(-gain, kind="stable")[: np.count_nonzero(gain)][:room])
         parents, children = self.open[chosen], np.arange(size, size + 2 * len(chosen))
