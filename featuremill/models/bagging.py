@@ -26,6 +26,7 @@ from featuremill.models.blocks import (
     Block,
     Fit,
     Goal,
+    in_large_tasks,
     in_own_tasks,
     pack_blocks,
     read_blocks,
@@ -166,8 +167,9 @@ def fit_forests(rows: DataFrame, fits: Sequence[Fit]) -> list[TreeTable]:
                 yield Grove(fit, trees, _sapling(goal, first), np.zeros(0, np.intp))
 
     folder, waves = scratch_folder(spark, "forests"), [[] for _ in fits]
-    shares = math.ceil(max(goal.n_rows for goal in goals) / capacity)
-    with cached(pack_blocks(rows, F.col(BINS), fits)) as blocks:
+    size = max(goal.n_rows for goal in goals)
+    shares, n_bytes = math.ceil(size / capacity), size * row_bytes(len(goals[0].lookup), 0, len(fits))
+    with cached(in_large_tasks(pack_blocks(rows, F.col(BINS), fits), n_bytes)) as blocks:
         for wave, members in enumerate(batched(planted(), max(1, SHARES_PER_WAVE // shares))):
             groves = dict(enumerate(members))
             _grow_crowns(blocks, groves, goals, capacity)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from featuremill.models.settings import TreeSettings
 from featuremill.operators.matrices import to_matrix
+from featuremill.runtime import shuffle_partitions
 
 ROW_ID, DRAW, BINS = "_row_id", "_row_draw", "_bins"
 
@@ -26,6 +27,7 @@ DEALT = "task bigint, block binary"
 # Spark copies a row several times on its way to a task, so blocks are stored in small pieces.
 BLOCK_BYTES = 32 << 20
 STORED_BYTES = 128 << 10
+COUNTED_BYTES = 256 << 20
 
 TASK_BYTES_SETTING = "spark.featuremill.trees.taskBytes"
 
@@ -132,9 +134,17 @@ def in_own_tasks(
     return dealt.repartitionById(tasks, F.col("task").cast("int")).mapInArrow(gather, schema)
 
 
-def row_bytes(features: int, outputs: int) -> int:
-    """What a binned row takes in a block for one fit."""
-    return features + 25 + 8 * outputs
+def in_large_tasks(blocks: DataFrame, n_bytes: int) -> DataFrame:
+    """Join partitions, without a shuffle, to ``COUNTED_BYTES`` each if that leaves enough of them for the cluster.
+
+    A task sends whole histograms however few its rows, so fewer tasks send less.
+    """
+    return blocks.coalesce(max(shuffle_partitions(blocks.sparkSession), n_bytes // COUNTED_BYTES))
+
+
+def row_bytes(features: int, outputs: int, fits: int = 1) -> int:
+    """What a binned row takes in a block."""
+    return features + 16 + fits * (9 + 8 * outputs)
 
 
 def _columns(values: pa.Array) -> np.ndarray:

@@ -34,6 +34,7 @@ from featuremill.models.blocks import (
     Block,
     Fit,
     Goal,
+    in_large_tasks,
     in_own_tasks,
     pack_blocks,
     read_blocks,
@@ -251,9 +252,18 @@ class Run(NamedTuple):
         return {feature for tree in self.trees for feature in tree.feature.tolist()}
 
 
+def _counted(block: Block, fit: int, goal: Goal, sapling: Sapling) -> tuple[Block, int]:
+    """A block without the rows whose histogram follows by subtraction, and the fit's place in it."""
+    if not len(sapling.larger):
+        return block, fit
+    nodes = sapling.tree.leaves(goal.own_bins(block.columns, np.unique(sapling.tree.feature)))
+    return block.take(np.flatnonzero(sapling.slots().take(nodes) >= 0), fit), 0
+
+
 def _lessons(runs: Mapping[int, Run], saplings: Mapping[int, Sapling], block: Block) -> Iterator[tuple[int, Lesson]]:
     for fit, run in runs.items():
-        margins = Margins(block, fit, run.goal, run.trees, run.features_read() | saplings[fit].features_read())
+        features = run.features_read() | saplings[fit].features_read()
+        margins = Margins(*_counted(block, fit, run.goal, saplings[fit]), run.goal, run.trees, features)
         yield fit, margins.lesson(run.first + len(run.trees))
 
 
@@ -318,10 +328,11 @@ def _boost_in_passes(blocks: DataFrame, goals: Sequence[Goal], keeps_trees: bool
 
 def _packed(rows: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, list[Goal], bool]:
     """The blocks and goals, and whether the rows are small enough for one task."""
-    goals = [fit.goal for fit in fits]
-    outputs = max(map(_outputs, goals))
-    is_small = rows.count() * row_bytes(len(goals[0].lookup), outputs) <= task_bytes(rows.sparkSession)
-    return pack_blocks(rows, F.col(BINS), fits, outputs), goals, is_small
+    goals, size = [fit.goal for fit in fits], rows.count()
+    features, outputs = len(goals[0].lookup), max(map(_outputs, goals))
+    is_small = size * row_bytes(features, outputs) <= task_bytes(rows.sparkSession)
+    blocks = pack_blocks(rows, F.col(BINS), fits, outputs)
+    return in_large_tasks(blocks, size * row_bytes(features, outputs, len(fits))), goals, is_small
 
 
 def fit_boosters(rows: DataFrame, fits: Sequence[Fit], keeps_trees: bool = True) -> list[tuple[Booster, list[dict]]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -13,18 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuremill.models.blocks import Block, read_blocks
-from featuremill.models.tree_growth import Histogram, Lesson, Sapling, Splits
+from featuremill.models.tree_growth import Finding, Histogram, Lesson, Sapling, Splits
 
 # A tree's histogram is divided by features, so that many tasks share the summing and the search for splits.
 FEATURES_PER_PART = 4
 CELLS_PER_PART = 1 << 14
 FAN_IN = 64
 
+# A task adds up the histograms of its blocks, and passes them on whenever they take more than this.
+HELD_BYTES = 64 << 20
+
 PART = ["tree", "first"]
 HISTOGRAMS = "tree bigint, first bigint, cells binary, sums binary"
-SPLITS = "tree bigint, first bigint, splits binary"
+FINDINGS = "tree bigint, first bigint, splits binary, kept binary"
 
 Lessons = Callable[[Block], Iterator[tuple[int, Lesson]]]
+Part = tuple[tuple[int, int], Histogram]
 
 
 def _part_width(sapling: Sapling) -> int:
@@ -40,6 +44,19 @@ def _histogram(record: dict) -> Histogram:
     return Histogram(cells, np.frombuffer(record["sums"]).reshape(-1, len(cells)))
 
 
+def combined(parts: Iterable[Part], most_bytes: int = HELD_BYTES) -> Iterator[Part]:
+    """The same sums per key in fewer histograms, holding about ``most_bytes`` of them at a time."""
+    held, size = {}, 0
+    for key, histogram in parts:
+        if key in held:
+            size, histogram = size - held[key].sums.nbytes, held[key].plus(histogram)
+        held[key] = histogram
+        if (size := size + histogram.sums.nbytes) > most_bytes:
+            yield from held.items()
+            held, size = {}, 0
+    yield from held.items()
+
+
 def _summed(parts: DataFrame, keys: list[str], use: Callable[..., dict], schema: str) -> DataFrame:
     """``use(histogram, *key)`` for the sum of each key's histograms, which stream past one at a time."""
 
@@ -50,36 +67,43 @@ def _summed(parts: DataFrame, keys: list[str], use: Callable[..., dict], schema:
     return parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(add_up, schema)
 
 
-def _splits(packed: bytes, nodes: int) -> Splits:
-    figures = np.frombuffer(packed).reshape(-1, nodes)
-    return Splits(*figures[:3], *np.split(figures[3:], 2))
+def _finding(sapling: Sapling, splits: bytes, kept: bytes) -> Finding:
+    figures = np.frombuffer(splits).reshape(-1, len(sapling.open))
+    dense = np.frombuffer(kept).reshape(len(sapling.sums), len(sapling.open), -1) if kept else None
+    return Finding(Splits(*figures[:3], *np.split(figures[3:], 2)), dense)
 
 
 def split_level(blocks: DataFrame, saplings: Mapping[int, Sapling], lessons: Lessons, fan_in: int = FAN_IN) -> None:
     """Split the open nodes of all ``saplings``; ``lessons`` tells what each of them, by its key, learns from a block.
 
-    Histograms are added ``fan_in`` partitions at a time, and only the best splits leave the executors.
+    Histograms are added within tasks and then ``fan_in`` partitions at a time. Only the best splits leave the
+    executors, and per tree up to ``MAX_KEPT_CELLS`` from which its next level subtracts.
     """
+    parents = {tree: sapling.take_parents() for tree, sapling in saplings.items()}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
         for tree, lesson in (own for block in read_blocks(batches) for own in lessons(block)):
             nodes = saplings[tree].tree.leaves(lesson.bins, lesson.rows)
             for first, histogram in saplings[tree].histograms(lesson, nodes, _part_width(saplings[tree])):
-                yield pa.RecordBatch.from_pylist([_record(tree, first, histogram)])
+                yield (tree, first), histogram
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist([_record(*key, own)]) for key, own in combined(by_block(batches)))
 
     def pass_on(histogram: Histogram, tree: int, first: int, source: int) -> dict:
         return {**_record(tree, first, histogram), "source": source // fan_in}
 
     def choose(histogram: Histogram, tree: int, first: int) -> dict:
-        best = saplings[tree].best_splits(first, _part_width(saplings[tree]), histogram)
-        return {"tree": tree, "first": first, "splits": np.vstack(best).tobytes()}
+        best, kept = saplings[tree].examine(first, _part_width(saplings[tree]), histogram, parents[tree])
+        packed = {"splits": np.vstack(best).tobytes(), "kept": b"" if kept is None else kept.tobytes()}
+        return {"tree": tree, "first": first, **packed}
 
     parts = blocks.mapInArrow(count, HISTOGRAMS).withColumn("source", F.floor(F.spark_partition_id() / fan_in))
     sources = blocks.rdd.getNumPartitions()
     while sources > fan_in:
         parts, sources = _summed(parts, [*PART, "source"], pass_on, f"{HISTOGRAMS}, source bigint"), sources / fan_in
     found = {tree: [] for tree in saplings}
-    for tree, _, packed in sorted(_summed(parts, PART, choose, SPLITS).collect()):
-        found[tree].append(_splits(packed, len(saplings[tree].open)))
-    for tree, candidates in found.items():
-        saplings[tree].split(candidates)
+    for tree, _, splits, kept in sorted(_summed(parts, PART, choose, FINDINGS).collect()):
+        found[tree].append(_finding(saplings[tree], splits, kept))
+    for tree, findings in found.items():
+        saplings[tree].split(findings)

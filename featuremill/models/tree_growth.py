@@ -23,6 +23,10 @@ PACKED_COLUMNS = "n_nodes bigint, packed binary"
 # Within a task, so many values are counted at a time, which keeps the work in the processor's cache.
 VALUES_PER_STEP = 1 << 16
 
+# A level's histogram is kept for the next if it has so many rows per cell of a feature, and so many cells at most.
+ROWS_PER_KEPT_CELL = 8
+MAX_KEPT_CELLS = 1 << 17
+
 # A gain below this share of the node's own score is rounding.
 RELATIVE_NOISE = 1e-12
 TINY = np.finfo(float).tiny
@@ -131,9 +135,7 @@ class Histogram(NamedTuple):
     def of(cls, cells: np.ndarray, terms: np.ndarray, size: int) -> Histogram:
         """Count entries in ``cells`` below ``size``, and sum their ``terms``."""
         if size <= len(cells):
-            sums = np.array([np.bincount(cells, term, size) for term in (None, *terms)], float)
-            occupied = np.flatnonzero(sums[0])
-            return cls(occupied, sums.take(occupied, axis=1))
+            return cls.from_dense(np.array([np.bincount(cells, term, size) for term in (None, *terms)], float))
         is_occupied, places = np.zeros(size, bool), np.empty(size, np.int32)
         is_occupied[cells] = True
         occupied = np.flatnonzero(is_occupied)
@@ -147,6 +149,18 @@ class Histogram(NamedTuple):
         both = Histogram.of(cells, np.hstack([self.sums, other.sums]), cells.max() + 1)
         return Histogram(both.cells, both.sums[1:])
 
+    def to_dense(self, nodes: int, tests: int) -> np.ndarray:
+        """The sums by term, node and test, with zeros in the empty cells."""
+        dense = np.zeros((len(self.sums), nodes * tests))
+        dense[:, self.cells] = self.sums
+        return dense.reshape(-1, nodes, tests)
+
+    @classmethod
+    def from_dense(cls, dense: np.ndarray) -> Histogram:
+        """The inverse of :meth:`to_dense`."""
+        occupied = np.flatnonzero(dense[0])
+        return cls(occupied, dense.reshape(len(dense), -1).take(occupied, axis=1))
+
 
 class Splits(NamedTuple):
     """For each open node its best split so far, with the sums of its ``left`` side and of its ``whole``.
@@ -165,6 +179,13 @@ class Splits(NamedTuple):
         return Splits(*(np.where(later.merit > self.merit, theirs, ours) for ours, theirs in zip(self, later)))
 
 
+class Finding(NamedTuple):
+    """The best ``splits`` on some features, and their dense histogram if it is ``kept`` for the next level."""
+
+    splits: Splits
+    kept: np.ndarray | None
+
+
 class Rules(NamedTuple):
     """The limits of a tree. A split chooses among ``n_drawn`` features, which are drawn ``per_node`` or per level."""
 
@@ -206,6 +227,8 @@ class Sapling:
     """A growing tree over some ``features`` in random order. Its ``open`` nodes are split together.
 
     A node's draw of features follows from the seed and its path alone, so a branch grows alike wherever it is grown.
+    Where levels share their candidates, only the ``smaller`` of two siblings is counted. The histogram of the
+    ``larger`` is that of their parent less the smaller's, exactly, since all sums are exact.
     """
 
     def __init__(self, rules: Rules, features: np.ndarray, outputs: int, seed: int):
@@ -213,6 +236,7 @@ class Sapling:
         self.tree = Tree(np.zeros(1, np.intp), np.full(1, np.inf), np.zeros(1, np.intp), None, None, np.zeros(1))
         self.sums, self.depths, self.seeds = np.zeros((2 + outputs, 1)), np.zeros(1, int), np.array([seed], np.uint64)
         self.open = np.zeros(1, np.intp)
+        self.smaller, self.larger, self._parents = self.open[:0], self.open[:0], None
 
     def _drawn(self) -> np.ndarray:
         """The candidate features: a row for each open node, or one for all of them."""
@@ -224,10 +248,28 @@ class Sapling:
         """The features that lead rows to the open nodes, and the candidates for splitting those."""
         return {*self.tree.feature.tolist(), *self._drawn().ravel().tolist()}
 
-    def histograms(self, lesson: Lesson, nodes: np.ndarray, width: int) -> Iterator[tuple[int, Histogram]]:
-        """For rows in these ``nodes``, the histogram of each ``width`` candidate features, after the first's place."""
+    def slots(self) -> np.ndarray:
+        """Each node's place among the open ones, or -1 if its rows need not be counted."""
         slots = np.full(len(self.depths), -1)
         slots[self.open] = np.arange(len(self.open))
+        slots[self.open[self.larger]] = -1
+        return slots
+
+    def take_parents(self) -> np.ndarray | None:
+        """Hand over the histograms that :meth:`examine` subtracts from, so that counting tasks are not sent them."""
+        parents, self._parents = self._parents, None
+        return parents
+
+    def _keeps_histogram(self) -> bool:
+        rules, cells = self.rules, len(self.open) * self.rules.n_bins
+        if rules.per_node or rules.n_drawn < len(self.features) or self.depths[-1] + 1 >= rules.max_depth:
+            return False
+        is_crowded = len(self.depths) == 1 or self.sums[0, self.open].sum() >= ROWS_PER_KEPT_CELL * cells
+        return is_crowded and cells * rules.n_drawn <= MAX_KEPT_CELLS
+
+    def histograms(self, lesson: Lesson, nodes: np.ndarray, width: int) -> Iterator[tuple[int, Histogram]]:
+        """For rows in these ``nodes``, the histogram of each ``width`` candidate features, after the first's place."""
+        slots = self.slots()
         if not len(inside := np.flatnonzero(slots.take(nodes) >= 0)):
             return
         rows, slots, drawn, n_bins = lesson.rows[inside], slots.take(nodes[inside]), self._drawn(), self.rules.n_bins
@@ -250,9 +292,7 @@ class Sapling:
     def _common_split(self, first: int, width: int, histogram: Histogram) -> Splits:
         """The one test that gains most over all open nodes together."""
         rules, nodes, tests = self.rules, len(self.open), width * self.rules.n_bins
-        dense = np.zeros((len(histogram.sums), nodes * tests))
-        dense[:, histogram.cells] = histogram.sums
-        left = dense.reshape(-1, rules.n_bins).cumsum(axis=1).reshape(-1, nodes, tests)
+        left = histogram.to_dense(nodes, tests).reshape(-1, rules.n_bins).cumsum(axis=1).reshape(-1, nodes, tests)
         whole = left[:, :, -1:]
         merits = rules.gain(rules.joint_score(left, whole - left), whole).sum(axis=0)
         merits += (merits > 0) * self._noise(len(self.depths), first * rules.n_bins + np.arange(tests))
@@ -288,11 +328,22 @@ class Sapling:
         threshold = (cells[chosen] + cells.take(chosen + 1, mode="clip") - 1) // 2 % rules.n_bins
         return Splits(rules.gain(best, whole), feature[:, 0], threshold, left[:, chosen], whole)
 
-    def split(self, candidates: Iterable[Splits]) -> None:
-        """Split the open nodes by the best of their ``candidates``, and open the children that may be split again."""
-        if not (candidates := list(candidates)):
+    def examine(self, first: int, width: int, counted: Histogram, parents: np.ndarray | None) -> Finding:
+        """Complete one of the :meth:`histograms`, summed over all rows, from the ``parents``, and search it."""
+        n_bins, is_kept, dense = self.rules.n_bins, self._keeps_histogram(), None
+        if is_kept or len(self.larger):
+            dense = counted.to_dense(len(self.open), min(width, self.rules.n_drawn - first) * n_bins)
+        if len(self.larger):
+            dense[:, self.larger] = parents[:, :, first * n_bins : (first + width) * n_bins] - dense[:, self.smaller]
+            counted = Histogram.from_dense(dense)
+        return Finding(self.best_splits(first, width, counted), dense if is_kept else None)
+
+    def split(self, findings: Iterable[Finding]) -> None:
+        """Split the open nodes by the best of all ``findings``, and open the children that may be split again."""
+        if not (findings := list(findings)):
             self.open = self.open[:0]
             return
+        (candidates, kept), drawn = zip(*findings), self._drawn()[0]
         best, size, tree, rules = reduce(Splits.or_better, candidates), len(self.depths), self.tree, self.rules
         gain = best.merit
         if rules.noise or rules.growth == SYMMETRIC:
@@ -322,6 +373,17 @@ class Sapling:
         self._open_next(children[:0] if len(chosen) == room else children)
         if rules.growth == BEST_FIRST and len(self.depths) > 2 * (rules.max_leaves or np.inf):
             self._keep_best_first()
+        self.smaller = self.larger = children[:0]
+        if kept[0] is not None:
+            self._pair_up(children.reshape(-1, 2), np.concatenate(kept, axis=2)[:, chosen], drawn)
+
+    def _pair_up(self, siblings: np.ndarray, parents: np.ndarray, drawn: np.ndarray) -> None:
+        """Note the ``siblings`` that are both open. Their ``parents`` met the features in the order ``drawn``."""
+        slots = self.slots()[np.take_along_axis(siblings, self.sums[0, siblings].argsort(axis=1), axis=1)]
+        are_open = (slots >= 0).all(axis=1)
+        shift = np.flatnonzero(drawn == self._drawn()[0, 0])[0] * self.rules.n_bins
+        self.smaller, self.larger = slots[are_open].T
+        self._parents = np.roll(parents[:, are_open], -shift, axis=2)
 
     def _open_next(self, nodes: np.ndarray) -> None:
         """Open those of the new ``nodes`` that may be split. Nodes that a common test left whole meet the next one."""
@@ -354,8 +416,9 @@ class Sapling:
         nodes = self.tree.leaves(lesson.bins, lesson.rows)
         while len(self.open):
             dense_cells = len(self.open) * self.rules.n_bins if self.rules.growth == SYMMETRIC else 1
-            width = max(1, VALUES_PER_STEP // max(dense_cells, int(self.sums[0, self.open].sum()) or len(nodes)))
-            self.split(self.best_splits(first, width, own) for first, own in self.histograms(lesson, nodes, width))
+            n_counted = int(self.sums[0, self.slots() >= 0].sum()) or len(nodes)
+            width, parents = max(1, VALUES_PER_STEP // max(dense_cells, n_counted)), self.take_parents()
+            self.split(self.examine(first, width, own, parents) for first, own in self.histograms(lesson, nodes, width))
             nodes = self.tree.step(lesson.bins, lesson.rows, nodes)
 
     def finished(self, rate: float = 1.0) -> Tree:

@@ -8,9 +8,10 @@ import pytest
 
 from featuremill.models import tree_growth, trees
 from featuremill.models.blocks import TASK_BYTES_SETTING
+from featuremill.models.histograms import combined
 from featuremill.models.sampling import row_lots, row_weights
 from featuremill.models.settings import BAYESIAN, BEST_FIRST, BY_GRADIENT, GROWTHS, SYMMETRIC, Boosting, LargeForest
-from featuremill.models.tree_growth import Lesson, Rules, Sapling, read_trees
+from featuremill.models.tree_growth import Histogram, Lesson, Rules, Sapling, read_trees
 from featuremill.models.tree_table import ROUTER
 from featuremill.models.trees import TrainingSet, TreeModel, boost_regressors, fit_classifier, fit_classifiers
 from featuremill.models.tuning import Choice, Range, draw_settings
@@ -114,6 +115,35 @@ def test_noise_changes_the_choices_but_not_the_rules_and_ignores_how_features_ar
     np.testing.assert_equal(tuple(grown(rules, lesson)), tuple(noisy))
 
 
+@pytest.mark.parametrize("outputs", [1, 3])
+@pytest.mark.parametrize("limits", [{}, {"max_leaves": 7}, {"min_leaf": 60}, {"noise": 9.0}])
+@pytest.mark.parametrize("growth", GROWTHS)
+def test_subtracting_siblings_counts_fewer_rows_for_the_same_tree(growth, limits, outputs, monkeypatch):
+    rules, lesson = RULES._replace(growth=growth, max_depth=6, **limits), lesson_of(3, outputs)
+    count, entries, results = Histogram.of, [], []
+    monkeypatch.setattr(Histogram, "of", lambda cells, *rest: entries[-1].append(len(cells)) or count(cells, *rest))
+    for most_cells, rows_per_cell in [(0, 0), (10**6, 0), (10**6, 20), (2 * N_FEATURES * N_BINS, 0)]:
+        monkeypatch.setattr(tree_growth, "MAX_KEPT_CELLS", most_cells)
+        monkeypatch.setattr(tree_growth, "ROWS_PER_KEPT_CELL", rows_per_cell)
+        entries.append([])
+        results.append(grown(rules, lesson))
+    for tree, own in zip(results[1:], entries[1:]):
+        np.testing.assert_equal(tuple(tree), tuple(results[0]))
+        assert sum(own) < sum(entries[0])
+
+
+@pytest.mark.parametrize(("most_bytes", "passed_on"), [(1 << 20, 2), (0, 10)])
+def test_a_task_combines_histograms_within_its_memory(most_bytes, passed_on):
+    bins, rows, terms = lesson_of(0)
+    parts = [((no % 2, 0), Histogram.of(bins[0, no::10], terms[:, no::10], N_BINS)) for no in range(10)]
+    fewer = list(combined(parts, most_bytes))
+    assert len(fewer) == passed_on
+    for tree in range(2):
+        total = sum(own.to_dense(1, N_BINS) for key, own in fewer if key == (tree, 0))
+        expected = Histogram.of(bins[0, rows % 2 == tree], terms[:, rows % 2 == tree], N_BINS)
+        np.testing.assert_array_equal(total, expected.to_dense(1, N_BINS))
+
+
 def test_row_weights_are_unbiased_and_keep_the_badly_fitted():
     settings, errors = Boosting(sampling=BY_GRADIENT, row_share=0.1), np.tile([0, 0.4, 3], 100_000)
     lots = row_lots(settings, np.arange(len(errors), dtype=np.uint64), tree_no=0)
