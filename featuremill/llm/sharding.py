@@ -2,7 +2,8 @@
 
 Every shard owns many points on a ring of hashes, and a key belongs to the arc that ends at the next point. Rows are
 counted per arc, the overflow of full shards is passed clockwise on those counts alone, and a row's rank in its arc then
-tells where it lands. So the rows are shuffled once, however often they are turned away.
+tells where it lands. So the rows are shuffled once, however often they are turned away. A row with a weight counts
+as that many rows, and lands where the first of them does.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import column, literal
 from featuremill.operators.joins import append_tables
-from featuremill.operators.ordering import with_position
+from featuremill.operators.ordering import with_position, with_preceding
 from featuremill.runtime import checkpoint
 from featuremill.sources.tables import write_table
 
@@ -90,8 +91,26 @@ def _settle(ring: DataFrame, sizes: DataFrame, capacities: list[int], rows: int)
     return append_tables(rounds)
 
 
+def _in_whole_rows(intakes: DataFrame, weights: DataFrame, order: list[str]) -> DataFrame:
+    """Restate ``intakes`` that were settled in units of weight as numbers of rows."""
+    started = with_preceding(weights, ["arc"], order, start=("sum", "weight")).join(F.broadcast(intakes), "arc")
+    taken = started.where("coalesce(start, 0) - first_rank BETWEEN 0 AND admitted - 1")
+    return taken.groupBy(*intakes.columns).count().selectExpr(
+        "arc",
+        "sum(count) OVER (PARTITION BY arc ORDER BY first_rank) - count AS first_rank",
+        "count AS admitted",
+        "shard",
+        "sum(count) OVER (PARTITION BY shard ORDER BY first_slot) - count AS first_slot",
+    )
+
+
 def assign_shards(
-    df: DataFrame, key: str, shards: int, slack: float = 0.0, virtual_nodes: int = VIRTUAL_NODES
+    df: DataFrame,
+    key: str,
+    shards: int,
+    slack: float = 0.0,
+    virtual_nodes: int = VIRTUAL_NODES,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Give every row a ``shard`` from 0 and a ``slot`` in it, from 0 without gaps.
 
@@ -99,6 +118,9 @@ def assign_shards(
     those shards that end up full. Without ``slack`` the shards differ by one row at most; with a slack of 0.1 each may
     take a tenth more than its share, and fewer rows move when a shard is added. The layout of ``df`` plays no part.
 
+    With a ``weight``, such as a row's bytes or tokens, the bounds apply to its sums instead: a shard exceeds its
+    capacity by less than its last row weighs. Weights are cut to whole numbers; null ones and those below 1 count as 1.
+
     Null is a key like any other. Rows with the same key, repeated ones included, all get slots of their own, ordered
     by a hash of their content, and overflow like other rows. Nulls and texts of any length are carried along. Columns
     called ``shard`` or ``slot`` are replaced and all others kept; an empty table gives an empty one.
@@ -106,13 +128,16 @@ def assign_shards(
     ring = ring_points(df.sparkSession, shards, virtual_nodes)
     row = F.struct(*map(column, df.drop("shard", "slot").columns))
     order = {"hash": F.xxhash64(column(key)), "tie": F.xxhash64(F.to_json(row)), "no": F.monotonically_increasing_id()}
-    keys = df.select(row.alias("row"), *(value.alias(name) for name, value in order.items()))
+    load = F.lit(1) if weight is None else F.greatest(weight.try_cast("bigint"), F.lit(1))
+    keys = df.select(row.alias("row"), load.alias("weight"), *(value.alias(name) for name, value in order.items()))
     located = checkpoint(_with_arc(keys, ring, shards * virtual_nodes))
 
-    sizes = checkpoint(located.groupBy("arc").count())
+    sizes = checkpoint(located.groupBy("arc").agg(F.sum("weight").alias("count")))
     rows = sizes.agg(F.sum("count")).first()[0] or 0
-    intakes = F.broadcast(_settle(ring, sizes, shard_capacities(rows, shards, slack), rows))
-    ranked = with_position(located, ["arc"], list(order)).join(intakes, "arc")
+    intakes = _settle(ring, sizes, shard_capacities(rows, shards, slack), rows)
+    if weight is not None:
+        intakes = checkpoint(_in_whole_rows(intakes, located.drop("row"), list(order)))
+    ranked = with_position(located, ["arc"], list(order)).join(F.broadcast(intakes), "arc")
     placed = ranked.where("position >= first_rank AND position < first_rank + admitted")
     return placed.selectExpr("row.*", "shard", "first_slot + position - first_rank AS slot")
 

@@ -7,16 +7,19 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from featuremill.llm.queries import document_shards
+from featuremill.llm.queries import document_shards, read_corpus_table
 from featuremill.llm.sharding import MAX_POINTS, assign_shards, ring_points, shard_capacities, write_shards
 from tests.llm.texts import ODD_TEXTS
 from tests.support import frame, stored
 
 
 def walk_the_ring(hashes, ring, capacities):
-    """Every waiting key asks the next shard that has room, and each shard takes what it can, until none waits."""
+    """Every waiting key asks the next shard that has room, and each shard takes what it can, until none waits.
+
+    ``hashes`` gives each key its place on the ring and a number that breaks ties.
+    """
     ring = sorted(ring, key=lambda point: point.point)
-    homes = {key: bisect_left(ring, own, key=lambda point: point.point) % len(ring) for key, own in hashes.items()}
+    homes = {key: bisect_left(ring, own[0], key=lambda point: point.point) % len(ring) for key, own in hashes.items()}
     members, places = defaultdict(list), {}
     while waiting := hashes.keys() - places.keys():
         is_open = [len(members[shard]) < most for shard, most in enumerate(capacities)]
@@ -41,10 +44,35 @@ def test_assignment_equals_a_walk_key_by_key(spark, rows, shards, virtual_nodes,
     keys = spark.range(rows, numPartitions=3).withColumn("drawn", F.xxhash64("id"))
     result = assign_shards(keys, "id", shards, slack, virtual_nodes).collect()
     ring = ring_points(spark, shards, virtual_nodes).collect()
-    expected = walk_the_ring(dict(keys.collect()), ring, shard_capacities(rows, shards, slack))
+    hashes = {key: (drawn, 0) for key, drawn in keys.collect()}
+    expected = walk_the_ring(hashes, ring, shard_capacities(rows, shards, slack))
     assert len(result) == rows and {row.id: (row.shard, row.slot) for row in result} == expected
 
 
+@pytest.mark.parametrize(("shards", "virtual_nodes", "slack"), [(9, 4, 0), (2, 1, 0.1)])
+def test_a_weighted_row_lands_where_a_walk_unit_by_unit_puts_its_first(spark, shards, virtual_nodes, slack):
+    weights = "CASE id WHEN 0 THEN NULL WHEN 1 THEN double('nan') WHEN 2 THEN 900 ELSE id % 9 - 1.5 END AS weight"
+    keys = spark.range(700, numPartitions=3).selectExpr("id", "xxhash64(id) AS drawn", weights)
+    result = frame(assign_shards(keys, "id", shards, slack, virtual_nodes, F.col("weight")), "shard", "slot")
+    result["units"] = result.weight.fillna(1).clip(lower=1).astype(int)
+    units = {(row.id, no): (row.drawn, no) for row in result.itertuples() for no in range(row.units)}
+    capacities = shard_capacities(len(units), shards, slack)
+    places = walk_the_ring(units, ring_points(spark, shards, virtual_nodes).collect(), capacities)
+    assert list(result.id) == sorted(range(700), key=lambda key: places[key, 0])
+    assert list(result.shard) == [places[key, 0][0] for key in result.id]
+    for shard, own in result.groupby("shard"):
+        assert list(own.slot) == list(range(len(own))) and own.units.iloc[:-1].sum() < capacities[shard]
+
+
+def test_weights_even_out_the_bytes_of_documents(spark, shared_dir):
+    docs = read_corpus_table(spark, shared_dir, "documents").select("doc_id", F.octet_length("text").alias("bytes"))
+    by_rows, by_bytes = (
+        frame(assign_shards(docs, "doc_id", 4, weight=weight), "doc_id") for weight in (None, F.col("bytes"))
+    )
+    assert by_bytes.groupby("shard").bytes.sum().max() < by_rows.groupby("shard").bytes.sum().max()
+    assert assign_shards(docs.limit(0), "doc_id", 4, weight=F.col("bytes")).collect() == []
+
+
 def test_one_more_shard_moves_few_rows(spark):
     def shards(count, slack):
         return frame(assign_shards(spark.range(100_000), "id", count, slack), "id").shard
