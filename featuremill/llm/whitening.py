@@ -12,17 +12,22 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import literal
 from featuremill.operators.matrices import batch_infer, sum_over_partitions, to_matrix
+from featuremill.sources.model_folders import load_model, save_model
+from featuremill.sources.tables import local_table
 
 # The scatter of so many dimensions takes 32 MB.
 MAX_DIMENSIONS = 2048
 MAX_SWEEPS = 60
 EPSILON = np.finfo(float).eps
 
+# So many pairs of columns are rotated at a time, which keeps the work in the processor's cache.
+PAIRS_PER_STEP = 32
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector is not null and has only finite entries."""
@@ -54,33 +59,43 @@ def pivoted_cholesky(scatter: np.ndarray) -> np.ndarray:
     return factor
 
 
-def _pairings(count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairings(count: int) -> Iterator[np.ndarray]:
     """Rounds of disjoint pairs in which everyone meets everyone once, as in a tournament."""
     seats = np.arange(count + count % 2)
     for _ in range(len(seats) - 1):
-        firsts, seconds = seats[: len(seats) // 2], seats[len(seats) // 2 :][::-1]
-        is_real = np.maximum(firsts, seconds) < count
-        yield firsts[is_real], seconds[is_real]
+        pairs = np.column_stack([seats, seats[::-1]])[: len(seats) // 2]
+        yield pairs[pairs.max(axis=1) < count]
         seats[1:] = np.roll(seats[1:], 1)
 
 
+def _rotate(columns: np.ndarray, pairs: np.ndarray, tolerance: float) -> np.ndarray:
+    """Make disjoint ``pairs`` of ``columns``, which are stored as rows, orthogonal; return those that were not."""
+    both = columns[pairs]
+    (own, others), products = np.vecdot(both, both).T, both[:, 0] * both[:, 1]
+    shared = products.sum(axis=1)
+    # Judging by the product's own rounding, not by the norms, keeps the tiny entries accurate too.
+    is_skew = np.abs(shared) > tolerance * (np.abs(products).sum(axis=1) + EPSILON * np.minimum(own, others))
+    ratio = (others - own)[is_skew] / (2 * shared[is_skew])
+    tangent = np.copysign(1, ratio) / (np.abs(ratio) + np.hypot(1, ratio))
+    cosine = 1 / np.hypot(1, tangent)
+    rotations = np.column_stack([cosine, -cosine * tangent, cosine * tangent, cosine]).reshape(-1, 2, 2)
+    columns[pairs[is_skew]] = rotations @ both[is_skew]
+    return pairs[is_skew]
+
+
 def orthogonalise(factor: np.ndarray) -> np.ndarray:
-    """Rotate pairs of columns until all are orthogonal. That leaves ``factor @ factor.T`` as it is."""
-    columns = factor.T.copy()
+    """Rotate pairs of columns until all are orthogonal. That leaves ``factor @ factor.T`` as it is.
+
+    Two columns that have both lain still since before the last sweep are not compared again.
+    """
+    columns, last_moved = factor.T.copy(), np.full(factor.shape[1], -1)
     tolerance = EPSILON * max(4, np.sqrt(len(factor)))
-    for _ in range(MAX_SWEEPS):
-        rotations = 0
-        for firsts, seconds in _pairings(len(columns)):
-            one, other = columns[firsts], columns[seconds]
-            own, others, shared = (np.einsum("ij,ij->i", *pair) for pair in [(one, one), (other, other), (one, other)])
-            # Judging by the product's own rounding, not by the norms, keeps the tiny entries accurate too.
-            is_skew = np.abs(shared) > tolerance * (np.abs(one * other).sum(axis=1) + EPSILON * np.minimum(own, others))
-            ratio = (others - own) / np.where(is_skew, 2 * shared, 1)
-            tangent = np.where(is_skew, np.copysign(1, ratio) / (np.abs(ratio) + np.hypot(1, ratio)), 0)[:, None]
-            cosine = 1 / np.hypot(1, tangent)
-            columns[firsts], columns[seconds] = cosine * (one - tangent * other), cosine * (other + tangent * one)
-            rotations += is_skew.sum()
-        if not rotations:
+    for sweep in range(MAX_SWEEPS):
+        for pairs in _pairings(len(columns)):
+            due = pairs[last_moved[pairs].max(axis=1) >= sweep - 1]
+            for first in range(0, len(due), PAIRS_PER_STEP):
+                last_moved[_rotate(columns, due[first : first + PAIRS_PER_STEP], tolerance)] = sweep
+        if sweep not in last_moved:
             return columns.T
     raise ArithmeticError(f"the rotations did not settle in {MAX_SWEEPS} sweeps")
 
@@ -147,16 +162,60 @@ class Whitening:
         return float(np.abs(covariance - np.eye(len(covariance))).max())
 
 
-def fit_whitening(df: DataFrame, vector: Column) -> Whitening:
-    """Find the components of all usable vectors of ``df``. Each has its largest entry positive.
+@dataclass(frozen=True)
+class Moments:
+    """The ``mean`` of ``n_vectors`` vectors and their ``scatter`` about it, which is all that whitening learns from.
 
-    Vectors that are null or hold null or non-finite entries take no part, and shorter or empty ones count as padded
-    with zeros. Every repeated row counts. Directions without variance give no component, so an empty table or a single
-    vector has none. Equal variances get any orthogonal components. No other column is read, whatever its name.
+    Those of several tables add up, so a growing corpus is whitened anew without reading its earlier vectors again.
     """
+
+    n_vectors: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    def plus(self, other: Moments) -> Moments:
+        """The moments of the vectors of both (Chan, Golub and LeVeque, 1979); shorter ones count as padded."""
+        count, size = self.n_vectors + other.n_vectors, max(len(self.mean), len(other.mean))
+        own, others = (np.pad(side.mean, (0, size - len(side.mean))) for side in (self, other))
+        within = sum(np.pad(side.scatter, (0, size - len(side.mean))) for side in (self, other))
+        gap, share = others - own, other.n_vectors / (count or 1)
+        return Moments(count, own + share * gap, within + self.n_vectors * share * np.outer(gap, gap))
+
+    def whitening(self) -> Whitening:
+        """The components of the vectors. Each has its largest entry positive."""
+        count = self.n_vectors
+        if not np.isfinite(self.scatter).all():
+            raise OverflowError("the scatter of the vectors exceeds double precision")
+        if not len(self.mean):
+            return Whitening(count, self.mean, self.scatter, np.zeros(0), 0.0)
+        columns = orthogonalise(pivoted_cholesky(self.scatter))
+        norms = np.linalg.norm(columns, axis=0)
+        # The centred vectors span fewer directions than their number; anything beyond is rounding.
+        order = np.argsort(-norms, kind="stable")[: count - 1]
+        components, variances = columns[:, order] / norms[order], np.square(norms[order]) / count
+        signs = np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(order))])
+        return Whitening(count, self.mean, components * signs, variances, float(self.scatter.trace() / count))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the moments exactly, as a table with a row per dimension."""
+        rows = [{"dimension": no, "mean": mean, "scatter": self.scatter[no]} for no, mean in enumerate(self.mean)]
+        table = local_table(spark, rows, "dimension int, mean double, scatter array<double>")
+        save_model(spark, folder, [table.coalesce(1)], n_vectors=self.n_vectors)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Moments:
+        """Read what :meth:`save` last stored."""
+        (stored,), details = load_model(spark, folder)
+        table = stored.toArrow().sort_by("dimension")
+        scatter = to_matrix(table["scatter"]) if len(table) else np.zeros((0, 0))
+        return cls(details["n_vectors"], table["mean"].to_numpy(), scatter)
+
+
+def measure_moments(df: DataFrame, vector: Column) -> Moments:
+    """The moments of all usable vectors of ``df``, which count as in :func:`fit_whitening`."""
     count, dimensions = df.where(is_usable(vector)).agg(F.count("*"), F.max(F.size(vector))).first()
     if not dimensions:
-        return Whitening(count, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
+        return Moments(count, np.zeros(0), np.zeros((0, 0)))
     if dimensions > MAX_DIMENSIONS:
         raise ValueError(f"vectors may have {MAX_DIMENSIONS} dimensions at most")
 
@@ -165,17 +224,17 @@ def fit_whitening(df: DataFrame, vector: Column) -> Whitening:
 
     vectors = _usable_vectors(df, vector, dimensions)
     mean = sum_over_partitions(vectors, totals) / count
-    scatter = _centred_scatter(vectors, mean)
-    if not np.isfinite(scatter).all():
-        raise OverflowError("the scatter of the vectors exceeds double precision")
-
-    columns = orthogonalise(pivoted_cholesky(scatter))
-    norms = np.linalg.norm(columns, axis=0)
-    # The centred vectors span fewer directions than their number; anything beyond is rounding.
-    order = np.argsort(-norms, kind="stable")[: count - 1]
-    components = columns[:, order] / norms[order]
-    signs = np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(order))])
-    return Whitening(count, mean, components * signs, np.square(norms[order]) / count, float(scatter.trace() / count))
+    return Moments(count, mean, _centred_scatter(vectors, mean))
+
+
+def fit_whitening(df: DataFrame, vector: Column) -> Whitening:
+    """Find the components of all usable vectors of ``df``. Each has its largest entry positive.
+
+    Vectors that are null or hold null or non-finite entries take no part, and shorter or empty ones count as padded
+    with zeros. Every repeated row counts. Directions without variance give no component, so an empty table or a single
+    vector has none. Equal variances get any orthogonal components. No other column is read, whatever its name.
+    """
+    return measure_moments(df, vector).whitening()
 
 
 def on_grid(vector: Column, steps: int) -> Column:
