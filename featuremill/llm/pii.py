@@ -25,6 +25,17 @@ def _derived(secret: str, purpose: str) -> str:
     return hashlib.sha256(f"{purpose}\n{secret}".encode()).hexdigest()
 
 
+def corpus_secret(docs: DataFrame, text: str = "text") -> str:
+    """A secret that only those can work out who have, or guess, every original text at once.
+
+    It is the sum of the texts' SHA-256 digests, in pieces, so it ignores their order and layout but changes with any of
+    them. Null texts add nothing. It is weak if the whole corpus holds just a few guessable entities.
+    """
+    digests = docs.select(F.sha2(column(text), 256).alias("digest"))
+    pieces = (F.conv(F.substring("digest", first, 15), 16, 10).cast("decimal(28, 0)") for first in range(1, 61, 15))
+    return ":".join(map(str, digests.agg(*map(F.sum, pieces)).first()))
+
+
 def _with_pool(mentions: DataFrame) -> DataFrame:
     return mentions.withColumn("pool", F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind")))
 

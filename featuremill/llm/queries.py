@@ -14,7 +14,7 @@ from featuremill.llm.html_text import main_text
 from featuremill.llm.jaccard import similarity_groups
 from featuremill.llm.language import fit_language_network
 from featuremill.llm.packing import cut_into_pieces, pack_pieces
-from featuremill.llm.pii import replace_personal_data
+from featuremill.llm.pii import corpus_secret, replace_personal_data
 from featuremill.llm.quality import assess_quality
 from featuremill.llm.sharding import assign_shards
 from featuremill.llm.token_counts import total_tokens, with_prefix_counts
@@ -32,7 +32,6 @@ GRID_STEPS = 256
 WHITENED_COMPONENTS = 4
 
 SECRET_SETTING = "spark.featuremill.surrogates.secret"
-DEMONSTRATION_SECRET = "not a secret"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -40,12 +39,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: s
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns or ["*"])
 
 
-def surrogate_secret(spark: SparkSession) -> str:
-    """The secret that the session names in ``SECRET_SETTING``, or with a warning one that anybody can know."""
-    secret = spark.conf.get(SECRET_SETTING, None)
-    if secret is None:
-        log.warning("%s is not set, so anybody can test guesses against the surrogates", SECRET_SETTING)
-    return secret or DEMONSTRATION_SECRET
+def surrogate_secret(docs: DataFrame) -> str:
+    """The secret that the session names in ``SECRET_SETTING``, or with a warning one made from all original texts."""
+    if secret := docs.sparkSession.conf.get(SECRET_SETTING, None):
+        return secret
+    log.warning("%s is not set, so surrogates are keyed by the texts and change with any of them", SECRET_SETTING)
+    return corpus_secret(docs)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +104,7 @@ def document_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates in place of personal data, and the kinds and number of the replacements."""
     docs = read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
-    replaced = replace_personal_data(docs, surrogate_secret(spark), kinds="kinds")
+    replaced = replace_personal_data(docs, surrogate_secret(docs), kinds="kinds")
     return replaced.withColumn("n_replaced", F.size("kinds").cast("bigint"))
 
 
