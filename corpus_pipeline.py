@@ -39,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def substitute_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with surrogates in place of personal data and with ``n_chars`` measured anew."""
-    replaced = replace_personal_data(docs, surrogate_secret(spark))
+    replaced = replace_personal_data(docs, surrogate_secret(docs))
     return replaced.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else replaced
 
 
