@@ -39,7 +39,7 @@ from featuremill.models.tree_table import ROUTER, TreeTable, by_bundle
 from featuremill.runtime import cached, scratch_folder
 from featuremill.sources.tables import write_large_rows
 
-PIECES = f"fit bigint, grove bigint, bundle bigint, tree_no bigint, {PACKED_COLUMNS}"
+PIECES = f"fit bigint, grove bigint, bundle bigint, tree_no bigint, feature_gains array<double>, {PACKED_COLUMNS}"
 
 # Small trees are grown and stored together, until they have learnt from so many rows between them.
 ROWS_PER_GROVE = 1 << 21
@@ -48,7 +48,7 @@ TREES_PER_GROVE = 64
 # A wave has so many task-sized shares of rows in all its trees; its crowns have a few nodes for each.
 SHARES_PER_WAVE = 1 << 12
 
-# Votes lie on this grid, so that their sums do not depend on their order.
+# Votes lie on this grid, relative to their size, so that their sums do not depend on their order.
 VOTE_STEP = 2.0**-36
 
 # How often a tree draws a row is Poisson with mean 1, the limit of drawing with replacement.
@@ -58,9 +58,9 @@ POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in ran
 def _sapling(goal: Goal, tree_no: int) -> Sapling:
     own, width = goal.settings, len(goal.lookup)
     generator = np.random.default_rng([own.seed, tree_no])
-    n_drawn = math.ceil(math.sqrt(width))
+    n_drawn = math.ceil(math.sqrt(width) if goal.class_weights else width / 3)
     rules = Rules(own.n_bins, own.max_depth, own.min_leaf, n_drawn, per_node=True, min_split=own.min_split)
-    return Sapling(rules, generator.permutation(width), len(goal.class_weights), generator.integers(1 << 63))
+    return Sapling(rules, generator.permutation(width), len(goal.class_weights) or 1, generator.integers(1 << 63))
 
 
 def _own_rows(block: Block, fit: int, goal: Goal) -> Block:
@@ -69,15 +69,30 @@ def _own_rows(block: Block, fit: int, goal: Goal) -> Block:
 
 
 def _bootstrap(block: Block, goal: Goal, tree_no: int) -> Lesson:
-    """A tree's draw of a fit's own rows. With weights by class as gradients, a gain is a fall in Gini impurity."""
+    """A tree's draw of a fit's own rows, with gradients that make a gain a fall in Gini impurity or squared error."""
     times = POISSON_STEPS.searchsorted(chances(block.draws, goal.settings.seed, tree_no))
     rows = np.flatnonzero(times)
+    if not goal.class_weights:
+        centred = goal.rounded(block.labels[0, rows] - goal.base)
+        return Lesson(block.columns, rows, np.vstack([times[rows], times[rows] * centred]))
     labels = block.labels[0, rows].astype(np.intp)
     weights = times[rows] * goal.rounded(np.array(goal.class_weights))[labels]
     by_class = weights * (labels == np.arange(len(goal.class_weights))[:, None])
     return Lesson(block.columns, rows, np.vstack([weights, by_class]))
 
 
+def _with_votes(tree: Tree, goal: Goal) -> Tree:
+    """A tree whose leaves hold their shares of the classes, or their mean label."""
+    size = 1.0 if goal.class_weights else 2.0 ** math.frexp(abs(goal.base) + goal.magnitude / goal.n_rows)[1]
+    step = VOTE_STEP * size
+    return tree._replace(value=np.rint((goal.base + tree.value) / step) * step * np.isinf(tree.threshold))
+
+
+def _feature_gains(tree: Tree, shared: np.ndarray, width: int) -> np.ndarray:
+    """What the splits on each feature gain, apart from the ``shared`` ones, which another piece accounts for."""
+    return np.bincount(np.delete(tree.feature, shared), np.delete(tree.gain, shared), width)
+
+
 @dataclass
 class Grove:
     """The ``trees`` of a fit that are finished together, the first one's crown, and the nodes that left it."""
@@ -141,21 +156,22 @@ def _grow_branches(blocks: DataFrame, groves: Mapping[int, Grove], goals: Sequen
         key = int(firsts.searchsorted(task, side="right")) - 1
         grove, router, bundle = groves[key], routers[key], task - int(firsts[key])
         goal, place = goals[grove.fit], {"fit": grove.fit, "grove": grove.trees[0]}
+        width, shared = len(goal.lookup), np.flatnonzero(router.gain * (bundle > 0))
         if bundle == 0:
-            yield router.to_packed(**place, bundle=ROUTER, tree_no=grove.trees[0])
+            yield router.to_packed(**place, bundle=ROUTER, tree_no=grove.trees[0], feature_gains=np.zeros(width))
         for tree_no in grove.trees:
             sapling = deepcopy(grove.crown) if tree_no == grove.trees[0] else _sapling(goal, tree_no)
             sapling.open = grove.branches[router.value[0, grove.branches] == bundle]
             sapling.grow(_bootstrap(block, goal, tree_no))
-            tree = sapling.finished()
-            tree = tree._replace(value=np.rint(tree.value / VOTE_STEP) * VOTE_STEP * np.isinf(tree.threshold))
-            yield tree.to_packed(**place, bundle=bundle, tree_no=tree_no)
+            tree = _with_votes(sapling.finished(), goal)
+            gains = _feature_gains(tree, shared, width)
+            yield tree.to_packed(**place, bundle=bundle, tree_no=tree_no, feature_gains=gains)
 
     return in_own_tasks(blocks.mapInArrow(deal, DEALT), int(firsts[-1]), finish, PIECES)
 
 
 def fit_forests(rows: DataFrame, fits: Sequence[Fit]) -> list[TreeTable]:
-    """For each fit on binned ``rows``, a stored forest whose votes are in proportion to the class probabilities."""
+    """For each fit on binned ``rows``, a stored forest whose trees vote with class probabilities or a mean label."""
     spark, goals = rows.sparkSession, [fit.goal for fit in fits]
     capacity = max(1, task_bytes(spark) // row_bytes(len(goals[0].lookup), outputs=0))
 
@@ -178,6 +194,6 @@ def fit_forests(rows: DataFrame, fits: Sequence[Fit]) -> list[TreeTable]:
                 waves[fit].append(wave)
     pieces = spark.read.schema(f"{PIECES}, wave bigint").parquet(folder)
     return [
-        TreeTable(pieces.where(F.col("fit") == no).drop("fit"), len(fit.goal.class_weights), waves[no], fit.limits)
+        TreeTable(pieces.where(F.col("fit") == no).drop("fit"), len(fit.goal.class_weights) or 1, waves[no], fit.limits)
         for no, fit in enumerate(fits)
     ]

@@ -12,6 +12,9 @@ from featuremill.operators.splits import SEED
 GROWTHS = BY_LEVEL, BEST_FIRST, SYMMETRIC = "by_level", "best_first", "symmetric"
 SAMPLINGS = UNIFORM, BAYESIAN, BY_GRADIENT = "uniform", "bayesian", "by_gradient"
 
+# A depth that no tree reaches.
+FULLY_GROWN = 1 << 30
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -44,9 +47,10 @@ class Forest(TreeSettings):
 
 @dataclass(frozen=True)
 class LargeForest(TreeSettings):
-    """Settings of a classifying random forest that is held as a table, for hundreds of trees of any depth.
+    """Settings of a random forest that is held as a table, for hundreds of trees of any depth.
 
-    A node with fewer than ``min_split`` rows stays a leaf.
+    A node with fewer than ``min_split`` rows stays a leaf. Any other chooses among the square root of the number of
+    features, or in a regression among a third of them.
     """
 
     min_split: int = 2

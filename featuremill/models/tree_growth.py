@@ -96,12 +96,12 @@ class Tree(NamedTuple):
         """The ``keys`` and the ``TREE_COLUMNS``."""
         return {**keys, **self._asdict(), "value": self.value.ravel()}
 
-    def to_packed(self, **keys: int) -> pa.RecordBatch:
-        """A row of the ``keys`` and the ``PACKED_COLUMNS``, without gains, for a tree too large for plain arrays."""
+    def to_packed(self, **more: object) -> pa.RecordBatch:
+        """A row of ``more`` and the ``PACKED_COLUMNS``, without gains, for a tree too large for plain arrays."""
         arrays = io.BytesIO()
         for values in self[:5]:
             np.save(arrays, values)
-        record = {**keys, "n_nodes": len(self.child), "packed": zlib.compress(arrays.getbuffer(), level=1)}
+        record = {**more, "n_nodes": len(self.child), "packed": zlib.compress(arrays.getbuffer(), level=1)}
         return pa.RecordBatch.from_pylist([record])
 
 

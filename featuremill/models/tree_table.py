@@ -58,6 +58,14 @@ class TreeTable:
     def _tree_columns(self) -> list[str]:
         return ["packed"] if "packed" in self.pieces.columns else FOR_SCORING
 
+    def importances(self) -> np.ndarray:
+        """For a forest, each feature's share of a tree's gains, averaged over the trees that split at all."""
+        gains = self.pieces.select("tree_no", F.posexplode("feature_gains").alias("feature", "gain"))
+        shares = gains.groupBy("tree_no", "feature").agg(
+            F.expr("try_divide(sum(gain), sum(sum(gain)) OVER (PARTITION BY tree_no)) AS share")
+        )
+        return np.array([share or 0.0 for _, share in sorted(shares.groupBy("feature").avg("share").collect())])
+
     def _routed(self, blocks: DataFrame, wave: int, prepare: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """For each bundle of the wave, blocks of the rows that reach it."""
         own = self.pieces.where(f"wave = {wave} AND bundle = {ROUTER}").select("grove", *self._tree_columns).toArrow()

@@ -70,6 +70,20 @@ class SharedBins:
             return self._binned
 
 
+@dataclass(frozen=True)
+class ChosenBins:
+    """The features at some ``places`` of ``wider`` bins, which are not binned again."""
+
+    wider: SharedBins | ChosenBins
+    places: list[int]
+
+    def get(self) -> tuple[DataFrame, Borders]:
+        """The rows and borders of those features."""
+        rows, borders = self.wider.get()
+        chosen = F.concat(*(F.substring(BINS, place + 1, 1) for place in self.places))
+        return rows.withColumn(BINS, chosen), Borders(*(part[self.places] for part in borders))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Feature vectors that are assembled, checkpointed and binned once, and then shared by any number of fits."""
@@ -77,7 +91,7 @@ class TrainingSet:
     rows: DataFrame
     features: list[str]
     scaler: Scaler | None
-    bins: SharedBins
+    bins: SharedBins | ChosenBins
     changes: Sequence[Callable[[DataFrame], DataFrame]] = ()
 
     @classmethod
@@ -116,10 +130,10 @@ class TrainingSet:
         return self.changed(lambda rows: rows.withColumn(IS_VALID, F.lit(False)))
 
     def narrowed(self, features: Sequence[str]) -> TrainingSet:
-        """The same set with only some of its single-valued features."""
-        kept = ", ".join(f"{VECTOR}[{self.features.index(name)}]" for name in features)
-        rows, scaler = self.rows.withColumn(VECTOR, F.expr(f"array({kept})")), self.scaler
-        return TrainingSet(rows, list(features), scaler and scaler.narrowed(features), SharedBins(rows, self.bins.keys))
+        """The same set, and the same bins, with only some of its single-valued features."""
+        places, scaler = list(map(self.features.index, features)), self.scaler and self.scaler.narrowed(features)
+        rows = self.rows.withColumn(VECTOR, F.array(*(F.col(VECTOR)[place] for place in places)))
+        return replace(self, rows=rows, features=list(features), scaler=scaler, bins=ChosenBins(self.bins, places))
 
     def binned(self) -> DataFrame:
         """The rows with their ``BINS`` in place of their features."""
@@ -158,6 +172,9 @@ class TreeModel:
         """Score rows of a :class:`TrainingSet`."""
         if self.classes is None and isinstance(self.member, Booster):
             return rows.withColumn("predicted", self.member.score(F.col(VECTOR))[0]).drop(VECTOR)
+        if self.classes is None and isinstance(self.member, TreeTable):
+            voted = self.member.with_votes(rows, F.col(VECTOR), "_votes")
+            return voted.withColumn("predicted", F.col("_votes")[0] / self.settings["n_trees"]).drop(VECTOR, "_votes")
         if self.classes is None:
             return self.member.transform(_for_mllib(rows)).drop(VECTOR)
         if isinstance(self.member, Booster):
@@ -170,6 +187,12 @@ class TreeModel:
             rows = self.member.transform(_for_mllib(rows)).withColumn("_votes", vector_to_array("_votes"))
         return rows.withColumn("probs", _shares("_votes", self.trained, self.classes)).drop(VECTOR, "_votes")
 
+    def importances(self) -> dict[str, float]:
+        """For a forest over single-valued features, each one's mean share of what a tree's splits gain."""
+        is_table = isinstance(self.member, TreeTable)
+        shares = self.member.importances() if is_table else self.member.featureImportances.toArray()
+        return dict(zip(self.features, shares.tolist(), strict=True))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the trees with their feature names, scaling, classes and settings."""
         details = {name: getattr(self, name) for name in ("features", "classes", "trained", "settings")}
@@ -187,7 +210,8 @@ class TreeModel:
         member, scaler = next(iter(parts), None), details.pop("scaler")
         if "waves" in details:
             limits = to_matrix(parts[1].toArrow().sort_by("feature")["limits"])
-            member = TreeTable(member, len(details["trained"]), details.pop("waves"), limits)
+            outputs = len(details["trained"]) if details["trained"] else 1
+            member = TreeTable(member, outputs, details.pop("waves"), limits)
         elif isinstance(member, DataFrame):
             member = Booster.from_table(member)
         return cls(member=member, scaler=scaler and Scaler(**scaler), **details)
@@ -334,26 +358,33 @@ def cross_validate(
     return checkpoint(rows.join(scores, ROW_ID).drop(ROW_ID, DRAW, BINS, IS_VALID))
 
 
-def boost_regressors(
-    data: TrainingSet, label: str, candidates: Sequence[Boosting], keeps_trees: bool = True
-) -> list[TreeModel]:
-    """Boost a finite numeric ``label`` from its mean under squared error, for several settings in shared passes."""
+def _plan_regressors(data: TrainingSet, label: str, candidates: Sequence[TreeSettings]) -> list[Fit]:
     rows, target = data.binned(), F.col(label).cast("double")
     size, mean, deviation = rows.where(~F.col(IS_VALID)).agg(F.count("*"), F.avg(target), F.stddev_pop(target)).first()
     if not size:
         raise ValueError("trees need training rows")
     goal = {"class_weights": [], "n_rows": size, "magnitude": size * deviation, "base": mean}
-    fitted = fit_boosters(rows, [data.plan(own, target, F.lit(mean), **goal) for own in candidates], keeps_trees)
+    return [data.plan(own, target, F.lit(mean), **goal) for own in candidates]
+
+
+def boost_regressors(
+    data: TrainingSet, label: str, candidates: Sequence[Boosting], keeps_trees: bool = True
+) -> list[TreeModel]:
+    """Boost a finite numeric ``label`` from its mean under squared error, for several settings in shared passes."""
+    fitted = fit_boosters(data.binned(), _plan_regressors(data, label, candidates), keeps_trees)
     return [
         TreeModel(data.features, data.scaler, booster, settings=asdict(settings), curve=curve)
         for settings, (booster, curve) in zip(candidates, fitted)
     ]
 
 
-def fit_regressor(data: TrainingSet, label: str, settings: Forest | Boosting) -> TreeModel:
+def fit_regressor(data: TrainingSet, label: str, settings: TreeSettings) -> TreeModel:
     """Fit trees to a finite numeric ``label`` under squared error."""
     if isinstance(settings, Boosting):
         return boost_regressors(data, label, [settings])[0]
+    if isinstance(settings, LargeForest):
+        (table,) = fit_forests(data.binned(), _plan_regressors(data, label, [settings]))
+        return TreeModel(data.features, data.scaler, table, settings=asdict(settings))
     examples = _for_mllib(data.rows.where(~F.col(IS_VALID))).withColumn("label", F.col(label).cast("double"))
     forest = RandomForestRegressor(**_forest_params(settings), predictionCol="predicted").fit(examples)
     return TreeModel(data.features, data.scaler, forest, settings=asdict(settings))

@@ -2,7 +2,9 @@
 
 import numpy as np
 
+from featuremill.operators.cleaning import fill_non_finite
 from featuremill.plans.market.batchwise import market_batchwise_training
+from featuremill.plans.sensor.baseline import evaluate_forests
 from featuremill.plans.sensor.classifiers import (
     sensor_boosted_binary,
     sensor_boosted_multiclass,
@@ -10,8 +12,10 @@ from featuremill.plans.sensor.classifiers import (
     sensor_tune_binary,
     sensor_tune_multiclass,
 )
-from featuremill.plans.solar.generation import solar_boosted_holdout
+from featuremill.plans.solar.generation import solar_boosted_holdout, solar_feature_elimination
 from featuremill.runtime import concurrently
+from featuremill.sources.schemas import FEATURES
+from featuremill.sources.tables import read_table
 from tests.support import data_folder, frame, pairwise_auc
 
 
@@ -37,5 +41,16 @@ def test_generation_of_the_last_reports(spark):
     assert 1 - np.square(rows.predicted - rows.generation).mean() / rows.generation.var(ddof=0) > 0.7
 
 
+def test_fully_grown_forests_tell_all_traits_of_held_out_players(spark):
+    segments, info = (read_table(spark, data_folder("sf0.1"), name) for name in ("swing_segments", "swing_info"))
+    _, auc = evaluate_forests(fill_non_finite(segments.where("dataset = 'train'"), FEATURES), info)
+    assert min(auc.values()) > 0.7
+
+
+def test_elimination_keeps_capacity_and_irradiance(spark):
+    rows = frame(solar_feature_elimination(spark, data_folder("sf0.1")), "feature").set_index("feature")
+    assert list(rows.last_size[["capacity", "irradiance"]]) == [40, 40] and rows.cv_r2.min() > 0.7
+
+
 def test_surges_of_each_batch(spark):
     assert frame(market_batchwise_training(spark, data_folder("sf0.1")), "batch_no").f1.min() > 0.3

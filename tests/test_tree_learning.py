@@ -11,10 +11,17 @@ from featuremill.models import bagging, boosting, trees
 from featuremill.models.binning import bins_of, even_cuts, fit_borders
 from featuremill.models.blocks import BINS, TASK_BYTES_SETTING, pack_blocks, row_bytes
 from featuremill.models.histograms import split_level
-from featuremill.models.settings import Boosting, LargeForest
+from featuremill.models.settings import FULLY_GROWN, Boosting, LargeForest
 from featuremill.models.tree_growth import Lesson, Rules, Sapling, read_trees
 from featuremill.models.tree_table import ROUTER
-from featuremill.models.trees import TrainingSet, TreeModel, cross_validate, fit_classifier, fit_classifiers
+from featuremill.models.trees import (
+    TrainingSet,
+    TreeModel,
+    cross_validate,
+    fit_classifier,
+    fit_classifiers,
+    fit_regressor,
+)
 from featuremill.models.tuning import AUC, tune_by_folds
 from featuremill.operators.rank_summaries import exact_aucs
 from tests.support import frame, pairwise_auc, setting
@@ -90,6 +97,38 @@ def test_a_forest_is_the_same_from_whole_trees_and_from_crowns_with_branches(spa
     np.testing.assert_array_equal(ours, theirs)
 
 
+def test_a_regression_forest_and_its_importances_are_the_same_whole_and_in_branches(spark, rows, tmp_path):
+    labelled = rows.withColumn("y", F.expr("1e6 + 30 * a + 5 * b * b"))
+    data = in_partitions(labelled, 4, valid=F.col("fold") == 1)
+    settings = LargeForest(n_trees=3, max_depth=FULLY_GROWN, max_bins=255)
+    whole = fit_regressor(data.narrowed(["b", "a"]), "y", settings)
+    with setting(spark, TASK_BYTES_SETTING, 600 * row_bytes(2, 0)):
+        fit_regressor(data.narrowed(["b", "a"]), "y", settings).save(spark, str(tmp_path))
+    divided = TreeModel.load(spark, str(tmp_path))
+    assert divided.member.pieces.agg(F.max("bundle")).first()[0] >= 2
+    ours, theirs = (frame(model.transform(labelled.where("fold = 1")), "id") for model in (whole, divided))
+    assert ours.equals(theirs) and np.square(ours.predicted - ours.y).mean() < 0.01 * ours.y.var()
+    assert divided.importances() == pytest.approx(whole.importances(), rel=1e-12)
+    assert whole.importances()["a"] > 0.95 and sum(whole.importances().values()) == pytest.approx(1)
+
+
+def test_a_forest_of_a_constant_predicts_it_and_finds_no_feature_important(rows):
+    constant = rows.withColumn("y", F.lit(-2.5))
+    model = fit_regressor(in_partitions(constant, 2).where("id < 2"), "y", LargeForest(n_trees=40))
+    assert set(frame(model.transform(constant), "id").predicted) == {-2.5}
+    assert model.importances() == dict.fromkeys(FEATURES, 0.0)
+
+
+def test_fewer_features_reuse_the_bins_and_give_the_trees_of_a_fresh_set(rows, monkeypatch):
+    settings, calls = Boosting(n_trees=3), []
+    fresh = fit_classifier(TrainingSet.of(rows, ["id"], ["flag", "a"], ["y", "fold"]).where("fold = 0"), "y", settings)
+    monkeypatch.setattr(trees, "fit_borders", lambda *given: calls.append(given) or fit_borders(*given))
+    reordered = in_partitions(rows, 2).where("fold = 0").narrowed(["b", "flag", "a"])
+    fit_classifier(reordered, "y", settings)
+    assert_same_trees(fit_classifier(reordered.narrowed(["flag", "a"]), "y", settings), fresh)
+    assert len(calls) == 1
+
+
 def test_a_forest_that_is_all_crown(spark, rows):
     data, settings = in_partitions(rows, 2), LargeForest(n_trees=2, max_depth=2)
     with setting(spark, TASK_BYTES_SETTING, 0):
