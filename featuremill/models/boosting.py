@@ -2,7 +2,7 @@
 
 A pass over the binned blocks sums the gradient histograms of one level of every fit's current tree, so trials and
 folds share their Spark jobs. After a run of passes the finished trees are measured and added to the margins, which are
-checkpointed beside the bins.
+cached beside the bins and checkpointed now and then.
 
 A pass costs a job however few the rows. So when the binned rows are measured to be small, each fit gets a copy of them
 and takes the same steps in a task of its own. Sums are exact and draws are hashes of the rows' keys, so the trees are
@@ -13,18 +13,21 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.models.blocks import (
     BINS,
+    CACHED_BYTES,
     DEALT,
     IGNORE,
     LEARN,
@@ -34,6 +37,9 @@ from featuremill.models.blocks import (
     Block,
     Fit,
     Goal,
+    block_pieces,
+    block_table,
+    gathered,
     in_large_tasks,
     in_own_tasks,
     pack_blocks,
@@ -41,18 +47,21 @@ from featuremill.models.blocks import (
     row_bytes,
     task_bytes,
 )
-from featuremill.models.histograms import split_level
+from featuremill.models.histograms import FAN_IN, split_level
 from featuremill.models.sampling import row_lots, row_weights
 from featuremill.models.settings import UNIFORM, Boosting, best_place
 from featuremill.models.tree_growth import TREE_COLUMNS, Lesson, Rules, Sapling, Tree, read_trees, stump
-from featuremill.operators.matrices import batch_infer, from_matrix, sum_over_partitions
+from featuremill.operators.matrices import batch_infer, from_matrix
 from featuremill.operators.rank_summaries import RankSummary, exact_aucs
-from featuremill.runtime import cached, checkpoint
+from featuremill.runtime import checkpoint
 from featuremill.sources.tables import local_table
 
 # Longer runs rewrite the margins less often, but every pass replays the trees of its run.
 PASSES_PER_RUN = 32
 
+# A partition that is lost from the cache replays so many runs at most.
+RUNS_PER_CHECKPOINT = 16
+
 PREDICTIONS = f"fit bigint, {ROW_ID} bigint, votes array<double>"
 
 
@@ -122,9 +131,14 @@ class Margins:
         terms = np.vstack([sum((probs * (1 - probs))[-len(margins) :]), errors[-len(margins) :]])
         return terms * np.take(self.goal.class_weights, labels)
 
-    def lesson(self, tree_no: int) -> Lesson:
-        """The rows that a tree draws, with the loss's curvature and its negative gradient in each output."""
+    def lesson(self, tree_no: int, sapling: Sapling | None = None) -> Lesson:
+        """The rows that a tree draws, with the loss's curvature and its negative gradient in each output.
+
+        Given the tree's ``sapling``, only the rows that its next level has to count.
+        """
         goal, settings, rows = self.goal, self.goal.settings, self.rows[LEARN]
+        if sapling is not None:
+            rows = rows.compress((sapling.slots() >= 0).take(sapling.tree.leaves(self.bins, rows)))
         if settings.sampling == UNIFORM and settings.row_share < 1:
             rows = rows[row_lots(settings, self.block.draws[rows], tree_no) < settings.row_share]
         terms = self._terms(rows)
@@ -252,66 +266,76 @@ class Run(NamedTuple):
         return {feature for tree in self.trees for feature in tree.feature.tolist()}
 
 
-def _counted(block: Block, fit: int, goal: Goal, sapling: Sapling) -> tuple[Block, int]:
-    """A block without the rows whose histogram follows by subtraction, and the fit's place in it."""
-    if not len(sapling.larger):
-        return block, fit
-    nodes = sapling.tree.leaves(goal.own_bins(block.columns, np.unique(sapling.tree.feature)))
-    return block.take(np.flatnonzero(sapling.slots().take(nodes) >= 0), fit), 0
-
-
 def _lessons(runs: Mapping[int, Run], saplings: Mapping[int, Sapling], block: Block) -> Iterator[tuple[int, Lesson]]:
     for fit, run in runs.items():
-        features = run.features_read() | saplings[fit].features_read()
-        margins = Margins(*_counted(block, fit, run.goal, saplings[fit]), run.goal, run.trees, features)
-        yield fit, margins.lesson(run.first + len(run.trees))
+        margins = Margins(block, fit, run.goal, run.trees, run.features_read() | saplings[fit].features_read())
+        yield fit, margins.lesson(run.first + len(run.trees), saplings[fit])
 
 
-def _stages(runs: Mapping[int, Run], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Margins]]:
+def _stages(runs: Mapping[int, Run], blocks: Iterable[Block]) -> Iterator[tuple[int, Margins]]:
     """Each block after each tree of each run, with a key for that fit and tree."""
-    for block in read_blocks(batches):
+    for block in blocks:
+        keys = count()
         for fit, run in runs.items():
             margins = Margins(block, fit, run.goal, features=run.features_read())
-            for key, tree in enumerate(run.trees, fit * PASSES_PER_RUN):
+            for tree in run.trees:
                 margins.add(tree)
-                yield key, margins
+                yield next(keys), margins
+
+
+def _aucs(spark: SparkSession, pieces: RDD[Block], runs: Mapping[int, Run]) -> dict[int, float | None]:
+    """The validation AUC at each of the :func:`_stages`."""
+
+    def validating(piece: Block) -> Block:
+        return Block(*(part.compress((piece.roles == VALIDATE).any(axis=0), axis=-1) for part in piece))
 
+    def scorings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        return ((key, *margins.cases()) for key, margins in _stages(runs, read_blocks(batches)))
+
+    return exact_aucs(block_table(spark, pieces.map(validating)), scorings) if runs else {}
 
-def _measure(blocks: DataFrame, runs: Mapping[int, Run], progress: Sequence[Progress]) -> None:
+
+def _measure(spark: SparkSession, pieces: RDD[Block], runs: Mapping[int, Run], progress: Sequence[Progress]) -> None:
+    stages = [(fit, tree) for fit, run in runs.items() for tree in run.trees]
     ranked = {fit: run for fit, run in runs.items() if run.goal.settings.stop_by_auc}
 
-    def loss_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros(((max(runs) + 1) * PASSES_PER_RUN, 2, 2))
-        for key, margins in _stages(runs, batches):
+    def loss_sums(own_pieces: Iterator[Block]) -> Iterator[np.ndarray]:
+        sums = np.zeros((len(stages), 2, 2))
+        for key, margins in _stages(runs, gathered(own_pieces)):
             sums[key] += margins.loss_sums()
-        return sums
+        yield sums
 
-    def scorings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        return ((key, *margins.cases()) for key, margins in _stages(ranked, batches))
+    parts = pieces.mapPartitions(loss_sums)
+    losses = parts.reduce(np.add) if pieces.getNumPartitions() <= FAN_IN else parts.treeReduce(np.add)
+    aucs, keys = _aucs(spark, pieces, ranked), count()
+    for (fit, tree), sums in zip(stages, losses):
+        progress[fit].record(tree, sums, aucs.get(next(keys)) if fit in ranked else None)
 
-    losses = sum_over_partitions(blocks, loss_sums).reshape(-1, 2, 2)
-    aucs = exact_aucs(blocks, scorings) if ranked else {}
-    for fit, run in runs.items():
-        for key, tree in enumerate(run.trees, fit * PASSES_PER_RUN):
-            progress[fit].record(tree, losses[key], aucs.get(key))
 
+def _advance(runs: Mapping[int, Run], pieces: Iterator[Block]) -> Iterator[Block]:
+    for block in gathered(pieces):
+        for fit, run in runs.items():
+            Margins(block, fit, run.goal, run.trees, run.features_read())
+        yield from block.pieces(CACHED_BYTES)
 
-def _advanced(blocks: DataFrame, runs: Mapping[int, Run]) -> DataFrame:
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            for fit, run in runs.items():
-                Margins(block, fit, run.goal, run.trees, run.features_read())
-            yield block.to_batch()
 
-    return checkpoint(blocks.mapInArrow(advance, blocks.schema))
+def _in_own_bins(pieces: RDD[Block], goals: Sequence[Goal]) -> tuple[RDD[Block], Sequence[Goal]]:
+    """Translate the bins once instead of in every pass, if all fits have the same borders."""
+    first = goals[0]
+    if not all(np.array_equal(goal.lookup, first.lookup) for goal in goals):
+        return pieces, goals
+    translated = pieces.map(lambda piece: piece._replace(columns=first.own_bins(piece.columns)))
+    return translated, [replace(goal, has_own_bins=True) for goal in goals]
 
 
 def _boost_in_passes(blocks: DataFrame, goals: Sequence[Goal], keeps_trees: bool) -> tuple[DataFrame, list[Progress]]:
     """The blocks with their final margins, and every fit's progress."""
-    blocks, saplings = checkpoint(blocks), {}
-    progress = [Progress(goal.settings, keeps_trees) for goal in goals]
-    while runs := {fit: Run(goals[fit], len(own.curve), []) for fit, own in enumerate(progress) if own.wanted}:
-        with cached(blocks) as held:
+    spark, saplings, run_numbers = blocks.sparkSession, {}, count(1)
+    held, goals = _in_own_bins(block_pieces(checkpoint(blocks)), goals)
+    progress, earlier = [Progress(goal.settings, keeps_trees) for goal in goals], held
+    try:
+        held.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        while runs := {fit: Run(goals[fit], len(own.curve), []) for fit, own in enumerate(progress) if own.wanted}:
             for _ in range(PASSES_PER_RUN):
                 growing = {fit: run for fit, run in runs.items() if len(run.trees) < progress[fit].wanted}
                 if not growing:
@@ -321,9 +345,16 @@ def _boost_in_passes(blocks: DataFrame, goals: Sequence[Goal], keeps_trees: bool
                 split_level(held, saplings, partial(_lessons, growing, saplings))
                 for fit in [fit for fit, sapling in saplings.items() if not len(sapling.open)]:
                     runs[fit].trees.append(saplings.pop(fit).finished(goals[fit].settings.learning_rate))
-            _measure(held, runs, progress)
-            blocks = _advanced(held, runs)
-    return blocks, progress
+            _measure(spark, held, runs, progress)
+            if earlier is not held:
+                earlier.unpersist()
+            earlier, held = held, held.mapPartitions(partial(_advance, runs)).persist(held.getStorageLevel())
+            if next(run_numbers) % RUNS_PER_CHECKPOINT == 0:
+                held.checkpoint()
+    finally:
+        earlier.unpersist()
+        held.unpersist()
+    return block_table(spark, held), progress
 
 
 def _packed(rows: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, list[Goal], bool]:

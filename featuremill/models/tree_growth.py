@@ -27,6 +27,10 @@ VALUES_PER_STEP = 1 << 16
 ROWS_PER_KEPT_CELL = 8
 MAX_KEPT_CELLS = 1 << 17
 
+# Sweeping all rows once per split of a small tree beats following each row, up to so many swept bytes per row.
+SWEPT_BYTES_PER_ROW = 512
+SWEEP_OVERHEAD_BYTES = 1 << 15
+
 # A gain below this share of the node's own score is rounding.
 RELATIVE_NOISE = 1e-12
 TINY = np.finfo(float).tiny
@@ -65,13 +69,30 @@ class Tree(NamedTuple):
         values = columns.take(self.feature.take(nodes) * columns.shape[1] + rows)
         return self.child.take(nodes) + (values > self.threshold.take(nodes))
 
+    def _swept(self, columns: np.ndarray) -> np.ndarray:
+        """The leaves of all rows, where a node's number fits a byte. Parents are numbered before their children."""
+        nodes = np.zeros(columns.shape[1], np.uint8)
+        for node in np.flatnonzero(self.child != np.arange(len(self.child))).tolist():
+            moves = (columns[self.feature[node]] > columns.dtype.type(self.threshold[node])).view(np.uint8)
+            moves += int(self.child[node]) - node
+            moves *= (nodes == node).view(np.uint8)
+            nodes += moves
+        return nodes
+
     def leaves(self, columns: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
         """The node in which each of the ``rows`` ends, by default of all."""
-        rows = np.arange(columns.shape[1]) if rows is None else rows
-        nodes = np.zeros(len(rows), np.intp)
-        while not np.array_equal(moved := self.step(columns, rows, nodes), nodes):
-            nodes = moved
-        return nodes
+        size = columns.shape[1] if rows is None else len(rows)
+        swept = len(self.child) // 2 * (columns.shape[1] * columns.itemsize + SWEEP_OVERHEAD_BYTES)
+        if len(self.child) < 256 and swept <= SWEPT_BYTES_PER_ROW * size and columns.dtype in (np.uint8, float):
+            return self._swept(columns)[slice(None) if rows is None else rows].astype(np.intp)
+        places, leaves = np.arange(size), np.zeros(size, np.intp)
+        rows, nodes = places if rows is None else rows, leaves
+        while len(rows):
+            nodes, before = self.step(columns, rows, nodes), nodes
+            if 2 * np.count_nonzero(has_moved := nodes != before) < len(rows):
+                leaves[places], moving = nodes, np.flatnonzero(has_moved)
+                places, rows, nodes = places[moving], rows[moving], nodes[moving]
+        return leaves
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The values of the rows' leaves, with a row per output."""
