@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from featuremill.models import boosting, histograms, tree_growth, trees
-from featuremill.models.blocks import TASK_BYTES_SETTING
-from featuremill.models.settings import Boosting
+from featuremill.models import bagging, boosting, histograms, tree_growth, tree_table, trees
+from featuremill.models.blocks import BINS, TASK_BYTES_SETTING, in_own_tasks, pack_blocks, row_bytes
+from featuremill.models.settings import Boosting, LargeForest
 from featuremill.models.trees import TrainingSet, fit_classifier
 from tests.support import setting
 from tests.test_tree_growth import RULES, grown, lesson_of
@@ -56,3 +56,14 @@ def test_sweeping_a_small_tree_finds_the_leaves_that_the_rows_walk_to(kind, chos
     for swept_bytes in (0, 1 << 30):
         monkeypatch.setattr(tree_growth, "SWEPT_BYTES_PER_ROW", swept_bytes)
         np.testing.assert_array_equal(tree.leaves(columns, chosen), expected)
+
+
+def test_branches_pick_their_rows_without_a_shuffle_and_grow_as_with_one(spark, rows, data, monkeypatch):
+    settings, shuffles = LargeForest(n_trees=9, max_depth=30), []
+    monkeypatch.setattr(bagging, "in_own_tasks", lambda *given: shuffles.append(given) or in_own_tasks(*given))
+    with setting(spark, TASK_BYTES_SETTING, 700 * row_bytes(2, 0)):
+        scanned = fit_classifier(data, "y", settings).member.pieces
+        assert not shuffles
+        monkeypatch.setattr(bagging, "MAX_SCANNED_SHARES", 2)
+        shuffled = fit_classifier(data, "y", settings).member.pieces
+    assert len(shuffles) == 1 and sorted(scanned.collect()) == sorted(shuffled.collect())
