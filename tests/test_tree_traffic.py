@@ -67,3 +67,14 @@ def test_branches_pick_their_rows_without_a_shuffle_and_grow_as_with_one(spark,
         monkeypatch.setattr(bagging, "MAX_SCANNED_SHARES", 2)
         shuffled = fit_classifier(data, "y", settings).member.pieces
     assert len(shuffles) == 1 and sorted(scanned.collect()) == sorted(shuffled.collect())
+
+
+def test_large_trees_share_a_copy_of_the_rows_that_they_score(spark, rows, data, monkeypatch):
+    with setting(spark, TASK_BYTES_SETTING, 700 * row_bytes(2, 0)):
+        model = fit_classifier(data, "y", LargeForest(n_trees=5, max_depth=30, max_bins=255))
+    blocks = pack_blocks(data.binned(), BINS)
+    assert model.member._partial_votes(blocks, 0, np.asarray).count() == 3000
+    together = sorted(model.transform(rows).collect())
+    monkeypatch.setattr(tree_table, "BLOCK_BYTES", 2000)
+    assert model.member._partial_votes(blocks, 0, np.asarray).count() > 4 * 3000
+    assert sorted(model.transform(rows).collect()) == together
