@@ -78,3 +78,14 @@ def test_large_trees_share_a_copy_of_the_rows_that_they_score(spark, rows, data,
     monkeypatch.setattr(tree_table, "BLOCK_BYTES", 2000)
     assert model.member._partial_votes(blocks, 0, np.asarray).count() > 4 * 3000
     assert sorted(model.transform(rows).collect()) == together
+
+
+def test_unit_curvatures_are_not_summed_and_finished_rows_are_not_walked_on(monkeypatch):
+    lesson, summed, walked = lesson_of(2), [], []
+    lesson.terms[0] = 1
+    rules, count, step = RULES._replace(penalty=0.0), tree_growth.Histogram.of, tree_growth.Tree.step
+    doubled = grown(rules, lesson._replace(terms=2 * lesson.terms))
+    monkeypatch.setattr(tree_growth.Histogram, "of", lambda *given: summed.append(len(given[1])) or count(*given))
+    monkeypatch.setattr(tree_growth.Tree, "step", lambda *given: walked.append(len(given[2])) or step(*given))
+    np.testing.assert_equal(grown(rules, lesson)[:5], doubled[:5])
+    assert set(summed) == {1} and walked[-1] < len(lesson.rows) / 2
