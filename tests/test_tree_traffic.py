@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from featuremill.models import bagging, boosting, histograms, tree_growth, tree_table, trees
-from featuremill.models.blocks import BINS, TASK_BYTES_SETTING, in_own_tasks, pack_blocks, row_bytes
+from featuremill.models.blocks import BINS, TASK_BYTES_SETTING, in_large_tasks, in_own_tasks, pack_blocks, row_bytes
 from featuremill.models.settings import Boosting, LargeForest
 from featuremill.models.trees import TrainingSet, fit_classifier
 from tests.support import setting
@@ -89,3 +89,10 @@ def test_unit_curvatures_are_not_summed_and_finished_rows_are_not_walked_on(monk
     monkeypatch.setattr(tree_growth.Tree, "step", lambda *given: walked.append(len(given[2])) or step(*given))
     np.testing.assert_equal(grown(rules, lesson)[:5], doubled[:5])
     assert set(summed) == {1} and walked[-1] < len(lesson.rows) / 2
+
+
+def test_a_pass_has_one_task_per_core_until_they_are_full_whatever_the_shuffle_setting(spark):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 50 * cores)
+    many = session.range(1000, numPartitions=4 * cores)
+    assert [in_large_tasks(many, size).rdd.getNumPartitions() for size in (0, cores << 29)] == [cores, 2 * cores]
