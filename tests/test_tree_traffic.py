@@ -96,3 +96,12 @@ def test_a_pass_has_one_task_per_core_until_they_are_full_whatever_the_shuffle_s
     session.conf.set("spark.sql.shuffle.partitions", 50 * cores)
     many = session.range(1000, numPartitions=4 * cores)
     assert [in_large_tasks(many, size).rdd.getNumPartitions() for size in (0, cores << 29)] == [cores, 2 * cores]
+
+
+def test_bundles_share_their_scans_whatever_the_shuffle_setting(spark):
+    session, n_trees = spark.newSession(), 3 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 20 * n_trees)
+    session.conf.set(TASK_BYTES_SETTING, 150 * row_bytes(1, 0))
+    data = TrainingSet.of(session.range(200).selectExpr("id", "sin(id) AS a", "cos(id) AS y"), ["id"], ["a"], ["y"])
+    pieces = trees.fit_regressor(data, "y", LargeForest(n_trees=n_trees, max_depth=3)).member.pieces
+    assert pieces.where("bundle = 0").count() == n_trees and len(pieces.inputFiles()) <= n_trees / 3
