@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import feature_array
@@ -40,13 +40,24 @@ def save_stage(spark: SparkSession, folder: str, stage: int, booster: Booster |
         write_json(spark, f"{folder}/features.json", list(features))
 
 
-def add_log_odds(df: DataFrame, folder: str, stages: range) -> DataFrame:
-    """Add what the saved ``stages`` say to the column ``log_odds``. Their trees go from the table straight to tasks."""
+def load_stage(spark: SparkSession, folder: str, stage: int) -> Booster:
+    """The trees of one saved stage that has some."""
+    trees = spark.read.schema(f"tree_no bigint, {TREE_COLUMNS}").parquet(f"{folder}/trees/stage={stage}")
+    return Booster.from_table(trees)
+
+
+def add_log_odds(df: DataFrame, folder: str, stages: range, vector: Column | None = None) -> DataFrame:
+    """Add what the saved ``stages`` say to the column ``log_odds``. Their trees go from the table straight to tasks.
+
+    The saved features are bound by name, unless they are given as an assembled ``vector``.
+    """
     if not stages:
         return df
     spark = df.sparkSession
     trees = spark.read.schema(f"{TREE_COLUMNS}, stage bigint").parquet(f"{folder}/trees")
     chosen = trees.where(F.col("stage").between(stages[0], stages[-1]))
     table = TreeTable.of_whole_trees(chosen, F.expr(f"stage DIV {STAGES_PER_GROVE}"), outputs=1)
-    scored = table.with_votes(df, feature_array(df, read_json(spark, f"{folder}/features.json")), "_margins")
+    if vector is None:
+        vector = feature_array(df, read_json(spark, f"{folder}/features.json"))
+    scored = table.with_votes(df, vector, "_margins")
     return scored.withColumn("log_odds", F.col("log_odds") + F.col("_margins")[0]).drop("_margins")

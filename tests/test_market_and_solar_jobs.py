@@ -97,6 +97,18 @@ def test_a_batch_takes_as_many_jobs_after_many_stages_as_after_one(spark, plante
     assert len(job_ids) == 6 and np.ptp(np.diff(job_ids)) <= 1
 
 
+def test_batches_are_narrow_and_their_figures_are_those_of_the_saved_stages(spark, planted_dir, tmp_path, monkeypatch):
+    panel, fit, batches = read_panel(spark, planted_dir), batchwise.fit_next_stage, []
+    monkeypatch.setattr(batchwise, "fit_next_stage", lambda *given: batches.append(given[0]) or fit(*given))
+    settings = Boosting(n_trees=2, max_depth=1)
+    last = max(batchwise.train_in_batches(panel, str(tmp_path), 300, settings).collect())
+    assert set(batches[1].columns) == {"row_no", "surge", "vector", "batch_no", "is_valid", "log_odds"}
+    own = panel.where(f"surge IN (0, 1) AND row_no >= {last.first_row_no}").join(batches[1], "row_no", "left_anti")
+    figures = [batchwise.BATCH_FIGURES[name] for name in ("n_valid", "tp", "fp", "fn")]
+    scored = batchwise.score_with_stages(own, str(tmp_path)).selectExpr("*", "true AS is_valid")
+    assert tuple(scored.selectExpr(*figures).first()) == (last.n_valid, last.tp, last.fp, last.fn)
+
+
 def test_any_panel_is_learnt_and_scored_from_the_saved_folder(spark, tmp_path):
     names = ["dealer 前1天 net.flow(%)", "dealer 前2天 net.flow(%)", "`odd` one"]
     panel = pd.DataFrame(np.random.default_rng(0).normal(size=(700, 3)), columns=names).rename_axis("ID")
