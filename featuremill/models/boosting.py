@@ -351,10 +351,10 @@ def _boost_in_passes(blocks: DataFrame, goals: Sequence[Goal], keeps_trees: bool
             earlier, held = held, held.mapPartitions(partial(_advance, runs)).persist(held.getStorageLevel())
             if next(run_numbers) % RUNS_PER_CHECKPOINT == 0:
                 held.checkpoint()
+        return checkpoint(block_table(spark, held)), progress
     finally:
         earlier.unpersist()
         held.unpersist()
-    return block_table(spark, held), progress
 
 
 def _packed(rows: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, list[Goal], bool]:
