@@ -52,15 +52,15 @@ from featuremill.models.sampling import drawn_rows, row_lots, row_weights
 from featuremill.models.settings import UNIFORM, Boosting, best_place
 from featuremill.models.tree_growth import TREE_COLUMNS, Lesson, Rules, Sapling, Tree, read_trees, stump
 from featuremill.operators.matrices import batch_infer, from_matrix
-from featuremill.operators.rank_summaries import RankSummary, exact_aucs
+from featuremill.operators.rank_summaries import Cases, exact_aucs
 from featuremill.runtime import checkpoint
 from featuremill.sources.tables import local_table
 
 # Longer runs rewrite the margins less often, but every pass replays the trees of its run.
-PASSES_PER_RUN = 32
+PASSES_PER_RUN = 64
 
 # A partition that is lost from the cache replays so many runs at most.
-RUNS_PER_CHECKPOINT = 16
+RUNS_PER_CHECKPOINT = 8
 
 PREDICTIONS = f"fit bigint, {ROW_ID} bigint, votes array<double>"
 
@@ -242,10 +242,7 @@ def _boost_in_tasks(
             sapling = _sapling(goal, len(progress.curve))
             sapling.grow(margins.lesson(len(progress.curve)))
             margins.add(tree := sapling.finished(settings.learning_rate))
-            auc = None
-            if settings.stop_by_auc:
-                scores, is_positive = margins.cases()
-                auc = RankSummary.of(scores, is_positive, ~is_positive).auc()
+            auc = Cases.of(*margins.cases()).auc() if settings.stop_by_auc else None
             progress.record(tree, margins.loss_sums(), auc)
         yield result(fit, margins, progress)
 

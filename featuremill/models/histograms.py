@@ -25,6 +25,10 @@ HELD_BYTES = 64 << 20
 # Up to this size of all tasks' histograms together, fetching them is cheaper than a shuffle.
 FETCHED_BYTES = 48 << 20
 
+# A fetched level is counted in blocks that, with all their working arrays, fit the memory which a worker keeps.
+SWEPT_BYTES = 16 << 20
+KEPT_ARRAY_BYTES = 31 << 20
+
 Lessons = Callable[[Block], Iterator[tuple[int, Lesson]]]
 Part = tuple[tuple[int, int], Histogram]
 Parents = Mapping[int, np.ndarray | None]
@@ -54,9 +58,14 @@ def combined(parts: Iterable[Part], most_bytes: int = HELD_BYTES) -> Iterator[Pa
 
 @cache
 def _settle_worker() -> None:
-    """Exempt the loaded modules, once, from the full garbage collection that follows each of many short tasks."""
+    """Prepare a worker, once, for many short tasks.
+
+    The loaded modules are exempted from the full garbage collection that follows each. And after one large array has
+    been freed, glibc reuses the memory of smaller ones instead of asking the system for fresh pages every time.
+    """
     gc.collect()
     gc.freeze()
+    np.empty(KEPT_ARRAY_BYTES, np.uint8)
 
 
 def _fetched_findings(
@@ -67,7 +76,7 @@ def _fetched_findings(
     def count(own_pieces: Iterator[Block]) -> Iterable[tuple[int, np.ndarray]]:
         _settle_worker()
         sums = {tree: np.zeros(_dense_shape(sapling)) for tree, sapling in saplings.items()}
-        for tree, lesson in (own for block in gathered(own_pieces) for own in lessons(block)):
+        for tree, lesson in (own for block in gathered(own_pieces, SWEPT_BYTES) for own in lessons(block)):
             sapling, width = saplings[tree], max(1, VALUES_PER_STEP // max(1, len(lesson.rows)))
             nodes = sapling.tree.leaves(lesson.bins, lesson.rows)
             if sapling.is_dense(len(nodes)):

@@ -2,7 +2,7 @@
 
 Tasks summarise every scoring by its positives and negatives in bins of the score, and the summaries add up. They order
 all pairs that lie in different bins or in a bin of one score. Only the other, mixed bins are looked into: crowded ones
-are divided further, and the rest are settled from packed tallies of their distinct scores.
+are divided further, and the rest are settled from packed runs of their sorted scores.
 """
 
 from __future__ import annotations
@@ -32,18 +32,6 @@ class RankSummary(NamedTuple):
     n_pos: np.ndarray
     n_neg: np.ndarray
 
-    @classmethod
-    def of(cls, scores: np.ndarray, n_pos: np.ndarray, n_neg: np.ndarray) -> RankSummary:
-        """One range per distinct score."""
-        levels, places = np.unique(scores, return_inverse=True)
-        return cls(levels, levels, *(np.bincount(places, counts, len(levels)) for counts in (n_pos, n_neg)))
-
-    def binned(self, cuts: np.ndarray) -> RankSummary:
-        """One range for all those up to each of the ``cuts``, and one for those beyond."""
-        starts = np.flatnonzero(np.diff(cuts.searchsorted(self.low), prepend=-1))
-        merges = (np.minimum, np.maximum, np.add, np.add)
-        return RankSummary(*(merge.reduceat(values, starts) for merge, values in zip(merges, self)))
-
     def where(self, is_kept: np.ndarray) -> RankSummary:
         """Some of the ranges."""
         return RankSummary(*(values[is_kept] for values in self))
@@ -62,15 +50,56 @@ class RankSummary(NamedTuple):
         return (self.wins() + correction) / pairs if pairs else None
 
 
-def _tallies(scorings: Scorings, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, RankSummary]]:
-    return ((key, RankSummary.of(scores, hits, ~hits)) for key, scores, hits in scorings(batches) if len(scores))
+class Cases(NamedTuple):
+    """The scores of ``positives`` and of ``negatives``, each in ascending order."""
+
+    positives: np.ndarray
+    negatives: np.ndarray
+
+    @classmethod
+    def of(cls, scores: np.ndarray, is_positive: np.ndarray) -> Cases:
+        """Sort the classes apart, so that no case has to be followed to its rank."""
+        return cls(np.sort(scores.compress(is_positive)), np.sort(scores.compress(~is_positive)))
+
+    def binned(self, cuts: np.ndarray) -> RankSummary:
+        """One range for the scores up to each of the ``cuts``, and one for those beyond, unless it is empty."""
+        low, high, counts = np.full(len(cuts) + 1, np.inf), np.full(len(cuts) + 1, -np.inf), []
+        for scores in self:
+            bounds = np.concatenate([[0], scores.searchsorted(cuts, side="right"), [len(scores)]])
+            counts.append(np.diff(bounds).astype(float))
+            filled = np.flatnonzero(counts[-1])
+            low[filled] = np.minimum(low[filled], scores[bounds[filled]])
+            high[filled] = np.maximum(high[filled], scores[bounds[filled + 1] - 1])
+        return RankSummary(low, high, *counts).where(sum(counts) > 0)
+
+    def inside(self, ranges: RankSummary) -> Cases:
+        """The cases in one or more ``ranges``."""
+
+        def runs(scores: np.ndarray) -> list[np.ndarray]:
+            bounds = zip(scores.searchsorted(ranges.low), scores.searchsorted(ranges.high, side="right"))
+            return [scores[start:end] for start, end in bounds]
+
+        return Cases(*(np.concatenate(runs(scores), dtype=float) for scores in self))
+
+    def wins(self) -> float:
+        """The pairs in which the positive scores higher. Ties count half."""
+        return sum(int(self.negatives.searchsorted(self.positives, side).sum()) for side in ("left", "right")) / 2
+
+    def auc(self) -> float | None:
+        """The share of wins; none without any pair."""
+        pairs = len(self.positives) * len(self.negatives)
+        return self.wins() / pairs if pairs else None
+
+
+def _sorted_cases(scorings: Scorings, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Cases]]:
+    return ((key, Cases.of(scores, hits)) for key, scores, hits in scorings(batches) if len(scores))
 
 
 def _summaries(df: DataFrame, scorings: Scorings, cuts: Mapping[int, np.ndarray]) -> dict[int, RankSummary]:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, tally in _tallies(scorings, batches):
+        for key, cases in _sorted_cases(scorings, batches):
             own = cuts.get(key, FIRST_CUTS)
-            bins = tally.binned(own)
+            bins = cases.binned(own)
             yield pa.record_batch({"key": [key] * len(bins.low), "bin": own.searchsorted(bins.low), **bins._asdict()})
 
     parts = df.mapInArrow(summarise, "key bigint, bin bigint, low double, high double, n_pos double, n_neg double")
@@ -85,22 +114,20 @@ def _corrections(
     """What the true order inside the ``mixed`` ranges adds to each scoring's wins."""
 
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, tally in _tallies(scorings, batches):
+        for key, cases in _sorted_cases(scorings, batches):
             ranges = mixed[key]
-            places = ranges.high.searchsorted(tally.low)
-            is_inside = tally.low >= np.append(ranges.low, np.inf)[places]
-            tasks = (np.cumsum(ranges.n_pos + ranges.n_neg) // capacity)[places[is_inside]]
-            numbers, starts = np.unique(tasks.astype(np.int64), return_index=True)
-            pieces = np.split(np.column_stack(tally.where(is_inside)[1:]), starts)[1:]
-            packed = pa.array([piece.tobytes() for piece in pieces], pa.binary())
-            yield pa.record_batch({"key": np.full(len(numbers), key), "task": numbers, "tally": packed})
+            tasks = np.cumsum(ranges.n_pos + ranges.n_neg) // capacity
+            for task in np.unique(tasks):
+                inside = cases.inside(ranges.where(tasks == task))
+                packed = {name: [scores.tobytes()] for name, scores in inside._asdict().items()}
+                yield pa.record_batch({"key": [key], "task": [int(task)], **packed})
 
     def settle(table: pa.Table) -> pa.Table:
         key = table["key"][0].as_py()
-        tally = RankSummary.of(*np.frombuffer(b"".join(table["tally"].to_pylist())).reshape(-1, 3).T)
-        return pa.table({"key": [key], "correction": [tally.wins() - tally.binned(mixed[key].high).wins()]})
+        cases = Cases(*(np.sort(np.frombuffer(b"".join(table[name].to_pylist()))) for name in Cases._fields))
+        return pa.table({"key": [key], "correction": [cases.wins() - cases.binned(mixed[key].high).wins()]})
 
-    dealt = df.mapInArrow(parcels, "key bigint, task bigint, tally binary").groupBy("key", "task")
+    dealt = df.mapInArrow(parcels, "key bigint, task bigint, positives binary, negatives binary").groupBy("key", "task")
     return dict(dealt.applyInArrow(settle, "key bigint, correction double").groupBy("key").sum("correction").collect())
 
 
