@@ -2,7 +2,7 @@
 
 A pass over the binned blocks sums the gradient histograms of one level of every fit's current tree, so trials and
 folds share their Spark jobs. After a run of passes the finished trees are measured and added to the margins, which are
-cached beside the bins and checkpointed now and then.
+cached beside the bins and checkpointed now and then. Rows that no fit learns from are cached apart and take no passes.
 
 A pass costs a job however few the rows. So when the binned rows are measured to be small, each fit gets a copy of them
 and takes the same steps in a task of its own. Sums are exact and draws are hashes of the rows' keys, so the trees are
@@ -268,7 +268,8 @@ def _lessons(runs: Mapping[int, Run], saplings: Mapping[int, Sapling], block: Bl
         nodes = sapling.tree.leaves(goal.own_bins(block.columns, set(sapling.tree.feature.tolist())))
         rows = np.flatnonzero((block.roles[fit] == LEARN) & (sapling.slots() >= 0).take(nodes))
         features = run.features_read() | sapling.features_read()
-        counted = block.take(drawn_rows(goal.settings, block.draws, rows, tree_no), fit, features)
+        rows = drawn_rows(goal.settings, block.draws, rows, tree_no)
+        counted = block.take(rows, fit, features) if len(rows) < len(block.ids) else block.for_fit(fit)
         yield fit, Margins(counted, 0, goal, run.trees, features).lesson(tree_no, is_drawn=True)
 
 
@@ -286,13 +287,14 @@ def _stages(runs: Mapping[int, Run], blocks: Iterable[Block]) -> Iterator[tuple[
 def _aucs(spark: SparkSession, pieces: RDD[Block], runs: Mapping[int, Run]) -> dict[int, float | None]:
     """The validation AUC at each of the :func:`_stages`."""
 
-    def validating(piece: Block) -> Block:
-        return Block(*(part.compress((piece.roles == VALIDATE).any(axis=0), axis=-1) for part in piece))
+    def validating(piece: Block) -> Iterator[Block]:
+        if len(rows := np.flatnonzero((piece.roles == VALIDATE).any(axis=0))):
+            yield Block(*(part.take(rows, axis=-1) for part in piece))
 
     def scorings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         return ((key, *margins.cases()) for key, margins in _stages(runs, read_blocks(batches)))
 
-    return exact_aucs(block_table(spark, pieces.map(validating)), scorings) if runs else {}
+    return exact_aucs(block_table(spark, pieces.flatMap(validating)), scorings) if runs else {}
 
 
 def _measure(spark: SparkSession, pieces: RDD[Block], runs: Mapping[int, Run], progress: Sequence[Progress]) -> None:
@@ -328,13 +330,24 @@ def _in_own_bins(pieces: RDD[Block], goals: Sequence[Goal]) -> tuple[RDD[Block],
     return translated, [replace(goal, has_own_bins=True) for goal in goals]
 
 
+def _side(is_learnt: bool, pieces: Iterator[Block]) -> Iterator[Block]:
+    """The rows that some fit learns from, or else the others."""
+    for piece in pieces:
+        if len(rows := np.flatnonzero((piece.roles == LEARN).any(axis=0) == is_learnt)):
+            yield Block(*(part.take(rows, axis=-1) for part in piece))
+
+
+def _held(pieces: RDD[Block], change: Callable[[Iterator[Block]], Iterator[Block]]) -> RDD[Block]:
+    return pieces.mapPartitions(change).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
 def _boost_in_passes(blocks: DataFrame, goals: Sequence[Goal], keeps_trees: bool) -> tuple[DataFrame, list[Progress]]:
     """The blocks with their final margins, and every fit's progress."""
     spark, saplings, run_numbers = blocks.sparkSession, {}, count(1)
-    held, goals = _in_own_bins(block_pieces(checkpoint(blocks)), goals)
-    progress, earlier = [Progress(goal.settings, keeps_trees) for goal in goals], held
+    pieces, goals = _in_own_bins(block_pieces(checkpoint(blocks)), goals)
+    progress, earlier = [Progress(goal.settings, keeps_trees) for goal in goals], ()
+    learnt, others = (_held(pieces, partial(_side, is_learnt)) for is_learnt in (True, False))
     try:
-        held.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         while runs := {fit: Run(goals[fit], len(own.curve), []) for fit, own in enumerate(progress) if own.wanted}:
             for _ in range(PASSES_PER_RUN):
                 growing = {fit: run for fit, run in runs.items() if len(run.trees) < progress[fit].wanted}
@@ -342,19 +355,21 @@ def _boost_in_passes(blocks: DataFrame, goals: Sequence[Goal], keeps_trees: bool
                     break
                 for fit in growing.keys() - saplings.keys():
                     saplings[fit] = _sapling(goals[fit], runs[fit].first + len(runs[fit].trees))
-                split_level(held, saplings, partial(_lessons, growing, saplings))
+                split_level(learnt, saplings, partial(_lessons, growing, saplings))
                 for fit in [fit for fit, sapling in saplings.items() if not len(sapling.open)]:
                     runs[fit].trees.append(saplings.pop(fit).finished(goals[fit].settings.learning_rate))
-            _measure(spark, held, runs, progress)
-            if earlier is not held:
-                earlier.unpersist()
-            earlier, held = held, held.mapPartitions(partial(_advance, runs)).persist(held.getStorageLevel())
+            _measure(spark, learnt.union(others), runs, progress)
+            for side in earlier:
+                side.unpersist()
+            earlier = learnt, others
+            learnt, others = (_held(side, partial(_advance, runs)) for side in earlier)
             if next(run_numbers) % RUNS_PER_CHECKPOINT == 0:
-                held.checkpoint()
-        return checkpoint(block_table(spark, held)), progress
+                learnt.checkpoint()
+                others.checkpoint()
+        return checkpoint(block_table(spark, learnt.union(others))), progress
     finally:
-        earlier.unpersist()
-        held.unpersist()
+        for side in (*earlier, learnt, others):
+            side.unpersist()
 
 
 def _packed(rows: DataFrame, fits: Sequence[Fit]) -> tuple[DataFrame, list[Goal], bool]:
