@@ -72,6 +72,12 @@ def _probabilities(margins: np.ndarray) -> np.ndarray:
     return relative / sum(relative)
 
 
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    """The second of two :func:`_probabilities`, to the last bit, without computing the first."""
+    lesser = np.exp(-np.abs(log_odds))
+    return np.maximum(lesser, log_odds > 0) / (1 + lesser)
+
+
 def _outputs(goal: Goal) -> int:
     return len(goal.class_weights) if len(goal.class_weights) > 2 else 1
 
@@ -126,9 +132,12 @@ class Margins:
         labels, margins = self.labels[rows], self.values.take(rows, axis=1)
         if not self.goal.class_weights:
             return np.vstack([np.ones(len(rows)), labels - margins])
+        if len(margins) == 1:
+            prob = _logistic(margins[0])
+            return np.array([prob * (1 - prob), labels - prob]) * np.take(self.goal.class_weights, labels)
         probs = _probabilities(margins)
         errors = (labels == np.arange(len(probs))[:, None]) - probs
-        terms = np.vstack([sum((probs * (1 - probs))[-len(margins) :]), errors[-len(margins) :]])
+        terms = np.vstack([sum(probs * (1 - probs)), errors])
         return terms * np.take(self.goal.class_weights, labels)
 
     def lesson(self, tree_no: int, is_drawn: bool = False) -> Lesson:

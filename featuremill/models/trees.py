@@ -18,7 +18,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from featuremill.functions.expressions import feature_array, literal
+from featuremill.functions.expressions import feature_array, feature_count, literal
 from featuremill.models.bagging import fit_forests
 from featuremill.models.binning import Borders, bins_of, fit_borders, quantise
 from featuremill.models.blocks import BINS, DRAW, LEARN, PREDICT, ROW_ID, VALIDATE, Fit, Goal, pack_blocks
@@ -113,7 +113,7 @@ class TrainingSet:
         marked = df.withColumn(IS_VALID, F.lit(False) if valid is None else valid)
         scaler = minmax_scale(marked.where(~F.col(IS_VALID)), features) if scale else None
         rows = _vectorised(marked, features, scaler).select(*keys, *keep, IS_VALID, VECTOR)
-        size, width = df.agg(F.count("*"), F.max(F.size(feature_array(df, features)))).first()
+        size, width = df.agg(F.count("*"), F.max(feature_count(df, features))).first()
         most = min(MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK // (width or 1))
         laid_out = lay_out_for_fitting(rows, keys, size, max_rows_per_task=most)
         return cls(laid_out, list(features), scaler, SharedBins(laid_out, keys))
