@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featuremill.functions.expressions import feature_array, feature_count, literal
+from featuremill.models.array_forest import ArrayForest
 from featuremill.models.bagging import fit_forests
 from featuremill.models.binning import Borders, bins_of, fit_borders, quantise
 from featuremill.models.blocks import BINS, DRAW, LEARN, PREDICT, ROW_ID, VALIDATE, Fit, Goal, pack_blocks
@@ -159,7 +160,7 @@ class TreeModel:
 
     features: list[str]
     scaler: Scaler | None
-    member: Model | Booster | TreeTable | None
+    member: Model | ArrayForest | Booster | TreeTable | None
     classes: list[int] | None = None
     trained: list[int] | None = None
     settings: dict = field(default_factory=dict)
@@ -182,6 +183,8 @@ class TreeModel:
             rows = rows.withColumn("_votes", self.member.score(F.col(VECTOR), as_probabilities=True))
         elif isinstance(self.member, TreeTable):
             rows = self.member.with_votes(rows, F.col(VECTOR), "_votes")
+        elif isinstance(self.member, ArrayForest):
+            rows = rows.withColumn("_votes", self.member.score(F.col(VECTOR)))
         elif self.member is None:
             rows = rows.withColumn("_votes", F.lit([1.0]))
         else:
@@ -362,6 +365,8 @@ def cross_validate(
     def alone(task: tuple[int, int]) -> DataFrame:
         trial, fold = task
         model = fit_classifier(data.where(F.col("fold") != fold), label, candidates[trial], classes)
+        if isinstance(model.member, Model):
+            model = replace(model, member=ArrayForest.of(data.rows.sparkSession, model.member))
         scored = model.transform_vectors(data.rows.where(F.col("fold") == fold))
         return checkpoint(scored.drop(IS_VALID).withColumn("trial", F.lit(trial)))
 
