Reuse the encoder's working memory in span_posts_to_spans

Symptom: span_posts_to_spans spent nine tenths of its CPU in Python, nearly all of it in the encoder's stage.
Evidence: Each batch of 32 took its attention tensors from the system anew; in one process, 2,560 posts caused 548,835 page faults and 0.8 of 4.8 CPU seconds in the kernel.
Fix: The encoder gets a batch about 1,024 positions at a time, still at the batch's whole width, and keeps that small working memory between calls.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1988 -> 1442 s, shuffle 0.63 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 128 -> 11 s, peak JVM execution memory of a task 273 -> 105 MB; at 6 GB of input CPU 10950 -> 6027 s, shuffle 3.79 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 323 -> 43 s, peak JVM execution memory of a task 579 -> 302 MB; with hot keys, at 1 GB of input CPU 1957 -> 1471 s, shuffle 0.63 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 119 -> 10 s, peak JVM execution memory of a task 273 -> 69 MB.

@@ -18,7 +18,11 @@ from featuremill.sources.storage import arrow_location, exists, qualified
 INPUTS = ["input_ids", "attention_mask", "token_type_ids"]
 OUTPUTS = ["start_probs", "end_probs"]
 
-# Maps the named input matrices of one batch to its start logits and its end logits.
+# Attention takes memory for every pair of a row's positions. With few rows per call, that memory is small enough
+# for the runtime to keep and reuse, instead of asking the system for fresh pages in every layer.
+POSITIONS_PER_CALL = 1024
+
+# Maps the named input matrices of some rows of one batch to their start logits and their end logits.
 Encoder = Callable[[Mapping[str, np.ndarray]], Sequence[np.ndarray]]
 
 
@@ -36,8 +40,6 @@ def onnx_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        # With an arena, every reused worker would keep the memory of its widest batch.
-        options.enable_cpu_mem_arena = False
         file_system, location = arrow_location(uri)
         with file_system.open_input_file(location) as model:
             session = onnxruntime.InferenceSession(model.read(), options, providers=["CPUExecutionProvider"])
@@ -47,6 +49,15 @@ def onnx_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     return load
 
 
+def _logits(encoder: Encoder, batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The start and end logits of a batch, computed a few rows at a time at the batch's whole width."""
+    inputs = {name: to_matrix(batch[name]) for name in INPUTS}
+    rows, width = inputs["input_ids"].shape
+    step = max(1, POSITIONS_PER_CALL // width)
+    parts = (encoder({name: inputs[name][start : start + step] for name in INPUTS}) for start in range(0, rows, step))
+    return [np.concatenate(head) for head in zip(*parts)]
+
+
 def score_batches(
     batches: DataFrame, keep: Sequence[str], load_encoder: Callable[[], Encoder], length: int
 ) -> DataFrame:
@@ -61,8 +72,7 @@ def score_batches(
             starts = np.flatnonzero(np.diff(chunk["batch_no"].to_numpy(), prepend=-1))
             for start, end in pairwise([*starts, chunk.num_rows]):
                 batch = chunk.slice(start, end - start)
-                heads = encoder({name: to_matrix(batch[name]) for name in INPUTS})
-                probs = [from_matrix(softmax(head.astype(float))) for head in heads]
+                probs = [from_matrix(softmax(head.astype(float))) for head in _logits(encoder, batch)]
                 yield pa.record_batch([*batch.select(keep).columns, *probs], [*keep, *OUTPUTS])
 
     schema = batches.select(*keep, *(F.lit(None).cast("array<double>").alias(name) for name in OUTPUTS)).schema
