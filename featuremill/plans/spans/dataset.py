Gather batches once, before padding, in span_encoder_scoring

Symptom: span_encoder_scoring shuffled every post by batch twice, the second time with its arrays padded to 310.
Evidence: The plan had an exchange on both sides of the tokeniser, across which Spark forgets a partitioning; the encoder's tasks were then sized by compressed bytes, and the longest took twice the median.
Fix: Shuffle once, between tokenising and padding, so that trimming and scoring use that same partitioning.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1702 -> 1192 s, shuffle 0.28 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 121 -> 11 s, peak JVM execution memory of a task 239 -> 69 MB; at 6 GB of input CPU 9381 -> 5558 s, shuffle 1.68 -> 1.02 GB, spill 0.49 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 711 -> 46 s, peak JVM execution memory of a task 889 -> 151 MB; with hot keys, at 1 GB of input CPU 2008 -> 1134 s, shuffle 0.28 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 150 -> 9 s, peak JVM execution memory of a task 239 -> 69 MB.

@@ -35,10 +35,19 @@ def with_spans(posts: DataFrame) -> DataFrame:
     return cleaned.withColumns({"span_start": start, "span_end": end})
 
 
-def with_arrays(posts: DataFrame, vocabulary: str | None = None, layout: SequenceLayout = LAYOUT) -> DataFrame:
-    """Add the five ``ARRAYS`` to posts with a known sentiment, and whether their text was ``truncated`` to fit."""
+def with_arrays(
+    posts: DataFrame, vocabulary: str | None = None, layout: SequenceLayout = LAYOUT, gather_by: str | None = None
+) -> DataFrame:
+    """Add the five ``ARRAYS`` to posts with a known sentiment, and whether their text was ``truncated`` to fit.
+
+    With ``gather_by``, the result is partitioned by that column. The shuffle follows the tokeniser, across which Spark
+    forgets a partitioning, and precedes the padding.
+    """
     condition = map_values(F.col("sentiment"), SENTIMENT_IDS)
-    return tokenize_corpus(with_spans(posts), "clean_text", vocabulary).withColumns(
+    tokens = tokenize_corpus(with_spans(posts), "clean_text", vocabulary)
+    if gather_by:
+        tokens = tokens.repartition(shuffle_partitions(posts.sparkSession), gather_by)
+    return tokens.withColumns(
         {
             **pack_sequence(F.col("token_ids"), condition, layout),
             **align_span(F.col("starts"), F.col("ends"), F.col("span_start"), F.col("span_end"), layout),
@@ -52,12 +61,11 @@ def trimmed_batches(
 ) -> DataFrame:
     """The arrays of posts with a known sentiment, in batches by ``text_id``, each cut to its longest post.
 
-    Batches are gathered before encoding, so the shuffles carry short texts instead of padded arrays. The columns to
+    Batches are gathered before padding, so the shuffles carry texts and tokens instead of padded arrays. The columns to
     ``keep`` may be the posts' own or those of :func:`with_arrays`.
     """
     batched = with_batch_number(posts.where(HAS_SENTIMENT), ["text_id"], batch_size)
-    gathered = batched.repartition(shuffle_partitions(posts.sparkSession), "batch_no")
-    encoded = with_arrays(gathered, vocabulary).select("text_id", "batch_no", *ARRAYS, *keep)
+    encoded = with_arrays(batched, vocabulary, gather_by="batch_no").select("text_id", "batch_no", *ARRAYS, *keep)
     trimmed = trim_padding(encoded, "batch_no", ARRAYS)
     return trimmed.select("text_id", "batch_no", "n_tokens", "batch_len", *ARRAYS, *keep)
 
